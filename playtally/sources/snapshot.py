@@ -1,0 +1,50 @@
+"""A snapshot: a read-only folder that holds each layer of a warehouse as ``<table>.parquet``."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from playtally import schemas
+
+
+def table_path(data_dir: str, table: str) -> str:
+    """Where a snapshot keeps ``table``, as one file or a folder of files."""
+    return f"{data_dir}/{table}.parquet"
+
+
+def table_glob(data_dir: str, table: str) -> str:
+    """``table_path`` as a glob, the only form in which Spark's file stream takes a single file."""
+    return f"{data_dir}/{{{table}}}.parquet"
+
+
+def _read(spark: SparkSession, data_dir: str, table: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(table_path(data_dir, table))
+
+
+def topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unparsed messages as a consumer gets them. A redelivery repeats its whole row."""
+    return _read(spark, data_dir, "topic_messages", schemas.MESSAGES)
+
+
+def event_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A feed of parsed but uncleaned event versions, in numbered deliveries."""
+    return _read(spark, data_dir, "event_batches", schemas.FEED)
+
+
+def backfill_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An all-text dump of missed history, one row per line."""
+    return _read(spark, data_dir, "backfill_events", schemas.DUMP)
+
+
+def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed but uncleaned events, one row per event id."""
+    return _read(spark, data_dir, "raw_events", schemas.RAW_EVENTS)
+
+
+def staged_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned events, one row per event id. Every mart and report reads these."""
+    return _read(spark, data_dir, "staged_events", schemas.STAGED_EVENTS)
+
+
+def load_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One high-water mark per loader."""
+    return _read(spark, data_dir, "load_state", schemas.LOAD_STATE)
