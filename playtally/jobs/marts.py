@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructType
 from playtally import schemas
 from playtally.jobs.warehouse import Warehouse
 from playtally.operators import churn, health, kpis, levels, players, sketches
+from playtally.runtime import side_by_side
 from playtally.sources.csv import export_csv
 from playtally.sources.merge import refresh_changed_days
 from playtally.sources.tables import Table
@@ -27,7 +29,9 @@ class Mart:
 
 MARTS = {
     "daily_kpis": Mart(kpis.daily_kpis, schemas.DAILY_KPIS, ("event_date",), by_day=True),
-    "level_funnel_daily": Mart(levels.level_funnel_daily, schemas.LEVEL_FUNNEL_DAILY, ("event_date", "level"), by_day=True),
+    "level_funnel_daily": Mart(
+        levels.level_funnel_daily, schemas.LEVEL_FUNNEL_DAILY, ("event_date", "level"), by_day=True
+    ),
     "churn_daily": Mart(churn.churn_daily, schemas.CHURN_DAILY, ("event_date",), by_day=False),
 }
 
@@ -42,23 +46,30 @@ def read_mart(warehouse: Warehouse, name: str) -> DataFrame:
 
 
 def rebuild_marts(warehouse: Warehouse, names: Iterable[str] = tuple(MARTS)) -> None:
-    """Replace marts whole, all from the same version of the staging table."""
+    """Replace marts whole, side by side and all from the same version of the staging table."""
     staging = warehouse.staging()
     events = staging.read()
-    for name in names:
+
+    def rebuild(name: str) -> None:
         _table(warehouse, name).replace(MARTS[name].build(events), source_version=staging.version)
 
+    side_by_side(warehouse.spark, *(partial(rebuild, name) for name in names))
+
 
 def refresh_marts(warehouse: Warehouse, names: Iterable[str] = tuple(MARTS)) -> None:
     """Bring marts to what a rebuild would give, rereading only the changed days where that is enough."""
     staging = warehouse.staging()
-    for name in names:
+
+    def refresh(name: str) -> None:
         mart, table = MARTS[name], _table(warehouse, name)
+        shown = table.progress.get("source_version")
         if mart.by_day:
             refresh_changed_days(table, "event_date", staging, mart.build)
-        elif table.progress.get("source_version") != staging.version:
+        elif shown is None or staging.days_changed_after(shown):
             table.replace(mart.build(staging.read()), source_version=staging.version)
 
+    side_by_side(warehouse.spark, *(partial(refresh, name) for name in names))
+
 
 def restate_kpis(warehouse: Warehouse) -> DataFrame:
     """Refresh the changed days of the KPI mart, and report which published figures moved."""

@@ -1,15 +1,18 @@
 """The layout of a warehouse: which tables lie where under its folder."""
 
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import KW_ONLY, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playtally import schemas
 from playtally.functions import times
+from playtally.sources import files
+from playtally.sources.keyed import MAX_RECENT_ROWS, KeyedTable
 from playtally.sources.load_state import LoadState
-from playtally.sources.tables import DailyTable, Table
+from playtally.sources.tables import Table, superseded
 
 RAW_LOADER = "raw.game_events"
 STAGING_LOADER = "staging.game_events"
@@ -24,13 +27,16 @@ class Warehouse:
     """Opens the tables under ``root``. A table that was never written reads as empty.
 
     The ``base_`` DataFrames let a warehouse start from existing tables, which stay untouched.
+    ``max_recent_rows`` is how many merged rows a table gathers before it rewrites days.
     """
 
     spark: SparkSession
     root: str
-    base_raw: DataFrame | None = field(default=None, kw_only=True)
-    base_staging: DataFrame | None = field(default=None, kw_only=True)
-    base_marks: DataFrame | None = field(default=None, kw_only=True)
+    _: KW_ONLY
+    base_raw: DataFrame | None = None
+    base_staging: DataFrame | None = None
+    base_marks: DataFrame | None = None
+    max_recent_rows: int = MAX_RECENT_ROWS
 
     @property
     def landing_path(self) -> str:
@@ -45,34 +51,40 @@ class Warehouse:
         """The loaders' marks."""
         return LoadState(self.spark, f"{self.root}/load_state", self.base_marks)
 
-    def raw(self) -> DailyTable:
+    def raw(self) -> KeyedTable:
         """Typed events, partitioned by the day of their version so that a cursor reads only new days."""
-        day = times.from_epoch_ms(F.col("updated_at")).cast("date")
+        day = times.from_epoch_ms(F.col("updated_at"))
         return self._events("raw", schemas.RAW_EVENTS, day, self.base_raw, sort_by="updated_at")
 
-    def staging(self) -> DailyTable:
+    def staging(self) -> KeyedTable:
         """Cleaned events, partitioned by date and sorted by name, which is how reports filter."""
-        return self._events("staging", schemas.STAGED_EVENTS, F.col("event_date"), self.base_staging, "event_name")
+        day = F.col("event_date")
+        return self._events("staging", schemas.STAGED_EVENTS, day, self.base_staging, sort_by="event_name")
 
-    def rejected_messages(self) -> DailyTable:
+    def rejected_messages(self) -> KeyedTable:
         """Topic messages that could not be read, untouched and with a ``reason``."""
-        return self._quarantine("messages", schemas.MESSAGES, F.col("received_at"))
+        return self._quarantine("messages", schemas.MESSAGES, ["msg_offset", "received_at"], F.col("received_at"))
 
-    def rejected_feed_rows(self) -> DailyTable:
+    def rejected_feed_rows(self) -> KeyedTable:
         """Feed rows that cannot be keyed."""
-        return self._quarantine("feed_rows", schemas.FEED, times.from_epoch_ms(F.col("updated_at")))
+        return self._quarantine("feed_rows", schemas.FEED, ["feed_offset"], times.from_epoch_ms(F.col("updated_at")))
 
-    def rejected_dump_lines(self) -> DailyTable:
-        """Backfill lines that cannot be loaded, with their ``line_no``."""
-        return self._quarantine("dump_lines", schemas.DUMP, times.from_text(F.col("updated_at")))
+    def rejected_dump_lines(self) -> KeyedTable:
+        """Backfill lines that cannot be loaded. Every dump counts its lines anew, so the whole line is the key."""
+        return self._quarantine("dump_lines", schemas.DUMP, schemas.DUMP.names, times.from_text(F.col("updated_at")))
 
     def table(self, name: str, schema: StructType) -> Table:
         """A table that is replaced whole."""
         return Table(self.spark, f"{self.root}/{name}", schema)
 
-    def daily_table(self, name: str, schema: StructType, dated_by: str) -> DailyTable:
-        """A table partitioned by the day of its date or time column ``dated_by``."""
-        return DailyTable(self.spark, f"{self.root}/{name}", schema, F.col(dated_by).cast("date"))
+    def keyed_table(self, name: str, schema: StructType, key: Sequence[str], time: Column, **options) -> KeyedTable:
+        """A table that is merged into by ``key``, partitioned by the day of a date or ``time``."""
+        path, day = f"{self.root}/{name}", time.cast("date")
+        return KeyedTable(self.spark, path, schema, key, day, max_recent_rows=self.max_recent_rows, **options)
+
+    def landed_messages(self) -> DataFrame:
+        """Every landed message, unparsed."""
+        return files.read_or_empty(self.spark, self.landing_path, schemas.MESSAGES)
 
     def raw_events(self) -> DataFrame:
         """The fifteen fields of every raw event."""
@@ -82,14 +94,18 @@ class Warehouse:
         """The sixteen columns of every staged event."""
         return self.staging().read().drop(SOURCE_OFFSET)
 
-    def _events(self, name, schema, day, base, sort_by) -> DailyTable:
+    def superseded(self) -> list[str]:
+        """The paths that no table's current version uses. They can go once older queries have ended."""
+        tables = files.paths_matching(self.spark, f"{self.root}/{{raw,staging,marts/*,quarantine/*,live/*/*}}")
+        return [path for table in tables for path in superseded(self.spark, table)] + self.load_state().superseded()
+
+    def _events(self, name: str, schema: StructType, time: Column, base: DataFrame | None, sort_by: str) -> KeyedTable:
         stored = schemas.schema(*schema, **{SOURCE_OFFSET: schemas.LONG})
         base = None if base is None else without_source(base)
-        return DailyTable(self.spark, f"{self.root}/{name}", stored, day, base, [sort_by])
+        return self.keyed_table(name, stored, ["event_id"], time, rows_move=True, base=base, sort_by=[sort_by])
 
-    def _quarantine(self, name, schema, time) -> DailyTable:
-        stored = schemas.schema(*schema, reason=schemas.TEXT)
-        return DailyTable(self.spark, f"{self.root}/quarantine/{name}", stored, time.cast("date"))
+    def _quarantine(self, name: str, schema: StructType, key: Sequence[str], time: Column) -> KeyedTable:
+        return self.keyed_table(f"quarantine/{name}", schemas.schema(*schema, reason=schemas.TEXT), key, time)
 
 
 def without_source(events: DataFrame) -> DataFrame:

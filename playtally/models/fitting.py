@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.operators.ranking import running_totals
-from playtally.sources.scratch import cached
+from playtally.runtime import cached
 
 # Features are clipped to this many standard deviations, so that a shared guest id with a third of
 # all events neither steers a fit nor gets an absurd prediction.

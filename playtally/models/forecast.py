@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playtally.functions.arithmetic import or_zero
 from playtally.models.fitting import Assessed
 from playtally.operators import players
-from playtally.sources.scratch import materialize
+from playtally.runtime import materialize
 
 WEEK = 7
 RHYTHM_WEEKS = 6

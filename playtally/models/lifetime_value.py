@@ -7,7 +7,7 @@ from playtally.functions import events as ev
 from playtally.functions.arithmetic import money_sum, or_zero
 from playtally.models.fitting import Assessed, fit_glm, ranking_quality
 from playtally.operators import players
-from playtally.sources.scratch import materialize
+from playtally.runtime import materialize
 
 LAST_OBSERVED_DAY = 6
 LAST_PREDICTED_DAY = 29

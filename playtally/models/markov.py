@@ -8,7 +8,7 @@ from playtally.functions import events as ev
 from playtally.functions.arithmetic import or_zero
 from playtally.operators import players
 from playtally.operators.sequences import successions
-from playtally.sources.scratch import materialize
+from playtally.runtime import materialize
 
 # A chain of up to this many states is solved directly, in a matrix of 32 MB at most.
 MAX_DIRECT_STATES = 2000

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions import events as ev
 from playtally.operators.levels import is_attempt
-from playtally.sources.scratch import cached, materialize
+from playtally.runtime import cached, materialize
 
 # Up to this many difficulties, 12 MB with their level numbers, are sent to every task.
 MAX_SHARED_LEVELS = 1_000_000

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from playtally.functions import events as ev
 from playtally.functions.arithmetic import or_zero
 from playtally.operators import players
-from playtally.sources.scratch import materialize
+from playtally.runtime import materialize
 
 FOLLOW_UP_DAYS = 7
 OUTCOMES = ("retention", "revenue")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from playtally.functions import events as ev
 from playtally.models.fitting import Assessed
 from playtally.operators import players
-from playtally.sources.scratch import cached, materialize
+from playtally.runtime import cached, materialize
 
 COUNTS = ("sessions", "active_days", "wins", "ads", "purchases")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions import events as ev
 from playtally.operators.levels import is_attempt
-from playtally.sources.scratch import materialize
+from playtally.runtime import materialize
 
 # A signal counts half once this many events back it.
 HALF_EVIDENCE = 10

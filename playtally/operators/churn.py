@@ -17,15 +17,21 @@ from playtally.operators.retention import MILESTONE_DAYS, played_on, player_life
 
 def churn_daily(events: DataFrame, days: Sequence[int] = MILESTONE_DAYS) -> DataFrame:
     """Per install cohort, the players active on exactly each of ``days``, and the share who were not."""
+    return with_churn_rates(cohort_counts(cohort_members(events), days), players.latest_date(events), days)
+
+
+def cohort_members(events: DataFrame) -> DataFrame:
+    """Per player: whether they have ``registered``, their ``install_date`` and their ``active_dates``."""
     registered = F.bool_or(ev.named(ev.REGISTER)).alias("registered")
-    facts = players.player_facts(events, registered, players.install_date(), players.active_dates())
-    return with_churn_rates(cohort_counts(facts.where("registered"), days), players.latest_date(events), days)
+    return players.player_facts(events, registered, players.install_date(), players.active_dates())
 
 
-def cohort_counts(registered: DataFrame, days: Sequence[int] = MILESTONE_DAYS) -> DataFrame:
-    """Per cohort, ``installs`` and ``dN_active``, from each player's install date and active dates."""
-    return registered.groupBy(F.col("install_date").alias("event_date")).agg(
-        F.count("*").alias("installs"), *(F.count_if(played_on(n)).alias(f"d{n}_active") for n in days)
+def cohort_counts(members: DataFrame, days: Sequence[int] = MILESTONE_DAYS) -> DataFrame:
+    """Per cohort, ``installs`` and ``dN_active``, from ``cohort_members``."""
+    return (
+        members.where("registered")
+        .groupBy(F.col("install_date").alias("event_date"))
+        .agg(F.count("*").alias("installs"), *(F.count_if(played_on(n)).alias(f"d{n}_active") for n in days))
     )
 
 
@@ -80,6 +86,18 @@ def rolling_churn(events: DataFrame, window_days: int = players.IDLE_DAYS) -> Da
     )
 
 
+def lapses(active_dates: Column, idle_days: int = players.IDLE_DAYS) -> Column:
+    """The ``active_dates`` that no other follows within ``idle_days``, each with its alert and return date."""
+
+    def pause(last: Column, following: Column) -> Column:
+        alert = F.date_add(last, idle_days)
+        return F.struct(last.alias("last_active_date"), alert.alias("alert_date"), following.alias("returned_date"))
+
+    dates = F.sort_array(active_dates)
+    pauses = F.zip_with(dates, F.slice(dates, 2, F.size(dates)), pause)
+    return F.filter(pauses, lambda gap: gap.returned_date.isNull() | (gap.returned_date > gap.alert_date))
+
+
 def churn_headline(churn: DataFrame, rolling: DataFrame) -> DataFrame:
     """Day-1 and day-7 churn of the latest mature cohorts, the latest installs, and rolling churn."""
     metrics = {

@@ -9,7 +9,7 @@ from playtally.functions.times import MICROS_PER_SECOND, micros_between
 from playtally.operators import players
 from playtally.operators.ranking import exact_medians
 from playtally.operators.sequences import time_slice
-from playtally.sources.scratch import materialize
+from playtally.runtime import materialize
 
 # The length in days of the period behind each count of active users.
 ACTIVE_USER_PERIODS = {"dau": 1, "wau": 7, "mau": 30}

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.sources.scratch import materialize
+from playtally.runtime import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -61,6 +61,12 @@ def enforce_schema(
     )
 
 
+def invalid_numbers() -> Column:
+    """The ``bad_columns`` of a row in words; null if it has none."""
+    names = F.array_join("bad_columns", ", ")
+    return F.when(names != "", F.concat(F.lit("invalid number in "), names))
+
+
 def read_messages(messages: DataFrame) -> DataFrame:
     """Add the fifteen typed event fields, and a ``reason`` if the message cannot be loaded.
 
@@ -75,7 +81,7 @@ def read_messages(messages: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("payload").isNull(), "no payload")
         .when(~F.col("is_object"), "not one well-formed JSON object")
-        .when(F.size("bad_columns") > 0, F.concat(F.lit("invalid number in "), F.array_join("bad_columns", ", ")))
+        .when(F.size("bad_columns") > 0, invalid_numbers())
         .when(F.col("event_id").isNull(), "no event_id")
     )
     typed = enforce_schema(fields, TIME_FIELDS + MEASURE_FIELDS)

@@ -12,7 +12,7 @@ from playtally.functions import events as ev
 from playtally.functions.arithmetic import money_sum
 from playtally.operators.graph import connected_components
 from playtally.operators.sequences import value_runs
-from playtally.sources.scratch import materialize
+from playtally.runtime import materialize
 
 # A player who has not started a session for this many days has left.
 IDLE_DAYS = 7

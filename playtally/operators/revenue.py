@@ -9,7 +9,7 @@ from playtally.functions.times import seconds_between
 from playtally.operators import players
 from playtally.operators.ranking import running_totals
 from playtally.operators.sequences import as_of
-from playtally.sources.scratch import materialize
+from playtally.runtime import materialize
 
 
 def revenue_by_segment(events: DataFrame) -> DataFrame:

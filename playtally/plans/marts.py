@@ -8,7 +8,7 @@ from playtally.operators import health, kpis
 from playtally.plans import shared_sql as sql
 from playtally.plans.workspace import workspace
 from playtally.sources.csv import export_csv, read_export
-from playtally.sources.scratch import scratch_path
+from playtally.runtime import scratch_path
 from playtally.sources.snapshot import staged_events
 
 

@@ -7,7 +7,7 @@ from playtally.operators import cleaning, parsing, versions
 from playtally.plans import shared_sql as sql
 from playtally.plans.workspace import workspace
 from playtally.sources import snapshot
-from playtally.sources.merge import add_distinct
+from playtally.sources.merge import add_missing
 
 
 def parse_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every unreadable message, untouched and with a reason, and return the quarantine table."""
     _, rejects = parsing.parse_events(snapshot.topic_messages(spark, data_dir))
     quarantine = workspace(spark, data_dir).rejected_messages()
-    add_distinct(quarantine, rejects)
+    add_missing(quarantine, rejects)
     return quarantine.read()
 
 

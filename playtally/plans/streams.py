@@ -6,16 +6,17 @@ from playtally.plans import shared_sql as sql
 from playtally.plans.marts import MART_CHURN_DAILY_SQL, MART_DAILY_KPIS_SQL
 from playtally.plans.preparation import STAGE_EVENTS_SQL
 from playtally.plans.workspace import workspace
-from playtally.sources.snapshot import event_batches, staged_events, topic_messages
-from playtally.streaming.behaviour import LapseAlerts, PlayVisits, SessionPairing
+from playtally.sources.snapshot import table_path
+from playtally.streaming.behaviour import PlayVisits, SessionPairing
 from playtally.streaming.ingest import FeedToRaw, IngestHealth, Landing, TopicToStaging
-from playtally.streaming.metrics import CorrectedRevenue, LiveActivity, LiveChurn, LiveKpis
+from playtally.streaming.lifecycle import LapseAlerts, LiveChurn
+from playtally.streaming.metrics import CorrectedRevenue, LiveActivity, LiveKpis
 from playtally.streaming.replay import replay
 
 
 def land_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the topic's messages, unparsed, to an empty landing table, and return that table."""
-    return replay(Landing(workspace(spark, data_dir)), topic_messages(spark, data_dir), "msg_offset")
+    return replay(Landing(workspace(spark, data_dir)), table_path(data_dir, "topic_messages"))
 
 
 LAND_TOPIC_MESSAGES_SQL = "SELECT * FROM topic_messages"
@@ -24,7 +25,7 @@ LAND_TOPIC_MESSAGES_SQL = "SELECT * FROM topic_messages"
 def stream_topic_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into the staging table, refreshing the marts, and return the staging table."""
     job = TopicToStaging(workspace(spark, data_dir, staging=True))
-    return replay(job, topic_messages(spark, data_dir), "msg_offset")
+    return replay(job, table_path(data_dir, "topic_messages"))
 
 
 _USABLE_MESSAGES = sql.cleaned(sql.ACCEPTED_EVENTS, kept=f"{sql.STAGED_COLUMNS}, msg_offset")
@@ -33,7 +34,7 @@ STREAM_TOPIC_TO_STAGING_SQL = sql.merged("staged_events", sql.newest(_USABLE_MES
 
 def stream_raw_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed's event versions into the raw table, and return that table."""
-    return replay(FeedToRaw(workspace(spark, data_dir, raw=True)), event_batches(spark, data_dir), "feed_offset")
+    return replay(FeedToRaw(workspace(spark, data_dir, raw=True)), table_path(data_dir, "event_batches"))
 
 
 STREAM_RAW_UPSERT_SQL = sql.merged("raw_events", sql.newest("FROM event_batches", "feed_offset"), sql.EVENT_FIELDS)
@@ -41,7 +42,7 @@ STREAM_RAW_UPSERT_SQL = sql.merged("raw_events", sql.newest("FROM event_batches"
 
 def stream_ingest_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic hour by hour: volume, redeliveries, unreadable messages and late ones."""
-    return replay(IngestHealth(workspace(spark, data_dir)), topic_messages(spark, data_dir), "msg_offset")
+    return replay(IngestHealth(workspace(spark, data_dir)), table_path(data_dir, "topic_messages"))
 
 
 STREAM_INGEST_HEALTH_SQL = f"""
@@ -57,7 +58,7 @@ GROUP BY 1"""
 
 def stream_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily KPI mart, kept current as the staged events stream in."""
-    return replay(LiveKpis(workspace(spark, data_dir)), staged_events(spark, data_dir), "updated_at")
+    return replay(LiveKpis(workspace(spark, data_dir)), table_path(data_dir, "staged_events"))
 
 
 STREAM_DAILY_KPIS_SQL = MART_DAILY_KPIS_SQL
@@ -65,7 +66,7 @@ STREAM_DAILY_KPIS_SQL = MART_DAILY_KPIS_SQL
 
 def stream_cohort_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """The churn mart, kept current as the staged events stream in."""
-    return replay(LiveChurn(workspace(spark, data_dir)), staged_events(spark, data_dir), "updated_at")
+    return replay(LiveChurn(workspace(spark, data_dir)), table_path(data_dir, "staged_events"))
 
 
 STREAM_COHORT_CHURN_SQL = MART_CHURN_DAILY_SQL
@@ -73,7 +74,7 @@ STREAM_COHORT_CHURN_SQL = MART_CHURN_DAILY_SQL
 
 def stream_corrected_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue per country and source, kept right as the feed corrects its events."""
-    return replay(CorrectedRevenue(workspace(spark, data_dir)), event_batches(spark, data_dir), "feed_offset")
+    return replay(CorrectedRevenue(workspace(spark, data_dir)), table_path(data_dir, "event_batches"))
 
 
 STREAM_CORRECTED_REVENUE_SQL = f"""
@@ -83,7 +84,7 @@ FROM ({STAGE_EVENTS_SQL}) WHERE {sql.EARNS} GROUP BY ALL"""
 
 def stream_live_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions, purchases and revenue per platform for every hour that starts on a quarter hour."""
-    return replay(LiveActivity(workspace(spark, data_dir)), staged_events(spark, data_dir), "updated_at")
+    return replay(LiveActivity(workspace(spark, data_dir)), table_path(data_dir, "staged_events"))
 
 
 STREAM_LIVE_ACTIVITY_SQL = f"""
@@ -95,7 +96,7 @@ FROM (SELECT *, unnest([0, 15, 30, 45]) AS earlier FROM staged_events WHERE even
 
 def stream_play_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's events cut into visits by inactivity, whatever the client's session ids say."""
-    return replay(PlayVisits(workspace(spark, data_dir)), staged_events(spark, data_dir), "updated_at")
+    return replay(PlayVisits(workspace(spark, data_dir)), table_path(data_dir, "staged_events"))
 
 
 STREAM_PLAY_VISITS_SQL = f"""
@@ -112,7 +113,7 @@ FROM numbered GROUP BY user_id, visit_no"""
 
 def stream_session_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session start matched with its end, or with nulls if the session never closed."""
-    return replay(SessionPairing(workspace(spark, data_dir)), staged_events(spark, data_dir), "updated_at")
+    return replay(SessionPairing(workspace(spark, data_dir)), table_path(data_dir, "staged_events"))
 
 
 STREAM_SESSION_PAIRING_SQL = """
@@ -126,7 +127,7 @@ QUALIFY row_number() OVER (PARTITION BY s.event_id ORDER BY e.event_ts, e.event_
 
 def stream_lapse_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every time a player was idle for seven days, with the date they came back."""
-    return replay(LapseAlerts(workspace(spark, data_dir)), staged_events(spark, data_dir), "updated_at")
+    return replay(LapseAlerts(workspace(spark, data_dir)), table_path(data_dir, "staged_events"))
 
 
 STREAM_LAPSE_ALERTS_SQL = f"""

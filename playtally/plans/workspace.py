@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 from playtally.jobs.warehouse import Warehouse
 from playtally.sources import snapshot
-from playtally.sources.scratch import scratch_path
+from playtally.runtime import scratch_path
 
 
 def workspace(spark: SparkSession, data_dir: str, raw: bool = False, staging: bool = False, marks: bool = False) -> Warehouse:

@@ -1,10 +1,12 @@
-"""Intermediate results that survive the loss of an executor."""
+"""How jobs use the cluster: intermediate results that survive a lost executor, and concurrent steps."""
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -41,3 +43,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a ``scan`` of few files out to all cores, ahead of costly work per row. Others stay as they are."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 0 < scan.rdd.getNumPartitions() < cores / 2 else scan
+
+
+def side_by_side[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+    """Run independent ``steps`` at once and return their results. A failure is raised when all have ended."""
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from playtally.sources import files
-from playtally.sources.scratch import cached
+from playtally.runtime import cached
 
 # Spark's defaults would escape quotes with a backslash, trim fields and cut times to milliseconds.
 _FORMAT = {

@@ -3,7 +3,6 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -20,8 +19,13 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def names_matching(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted names of the files and folders that match a glob."""
+    return sorted(path.rpartition("/")[2] for path in paths_matching(spark, pattern))
+
+
+def paths_matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The full paths of the files and folders that match a glob."""
     storage, location = _locate(spark, pattern)
-    return [status.getPath().getName() for status in storage.globStatus(location) or ()]
+    return [status.getPath().toString() for status in storage.globStatus(location) or ()]
 
 
 def last_name_matching(spark: SparkSession, pattern: str) -> str | None:
@@ -56,7 +60,8 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows of ``schema``, in a form that the optimizer removes from joins and unions."""
-    return spark.range(1).limit(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+    columns = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
+    return spark.sql(f"SELECT {columns} LIMIT 0")
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

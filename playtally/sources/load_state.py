@@ -52,6 +52,11 @@ class LoadState:
             marks = marks.unionByName(self.spark.read.schema(schemas.LOAD_STATE).json(paths))
         return marks.groupBy("asset_key").agg(F.max("last_updated_at").alias("last_updated_at"))
 
+    def superseded(self) -> list[str]:
+        """The files of earlier marks."""
+        folders = files.paths_matching(self.spark, f"{self.path}/loader-*")
+        return [path for folder in folders for path in files.paths_matching(self.spark, f"{folder}/*.json")[:-1]]
+
     def _current(self, loader: str) -> dict:
         if path := self._newest_file(self._folder(loader)):
             return json.loads(files.read_text(self.spark, path))

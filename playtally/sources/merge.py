@@ -1,78 +1,46 @@
-"""Incremental writes to tables. Each rewrites only the days it touches and is safe to repeat."""
+"""The kinds of incremental write that the jobs make. Each is safe to repeat."""
 
-from collections.abc import Callable, Collection, Sequence
-from typing import Any, NamedTuple
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.sources.scratch import cached
-from playtally.sources.tables import DailyTable, Day, Table, is_among
+from playtally.sources.keyed import KeyedTable, held, is_among
+from playtally.sources.tables import StoredTable, Table
 
 
-class Merged(NamedTuple):
-    """What came into a merge: the number of ``rows`` and their greatest version, if any."""
-
-    rows: int
-    newest: Any
-
-
-def merge_upsert(table: DailyTable, incoming: DataFrame, key: str, version: Sequence[str]) -> Merged:
+def merge_upsert(table: KeyedTable, incoming: DataFrame, version: Sequence[str], **progress: int) -> None:
     """Insert new keys, and replace a stored row unless its ``version`` is the greater one.
 
-    ``incoming`` has one row per key. ``version`` lists SQL expressions that are compared in order,
-    null being lowest; the incoming row wins a tie. A row that moves to another day leaves nothing
-    behind, so the stored keys are looked up in all days, but only those that change are rewritten.
+    ``incoming`` has one row per key. The ``version`` columns are compared in order, null being
+    lowest, and the incoming row wins a tie.
     """
-    row_version = F.struct(*(F.expr(part).alias(f"part{n}") for n, part in enumerate(version)))
-    with cached(table.conform(incoming)) as incoming:
-        # This also fills the cache, so Spark picks the lookup join by the increment's real size.
-        merged = Merged(*incoming.agg(F.count("*"), F.max(F.expr(version[0]))).first())
-        if not merged.rows:
-            return merged
-        held = (
-            table.read()
-            .join(incoming.select(key), key, "left_semi")
-            .select(key, row_version.alias("held_version"), table.day.alias("held_day"))
-        )
-        is_new = F.col("held_version").isNull()
-        winning = incoming.join(held, key, "left").where(is_new | (row_version >= F.col("held_version")))
-        with cached(winning) as winners:
-            touched = F.when(is_new, F.array(table.day)).otherwise(F.array(table.day, "held_day"))
-            days = {day for (day,) in winners.select(F.explode(touched)).distinct().collect()}
-            if days:
-                kept = table.read_days(days).join(winners.where(~is_new).select(key), key, "left_anti")
-                table.replace_days(kept.unionByName(winners.select(table.schema.names)), days)
-    return merged
+    stored_version = F.struct(*(held(name).alias(name) for name in version))
+    table.merge(incoming, update_if=F.struct(*version) >= stored_version, **progress)
 
 
-def add_distinct(table: DailyTable, rows: DataFrame) -> None:
-    """Add the ``rows`` that the table lacks, so that it holds each distinct row once."""
-    with cached(table.conform(rows)) as rows:
-        if days := table.days_of(rows):
-            table.replace_days(table.read_days(days).unionByName(rows).distinct(), days)
+def add_missing(table: KeyedTable, rows: DataFrame) -> None:
+    """Add the ``rows`` whose keys the table lacks. Rows of the same key are taken for copies."""
+    table.merge(table.conform(rows).dropDuplicates(table.key), update_if=False)
 
 
-def swap_rows(table: DailyTable, held: DataFrame, wanted: DataFrame, key: Sequence[str], **progress: int) -> None:
-    """Put ``wanted`` in place of ``held``, some of the table's rows, where the two differ.
-
-    ``key`` names non-null columns that identify a row.
-    """
-    signed = held.withColumn("sign", F.lit(-1)).unionByName(table.conform(wanted).withColumn("sign", F.lit(1)))
-    with cached(signed.groupBy(table.schema.names).agg(F.sum("sign").alias("sign")).where("sign != 0")) as changes:
-        days = table.days_of(changes)
-        kept = table.read_days(days).join(changes.where("sign < 0"), list(key), "left_anti")
-        table.replace_days(kept.unionByName(changes.where("sign > 0").drop("sign")), days, **progress)
+def is_applied(table: StoredTable, batch_id: int) -> bool:
+    """Whether ``table`` was last written for this micro-batch, which is thus being repeated."""
+    applied = table.progress.get("batch_id", -1)
+    if applied > batch_id:
+        raise ValueError(f"{table.path} holds micro-batch {applied}, but the checkpoint is only at {batch_id}")
+    return applied == batch_id
 
 
-def replace_summary_days(summary: Table, dated_by: str, rows: DataFrame, days: Collection[Day], **progress: int) -> None:
-    """Put ``rows`` in place of ``days`` in a summary that is small enough to be rewritten whole."""
-    kept = summary.read().where(~is_among(F.col(dated_by).cast("date"), days))
-    summary.replace(kept.unionByName(summary.conform(rows)).hint("rebalance"), **progress)
+def add_totals(table: KeyedTable, totals: DataFrame, columns: Sequence[str], batch_id: int) -> None:
+    """Add the ``columns`` of a micro-batch's ``totals`` to the stored ones, exactly once. Nulls are skipped."""
+    if not is_applied(table, batch_id):
+        sums = {name: F.coalesce(F.col(name) + held(name), name, held(name)) for name in columns}
+        table.merge(totals, updates=sums, batch_id=batch_id)
 
 
 def refresh_changed_days(
-    summary: Table, dated_by: str, source: DailyTable, summarize: Callable[[DataFrame], DataFrame]
+    summary: Table, dated_by: str, source: KeyedTable, summarize: Callable[[DataFrame], DataFrame]
 ) -> None:
     """Bring a per-day ``summary`` of ``source`` up to date, reading only the days that changed.
 
@@ -82,5 +50,7 @@ def refresh_changed_days(
     shown = summary.progress.get("source_version")
     if shown is None:
         summary.replace(summarize(source.read()), source_version=source.version)
-    elif days := source.days_written_after(shown):
-        replace_summary_days(summary, dated_by, summarize(source.read_days(days)), days, source_version=source.version)
+    elif days := source.days_changed_after(shown):
+        kept = summary.read().where(~is_among(F.col(dated_by).cast("date"), days))
+        renewed = summary.conform(summarize(source.read_days(days)))
+        summary.replace(kept.union(renewed).hint("rebalance"), source_version=source.version)

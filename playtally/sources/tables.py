@@ -4,191 +4,111 @@ Overwriting Parquet in place loses data if the job stops half-way, and breaks qu
 running. So Spark writes every change to a new folder, and a small numbered JSON file, created
 last, says which folders now make up the table::
 
-    staging/commit-000000002.json
-    staging/data-000000001-<id>/_day=2025-04-19/    still current
-    staging/data-000000001-<id>/_day=2025-04-20/    superseded
-    staging/data-000000002-<id>/_day=2025-04-20/
+    daily_kpis/version-000000002.json
+    daily_kpis/data-000000001-<id>/    superseded
+    daily_kpis/data-000000002-<id>/
 
 Nothing is ever deleted here; ``superseded`` lists what a retention policy may remove. A table has
 one writer at a time, and a write through an out-of-date handle fails.
 """
 
+import dataclasses
 import json
 import uuid
-from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, field
-from datetime import date
+from collections.abc import Iterable
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from playtally.sources import files
 
-Day = date | None
-_UNDATED = "undated"
 
+@dataclass(frozen=True)
+class _Pointer:
+    """What a version file says. Only keyed tables use the last three fields."""
 
-def is_among(day: Column, days: Collection[Day]) -> Column:
-    """Whether ``day`` is one of ``days``, where None stands for the null date. Never null."""
-    dated = day.isNotNull() & day.isin([value for value in days if value is not None])
-    return dated | day.isNull() if None in days else dated
-
-
-def _label(day: Day) -> str:
-    return day.isoformat() if day else _UNDATED
-
+    version: int = 0
+    progress: dict[str, int] = field(default_factory=dict)
+    folder: str | None = None
+    day_folders: dict[str, str | None] = field(default_factory=dict)
+    changed_in: dict[str, int] = field(default_factory=dict)
+    hidden_key_bytes: int = 0
 
-def _day(label: str) -> Day:
-    return None if label == _UNDATED else date.fromisoformat(label)
 
+def _newest_pointer(spark: SparkSession, path: str) -> _Pointer:
+    newest = files.last_name_matching(spark, f"{path}/version-*.json")
+    return _Pointer(**json.loads(files.read_text(spark, f"{path}/{newest}"))) if newest else _Pointer()
 
-@dataclass(frozen=True)
-class _Commit:
-    version: int = 0
-    folders: dict[str, str] = field(default_factory=dict)
-    written_in: dict[str, int] = field(default_factory=dict)
-    progress: dict[str, int] = field(default_factory=dict)
 
+def superseded(spark: SparkSession, path: str) -> list[str]:
+    """What only older versions of the table at ``path`` still use, and what failed writes left there."""
+    pointer = _newest_pointer(spark, path)
+    current = {pointer.folder, *pointer.day_folders.values()} - {None}
+    partly_current = {folder.partition("/")[0] for folder in current} - current
+    unused = []
+    for name in files.names_matching(spark, f"{path}/{{version,data}}-*"):
+        if int(name.split("-")[1][:9]) >= pointer.version:
+            continue
+        if name in partly_current:
+            unused += [f"{name}/{day}" for day in files.names_matching(spark, f"{path}/{name}/*=*")]
+        else:
+            unused.append(name)
+    return [f"{path}/{name}" for name in unused if name not in current]
 
-class Table:
-    """A table that is replaced whole, such as a mart.
 
-    A handle sees the table as it was when the handle was made, plus its own writes.
-    """
+class StoredTable:
+    """A handle on a table. It sees the table as it was when the handle was made, plus its own writes."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.path = path
         self.schema = schema
-        newest = files.last_name_matching(spark, f"{path}/commit-*.json")
-        self._commit = _Commit(**json.loads(files.read_text(spark, f"{path}/{newest}"))) if newest else _Commit()
+        self._pointer = _newest_pointer(spark, path)
 
     @property
     def version(self) -> int:
         """How many times the table has been written."""
-        return self._commit.version
+        return self._pointer.version
 
     @property
     def progress(self) -> dict[str, int]:
         """The positions that writers saved together with their rows, such as a micro-batch id."""
-        return self._commit.progress
-
-    def read(self) -> DataFrame:
-        """The rows; none, but all columns, if the table has not been written yet."""
-        return self._read_folders(self._commit.folders.values())
+        return self._pointer.progress
 
-    def replace(self, rows: DataFrame, **progress: int) -> None:
-        """Make ``rows`` the whole table and save ``progress`` with them."""
-        folder = self._new_folder()
-        self.conform(rows).write.parquet(f"{self.path}/{folder}")
-        self._publish({"all": folder}, {}, progress)
+    def save_progress(self, **progress: int) -> None:
+        """Save ``progress`` and leave the rows as they are."""
+        if self.progress | progress != self.progress:
+            self._publish(progress)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns of ``rows``, in their declared order and types."""
         return rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in self.schema))
 
-    def superseded(self) -> list[str]:
-        """The paths that only older versions, or writes that failed before this one, still use."""
-        current = set(self._commit.folders.values())
-        partly_current = {folder.partition("/")[0] for folder in current} - current
-        unused = []
-        for name in files.names_matching(self.spark, f"{self.path}/{{commit,data}}-*"):
-            if int(name.split("-")[1][:9]) >= self.version:
-                continue
-            if name in partly_current:
-                unused += [f"{name}/{day}" for day in files.names_matching(self.spark, f"{self.path}/{name}/_day=*")]
-            else:
-                unused.append(name)
-        return [f"{self.path}/{name}" for name in unused if name not in current]
-
-    def _new_folder(self) -> str:
-        return f"data-{self.version + 1:09d}-{uuid.uuid4().hex[:8]}"
-
-    def _read_folders(self, folders: Collection[str]) -> DataFrame:
-        if not folders:
-            return files.empty(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
-
-    def _publish(self, folders: dict[str, str], written_in: dict[str, int], progress: dict[str, int]) -> None:
-        commit = _Commit(self.version + 1, folders, written_in, self.progress | progress)
-        files.create_text(self.spark, f"{self.path}/commit-{commit.version:09d}.json", json.dumps(asdict(commit)))
-        self._commit = commit
-
-
-class DailyTable(Table):
-    """A table partitioned by day, so that reads and writes cost only the days they touch.
-
-    ``day`` computes a row's date from its columns. ``base``, if given, is read-only data that
-    supplies every day the table has not written itself, so a table can start from existing rows
-    without copying them. ``sort_by`` orders each file, which lets scans skip row groups.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        day: Column,
-        base: DataFrame | None = None,
-        sort_by: Sequence[str] = (),
-    ):
-        super().__init__(spark, path, schema)
-        self.day = day
-        self._base = None if base is None else self.conform(base)
-        self._sort_by = sort_by
-
-    def days_of(self, rows: DataFrame) -> set[Day]:
-        """The days that ``rows`` belong to. The calendar bounds their number."""
-        return {day for (day,) in rows.select(self.day).distinct().collect()}
-
-    def days_written_after(self, version: int) -> set[Day]:
-        """The days that later versions replaced, including those they left empty."""
-        return {_day(label) for label, written in self._commit.written_in.items() if written > version}
-
-    def stored_days(self) -> set[Day]:
-        """The days for which the table holds rows of its own."""
-        return set(map(_day, self._commit.folders))
+    def _write(self, rows: DataFrame, *partition_by: str) -> str:
+        folder = f"data-{self.version + 1:09d}-{uuid.uuid4().hex[:8]}"
+        rows.write.parquet(f"{self.path}/{folder}", partitionBy=partition_by or None)
+        return folder
 
-    def read(self) -> DataFrame:
-        return self._read(self.stored_days(), F.lit(True))
+    def _read_folders(self, folders: Iterable[str | None], schema: StructType) -> DataFrame:
+        paths = sorted(f"{self.path}/{folder}" for folder in folders if folder)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else files.empty(self.spark, schema)
 
-    def read_days(self, days: Collection[Day]) -> DataFrame:
-        """The rows of ``days``. No other day's files are listed or opened."""
-        return self._read(self.stored_days() & set(days), is_among(self.day, days))
+    def _publish(self, progress: dict[str, int], **changes) -> None:
+        version = self.version + 1
+        pointer = dataclasses.replace(self._pointer, version=version, progress=self.progress | progress, **changes)
+        text = json.dumps(dataclasses.asdict(pointer))
+        files.create_text(self.spark, f"{self.path}/version-{version:09d}.json", text)
+        self._pointer = pointer
 
-    def read_from(self, first_day: date) -> DataFrame:
-        """The rows that are not dated before ``first_day``, undated ones included."""
-        days = {day for day in self.stored_days() if day is None or day >= first_day}
-        return self._read(days, self.day.isNull() | (self.day >= first_day))
+
+class Table(StoredTable):
+    """A table that is replaced whole, such as a mart."""
+
+    def read(self) -> DataFrame:
+        """The rows; none, but all columns, if the table has not been written yet."""
+        return self._read_folders([self._pointer.folder], self.schema)
 
     def replace(self, rows: DataFrame, **progress: int) -> None:
-        base_days = set() if self._base is None else self.days_of(self._base)
-        self.replace_days(rows, self.stored_days() | base_days, **progress)
-
-    def replace_days(self, rows: DataFrame, days: Collection[Day], **progress: int) -> None:
-        """Make ``rows`` the content of their own days and empty the rest of ``days``.
-
-        Rebalancing spreads a busy day over as many tasks and files as its size calls for.
-        """
-        folder = self._new_folder()
-        (
-            self.conform(rows)
-            .withColumn("_day", F.coalesce(self.day.cast("string"), F.lit(_UNDATED)))
-            .hint("rebalance", "_day")
-            .sortWithinPartitions("_day", *self._sort_by)
-            .write.partitionBy("_day")
-            .parquet(f"{self.path}/{folder}")
-        )
-        partitions = files.names_matching(self.spark, f"{self.path}/{folder}/_day=*")
-        written = {name.removeprefix("_day="): f"{folder}/{name}" for name in partitions}
-        replaced = dict.fromkeys([*map(_label, days), *written], self.version + 1)
-        kept = {label: held for label, held in self._commit.folders.items() if label not in replaced}
-        self._publish(kept | written, self._commit.written_in | replaced, progress)
-
-    def _read(self, stored_days: Collection[Day], wanted_of_base: Column) -> DataFrame:
-        rows = self._read_folders(sorted(self._commit.folders[_label(day)] for day in stored_days))
-        if self._base is None:
-            return rows
-        replaced = is_among(self.day, self.days_written_after(0))
-        return rows.unionByName(self._base.where(wanted_of_base & ~replaced))
+        """Make ``rows`` the whole table and save ``progress`` with them."""
+        self._publish(progress, folder=self._write(self.conform(rows)))

@@ -7,6 +7,8 @@ from pyspark.sql.types import StructType
 from playtally.functions.times import from_epoch_ms
 
 _PARTITION_BITS = 16
+# By default Spark skips a file that is dated a week before the newest one it has seen.
+_ANY_FILE_AGE = "36500d"
 
 
 def kafka_messages(spark: SparkSession, brokers: str, topic: str, batch_messages: int = 50_000_000) -> DataFrame:
@@ -34,6 +36,7 @@ def as_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def folder_stream(spark: SparkSession, folder: str, schema: StructType, batch_bytes: int = 64 << 30) -> DataFrame:
-    """The Parquet files that arrive in ``folder``, at most ``batch_bytes`` per micro-batch."""
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
+def folder_stream(spark: SparkSession, folder: str, schema: StructType, batch_files: int | None = None) -> DataFrame:
+    """The Parquet files that arrive in ``folder``, at most ``batch_files`` of them per micro-batch."""
+    options = {"maxFilesPerTrigger": batch_files} if batch_files else {}
+    return spark.readStream.schema(schema).options(**options, maxFileAge=_ANY_FILE_AGE).parquet(folder)

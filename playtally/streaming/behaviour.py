@@ -1,22 +1,22 @@
-"""Live visits, measured sessions and lapse alerts."""
+"""Live visits and measured sessions."""
 
-from datetime import timedelta
+from collections.abc import Iterable
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally import schemas
-from playtally.operators import players, sessions
-from playtally.operators.sequences import merge_spans
+from playtally.functions.bloom import might_match
+from playtally.operators import sessions
 from playtally.schemas import DATE, DOUBLE, INT, LONG, MONEY_TOTAL, TEXT, UTC_TIME
-from playtally.sources.merge import add_distinct, swap_rows
-from playtally.sources.scratch import cached
-from playtally.sources.tables import DailyTable, is_among
-from playtally.streaming.job import BatchwiseJob, is_applied, latest_day_no, staged_columns
+from playtally.sources.keyed import KeyedTable, held, is_among
+from playtally.sources.merge import add_missing, is_applied
+from playtally.streaming.job import BatchwiseJob, staged_columns
 
-ONE_DAY = timedelta(days=1)
-
-VISITS = schemas.schema(user_id=TEXT, visit_start=UTC_TIME, visit_end=UTC_TIME, events=LONG, revenue_usd=MONEY_TOTAL)
+VISITS = schemas.schema(
+    user_id=TEXT, visit_start=UTC_TIME, visit_end=UTC_TIME, events=LONG, revenue_usd=MONEY_TOTAL, filed_under=DATE
+)
 SESSION_PAIRS = schemas.schema(
     start_event_id=TEXT,
     session_id=TEXT,
@@ -26,11 +26,19 @@ SESSION_PAIRS = schemas.schema(
     measured_sec=DOUBLE,
     started_at=UTC_TIME,
 )
-SPELLS = schemas.schema(user_id=TEXT, first_active_date=DATE, last_active_date=DATE, alert_date=DATE, returned_date=DATE)
+
+
+def _around(days: Iterable[date], before: int, after: int) -> set[date]:
+    return {day + timedelta(days=shift) for day in days for shift in range(-before, after + 1)}
 
 
 class PlayVisits(BatchwiseJob):
-    """Cuts each player's events into visits at gaps of over 30 minutes. A late event can unite two."""
+    """Cuts each player's events into visits at gaps of over 30 minutes.
+
+    A late event can move a visit's start or unite two visits; the row that it makes obsolete is kept
+    with 0 events. Visits are filed under their first day, so that a micro-batch reads only the days
+    around its own. The few that last over a day, like those of a shared guest id, are filed under none.
+    """
 
     name = "play_visits"
     input_schema = staged_columns("user_id", "event_name", "event_ts", "revenue_usd")
@@ -39,18 +47,25 @@ class PlayVisits(BatchwiseJob):
         visits = self._visits()
         if is_applied(visits, batch_id):
             return
-        with cached(visits.conform(sessions.visit_fragments(batch))) as fragments:
-            (first_day,) = fragments.agg(F.date_sub(F.min("visit_start").cast("date"), 1)).first()
-            if first_day:
-                held = visits.read_from(first_day).join(fragments.select("user_id").distinct(), "user_id", "left_semi")
-                merged = sessions.merge_visits(held.unionByName(fragments))
-                swap_rows(visits, held, merged, ["user_id", "visit_start"], batch_id=batch_id)
+        days = visits.days_of(batch.select(F.col("event_ts").alias("filed_under")).dropna())
+        nearby = visits.read_days(_around(days, before=2, after=1) | {None}).where("events > 0")
+        before = might_match(nearby, batch, F.col("user_id"))
+        after = sessions.merge_visits(before.drop("filed_under").unionByName(sessions.visit_fragments(batch)))
+        first_day = F.when(F.expr("visit_end <= visit_start + INTERVAL 1 DAY"), F.col("visit_start").cast("date"))
+        rows = (
+            after.withColumn("filed_under", first_day)
+            .unionByName(before.select(*visits.key, F.lit(0).alias("events")), allowMissingColumns=True)
+            .groupBy(visits.key)
+            .agg(*(F.max(name).alias(name) for name in ("visit_end", "events", "revenue_usd")))
+        )
+        visits.merge(rows, update_if=F.col("events") != held("events"), batch_id=batch_id)
 
     def result(self) -> DataFrame:
-        return self._visits().read().withColumn("revenue_usd", F.col("revenue_usd").cast("double"))
+        visits = self._visits().read().where("events > 0").drop("filed_under")
+        return visits.withColumn("revenue_usd", F.col("revenue_usd").cast("double"))
 
-    def _visits(self) -> DailyTable:
-        return self.daily_table("visits", VISITS, "visit_end")
+    def _visits(self) -> KeyedTable:
+        return self.keyed_table("visits", VISITS, ["user_id", "visit_start", "filed_under"], "filed_under")
 
 
 class SessionPairing(BatchwiseJob):
@@ -60,50 +75,17 @@ class SessionPairing(BatchwiseJob):
     input_schema = staged_columns("event_id", "session_id", "user_id", "event_name", "event_ts", "duration_sec")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        boundaries, pairs = self.daily_table("boundaries", self.input_schema, "event_ts"), self._pairs()
-        add_distinct(boundaries, sessions.session_boundaries(batch))
-        # An end follows its start within a day, so a changed day affects its own starts and the eve's.
-        if changed := boundaries.days_written_after(pairs.progress.get("source_version", 0)):
-            days = changed | {day - ONE_DAY for day in changed}
-            paired = sessions.pair_sessions(boundaries.read_days(days | {day + ONE_DAY for day in days}))
-            pairs.replace_days(paired.where(is_among(pairs.day, days)), days, source_version=boundaries.version)
+        boundaries, pairs = self.keyed_table("boundaries", self.input_schema, ["event_id"], "event_ts"), self._pairs()
+        arrived = sessions.session_boundaries(batch)
+        add_missing(boundaries, arrived)
+        # An end follows its start within a day, so it can affect the starts of its own day and the eve.
+        days = _around(boundaries.days_of(arrived), before=1, after=0)
+        affected = might_match(boundaries.read_days(_around(days, before=0, after=1)), arrived, F.col("session_id"))
+        paired = sessions.pair_sessions(affected).where(is_among(pairs.day, days))
+        pairs.merge(paired, update_if=~F.col("end_event_id").eqNullSafe(held("end_event_id")))
 
     def result(self) -> DataFrame:
         return self._pairs().read().drop("started_at")
 
-    def _pairs(self) -> DailyTable:
-        return self.daily_table("pairs", SESSION_PAIRS, "started_at")
-
-
-class LapseAlerts(BatchwiseJob):
-    """Raises an alert when a player has been idle for a week of event time, and notes their return.
-
-    It stores each player's spells of play, in which no pause is longer than a week. Every spell
-    ends in an alert, which is due once the events have reached its ``alert_date``. A late session
-    that bridges a pause unites two spells and so withdraws an alert.
-    """
-
-    name = "lapse_alerts"
-    input_schema = staged_columns("user_id", "event_name", "event_date")
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        spells = self._spells()
-        first, last = "first_active_date", "last_active_date"
-        with cached(batch):
-            latest = latest_day_no(spells, batch)
-            days = players.user_activity_days(batch).toDF("user_id", first).withColumn(last, F.col(first))
-            held = spells.read().join(days.select("user_id"), "user_id", "left_semi")
-            merged = (
-                merge_spans(held.select(days.columns).unionByName(days), "user_id", first, last, F.lit(players.IDLE_DAYS))
-                .withColumn("alert_date", F.date_add(last, players.IDLE_DAYS))
-                .withColumn("returned_date", F.lead(first).over(Window.partitionBy("user_id").orderBy(first)))
-            )
-            swap_rows(spells, held, merged, ["user_id", first], latest_day_no=latest)
-
-    def result(self) -> DataFrame:
-        spells = self._spells()
-        due = {day for day in spells.stored_days() if day.toordinal() <= spells.progress["latest_day_no"]}
-        return spells.read_days(due).drop("first_active_date")
-
-    def _spells(self) -> DailyTable:
-        return self.daily_table("spells", SPELLS, "alert_date")
+    def _pairs(self) -> KeyedTable:
+        return self.keyed_table("pairs", SESSION_PAIRS, ["start_event_id"], "started_at")

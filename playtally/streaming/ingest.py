@@ -9,21 +9,22 @@ from pyspark.sql.streaming import DataStreamWriter
 from playtally import schemas
 from playtally.jobs.marts import refresh_marts
 from playtally.jobs.raw import newest_versions, quarantine_unkeyed
+from playtally.jobs.staging import key_checks
 from playtally.jobs.warehouse import SOURCE_OFFSET
 from playtally.operators import health, parsing
 from playtally.operators.cleaning import clean_events
-from playtally.operators.quality import require_valid_keys
+from playtally.runtime import cached, side_by_side, spread
 from playtally.schemas import BOOLEAN, LONG, UTC_TIME
-from playtally.sources.files import read_or_empty
-from playtally.sources.merge import add_distinct, merge_upsert, refresh_changed_days
-from playtally.sources.scratch import cached
-from playtally.streaming.job import BatchwiseJob, StreamJob, add_totals
+from playtally.sources.merge import add_missing, add_totals, merge_upsert, refresh_changed_days
+from playtally.streaming.job import BatchwiseJob, StreamJob
 
 RECEIPTS = schemas.schema(msg_offset=LONG, hour_start=UTC_TIME, rejected=BOOLEAN, delay_ms=LONG, deliveries=LONG)
 INGEST_HEALTH = schemas.schema(
     hour_start=UTC_TIME, deliveries=LONG, messages=LONG, rejected=LONG, late=LONG, max_delay_ms=LONG
 )
 
+_VERSION = ("updated_at", SOURCE_OFFSET)
+
 
 class Landing(StreamJob):
     """Appends topic messages, unparsed, to the landing table. Spark's file sink lands each once."""
@@ -35,7 +36,7 @@ class Landing(StreamJob):
         return stream.writeStream.format("parquet").option("path", self.warehouse.landing_path)
 
     def result(self) -> DataFrame:
-        return read_or_empty(self.warehouse.spark, self.warehouse.landing_path, schemas.MESSAGES)
+        return self.warehouse.landed_messages()
 
 
 class FeedToRaw(BatchwiseJob):
@@ -45,10 +46,11 @@ class FeedToRaw(BatchwiseJob):
     input_schema = schemas.FEED
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            quarantine_unkeyed(self.warehouse, batch)
-            newest = newest_versions(batch, "feed_offset")
-            merge_upsert(self.warehouse.raw(), newest, "event_id", ["updated_at", SOURCE_OFFSET])
+        side_by_side(
+            self.warehouse.spark,
+            lambda: quarantine_unkeyed(self.warehouse, batch),
+            lambda: merge_upsert(self.warehouse.raw(), newest_versions(batch, "feed_offset"), _VERSION),
+        )
 
     def result(self) -> DataFrame:
         return self.warehouse.raw_events()
@@ -65,11 +67,14 @@ class TopicToStaging(BatchwiseJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         staging = self.warehouse.staging()
-        with cached(parsing.read_messages(batch)) as read:
-            add_distinct(self.warehouse.rejected_messages(), parsing.rejected_messages(read))
-            newest = newest_versions(clean_events(parsing.accepted_events(read)), "msg_offset")
-            merge_upsert(staging, newest, "event_id", ["updated_at", SOURCE_OFFSET])
-        require_valid_keys(staging.read())
+        with cached(parsing.read_messages(spread(batch))) as read:
+            events = clean_events(parsing.accepted_events(read))
+            with key_checks(staging, events):
+                side_by_side(
+                    self.warehouse.spark,
+                    lambda: add_missing(self.warehouse.rejected_messages(), parsing.rejected_messages(read)),
+                    lambda: merge_upsert(staging, newest_versions(events, "msg_offset"), _VERSION),
+                )
         refresh_marts(self.warehouse)
 
     def result(self) -> DataFrame:
@@ -83,8 +88,9 @@ class IngestHealth(BatchwiseJob):
     input_schema = schemas.MESSAGES
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        receipts = self.daily_table("receipts", RECEIPTS, "hour_start")
-        add_totals(receipts, health.message_receipts(batch), RECEIPTS.names[:-1], batch_id)
+        receipts = self.keyed_table("receipts", RECEIPTS, ["msg_offset"], "hour_start")
+        with cached(health.message_receipts(spread(batch))) as received:
+            add_totals(receipts, received, ["deliveries"], batch_id)
         refresh_changed_days(self.table("report", INGEST_HEALTH), "hour_start", receipts, health.ingest_health)
 
     def result(self) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What all streaming jobs share: how they start, and how they apply a micro-batch exactly once."""
+"""What all streaming jobs share: how they start, and where they keep their tables."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
@@ -11,8 +11,8 @@ from pyspark.sql.types import StructType
 
 from playtally import schemas
 from playtally.jobs.warehouse import Warehouse
-from playtally.sources.scratch import cached
-from playtally.sources.tables import DailyTable, Table
+from playtally.sources.keyed import KeyedTable
+from playtally.sources.tables import Table
 
 
 def staged_columns(*names: str) -> StructType:
@@ -32,8 +32,8 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from the saved position: until drained, or for good at an interval like "1 minute"."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.writer(stream.select(self.input_schema.names))
-        return writer.option("checkpointLocation", self.warehouse.checkpoint_path(self.name)).trigger(**trigger).start()
+        writer = self.writer(stream.select(self.input_schema.names)).trigger(**trigger)
+        return writer.option("checkpointLocation", self.warehouse.checkpoint_path(self.name)).start()
 
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -58,31 +58,6 @@ class BatchwiseJob(StreamJob):
         """A small table of this job's own."""
         return self.warehouse.table(f"live/{self.name}/{name}", schema)
 
-    def daily_table(self, name: str, schema: StructType, dated_by: str) -> DailyTable:
-        """A large table of this job's own, partitioned by the day of ``dated_by``."""
-        return self.warehouse.daily_table(f"live/{self.name}/{name}", schema, dated_by)
-
-
-def is_applied(table: Table, batch_id: int) -> bool:
-    """Whether ``table`` was last written for this micro-batch, which is thus being repeated."""
-    applied = table.progress.get("batch_id", -1)
-    if applied > batch_id:
-        raise ValueError(f"{table.path} holds micro-batch {applied}, but the checkpoint is only at {batch_id}")
-    return applied == batch_id
-
-
-def add_totals(table: DailyTable, increment: DataFrame, keys: Sequence[str], batch_id: int) -> None:
-    """Add a micro-batch's totals per ``keys`` to the stored ones, exactly once."""
-    if is_applied(table, batch_id):
-        return
-    sums = [F.sum(name).alias(name) for name in table.schema.names if name not in keys]
-    with cached(table.conform(increment)) as increment:
-        if days := table.days_of(increment):
-            totals = table.read_days(days).unionByName(increment).groupBy(*keys).agg(*sums)
-            table.replace_days(totals, days, batch_id=batch_id)
-
-
-def latest_day_no(table: Table, events: DataFrame) -> int:
-    """The ordinal of the greatest event date so far: that of ``events``, or the one saved with ``table``."""
-    (latest,) = events.agg(F.max("event_date")).first()
-    return max(table.progress.get("latest_day_no", 0), latest.toordinal() if latest else 0)
+    def keyed_table(self, name: str, schema: StructType, key: Sequence[str], dated_by: str, **options) -> KeyedTable:
+        """A large table of this job's own, partitioned by the day of the SQL expression ``dated_by``."""
+        return self.warehouse.keyed_table(f"live/{self.name}/{name}", schema, key, F.expr(dated_by), **options)

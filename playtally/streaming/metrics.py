@@ -1,6 +1,4 @@
-"""Live KPIs, churn, revenue and activity."""
-
-from datetime import date
+"""Live KPIs, revenue and activity."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,14 +7,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from playtally import schemas
 from playtally.functions import events as ev
 from playtally.functions.arithmetic import money_sum
-from playtally.operators import churn, kpis, players
+from playtally.operators import kpis
 from playtally.operators.cleaning import clean_values, is_complete
-from playtally.operators.retention import MILESTONE_DAYS
 from playtally.operators.versions import dedup_latest
+from playtally.runtime import cached
 from playtally.schemas import DATE, DOUBLE, LONG, MONEY, MONEY_TOTAL, TEXT, UTC_TIME
-from playtally.sources.merge import add_distinct, merge_upsert, refresh_changed_days, replace_summary_days
-from playtally.sources.scratch import cached
-from playtally.streaming.job import BatchwiseJob, add_totals, latest_day_no, staged_columns
+from playtally.sources.keyed import KeyedTable
+from playtally.sources.merge import add_totals, merge_upsert, refresh_changed_days
+from playtally.streaming.job import BatchwiseJob, staged_columns
 
 PLAYER_DAYS = schemas.schema(
     event_date=DATE,
@@ -29,8 +27,6 @@ PLAYER_DAYS = schemas.schema(
     session_seconds=LONG,
     timed_sessions=LONG,
 )
-INSTALLS = schemas.schema(user_id=TEXT, install_date=DATE)
-ACTIVE_DAYS = schemas.schema(user_id=TEXT, active_date=DATE)
 COUNTED_VERSIONS = schemas.schema(
     event_id=TEXT, version=LONG, feed_offset=LONG, event_date=DATE, country=TEXT, event_name=TEXT, revenue_usd=MONEY
 )
@@ -47,56 +43,16 @@ class LiveKpis(BatchwiseJob):
     input_schema = staged_columns("user_id", "event_name", "duration_sec", "revenue_usd", "event_date")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        player_days = self.daily_table("player_days", PLAYER_DAYS, "event_date")
-        add_totals(player_days, kpis.player_totals(batch), ["event_date", "user_id"], batch_id)
-        refresh_changed_days(self.table("mart", schemas.DAILY_KPIS), "event_date", player_days, kpis.kpis_from_player_days)
+        key, totals = PLAYER_DAYS.names[:2], PLAYER_DAYS.names[2:]
+        player_days = self.keyed_table("player_days", PLAYER_DAYS, key, "event_date")
+        add_totals(player_days, kpis.player_totals(batch), totals, batch_id)
+        mart = self.table("mart", schemas.DAILY_KPIS)
+        refresh_changed_days(mart, "event_date", player_days, kpis.kpis_from_player_days)
 
     def result(self) -> DataFrame:
         return self.table("mart", schemas.DAILY_KPIS).read()
 
 
-class LiveChurn(BatchwiseJob):
-    """Keeps the churn mart current as cohorts mature and late registrations move players between them."""
-
-    name = "cohort_churn"
-    input_schema = staged_columns("user_id", "event_name", "event_date")
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        installs = self.daily_table("installs", INSTALLS, "install_date")
-        activity = self.daily_table("active_days", ACTIVE_DAYS, "active_date")
-        mart = self.table("mart", schemas.CHURN_DAILY)
-        with cached(batch):
-            latest = latest_day_no(mart, batch)
-            # The earliest registration wins, and any dated one wins over an undated one.
-            merge_upsert(installs, players.user_installs(batch), "user_id", ["-unix_date(install_date)"])
-            add_distinct(activity, players.user_activity_days(batch))
-
-        # A cohort's row changes with its members, with activity on a milestone, or when one is reached.
-        shown = mart.progress
-        played = {day.toordinal() for day in activity.days_written_after(shown.get("activity_version", 0))}
-        reached = range(shown.get("latest_day_no", 0) + 1, latest + 1)
-        milestones = {day: [day.toordinal() + n for n in MILESTONE_DAYS] for day in installs.stored_days() if day}
-        cohorts = installs.days_written_after(shown.get("installs_version", 0))
-        cohorts |= {day for day, numbers in milestones.items() if any(n in played or n in reached for n in numbers)}
-        needed = {n for day in cohorts for n in milestones.get(day, ())}
-
-        returns = activity.read_days({day for day in activity.stored_days() if day.toordinal() in needed})
-        dates = returns.groupBy("user_id").agg(F.collect_set("active_date").alias("active_dates"))
-        counts = churn.cohort_counts(installs.read_days(cohorts).join(dates, "user_id", "left"))
-        replace_summary_days(
-            mart,
-            "event_date",
-            churn.with_churn_rates(counts, F.lit(date.fromordinal(max(latest, 1)))),
-            cohorts,
-            installs_version=installs.version,
-            activity_version=activity.version,
-            latest_day_no=latest,
-        )
-
-    def result(self) -> DataFrame:
-        return self.table("mart", schemas.CHURN_DAILY).read()
-
-
 class CorrectedRevenue(BatchwiseJob):
     """Keeps daily revenue right when a later version changes an event's amount, country or day."""
 
@@ -107,9 +63,9 @@ class CorrectedRevenue(BatchwiseJob):
         # Events that earn nothing are remembered too, nameless: an older version may still arrive.
         earning_name = F.when(is_complete() & ev.named(ev.PURCHASE, ev.AD), F.col("event_name"))
         cleaned = clean_values(batch.withColumn("version", F.col("updated_at"))).withColumn("event_name", earning_name)
-        versions = self.daily_table("versions", COUNTED_VERSIONS, "event_date")
+        versions = self.keyed_table("versions", COUNTED_VERSIONS, ["event_id"], "event_date", rows_move=True)
         order = ["version", "feed_offset"]
-        merge_upsert(versions, dedup_latest(versions.conform(cleaned), order), "event_id", order)
+        merge_upsert(versions, dedup_latest(versions.conform(cleaned), order), order)
         refresh_changed_days(self.table("totals", DAILY_REVENUE), "event_date", versions, self._totals)
 
     @staticmethod
@@ -147,11 +103,11 @@ class LiveActivity(BatchwiseJob):
         return super().writer(windows.select(ACTIVITY_WINDOWS.names)).outputMode("update")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # A window only ever gains events, so its row with the most of them is the newest.
-        table = self.table("windows", ACTIVITY_WINDOWS)
-        newest = F.max(F.struct("events", "sessions", "purchases", "revenue_usd")).alias("figures")
-        merged = table.read().unionByName(batch).groupBy("window_start", "platform").agg(newest)
-        table.replace(merged.select("window_start", "platform", "figures.*"))
+        with cached(batch):
+            self._windows().merge(batch)
 
     def result(self) -> DataFrame:
-        return self.table("windows", ACTIVITY_WINDOWS).read()
+        return self._windows().read()
+
+    def _windows(self) -> KeyedTable:
+        return self.keyed_table("windows", ACTIVITY_WINDOWS, ["window_start", "platform"], "window_start")

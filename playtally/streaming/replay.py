@@ -1,35 +1,38 @@
 """Running a streaming job over stored history."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import math
 
-from playtally.sources.scratch import scratch_path
+from pyspark.sql import DataFrame
+
+from playtally.runtime import scratch_path
 from playtally.sources.topic import folder_stream
 from playtally.streaming.job import StreamJob
 
+# Spark runs the first micro-batch at once, so at this interval a job runs exactly one.
+_ONCE_A_CENTURY = "36500 days"
+_PARTS_OF_A_SINGLE_FILE = 8
 
-def replay(job: StreamJob, history: DataFrame, arrival: str, runs: int = 2) -> DataFrame:
-    """Stream all of ``history`` through a new ``job`` and return what the job then publishes.
 
-    The rows are delivered in ``runs`` parts of about equal size, in order of the column
-    ``arrival``. The job stops after each part and resumes from its checkpoint for the next, as it
-    does when a scheduler runs it until drained.
-    """
-    spark = history.sparkSession
-    inbox = scratch_path(spark, "inbox")
-    for part in _parts(history, arrival, runs):
-        history.where(part).select(job.input_schema.names).write.mode("append").parquet(inbox)
-        job.start(folder_stream(spark, inbox, job.input_schema)).awaitTermination()
-    return job.result()
+def replay(job: StreamJob, path: str) -> DataFrame:
+    """Stream the Parquet history at ``path`` through a new ``job`` and return what it then publishes.
 
+    The job is stopped when half of the files are done and resumed from its checkpoint, so a replay
+    also proves that the job can be restarted. A stream can stop only between files, so history that
+    lies in a single file is cut into several first.
+    """
+    spark = job.warehouse.spark
+    history = spark.read.schema(job.input_schema).parquet(path)
+    file_count = len(history.inputFiles())
+    if file_count < 2:
+        path, file_count = scratch_path(spark, "replay"), _PARTS_OF_A_SINGLE_FILE
+        history.write.option("maxRecordsPerFile", math.ceil(history.count() / file_count)).parquet(path)
+    stream = folder_stream(spark, path, job.input_schema, batch_files=math.ceil(file_count / 2))
 
-def _parts(history: DataFrame, arrival: str, count: int) -> list[Column]:
-    """Range conditions on ``arrival`` that every row meets exactly one of. Nulls come last."""
-    order, kind = F.col(arrival), history.schema[arrival].dataType
-    quantiles = F.percentile_approx(order, [n / count for n in range(count)], 100).cast("array<string>")
-    parts, remaining = [], F.lit(True)
-    for text in (history.agg(quantiles).first()[0] or [])[1:]:
-        cut = F.lit(text).cast(kind)
-        parts.append(remaining & (order <= cut))
-        remaining = order > cut
-    return [*parts, remaining | order.isNull()]
+    first_run = job.start(stream, every=_ONCE_A_CENTURY)
+    try:
+        while first_run.lastProgress is None and not first_run.awaitTermination(0.02):
+            continue
+    finally:
+        first_run.stop()
+    job.start(folder_stream(spark, path, job.input_schema)).awaitTermination()
+    return job.result()
