@@ -5,8 +5,6 @@ Everything here is interval arithmetic from the epoch. Spark's ``timestamp_milli
 a change to summer time.
 """
 
-from datetime import datetime, timedelta
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -79,8 +77,3 @@ def period_no(time: Column, period_seconds: int) -> Column:
 def hour_start(time: Column) -> Column:
     """The first instant of the clock hour that holds ``time``."""
     return _epoch() + seconds(period_no(time, 3600) * 3600)
-
-
-def to_epoch_ms(time: datetime) -> int:
-    """A collected UTC time in whole epoch milliseconds, rounded down."""
-    return (time - datetime(1970, 1, 1)) // timedelta(milliseconds=1)

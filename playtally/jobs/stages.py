@@ -1,27 +1,47 @@
-"""The stages that a scheduler runs, in order."""
+"""The stages that a scheduler runs, in order, and the adoption of tables that were kept elsewhere."""
 
 from collections.abc import Iterable
 
+from pyspark.sql import DataFrame
+
 from playtally.jobs.marts import rebuild_marts
 from playtally.jobs.raw import load_raw_from_landing
-from playtally.jobs.staging import load_staging
-from playtally.jobs.warehouse import Warehouse
+from playtally.jobs.staging import key_checks, load_staging
+from playtally.jobs.warehouse import Warehouse, without_source
 from playtally.operators.cursor import LOOKBACK_MS
+from playtally.sources.merge import merge_upsert
+from playtally.streaming.ingest import Landing
 
-STAGES = ("raw", "staging", "marts")
+STAGES = ("landing", "raw", "staging", "marts")
 
 
-def run_stages(warehouse: Warehouse, stages: Iterable[str] = STAGES, lookback_ms: int = LOOKBACK_MS) -> None:
-    """Carry landed messages to the raw table, on to staging and into the marts, or do part of that.
+def run_stages(
+    warehouse: Warehouse, stages: Iterable[str] = STAGES, topic: DataFrame | None = None, lookback_ms: int = LOOKBACK_MS
+) -> None:
+    """Land new messages, carry them to raw, on to staging and into the marts, or do part of that.
 
-    A stage that fails, or a failed check of the staging keys, leaves all later tables as they were.
+    Without the stream ``topic``, landing is left to a job that runs continuously. A stage that fails,
+    or a failed check of the staging keys, leaves all later tables as they were.
     """
     stages = set(stages)
     if unknown := stages - set(STAGES):
         raise ValueError(f"unknown stages {sorted(unknown)}; choose from {STAGES}")
+    if "landing" in stages and topic is not None:
+        Landing(warehouse).start(topic).awaitTermination()
     if "raw" in stages:
         load_raw_from_landing(warehouse, lookback_ms=lookback_ms)
     if "staging" in stages:
         load_staging(warehouse, lookback_ms=lookback_ms)
     if "marts" in stages:
         rebuild_marts(warehouse)
+
+
+def adopt(warehouse: Warehouse, raw: DataFrame, staged: DataFrame, marks: DataFrame) -> None:
+    """Copy existing raw and staging tables and their loaders' marks, so that loads go on from there."""
+    merge_upsert(warehouse.raw(), without_source(raw), ["updated_at"])
+    staging = warehouse.staging()
+    with key_checks(staging, staged):
+        merge_upsert(staging, without_source(staged), ["updated_at"])
+    state = warehouse.load_state()
+    for loader, mark in marks.select("asset_key", "last_updated_at").collect():
+        state.advance(loader, mark)

@@ -43,6 +43,10 @@ class Warehouse:
         """The append-only Parquet folder of unparsed messages."""
         return f"{self.root}/landing"
 
+    def exists(self) -> bool:
+        """Whether anything has been landed or loaded here."""
+        return bool(files.paths_matching(self.spark, f"{self.root}/{{landing,raw,staging}}"))
+
     def checkpoint_path(self, job: str) -> str:
         """Where a streaming job saves its read position."""
         return f"{self.root}/checkpoints/{job}"

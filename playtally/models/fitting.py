@@ -24,7 +24,11 @@ class Assessed(NamedTuple):
 
 
 def fit_glm(
-    examples: DataFrame, features: Sequence[Column], label: Column, family: Literal["binomial", "poisson"], prior: float = 5.0
+    examples: DataFrame,
+    features: Sequence[Column],
+    label: Column,
+    family: Literal["binomial", "poisson"],
+    prior: float = 5.0,
 ) -> Column:
     """Fit a ridge logistic or Poisson regression and return its prediction as a column expression.
 
@@ -43,7 +47,8 @@ def fit_glm(
         return F.lit(mean_label or 0.0)
 
     names = [f"input_{n}" for n in range(len(inputs))]
-    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(examples.withColumns(dict(zip(names, inputs))))
+    assembler = VectorAssembler(inputCols=names, outputCol="features")
+    vectors = assembler.transform(examples.withColumns(dict(zip(names, inputs))))
     with cached(vectors.select("features", "label")) as training:
         model = GeneralizedLinearRegression(family=family, regParam=prior / size, tol=1e-4).fit(training)
     linear = sum((float(weight) * value for weight, value in zip(model.coefficients, inputs)), F.lit(model.intercept))
@@ -57,7 +62,9 @@ def ranking_quality(scored: DataFrame, outcome: Column, score: str) -> DataFrame
     """
     positives, negatives = F.col("positives"), F.col("negatives")
     users = F.sum(positives + negatives)
-    by_score = scored.groupBy(score).agg(F.count_if(outcome).alias("positives"), F.count_if(~outcome).alias("negatives"))
+    by_score = scored.groupBy(score).agg(
+        F.count_if(outcome).alias("positives"), F.count_if(~outcome).alias("negatives")
+    )
     outranked = F.sum(positives * (F.col("running_negatives") - negatives / 2))
     return running_totals(by_score, [], score, ["negatives"]).agg(
         F.coalesce(users, F.lit(0)).alias("users"),

@@ -52,7 +52,8 @@ def first_weeks(events: DataFrame) -> DataFrame:
         )
         .withColumn("age", F.datediff(players.latest_date(events), "install_date"))
         .where(age >= LAST_OBSERVED_DAY)
-        .withColumns({"split": split.otherwise("train"), "later_usd": F.when(age >= LAST_PREDICTED_DAY, F.col("later_usd"))})
+        .withColumn("split", split.otherwise("train"))
+        .withColumn("later_usd", F.when(age >= LAST_PREDICTED_DAY, F.col("later_usd")))
     )
 
 

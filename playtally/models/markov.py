@@ -1,8 +1,12 @@
 """Markov chains estimated from the events: within a session, and over a player's life."""
 
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from playtally.functions import events as ev
 from playtally.functions.arithmetic import or_zero
@@ -10,8 +14,9 @@ from playtally.operators import players
 from playtally.operators.sequences import successions
 from playtally.runtime import materialize
 
-# A chain of up to this many states is solved directly, in a matrix of 32 MB at most.
-MAX_DIRECT_STATES = 2000
+# A chain of up to this many states and kinds of move is solved directly, in a matrix of 200 MB at most.
+MAX_DIRECT_STATES = 5000
+MAX_DIRECT_MOVES = 500_000
 RELATIVE_TOLERANCE = 1e-4
 
 LIFECYCLE_STATES = ("active", "idle", "churned")
@@ -21,7 +26,8 @@ def purchase_reach_probability(events: DataFrame, max_direct_states: int = MAX_D
     """For each point of play, the chance that the session goes on to a purchase.
 
     A point of play is an event name, level and result. Moves between them are counted over all
-    sessions, and a walk by those shares ends at a purchase or when the session does.
+    sessions, and a walk by those shares ends at a purchase or when the session does. The counts grow
+    with the game's levels and not with its traffic.
     """
     timed = events.where(ev.in_session() & F.col("event_ts").isNotNull())
     moves = materialize(
@@ -33,7 +39,8 @@ def purchase_reach_probability(events: DataFrame, max_direct_states: int = MAX_D
         .agg(F.count("*").alias("moves")),
         "moves",
     )
-    is_small = moves.select("state").distinct().count() <= max_direct_states
+    states, kinds_of_move = moves.agg(F.count_distinct("state"), F.count("*")).first()
+    is_small = states <= max_direct_states and kinds_of_move <= MAX_DIRECT_MOVES
     solved = _eliminate_states(moves) if is_small else _walk_by_joins(moves)
     return solved.select("state.*", "visits", "purchase_probability")
 
@@ -42,10 +49,12 @@ def _eliminate_states(moves: DataFrame) -> DataFrame:
     """Solve a small chain by routing the moves around one state after another.
 
     Nothing is subtracted (Grassmann, Taksar and Heyman, 1985), so even tiny chances keep their
-    precision, and an impossible purchase is exactly 0.
+    precision, and an impossible purchase is exactly 0. States with few exits go first, which keeps
+    the matrix sparse for longest.
     """
     counted = moves.collect()
-    slots = {state: slot for slot, state in enumerate(sorted({move.state for move in counted}, key=repr))}
+    exits = Counter(move.state for move in counted)
+    slots = {state: slot for slot, state in enumerate(sorted(exits, key=lambda state: (exits[state], repr(state))))}
     bought, ended = len(slots), len(slots) + 1
     flow = np.zeros((len(slots), len(slots) + 2))
     for move in counted:
@@ -62,24 +71,26 @@ def _eliminate_states(moves: DataFrame) -> DataFrame:
     for slot in reversed(range(len(slots))):
         chance[slot] = min(1, flow[slot] @ chance)
 
-    rows = [(state, int(visits[slot]), float(chance[slot])) for state, slot in slots.items()]
+    columns = [list(map(tuple, slots)), visits.astype(np.int64), chance[:bought]]
     schema = moves.select("state").schema.add("visits", "long").add("purchase_probability", "double")
-    return moves.sparkSession.createDataFrame(rows, schema)
+    return moves.sparkSession.createDataFrame(pa.table(columns, schema=to_arrow_schema(schema)))
 
 
 def _walk_by_joins(moves: DataFrame) -> DataFrame:
     """Solve a chain of any size by following all walks one more move per pass.
 
-    The share of walks that are still ``undecided`` bounds the error. States from which no purchase
-    can be reached are set aside as soon as a pass finds no new state from which one can.
+    The share of walks that are still ``undecided`` bounds the error. Moves from a state to itself only
+    delay a walk, and are skipped. States from which no purchase can be reached are set aside as soon
+    as a pass finds no new state from which one can.
     """
+    leaving = F.when(~F.col("target").eqNullSafe(F.col("state")), F.col("moves"))
 
     def mean(value: Column) -> Column:
-        return F.sum(F.col("moves") * or_zero(value)) / F.sum("moves")
+        return F.sum(leaving * or_zero(value)) / F.sum(leaving)
 
     chance, undecided = F.col("purchase_probability"), F.col("undecided")
-    ahead = moves.select(F.col("state").alias("target"), F.lit(0.0).alias("bought"), F.lit(1.0).alias("open")).distinct()
-    hopeful_before = None
+    ahead = moves.selectExpr("state AS target", "0D AS bought", "1D AS open").distinct()
+    found_before = None
     while True:
         walks = materialize(
             moves.join(ahead, "target", "left")
@@ -91,11 +102,12 @@ def _walk_by_joins(moves: DataFrame) -> DataFrame:
             ),
             "walks",
         )
-        hopeful, unsettled = walks.where(chance > 0).agg(F.count("*"), F.count_if(undecided > RELATIVE_TOLERANCE * chance)).first()
-        all_found, hopeful_before = hopeful == hopeful_before, hopeful
+        hopeful = walks.where(chance > 0)
+        found, unsettled = hopeful.agg(F.count("*"), F.count_if(undecided > RELATIVE_TOLERANCE * chance)).first()
+        all_found, found_before = found == found_before, found
         if all_found and not unsettled:
             return walks
-        ahead = (walks.where(chance > 0) if all_found else walks).select("state", chance, undecided).toDF(*ahead.columns)
+        ahead = (hopeful if all_found else walks).select("state", chance, undecided).toDF(*ahead.columns)
 
 
 def _lifecycle_state(days_since_active: Column) -> Column:

@@ -79,4 +79,5 @@ def predict_churn(events: DataFrame) -> Assessed:
 
 def predict_payers(events: DataFrame) -> Assessed:
     """Each scored player's ``purchase_probability``, beside whether they paid in the held-out week."""
-    return _predict(events, "paid_after", "purchase_probability", (F.col("lifetime_purchases") > 0).alias("paid_before"))
+    paid_before = (F.col("lifetime_purchases") > 0).alias("paid_before")
+    return _predict(events, "paid_after", "purchase_probability", paid_before)

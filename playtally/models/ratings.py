@@ -47,8 +47,8 @@ def skill_and_difficulty(events: DataFrame, max_shared_levels: int = MAX_SHARED_
         users, levels = _fit_by_joins(records)
 
     def rated(subjects: DataFrame, kind: str, key: str) -> DataFrame:
-        subject = F.col(key).cast("string").alias("subject")
-        return subjects.select(F.lit(kind).alias("kind"), subject, "attempts", "wins", F.exp("strength").alias("rating"))
+        subject, rating = F.col(key).cast("string").alias("subject"), F.exp("strength").alias("rating")
+        return subjects.select(F.lit(kind).alias("kind"), subject, "attempts", "wins", rating)
 
     return rated(users, "user", "user_id").unionByName(rated(levels, "level", "level"))
 
@@ -79,7 +79,8 @@ def _fit_with_shared_levels(records: DataFrame, catalogue: pa.Table) -> tuple[Da
 
         def slopes_at(difficulty: np.ndarray) -> _Slopes:
             parts = histories.mapInArrow(
-                partial(slopes_of_task, difficulty), "slot long, gradient double, curvature double, shift_curvature double"
+                partial(slopes_of_task, difficulty),
+                "slot long, gradient double, curvature double, shift_curvature double",
             )
             sums = parts.groupBy("slot").sum(*_Slopes._fields).toArrow().sort_by("slot")
             gradient, curvature, shift_curvature = (column.to_numpy() for column in sums.columns[1:])
@@ -87,7 +88,9 @@ def _fit_with_shared_levels(records: DataFrame, catalogue: pa.Table) -> tuple[Da
 
         best = _minimize(slopes_at, np.zeros(len(numbers)))
 
-    users = players.mapInArrow(partial(skills_of_task, best), "user_id string, attempts long, wins long, strength double")
+    users = players.mapInArrow(
+        partial(skills_of_task, best), "user_id string, attempts long, wins long, strength double"
+    )
     return users, records.sparkSession.createDataFrame(catalogue.append_column("strength", pa.array(best)))
 
 

@@ -83,7 +83,8 @@ def estimate_release_impact(events: DataFrame) -> DataFrame:
 
     def effects(name: str) -> list[Column]:
         own, other = F.col(name), F.col(f"match.{name}")
-        variance = F.try_divide(F.sum(upgraders * own.variance + stayers * other.variance), F.sum(upgraders + stayers - 2))
+        squares = F.sum(upgraders * own.variance + stayers * other.variance)
+        variance = F.try_divide(squares, F.sum(upgraders + stayers - 2))
         return [
             _mean(own["mean"]).alias(name),
             _mean(own["mean"] - F.col(f"everyone.{name}")).alias(f"{name}_naive_lift"),

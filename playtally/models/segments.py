@@ -39,7 +39,10 @@ def cluster_players(events: DataFrame, segments: int = 5, starts: int = 4) -> As
     counts = materialize(player_counts(events), "player-counts")
     logs = [F.log1p(name) for name in COUNTS]
     moments = counts.agg(*(F.struct(F.avg(value), F.stddev_pop(value)) for value in logs)).first()
-    point = [(value - mean) / spread if spread and spread > 1e-12 else F.lit(0.0) for value, (mean, spread) in zip(logs, moments)]
+    point = [
+        (value - mean) / spread if spread and spread > 1e-12 else F.lit(0.0)
+        for value, (mean, spread) in zip(logs, moments)
+    ]
 
     # Players with equal counts are one weighted point, which most of them are.
     distinct = counts.groupBy(*COUNTS).count().select(array_to_vector(F.array(*point)).alias("features"), "count")

@@ -38,7 +38,11 @@ def player_conduct(events: DataFrame) -> DataFrame:
         .agg(*(total.alias(name) for name, total in sums.items()))
         .withColumn("jumps", jumps)
         .groupBy("user_id")
-        .agg(*(F.sum(name).alias(name) for name in sums), F.count(level).alias("levels_won"), F.count_if("jumps").alias("level_jumps"))
+        .agg(
+            *(F.sum(name).alias(name) for name in sums),
+            F.count(level).alias("levels_won"),
+            F.count_if("jumps").alias("level_jumps"),
+        )
         .withColumns(
             {
                 "typical_level_sec": F.exp(F.col("log_level_sec") / F.nullifzero("timed_levels")),
@@ -78,9 +82,8 @@ def detect_suspicious_players(events: DataFrame, threshold: float = 3.5) -> Data
     """
     conduct = materialize(player_conduct(events), "conduct")
     signals = _signals()
-    norms = conduct.agg(
-        *(F.percentile_approx(F.when(F.col(s.evidence) >= HALF_EVIDENCE, s.value), [0.5, 0.9]) for s in signals.values())
-    ).first()
+    backed = (F.when(F.col(signal.evidence) >= HALF_EVIDENCE, signal.value) for signal in signals.values())
+    norms = conduct.agg(*(F.percentile_approx(value, [0.5, 0.9]) for value in backed)).first()
 
     def excess(signal: _Signal, norm: list[float] | None) -> Column:
         if norm is None:
@@ -92,6 +95,7 @@ def detect_suspicious_players(events: DataFrame, threshold: float = 3.5) -> Data
     excesses = {reason: excess(signal, norm) for (reason, signal), norm in zip(signals.items(), norms)}
     score = F.sqrt(sum(value * value for value in excesses.values()))
     notable = threshold / math.sqrt(len(signals))
+    reasons = F.array(*(F.when(value >= notable, reason) for reason, value in excesses.items()))
     return conduct.select(
         "user_id",
         "sessions",
@@ -103,5 +107,5 @@ def detect_suspicious_players(events: DataFrame, threshold: float = 3.5) -> Data
         "ads_per_session",
         score.alias("suspicion_score"),
         (score >= threshold).alias("is_suspicious"),
-        F.array_compact(F.array(*(F.when(value >= notable, reason) for reason, value in excesses.items()))).alias("reasons"),
+        F.array_compact(reasons).alias("reasons"),
     )

@@ -1,6 +1,6 @@
 """Four views of churn. Each has its own definition, so their figures are not meant to agree.
 
-All infer churn from missing sessions; the client's own ``user_churn`` event plays no part.
+All infer churn from missing sessions. The client's own ``user_churn`` event is only audited.
 """
 
 from collections.abc import Sequence
@@ -86,6 +86,27 @@ def rolling_churn(events: DataFrame, window_days: int = players.IDLE_DAYS) -> Da
     )
 
 
+def churn_signal_audit(events: DataFrame, idle_days: int = players.IDLE_DAYS) -> DataFrame:
+    """Whether the client's ``user_churn`` event can be trusted: per ``signal``, the players who are in fact idle.
+
+    Of those who ever played, a player has sent ``none``, has ``declared`` churn on or after the day of
+    their last session, or has ``returned`` since they last declared it.
+    """
+    declared = F.max(F.when(ev.named(ev.CHURN), F.col("event_date"))).alias("declared")
+    signal = F.when(F.col("declared").isNull(), "none").when(F.col("declared") < F.col("last_active_date"), "returned")
+    is_idle = F.datediff(players.latest_date(events), "last_active_date") >= idle_days
+    return (
+        events.where(ev.named(ev.SESSION_START, ev.CHURN))
+        .groupBy("user_id")
+        .agg(players.last_active_date(), declared)
+        .where(F.col("last_active_date").isNotNull())
+        .select(signal.otherwise("declared").alias("signal"), is_idle.alias("is_idle"))
+        .groupBy("signal")
+        .agg(F.count("*").alias("players"), F.count_if("is_idle").alias("idle_players"))
+        .withColumn("idle_pct", percent(F.col("idle_players"), F.col("players"), 1))
+    )
+
+
 def lapses(active_dates: Column, idle_days: int = players.IDLE_DAYS) -> Column:
     """The ``active_dates`` that no other follows within ``idle_days``, each with its alert and return date."""
 

@@ -5,11 +5,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions import events as ev
 from playtally.functions.arithmetic import or_zero, ratio
-from playtally.functions.times import MICROS_PER_SECOND, micros_between
 from playtally.operators import players
-from playtally.operators.ranking import exact_medians
-from playtally.operators.sequences import time_slice
-from playtally.runtime import materialize
 
 # The length in days of the period behind each count of active users.
 ACTIVE_USER_PERIODS = {"dau": 1, "wau": 7, "mau": 30}
@@ -45,7 +41,7 @@ def active_user_stickiness(events: DataFrame) -> DataFrame:
     matters by how long it stays the most recent one, and the players can be summed up before
     anything is spread over the following dates.
     """
-    longest = max(ACTIVE_USER_PERIODS.values())
+    longest, days_ago = max(ACTIVE_USER_PERIODS.values()), F.col("days_ago")
     stays_latest = F.least(F.datediff("next_date", "active_date"), F.lit(longest))
     reach = (
         players.activity_timeline(events)
@@ -53,7 +49,7 @@ def active_user_stickiness(events: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("users"))
         .withColumn("days_ago", F.explode(F.sequence(F.lit(0), F.col("days") - 1)))
         .groupBy(F.date_add("active_date", "days_ago").alias("event_date"))
-        .agg(*(F.sum(F.when(F.col("days_ago") < n, F.col("users"))).alias(name) for name, n in ACTIVE_USER_PERIODS.items()))
+        .agg(*(F.sum(F.when(days_ago < n, F.col("users"))).alias(name) for name, n in ACTIVE_USER_PERIODS.items()))
     )
     return (
         events.select("event_date")
@@ -104,74 +100,3 @@ def app_version_adoption(events: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("users"))
         .withColumn("share", F.col("users") / F.sum("users").over(Window.partitionBy("event_date", "platform")))
     )
-
-
-def onboarding_funnel(events: DataFrame) -> DataFrame:
-    """The ordered funnel from registration through first session, level and win to first purchase."""
-    steps = {
-        ev.REGISTER: ev.named(ev.REGISTER),
-        ev.SESSION_START: ev.named(ev.SESSION_START),
-        ev.LEVEL_START: ev.named(ev.LEVEL_START),
-        "level_win": ev.completed_with(ev.WIN),
-        ev.PURCHASE: ev.named(ev.PURCHASE),
-    }
-    return ordered_funnel(events, steps)
-
-
-def ordered_funnel(events: DataFrame, steps: dict[str, Column]) -> DataFrame:
-    """Per step: the players who reach it, their share of the step before, and the exact median time.
-
-    ``steps`` maps names to conditions that exclude each other. A player reaches a step at its
-    earliest event that is not before the time they reached the previous one.
-    """
-    step_no = F.coalesce(*(F.when(matches, n) for n, matches in enumerate(steps.values(), 1)))
-    timed = events.select("user_id", "event_ts", step_no.alias("step_no"), time_slice().alias("slice"))
-    candidates = _funnel_candidates(timed.where("step_no IS NOT NULL AND event_ts IS NOT NULL"), len(steps))
-
-    numbers = range(1, len(steps) + 1)
-    for n in numbers:
-        reached = _first_event_of(n, not_before=f"reached_{n - 1}" if n > 1 else None)
-        candidates = candidates.withColumn(f"reached_{n}", reached.over(Window.partitionBy("user_id")))
-    is_reached = F.col("event_ts") == F.element_at(F.array(*(f"reached_{n}" for n in numbers)), F.col("step_no"))
-    waits = candidates.where(is_reached).select("step_no", micros_between(F.col("reached_1"), F.col("event_ts")).alias("wait"))
-    medians = exact_medians(materialize(waits, "funnel-waits"), ["step_no"], "wait")
-
-    def of_step(name: str, n: int) -> Column:
-        return F.max(F.when(F.col("step_no") == n, F.col(name)))
-
-    rows = [
-        F.struct(
-            F.lit(n).alias("step_no"),
-            F.lit(name).alias("step"),
-            or_zero(of_step("size", n)).alias("users"),
-            (or_zero(of_step("size", n)) / of_step("size", n - 1)).alias("step_rate"),
-            (of_step("median", n) / MICROS_PER_SECOND).alias("median_sec"),
-        )
-        for n, name in enumerate(steps, 1)
-    ]
-    return medians.agg(F.array(*rows).alias("steps")).select(F.inline("steps"))
-
-
-def _first_event_of(step_no: int, not_before: str | None) -> Column:
-    counts = F.col("step_no") == step_no
-    if not_before:
-        counts &= F.col("event_ts") >= F.col(not_before)
-    return F.min(F.when(counts, F.col("event_ts")))
-
-
-def _funnel_candidates(timed: DataFrame, steps: int) -> DataFrame:
-    """The few distinct events of each player's time slice that can advance the funnel.
-
-    The funnel is followed through a slice once for each step at which a player might enter it. That
-    keeps 15 events at most of five steps, however many a shared guest id sent.
-    """
-    in_slice = Window.partitionBy("user_id", "slice")
-    is_candidate = F.lit(False)
-    for n in range(1, steps + 1):
-        paths = {
-            f"path_{entry}_{n}": _first_event_of(n, f"path_{entry}_{n - 1}" if entry < n else None).over(in_slice)
-            for entry in range(1, n + 1)
-        }
-        timed = timed.withColumns(paths)
-        is_candidate |= (F.col("step_no") == n) & F.col("event_ts").isin(*map(F.col, paths))
-    return timed.where(is_candidate).select("user_id", "slice", "step_no", "event_ts").distinct()

@@ -3,11 +3,12 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playtally.functions import events as ev
 from playtally.functions import times
-from playtally.functions.arithmetic import quotient
+from playtally.functions.arithmetic import money_sum, quotient
 from playtally.operators.cursor import LOOKBACK_MS
 from playtally.operators.parsing import read_messages
 
@@ -25,10 +26,14 @@ def mart_digest(daily_kpis: DataFrame, level_funnel_daily: DataFrame, churn_dail
         # Structs that hold null are equal, so the undated rows find each other.
         return mart.select(F.struct("event_date").alias("day"), *columns)
 
-    funnel = keyed(level_funnel_daily, "level_start_users").groupBy("day")
+    funnel = (
+        keyed(level_funnel_daily, "level_start_users")
+        .groupBy("day")
+        .agg(F.count("*").alias("funnel_levels"), F.sum("level_start_users").alias("level_start_users"))
+    )
     return (
         keyed(daily_kpis, "event_date", "dau", "sessions", "new_users", "payers", "total_revenue_usd")
-        .join(funnel.agg(F.count("*").alias("funnel_levels"), F.sum("level_start_users").alias("level_start_users")), "day", "left")
+        .join(funnel, "day", "left")
         .fillna(0, ["funnel_levels", "level_start_users"])
         .join(keyed(churn_daily, "installs", "d1_churn_pct", "d7_churn_pct", "d30_churn_pct"), "day", "left")
         .drop("day")
@@ -40,6 +45,21 @@ def event_distribution(events: DataFrame) -> DataFrame:
     return events.groupBy("event_name").agg(F.count("*").alias("cnt")).orderBy(F.desc("cnt"), "event_name")
 
 
+def event_lateness(events: DataFrame) -> DataFrame:
+    """By the days from an event's date to its last version: the events, and the share final by then.
+
+    It tells how long a day's figures keep changing. The window sees one row per number of days.
+    """
+    days_late = F.greatest(F.datediff(F.col("updated_at").cast("date"), "event_date"), F.lit(0))
+    final_share = F.sum("events").over(Window.orderBy("days_late")) / F.sum("events").over(Window.partitionBy())
+    return (
+        events.where(F.col("event_date").isNotNull())
+        .groupBy(days_late.alias("days_late"))
+        .agg(F.count("*").alias("events"), money_sum(ev.revenue()).alias("revenue_usd"))
+        .withColumn("final_share", final_share)
+    )
+
+
 def latest_events(events: DataFrame, count: int = 1000) -> DataFrame:
     """The ``count`` most recently updated events, newest first. Each task keeps only its own best."""
     return events.orderBy(F.desc("updated_at"), "event_id").limit(count)

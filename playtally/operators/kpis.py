@@ -100,7 +100,10 @@ def kpi_cube(events: DataFrame) -> DataFrame:
     return (
         player_totals(events, list(flags))
         .groupingSets(subsets, *flags, "user_id")
-        .agg(*((F.grouping(key) == 0).alias(flag) for key, flag in flags.items()), *(F.sum(m).alias(m) for m in measures))
+        .agg(
+            *((F.grouping(key) == 0).alias(flag) for key, flag in flags.items()),
+            *(F.sum(name).alias(name) for name in measures),
+        )
         .groupBy(*flags.values(), *flags)
         .agg(
             F.count_if(F.col("sessions") > 0).alias("active_users"),
@@ -145,7 +148,10 @@ def kpi_anomalies(
     )
     return (
         points.groupBy("event_date", "metric")
-        .agg(or_zero(F.max(F.when(is_own, value))).alias("value"), F.collect_list(F.when(~is_own, value)).alias("week_before"))
+        .agg(
+            or_zero(F.max(F.when(is_own, value))).alias("value"),
+            F.collect_list(F.when(~is_own, value)).alias("week_before"),
+        )
         .withColumn("baseline", F.sort_array(F.concat("week_before", quiet_days))[week // 2])
         .select("event_date", "metric", value.cast("double"), baseline.cast("double"), flag.alias("flag"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from playtally.functions import events as ev
 from playtally.functions.arithmetic import ratio
 from playtally.operators import players
-from playtally.operators.sequences import time_slice
+from playtally.operators.sequences import with_slices
 
 FUNNEL_COUNTS = ("level_start_users", "level_complete_users", "win_users", "fail_users")
 
@@ -35,7 +35,7 @@ def level_funnel_daily(events: DataFrame) -> DataFrame:
     The steps are counted independently: a player who fails and then wins is in both counts, and
     completion can exceed 1. A rate is 0 when its divisor is.
     """
-    steps = (ev.named(ev.LEVEL_START), ev.named(ev.LEVEL_COMPLETE), ev.completed_with(ev.WIN), ev.completed_with(ev.FAIL))
+    steps = (ev.named(ev.LEVEL_START), ev.named(ev.LEVEL_COMPLETE), *map(ev.completed_with, (ev.WIN, ev.FAIL)))
     return _with_rates(
         events.where(is_level_play())
         .groupBy("event_date", "level", "user_id")
@@ -65,8 +65,12 @@ def completion_matrix(funnel: DataFrame) -> DataFrame:
     rates = F.map_from_entries(F.collect_list(F.struct("event_date", "completion_rate")))
     dated = funnel.where(F.col("event_date").isNotNull())
     dates = dated.agg(F.sort_array(F.collect_set("event_date"))).scalar()
-    cells = F.transform("dates", lambda day: F.struct(day.alias("event_date"), F.col("rates")[day].alias("completion_rate")))
-    return dated.groupBy("level").agg(rates.alias("rates")).withColumn("dates", dates).select("level", cells.alias("cells"))
+
+    def cell(day: Column) -> Column:
+        return F.struct(day.alias("event_date"), F.col("rates")[day].alias("completion_rate"))
+
+    by_level = dated.groupBy("level").agg(rates.alias("rates")).withColumn("dates", dates)
+    return by_level.select("level", F.transform("dates", cell).alias("cells"))
 
 
 def completion_matrix_wide(funnel: DataFrame, dates: Sequence[date] | None = None) -> DataFrame:
@@ -79,8 +83,8 @@ def completion_matrix_wide(funnel: DataFrame, dates: Sequence[date] | None = Non
 def attempts_to_win(events: DataFrame) -> DataFrame:
     """Per level, the tries that players needed for their first win, and how many have none yet.
 
-    Tries are counted within time slices and then added up, so no task sorts all the attempts that
-    a shared guest id made at a level.
+    Tries are counted within slices and then added up, so no task sorts all the attempts that a
+    shared guest id made at a level.
     """
     won = F.col("result") == ev.WIN
 
@@ -89,7 +93,8 @@ def attempts_to_win(events: DataFrame) -> DataFrame:
 
     tries = (
         events.where(is_attempt() & F.col("event_ts").isNotNull())
-        .select("user_id", "level", "event_ts", "event_id", won.alias("won"), time_slice().alias("slice"))
+        .select("user_id", "level", "event_ts", "event_id", won.alias("won"))
+        .transform(with_slices, "user_id")
         .withColumn("wins_before", F.count_if("won").over(earlier(["event_ts", "event_id"], "slice")))
         .where("wins_before = 0")
         .groupBy("user_id", "level", "slice")
@@ -130,3 +135,26 @@ def quit_points(events: DataFrame, idle_days: int = players.IDLE_DAYS) -> DataFr
         )
         .withColumn("quit_rate", F.col("quitters") / F.col("players"))
     )
+
+
+def progression_speed(events: DataFrame) -> DataFrame:
+    """Per level, the players who won it after installing, and how many days that took the fastest and most.
+
+    It tells how soon new levels will be needed. Days are whole numbers, so the exact percentiles keep
+    one counter per calendar day at most; the window sees each of a player's levels once.
+    """
+    wins = ev.completed_with(ev.WIN) & F.col("level").isNotNull()
+    installed = F.min(F.when(F.col("level").isNull(), F.col("first_date"))).over(Window.partitionBy("user_id"))
+    return (
+        events.where(wins | ev.named(ev.REGISTER))
+        .groupBy("user_id", F.when(wins, F.col("level")).alias("level"))
+        .agg(F.min("event_date").alias("first_date"))
+        .withColumn("days", F.datediff("first_date", installed))
+        .where("level IS NOT NULL AND days >= 0")
+        .groupBy("level")
+        .agg(
+            F.count("*").alias("winners"),
+            F.percentile("days", 0.1).alias("fastest_tenth_days"),
+            F.median("days").alias("median_days"),
+        )
+    )

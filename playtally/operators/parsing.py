@@ -1,6 +1,8 @@
 """From JSON messages and all-text dumps to typed events."""
 
 from collections.abc import Collection, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,29 +15,33 @@ TIME_FIELDS = ("event_ts", "updated_at")
 MEASURE_FIELDS = ("level", "duration_sec", "revenue_usd")
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _FRACTION_OF_EVENT_FIELD = (
     rf'("(?:{"|".join(schemas.EVENT_FIELDS)})"\s*+:\s*+)'
     r"(-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)"
 )
 
+# How Spark writes a bare fraction that it has read as a double, and those amounts that this may alter.
+_DOUBLE_TEXT = r"\A-?[0-9]++\.[0-9]++(?:E-?[0-9]++)?\z"
+_INEXACT_AMOUNT_TEXT = r"E|\.[0-9]{7}"
 
-def _with_document(messages: DataFrame, json_text: Column, kind: DataType) -> DataFrame:
-    """Add ``document``: ``json_text`` read as ``kind`` if it is exactly one JSON object, else null.
+
+def _with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly ``value``. Going through ``explode`` keeps Spark from repeating it in later filters."""
+    return rows.select("*", F.explode(F.array(value)).alias(name))
+
+
+def _with_document(messages: DataFrame, name: str, json_text: Column, kind: DataType) -> DataFrame:
+    """Add the column ``name``: ``json_text`` read as ``kind`` if it is exactly one JSON object, else null.
 
     ``from_json`` stops after the first value and ignores what follows. So the text is parsed as the
-    first item of a list, and is whole only if the one other item is the marker put after it. The
-    result goes through ``inline``, which keeps Spark from repeating the parse in later filters.
+    first item of a list, and is whole only if the one other item is the marker put after it.
     """
     marker = F.octet_length("payload").cast("string")
     wrapped = F.concat(F.lit('{"items":['), json_text, F.lit(',{"event_id":"'), marker, F.lit('"}]}'))
     parsed = F.from_json(wrapped, schemas.schema(items=ArrayType(kind), broken=schemas.TEXT), _STRICT_JSON)
-    is_whole = F.col("broken").isNull() & (F.size("items") == 2) & (F.get("items", 1)["event_id"] == marker)
-    return (
-        messages.select("*", F.inline(F.array(parsed)))
-        .withColumn("document", F.when(is_whole, F.get("items", 0)))
-        .drop("items", "broken")
-    )
+    items, broken = F.col(f"{name}.items"), F.col(f"{name}.broken")
+    is_whole = broken.isNull() & (F.size(items) == 2) & (F.get(items, 1)["event_id"] == marker)
+    return _with_computed(messages, name, parsed).withColumn(name, F.when(is_whole, F.get(items, 0)))
 
 
 def enforce_schema(
@@ -55,7 +61,7 @@ def enforce_schema(
     no_names = F.array().cast("array<string>")
     bad_columns = F.concat(*(F.when(is_invalid(n), F.array(F.lit(n))).otherwise(no_names) for n in sorted(fields)))
     return (
-        rows.select("*", F.explode(F.array(numbers)).alias("numbers"))
+        _with_computed(rows, "numbers", numbers)
         .withColumns({"bad_columns": bad_columns, **{name: F.col(f"numbers.{name}") for name in fields}})
         .drop("numbers")
     )
@@ -67,24 +73,38 @@ def invalid_numbers() -> Column:
     return F.when(names != "", F.concat(F.lit("invalid number in "), names))
 
 
+def _with_text_fields(messages: DataFrame) -> DataFrame:
+    """Add ``is_object`` and the fifteen fields as text, which takes quoted and bare numbers alike.
+
+    Spark passes a bare fraction through a double, turning version 3.10 into 3.1. The few messages in
+    which that may have mattered are read again with their fractions quoted.
+    """
+    texts = (F.col(f"plain.{field.name}") for field in schemas.RAW_EVENTS if field.dataType == schemas.TEXT)
+    is_suspect = reduce(
+        or_,
+        (text.contains(".") & text.rlike(_DOUBLE_TEXT) | text.endswith('Infinity"') for text in texts),
+        F.col("plain.revenue_usd").rlike(_INEXACT_AMOUNT_TEXT),
+    )
+    quoted = F.when(is_suspect, F.regexp_replace("payload", _FRACTION_OF_EVENT_FIELD, '$1"$2"'))
+    return (
+        messages.transform(_with_document, "plain", F.col("payload"), schemas.TEXT_EVENTS)
+        .transform(_with_document, "exact", quoted, schemas.TEXT_EVENTS)
+        .withColumn("document", F.coalesce("exact", "plain"))
+        .select(*messages.columns, F.col("document").isNotNull().alias("is_object"), "document.*")
+    )
+
+
 def read_messages(messages: DataFrame) -> DataFrame:
     """Add the fifteen typed event fields, and a ``reason`` if the message cannot be loaded.
 
-    Only such a message keeps its ``payload``, which makes the result cheap to cache. Fields are
-    first read as text, because producers may quote their numbers. Bare fractions get quotes
-    beforehand: Spark would pass them through a double, turning version 3.10 into 3.1.
+    Only such a message keeps its ``payload``, which makes the result cheap to cache.
     """
-    exact_text = F.regexp_replace("payload", _FRACTION_OF_EVENT_FIELD, '$1"$2"')
-    fields = _with_document(messages, exact_text, schemas.TEXT_EVENTS).select(
-        *messages.columns, F.col("document").isNotNull().alias("is_object"), "document.*"
+    reason = F.coalesce(
+        F.when(F.col("payload").isNull(), "no payload").when(~F.col("is_object"), "not one well-formed JSON object"),
+        invalid_numbers(),
+        F.when(F.col("event_id").isNull(), "no event_id"),
     )
-    reason = (
-        F.when(F.col("payload").isNull(), "no payload")
-        .when(~F.col("is_object"), "not one well-formed JSON object")
-        .when(F.size("bad_columns") > 0, invalid_numbers())
-        .when(F.col("event_id").isNull(), "no event_id")
-    )
-    typed = enforce_schema(fields, TIME_FIELDS + MEASURE_FIELDS)
+    typed = enforce_schema(_with_text_fields(messages), TIME_FIELDS + MEASURE_FIELDS)
     unread_payload = F.when(F.col("reason").isNotNull(), F.col("payload"))
     return typed.withColumn("reason", reason).withColumn("payload", unread_payload).drop("is_object", "bad_columns")
 
@@ -111,21 +131,26 @@ def parse_events(messages: DataFrame, strict: bool = False) -> tuple[DataFrame,
     return accepted_events(read).distinct(), rejected_messages(read).distinct()
 
 
+def _json_type(padded_value: Column) -> Column:
+    return (
+        F.when(padded_value.isNull(), "null")
+        .when(padded_value.startswith(" "), "string")
+        .when(padded_value.startswith("{"), "object")
+        .when(padded_value.startswith("["), "array")
+        .when(padded_value.isin("true", "false"), "boolean")
+        .otherwise("number")
+    )
+
+
 def payload_field_census(messages: DataFrame) -> DataFrame:
     """Which top-level JSON fields occur, with which types, in how many messages and since when."""
-    # Read as text, "7" and 7 look alike. So every string, names included, first gets an s in front.
-    tagged = F.regexp_replace("payload", _JSON_STRING, '"s$1"')
-    documents = _with_document(messages, tagged, MapType(schemas.TEXT, schemas.TEXT))
-
-    def json_type(value: Column) -> Column:
-        return (
-            F.when(value.isNull(), "null")
-            .when(value.startswith("s"), "string")
-            .when(value.startswith("{"), "object")
-            .when(value.startswith("["), "array")
-            .when(value.isin("true", "false"), "boolean")
-            .otherwise("number")
-        )
+    # Read as text, "7" and 7 look alike. A space after every quote leaves the JSON as valid as it was,
+    # and shows at the start of every string. It would also alter a name that contains a quote.
+    padded = F.replace("payload", F.lit('"'), F.lit('" '))
+    documents = _with_document(messages, "document", padded, MapType(schemas.TEXT, schemas.TEXT))
+    padded_names = F.map_keys("document")
+    exact_names = F.transform(F.json_object_keys("payload"), lambda name: F.concat(F.lit(" "), name))
+    names = F.when(F.concat_ws("", padded_names).contains('"'), exact_names).otherwise(padded_names)
 
     seen = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
     # Messages come in few shapes, so shapes are counted first and only those are taken apart.
@@ -135,17 +160,17 @@ def payload_field_census(messages: DataFrame) -> DataFrame:
             "msg_offset",
             F.col("received_at").alias("first_seen"),
             F.col("received_at").alias("last_seen"),
-            F.reverse(F.map_keys("document")).alias("names"),
-            F.reverse(F.transform(F.map_values("document"), json_type)).alias("types"),
+            F.reverse(names).alias("names"),
+            F.reverse(F.transform(F.map_values("document"), _json_type)).alias("types"),
         )
         .distinct()
         .groupBy("names", "types")
         .agg(F.count("*").alias("messages"), *seen)
     )
-    fields = shapes.withColumn("name", F.explode(F.array_distinct("names")))
-    last_use = F.array_position("names", F.col("name")).cast("int")
+    type_of_last_use = F.element_at("types", F.array_position("names", F.col("name")).cast("int"))
     return (
-        fields.groupBy(F.substr("name", F.lit(2)).alias("field_name"), F.element_at("types", last_use).alias("json_type"))
+        shapes.withColumn("name", F.explode(F.array_distinct("names")))
+        .groupBy(F.substr("name", F.lit(2)).alias("field_name"), type_of_last_use.alias("json_type"))
         .agg(F.sum("messages").alias("messages"), *seen)
         .withColumn("is_declared", F.col("field_name").isin(*schemas.EVENT_FIELDS))
     )

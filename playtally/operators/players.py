@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions import events as ev
-from playtally.functions.arithmetic import money_sum
+from playtally.functions.arithmetic import money_sum, or_zero
 from playtally.operators.graph import connected_components
 from playtally.operators.sequences import value_runs
 from playtally.runtime import materialize
@@ -93,24 +93,25 @@ def activity_timeline(events: DataFrame) -> DataFrame:
 
 
 def player_profiles(events: DataFrame) -> DataFrame:
-    """One row per player: install, first platform and country, activity, progress and revenue."""
-    players = events.groupBy("user_id").agg(
-        install_date(),
-        registration(),
+    """One row per player: install, first platform and country, activity, progress and revenue.
+
+    Sets and structs make Spark aggregate by sorting, so they are taken from the few events that they
+    need. Both parts come out partitioned by player, and are joined without another shuffle.
+    """
+    facts = player_facts(events, install_date(), registration(), active_dates(), last_active_date())
+    totals = events.groupBy("user_id").agg(
         F.count_if(ev.named(ev.SESSION_START)).alias("sessions"),
-        active_dates(),
-        last_active_date(),
         F.max(F.when(ev.completed_with(ev.WIN), F.col("level"))).alias("max_level_won"),
         money_sum(ev.revenue(ev.PURCHASE)).alias("iap_revenue_usd"),
         money_sum(ev.revenue(ev.AD)).alias("ad_revenue_usd"),
     )
-    return players.select(
+    return totals.join(facts.hint("merge"), "user_id", "left").select(
         "user_id",
         "install_date",
         "registration.platform",
         "registration.country",
         "sessions",
-        F.size("active_dates").cast("long").alias("active_days"),
+        or_zero(F.array_size("active_dates")).cast("long").alias("active_days"),
         "last_active_date",
         F.datediff(latest_date(events), "last_active_date").alias("days_idle"),
         "max_level_won",

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions import events as ev
-from playtally.functions.arithmetic import money_sum, or_zero
+from playtally.functions.arithmetic import money_sum, or_zero, ratio
+from playtally.functions.bloom import might_match
 from playtally.functions.times import seconds_between
 from playtally.operators import players
 from playtally.operators.ranking import running_totals
@@ -148,7 +149,11 @@ def payer_spend_ranking(events: DataFrame) -> DataFrame:
     payers = materialize(
         events.where(ev.named(ev.PURCHASE))
         .groupBy("user_id")
-        .agg(F.count("*").alias("purchases"), or_zero(F.sum("revenue_usd")).alias("spend"), F.max("event_date").alias("last"))
+        .agg(
+            F.count("*").alias("purchases"),
+            or_zero(F.sum("revenue_usd")).alias("spend"),
+            F.max("event_date").alias("last"),
+        )
         .withColumn("days_since_purchase", F.datediff(players.latest_date(events), "last")),
         "payers",
     )
@@ -165,17 +170,64 @@ def payer_spend_ranking(events: DataFrame) -> DataFrame:
 
 
 def purchase_triggers(events: DataFrame) -> DataFrame:
-    """Every purchase with the level result that its player saw last before buying, if any."""
+    """Every purchase with the level result that its player saw last before buying, if any.
+
+    Few players ever pay, and the results of the others are dropped before any shuffle.
+    """
     columns = ("event_id", "user_id", "revenue_usd")
-    timed = events.where(ev.named(ev.PURCHASE, ev.LEVEL_COMPLETE) & F.col("event_ts").isNotNull()).select(
+    plays = events.where(ev.named(ev.PURCHASE, ev.LEVEL_COMPLETE)).select(
         *columns, "event_ts", "level", "result", ev.named(ev.LEVEL_COMPLETE).alias("is_result")
     )
-    matched = as_of(timed, "user_id", F.col("is_result"), "level", "result").select(
+    of_payers = materialize(might_match(plays, events.where(ev.named(ev.PURCHASE)), F.col("user_id")), "payer-events")
+    matched = as_of(of_payers.where("event_ts IS NOT NULL"), "user_id", F.col("is_result"), "level", "result").select(
         *columns,
         F.col("match.event_id").alias("trigger_event_id"),
         F.col("match.level").alias("trigger_level"),
         F.col("match.result").alias("trigger_result"),
         seconds_between(F.col("match.event_ts"), F.col("event_ts")).alias("gap_sec"),
     )
-    untimed = events.where(ev.named(ev.PURCHASE) & F.col("event_ts").isNull()).select(*columns)
+    untimed = of_payers.where("event_ts IS NULL AND NOT is_result").select(*columns)
     return matched.unionByName(untimed, allowMissingColumns=True)
+
+
+def price_point_mix(events: DataFrame) -> DataFrame:
+    """Per price above 0: purchases, payers, payers who bought it again, revenue and its share of all."""
+    purchases = events.where(ev.named(ev.PURCHASE) & (F.col("revenue_usd") > 0))
+    return (
+        purchases.groupBy(F.col("revenue_usd").alias("price_usd"), "user_id")
+        .agg(F.count("*").alias("bought"), F.sum("revenue_usd").alias("spend"))
+        .groupBy("price_usd")
+        .agg(
+            F.sum("bought").alias("purchases"),
+            F.count("*").alias("payers"),
+            F.count_if(F.col("bought") > 1).alias("repeat_payers"),
+            money_sum("spend").alias("revenue"),
+        )
+        .withColumn("revenue_share", F.col("revenue") / purchases.agg(money_sum("revenue_usd")).scalar())
+    )
+
+
+def ad_monetization(events: DataFrame) -> DataFrame:
+    """Per date and platform: active users, ad viewers, impressions, their revenue, and the ratios of those.
+
+    ``ecpm`` is the revenue per thousand impressions. It separates a fall in prices from a fall in
+    ``impressions_per_user``, which both show as less ad revenue.
+    """
+    return (
+        events.where(ev.named(ev.SESSION_START, ev.AD) & F.col("event_date").isNotNull())
+        .groupBy("event_date", "platform", "user_id")
+        .agg(
+            F.bool_or(ev.named(ev.SESSION_START)).alias("played"),
+            F.count_if(ev.named(ev.AD)).alias("seen"),
+            F.sum(ev.revenue(ev.AD)).alias("earned"),
+        )
+        .groupBy("event_date", "platform")
+        .agg(
+            F.count_if("played").alias("active_users"),
+            F.count_if(F.col("seen") > 0).alias("viewers"),
+            F.sum("seen").alias("impressions"),
+            money_sum("earned").alias("revenue"),
+        )
+        .withColumn("impressions_per_user", ratio(F.col("impressions"), F.col("active_users")))
+        .withColumn("ecpm", ratio(1000 * F.col("revenue"), F.col("impressions")))
+    )

@@ -1,10 +1,10 @@
 """Order-dependent work on the events of a key, however many events one key has.
 
-A window partitioned by user sorts all of a shared guest id's events in one task. Here each key's
-events are cut into short time slices that are sorted independently. One summary row per slice then
-passes through a per-key window to link the slices, and the calendar bounds the number of those.
+A window partitioned by user sorts all of a shared guest id's events in one task. Here such a key's
+events are cut into consecutive slices that are sorted independently. One summary row per slice then
+passes through a per-key window to link the slices.
 
-Rows need a non-null ``event_ts``; ``event_id`` orders those that share an instant.
+Rows need a non-null key and ``event_ts``; ``event_id`` orders those that share an instant.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,15 +12,49 @@ from pyspark.sql import functions as F
 
 from playtally.functions.arithmetic import or_zero
 from playtally.functions.times import period_no
+from playtally.runtime import materialize
 
 SLICE_SECONDS = 900
+# Fewer rows than this are never worth dividing.
+MIN_HOT_ROWS = 5_000
+_PROBED_SHARE = 0.004
+_SLICES_PER_TASK = 8
 
 
 def time_slice() -> Column:
-    """The number of the time slice that holds ``event_ts``."""
+    """The number of the quarter hour that holds ``event_ts``."""
     return period_no(F.col("event_ts"), SLICE_SECONDS)
 
 
+def with_slices(rows: DataFrame, key: str, *within_instant: Column) -> DataFrame:
+    """Add ``slice``, which never falls along a key's events and cuts them into parts that a task can sort.
+
+    An ordinary key is one slice, and a hot key has one per quarter hour. If even one of those is too
+    large, as with a stuck clock or a flood of copies, the rows are cut into ranges of equal size, in
+    order of time, ``within_instant`` and id. Sizes are estimated from a sample, which decides only
+    how the work is divided: every row is kept, and no result depends on it.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices, noticeable = tasks * _SLICES_PER_TASK, MIN_HOT_ROWS * _PROBED_SHARE
+    largest_keys = (
+        rows.sample(_PROBED_SHARE, seed=0)
+        .groupBy(key, time_slice())
+        .count()
+        .rollup(key)
+        .agg(F.sum("count").alias("size"), F.max("count"))
+        .where(F.col("size") >= noticeable)
+        .orderBy(F.desc("size"))
+        .take(slices + 1)
+    )
+    sizes = {name: (size, busiest) for name, size, busiest in largest_keys}
+    total, busiest = sizes.pop(None, (0, 0))
+    if busiest > max(noticeable, total / tasks):
+        ranges = rows.repartitionByRange(slices, key, "event_ts", *within_instant, "event_id")
+        return materialize(ranges.withColumn("slice", F.spark_partition_id()), "slices")
+    hot_keys = [name for name, (size, _) in sizes.items() if size > total / slices]
+    return rows.withColumn("slice", or_zero(F.when(F.col(key).isin(hot_keys), time_slice())))
+
+
 def as_of(rows: DataFrame, key: str, is_candidate: Column, *carried: str, forward: bool = False) -> DataFrame:
     """Match every row that is no candidate with the nearest candidate of its ``key``.
 
@@ -29,9 +63,11 @@ def as_of(rows: DataFrame, key: str, is_candidate: Column, *carried: str, forwar
     and is null without one.
     """
     nearest, direction = (F.min, F.desc) if forward else (F.max, F.asc)
-    sliced = rows.withColumns(
-        {"slice": time_slice(), "offer": F.when(is_candidate, F.struct("event_ts", "event_id", *carried))}
-    ).drop(*carried)
+    sliced = (
+        with_slices(rows, key, is_candidate if forward else ~is_candidate)
+        .withColumn("offer", F.when(is_candidate, F.struct("event_ts", "event_id", *carried)))
+        .drop(*carried)
+    )
     asks = F.col("offer").isNull()
 
     slices_passed = Window.partitionBy(key).orderBy(direction("slice")).rowsBetween(Window.unboundedPreceding, -1)
@@ -54,7 +90,7 @@ def as_of(rows: DataFrame, key: str, is_candidate: Column, *carried: str, forwar
 def successions(rows: DataFrame, key: str, value: Column) -> DataFrame:
     """Each row's struct ``value`` and the ``next_value`` of its ``key``, null after the last row."""
     in_slice = Window.partitionBy(key, "slice").orderBy("event_ts", "event_id")
-    linked = rows.select(key, "event_ts", "event_id", time_slice().alias("slice"), value.alias("value")).withColumns(
+    linked = with_slices(rows.select(key, "event_ts", "event_id", value.alias("value")), key).withColumns(
         {"next_value": F.lead("value").over(in_slice), "first_value": F.first("value").over(in_slice)}
     )
     ends_slice = F.col("next_value").isNull()
@@ -72,7 +108,7 @@ def value_runs(rows: DataFrame, key: str, value: Column) -> DataFrame:
     """
     in_slice = Window.partitionBy(key, "slice").orderBy("event_ts", "event_id")
     pieces = (
-        rows.select(key, "event_ts", "event_id", time_slice().alias("slice"), value.alias("value"))
+        with_slices(rows.select(key, "event_ts", "event_id", value.alias("value")), key)
         .withColumn("changes", ~F.lag("value").over(in_slice).eqNullSafe(F.col("value")))
         .withColumns({"piece_no": F.count_if("changes").over(in_slice), "next_ts": F.lead("event_ts").over(in_slice)})
         .withColumns({"first_value": F.first("value").over(in_slice), "first_ts": F.first("event_ts").over(in_slice)})
@@ -106,7 +142,7 @@ def merge_spans(spans: DataFrame, key: str, start: str, end: str, max_gap: Colum
     """Unite the spans of a ``key`` that overlap or lie at most ``max_gap`` apart, adding ``totals``.
 
     A key's spans are sorted in one task, so pass spans whose number the calendar bounds, such as
-    one per day.
+    one per half hour.
     """
     in_order = Window.partitionBy(key).orderBy(start, end)
     reach = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + max_gap

@@ -59,13 +59,16 @@ def peak_concurrent_sessions(events: DataFrame) -> DataFrame:
     carried_in = F.sum("net").over(Window.orderBy("hour_start")) - F.col("net")
     # The level carried in counts for this hour only if it outlasts the hour's first instant.
     rise = F.greatest("rise", F.when(F.col("first_change") > F.col("hour_start"), 0))
-    return hours.select("hour_start", "sessions_begun", (carried_in + rise).alias("peak_open")).where("sessions_begun > 0")
+    peaks = hours.select("hour_start", "sessions_begun", (carried_in + rise).alias("peak_open"))
+    return peaks.where("sessions_begun > 0")
 
 
 def session_boundaries(events: DataFrame) -> DataFrame:
     """The session starts and ends that have a time and a session id."""
     is_boundary = ev.named(ev.SESSION_START, ev.SESSION_END) & ev.in_session() & F.col("event_ts").isNotNull()
-    return events.where(is_boundary).select("event_id", "session_id", "user_id", "event_name", "event_ts", "duration_sec")
+    return events.where(is_boundary).select(
+        "event_id", "session_id", "user_id", "event_name", "event_ts", "duration_sec"
+    )
 
 
 def pair_sessions(boundaries: DataFrame) -> DataFrame:

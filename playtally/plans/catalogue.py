@@ -6,7 +6,19 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.plans import engagement, health, levels, loads, marts, models, players, preparation, retention, revenue, streams
+from playtally.plans import (
+    engagement,
+    health,
+    levels,
+    loads,
+    marts,
+    models,
+    players,
+    preparation,
+    retention,
+    revenue,
+    streams,
+)
 
 _MODULES = (preparation, loads, marts, health, players, retention, revenue, levels, engagement, streams, models)
 

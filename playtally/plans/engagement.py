@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.jobs.marts import refresh_audiences
-from playtally.operators import engagement, sessions, sketches
+from playtally.operators import engagement, funnels, sessions, sketches
 from playtally.plans import shared_sql as sql
+from playtally.plans.inputs import staged_events
 from playtally.plans.workspace import workspace
-from playtally.sources.snapshot import staged_events
 
 
 def activity_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +16,8 @@ def activity_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ACTIVITY_STREAKS_SQL = f"""
 SELECT user_id, min(active_date) AS start_date, max(active_date) AS end_date, count(*)::INTEGER AS streak_days,
-    (min(active_date) - lag(max(active_date)) OVER (PARTITION BY user_id ORDER BY island) - 1)::INTEGER AS idle_days_before
+    (min(active_date) - lag(max(active_date)) OVER (PARTITION BY user_id ORDER BY island) - 1)::INTEGER
+        AS idle_days_before
 FROM (
     SELECT *, active_date - (row_number() OVER (PARTITION BY user_id ORDER BY active_date))::INTEGER AS island
     FROM {sql.ACTIVITY})
@@ -49,7 +50,8 @@ SELECT week_start, count(first_week) AS active_users, count(*) FILTER (first_wee
     count(first_week) FILTER (was_active) AS retained_users,
     count(*) FILTER (first_week < week_start AND was_active IS NULL) AS returning_users,
     count(*) FILTER (first_week IS NULL) AS lapsed_users
-FROM weeks FULL JOIN (SELECT user_id, week_start + 7 AS week_start, true AS was_active FROM weeks) USING (user_id, week_start)
+FROM weeks
+FULL JOIN (SELECT user_id, week_start + 7 AS week_start, true AS was_active FROM weeks) USING (user_id, week_start)
 WHERE week_start <= {sql.LATEST} GROUP BY week_start"""
 
 
@@ -69,7 +71,7 @@ GROUP BY event_date, platform, app_version"""
 
 def onboarding_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered funnel from registration through first session, level start and win to first purchase."""
-    return engagement.onboarding_funnel(staged_events(spark, data_dir))
+    return funnels.onboarding_funnel(staged_events(spark, data_dir))
 
 
 def _step_sql(step_no: int, condition: str) -> str:

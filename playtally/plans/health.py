@@ -9,17 +9,17 @@ from playtally import schemas
 from playtally.jobs import marts
 from playtally.jobs.warehouse import RAW_LOADER, STAGING_LOADER
 from playtally.operators import cursor, health, parsing, quality, versions
+from playtally.plans import inputs
 from playtally.plans import shared_sql as sql
 from playtally.plans.marts import MART_CHURN_DAILY_SQL, MART_DAILY_KPIS_SQL, MART_LEVEL_FUNNEL_DAILY_SQL
 from playtally.plans.workspace import workspace
-from playtally.sources import snapshot
 
 
 def warehouse_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row counts of the raw table, the staging table and the three marts."""
-    staged = snapshot.staged_events(spark, data_dir)
+    staged = inputs.staged_events(spark, data_dir)
     built = {name: mart.build(staged) for name, mart in marts.MARTS.items()}
-    return marts.row_counts(snapshot.raw_events(spark, data_dir), staged, built)
+    return marts.row_counts(inputs.raw_events(spark, data_dir), staged, built)
 
 
 WAREHOUSE_ROW_COUNTS_SQL = f"""
@@ -32,7 +32,7 @@ UNION ALL SELECT 'marts.churn_daily', count(*) FROM ({MART_CHURN_DAILY_SQL})"""
 
 def loader_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loader's mark as a time, and how far it is behind the newest mark."""
-    return health.loader_lag(snapshot.load_state(spark, data_dir))
+    return health.loader_lag(inputs.load_state(spark, data_dir))
 
 
 LOADER_LAG_SQL = f"""
@@ -47,12 +47,12 @@ FROM (
 
 def event_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of staged events of each name, most frequent first."""
-    return health.event_distribution(snapshot.staged_events(spark, data_dir))
+    return health.event_distribution(inputs.staged_events(spark, data_dir))
 
 
 EVENT_DISTRIBUTION_SQL = "SELECT event_name, count(*) AS cnt FROM staged_events GROUP BY event_name"
 
-_CHECKED_TABLES = (snapshot.staged_events, snapshot.raw_events, snapshot.event_batches)
+_CHECKED_TABLES = (inputs.staged_events, inputs.raw_events, inputs.event_batches)
 
 
 def check_event_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ CHECK_EVENT_KEYS_SQL = " UNION ALL ".join(
 def reconcile_raw_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw events that staging lacks or holds in another version, and whether they will load."""
     mark = workspace(spark, data_dir, marks=True).load_state().mark(STAGING_LOADER)
-    raw, staged = snapshot.raw_events(spark, data_dir), snapshot.staged_events(spark, data_dir)
+    raw, staged = inputs.raw_events(spark, data_dir), inputs.staged_events(spark, data_dir)
     return versions.reconcile(raw, staged, cursor.cursor_position(mark))
 
 
@@ -99,15 +99,16 @@ WHERE status IS NOT NULL"""
 def cursor_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the mark moves from delivery to delivery, and how many late rows each lookback would skip."""
     mark = workspace(spark, data_dir, marks=True).load_state().mark(RAW_LOADER)
-    return cursor.cursor_loss_audit(snapshot.event_batches(spark, data_dir), mark)
+    return cursor.cursor_loss_audit(inputs.event_batches(spark, data_dir), mark)
 
 
+_RAW_MARK = sql.mark(RAW_LOADER)
 CURSOR_LOSS_AUDIT_SQL = f"""
 WITH keyed AS (SELECT DISTINCT * FROM event_batches WHERE event_id IS NOT NULL),
 marked AS (
     SELECT batch_no, updated_at, unnest([0, 300000, 3600000, 86400000])::BIGINT AS lookback_ms,
-        greatest({sql.mark(RAW_LOADER)}, (SELECT max(updated_at) FROM keyed WHERE batch_no < k.batch_no)) AS mark_before,
-        greatest({sql.mark(RAW_LOADER)}, (SELECT max(updated_at) FROM keyed WHERE batch_no <= k.batch_no)) AS mark_after
+        greatest({_RAW_MARK}, (SELECT max(updated_at) FROM keyed WHERE batch_no < k.batch_no)) AS mark_before,
+        greatest({_RAW_MARK}, (SELECT max(updated_at) FROM keyed WHERE batch_no <= k.batch_no)) AS mark_after
     FROM keyed k)
 SELECT batch_no, lookback_ms, mark_before, mark_after,
     count(*) FILTER (updated_at > greatest(0, mark_before - lookback_ms)) AS rows_loaded,
@@ -118,7 +119,7 @@ FROM marked GROUP BY batch_no, lookback_ms, mark_before, mark_after"""
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema drift in the topic: which JSON fields occur, with which types, and since when."""
-    return parsing.payload_field_census(snapshot.topic_messages(spark, data_dir))
+    return parsing.payload_field_census(inputs.topic_messages(spark, data_dir))
 
 
 PAYLOAD_FIELD_CENSUS_SQL = f"""
@@ -135,7 +136,7 @@ GROUP BY 1, 2"""
 
 def event_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged events that pass the key checks but break a rule of the event vocabulary."""
-    return quality.event_rule_audit(snapshot.staged_events(spark, data_dir))
+    return quality.event_rule_audit(inputs.staged_events(spark, data_dir))
 
 
 _PLAYS = f"({sql.EARNS} OR event_name IN ('session_start', 'session_end', 'level_start', 'level_complete'))"
@@ -147,10 +148,40 @@ EVENT_RULE_AUDIT_SQL = " UNION ALL ".join(
         "no_session": f"{_PLAYS} AND coalesce(session_id, '') = ''",
         "bad_level": "event_name IN ('level_start', 'level_complete') AND (level IS NULL OR level < 1)",
         "bad_result": "event_name = 'level_complete' AND (result IS NULL OR result NOT IN ('win', 'fail'))",
-        "bad_duration": "event_name IN ('session_end', 'level_complete') AND (duration_sec IS NULL OR duration_sec < 1)",
+        "bad_duration": "event_name IN ('session_end', 'level_complete') AND (duration_sec >= 1) IS NOT TRUE",
         "bad_revenue": f"coalesce({sql.EARNS}, false) <> coalesce(revenue_usd > 0, false)",
         "not_registered": f"""{_PLAYS} AND event_ts IS NOT NULL AND NOT EXISTS (
             SELECT 1 FROM staged_events r
             WHERE r.event_name = 'user_register' AND r.user_id = e.user_id AND r.event_ts <= e.event_ts)""",
     }.items()
 )
+
+
+def double_fired_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and name, the events that were sent twice under different ids, and the revenue they add."""
+    return quality.double_fired_events(inputs.staged_events(spark, data_dir))
+
+
+DOUBLE_FIRED_EVENTS_SQL = f"""
+SELECT event_date, event_name, count(*) AS surplus_events, count(DISTINCT user_id) AS users,
+    coalesce(sum(revenue_usd) FILTER ({sql.EARNS}), 0)::DOUBLE AS surplus_revenue_usd
+FROM (
+    SELECT * FROM staged_events WHERE event_ts IS NOT NULL QUALIFY row_number() OVER (
+        PARTITION BY event_date, event_name, user_id, session_id, event_ts, level, result, duration_sec, revenue_usd
+    ) > 1)
+GROUP BY event_date, event_name"""
+
+
+def event_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after their date events reach their last version, and so when a day is final."""
+    return health.event_lateness(inputs.staged_events(spark, data_dir))
+
+
+EVENT_LATENESS_SQL = f"""
+SELECT days_late, count(*) AS events, coalesce(sum(revenue_usd) FILTER ({sql.EARNS}), 0)::DOUBLE AS revenue_usd,
+    max(share) AS final_share
+FROM (
+    SELECT *, greatest(updated_at::DATE - event_date, 0)::INTEGER AS days_late,
+        cume_dist() OVER (ORDER BY days_late) AS share
+    FROM staged_events WHERE event_date IS NOT NULL)
+GROUP BY days_late"""

@@ -1,9 +1,16 @@
-"""A snapshot: a read-only folder that holds each layer of a warehouse as ``<table>.parquet``."""
+"""The tables that named queries read.
+
+``data_dir`` is either a snapshot, which holds each table as ``<table>.parquet``, or a warehouse. A
+warehouse has neither a feed nor a dump, and streams are replayed from snapshots only.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from playtally import schemas
+from playtally.jobs.warehouse import Warehouse
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -11,18 +18,22 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
-def table_glob(data_dir: str, table: str) -> str:
-    """``table_path`` as a glob, the only form in which Spark's file stream takes a single file."""
-    return f"{data_dir}/{{{table}}}.parquet"
-
-
-def _read(spark: SparkSession, data_dir: str, table: str, schema: StructType) -> DataFrame:
+def _read(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    schema: StructType,
+    stored: Callable[[Warehouse], DataFrame] | None = None,
+) -> DataFrame:
+    warehouse = Warehouse(spark, data_dir)
+    if stored and warehouse.exists():
+        return stored(warehouse)
     return spark.read.schema(schema).parquet(table_path(data_dir, table))
 
 
 def topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unparsed messages as a consumer gets them. A redelivery repeats its whole row."""
-    return _read(spark, data_dir, "topic_messages", schemas.MESSAGES)
+    return _read(spark, data_dir, "topic_messages", schemas.MESSAGES, Warehouse.landed_messages)
 
 
 def event_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,14 +48,14 @@ def backfill_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed but uncleaned events, one row per event id."""
-    return _read(spark, data_dir, "raw_events", schemas.RAW_EVENTS)
+    return _read(spark, data_dir, "raw_events", schemas.RAW_EVENTS, Warehouse.raw_events)
 
 
 def staged_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned events, one row per event id. Every mart and report reads these."""
-    return _read(spark, data_dir, "staged_events", schemas.STAGED_EVENTS)
+    return _read(spark, data_dir, "staged_events", schemas.STAGED_EVENTS, Warehouse.staged_events)
 
 
 def load_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """One high-water mark per loader."""
-    return _read(spark, data_dir, "load_state", schemas.LOAD_STATE)
+    return _read(spark, data_dir, "load_state", schemas.LOAD_STATE, lambda warehouse: warehouse.load_state().read())

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtally.operators import levels
 from playtally.plans import shared_sql as sql
+from playtally.plans.inputs import staged_events
 from playtally.plans.marts import FUNNEL_RATES, MART_LEVEL_FUNNEL_DAILY_SQL
-from playtally.sources.snapshot import staged_events
 
 
 def level_funnel_overall(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,8 @@ def level_funnel_for_date(spark: SparkSession, data_dir: str, day: date | None =
     return levels.level_funnel_for_date(levels.level_funnel_daily(events), day or levels.last_level_play_date(events))
 
 
-LEVEL_FUNNEL_FOR_DATE_SQL = f"SELECT * FROM ({MART_LEVEL_FUNNEL_DAILY_SQL}) QUALIFY event_date = max(event_date) OVER ()"
+LEVEL_FUNNEL_FOR_DATE_SQL = f"""
+SELECT * FROM ({MART_LEVEL_FUNNEL_DAILY_SQL}) QUALIFY event_date = max(event_date) OVER ()"""
 
 
 def completion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,3 +75,15 @@ SELECT level, count(*) AS players, count(*) FILTER (quit) AS quitters,
     count(*) FILTER (quit AND event_name = 'level_complete' AND result = 'fail') AS quit_after_fail,
     count(*) FILTER (quit AND event_name = 'level_start') AS quit_mid_level, quitters / players AS quit_rate
 FROM last_plays GROUP BY level"""
+
+
+def level_progression_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per level, the days from install to the first win, for planning when new levels are needed."""
+    return levels.progression_speed(staged_events(spark, data_dir))
+
+
+LEVEL_PROGRESSION_SPEED_SQL = f"""
+SELECT level, count(*) AS winners, quantile_cont(days, 0.1) AS fastest_tenth_days, median(days) AS median_days FROM (
+    SELECT level, min(event_date) - install_date AS days FROM staged_events JOIN {sql.INSTALLS} USING (user_id)
+    WHERE event_name = 'level_complete' AND result = 'win' AND level IS NOT NULL GROUP BY user_id, level, install_date)
+WHERE days >= 0 GROUP BY level"""

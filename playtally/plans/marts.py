@@ -6,10 +6,10 @@ from playtally import schemas
 from playtally.jobs import marts
 from playtally.operators import health, kpis
 from playtally.plans import shared_sql as sql
+from playtally.plans.inputs import staged_events
 from playtally.plans.workspace import workspace
-from playtally.sources.csv import export_csv, read_export
 from playtally.runtime import scratch_path
-from playtally.sources.snapshot import staged_events
+from playtally.sources.csv import export_csv, read_export
 
 
 def _rebuilt(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playtally.models import forecast, lifetime_value, markov, propensity, ratings, releases, segments, suspicion
 from playtally.models.fitting import Assessed
 from playtally.plans import shared_sql as sql
-from playtally.sources.snapshot import staged_events
+from playtally.plans.inputs import staged_events
 
 log = logging.getLogger(__name__)
 

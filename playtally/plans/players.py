@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from playtally.jobs.marts import rebuild_players
 from playtally.operators import players
 from playtally.plans import shared_sql as sql
+from playtally.plans.inputs import staged_events
 from playtally.plans.workspace import workspace
-from playtally.sources.snapshot import staged_events
 
 
 def data_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +93,8 @@ def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LINKED_ACCOUNTS_SQL = """
-WITH RECURSIVE members AS (SELECT DISTINCT user_id, session_id FROM staged_events WHERE user_id <> '' AND session_id <> ''),
+WITH RECURSIVE members AS (
+    SELECT DISTINCT user_id, session_id FROM staged_events WHERE user_id <> '' AND session_id <> ''),
 links AS (SELECT DISTINCT a.user_id AS one, b.user_id AS other FROM members a JOIN members b USING (session_id)),
 reached AS (
     SELECT DISTINCT user_id, user_id AS other FROM staged_events

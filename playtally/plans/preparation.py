@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtally.functions.times import MAX_EPOCH_MS
 from playtally.operators import cleaning, parsing, versions
+from playtally.plans import inputs
 from playtally.plans import shared_sql as sql
 from playtally.plans.workspace import workspace
-from playtally.sources import snapshot
 from playtally.sources.merge import add_missing
 
 
 def parse_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen typed fields of every readable topic message."""
-    events, _ = parsing.parse_events(snapshot.topic_messages(spark, data_dir))
+    events, _ = parsing.parse_events(inputs.topic_messages(spark, data_dir))
     return events
 
 
@@ -21,7 +21,7 @@ PARSE_EVENT_MESSAGES_SQL = sql.ACCEPTED_EVENTS
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every unreadable message, untouched and with a reason, and return the quarantine table."""
-    _, rejects = parsing.parse_events(snapshot.topic_messages(spark, data_dir))
+    _, rejects = parsing.parse_events(inputs.topic_messages(spark, data_dir))
     quarantine = workspace(spark, data_dir).rejected_messages()
     add_missing(quarantine, rejects)
     return quarantine.read()
@@ -43,7 +43,7 @@ FROM (
 
 def enforce_event_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text dump with its numbers typed, and the columns of each line that do not fit."""
-    return parsing.enforce_schema(snapshot.backfill_events(spark, data_dir))
+    return parsing.enforce_schema(inputs.backfill_events(spark, data_dir))
 
 
 ENFORCE_EVENT_SCHEMA_SQL = f"""
@@ -60,7 +60,7 @@ FROM backfill_events d"""
 
 def normalize_text_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text dump's times, written in mixed forms and zones, as UTC timestamps and an event date."""
-    converted = cleaning.normalize_timestamps(snapshot.backfill_events(spark, data_dir))
+    converted = cleaning.normalize_timestamps(inputs.backfill_events(spark, data_dir))
     return converted.select("line_no", "event_id", "event_ts", "event_date", "updated_at")
 
 
@@ -84,7 +84,7 @@ FROM (SELECT * REPLACE ({TEXT_TIMES}) FROM backfill_events)"""
 
 def normalize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table with its epoch times as UTC timestamps, and an event date."""
-    return cleaning.normalize_timestamps(snapshot.raw_events(spark, data_dir))
+    return cleaning.normalize_timestamps(inputs.raw_events(spark, data_dir))
 
 
 NORMALIZE_TIMESTAMPS_SQL = f"""
@@ -93,7 +93,7 @@ SELECT *, event_ts::DATE AS event_date FROM (SELECT * REPLACE ({sql.EPOCH_TIMES}
 
 def normalize_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table with its descriptive columns trimmed and re-cased."""
-    return cleaning.normalize_strings(snapshot.raw_events(spark, data_dir))
+    return cleaning.normalize_strings(inputs.raw_events(spark, data_dir))
 
 
 NORMALIZE_STRINGS_SQL = f"SELECT * REPLACE ({sql.CLEAN_TEXT}) FROM raw_events"
@@ -101,7 +101,7 @@ NORMALIZE_STRINGS_SQL = f"SELECT * REPLACE ({sql.CLEAN_TEXT}) FROM raw_events"
 
 def sanitize_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table with missing amounts as 0 and negative ones as null."""
-    return cleaning.sanitize_revenue(snapshot.raw_events(spark, data_dir))
+    return cleaning.sanitize_revenue(inputs.raw_events(spark, data_dir))
 
 
 SANITIZE_REVENUE_SQL = f"SELECT * REPLACE ({sql.CLEAN_REVENUE}) FROM raw_events"
@@ -109,7 +109,7 @@ SANITIZE_REVENUE_SQL = f"SELECT * REPLACE ({sql.CLEAN_REVENUE}) FROM raw_events"
 
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed rows that have an event id, a user and a version."""
-    return cleaning.drop_incomplete(snapshot.event_batches(spark, data_dir))
+    return cleaning.drop_incomplete(inputs.event_batches(spark, data_dir))
 
 
 DROP_INCOMPLETE_SQL = """
@@ -118,7 +118,7 @@ SELECT * FROM event_batches WHERE event_id IS NOT NULL AND user_id IS NOT NULL A
 
 def clean_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole raw table in staging form."""
-    return cleaning.clean_events(snapshot.raw_events(spark, data_dir))
+    return cleaning.clean_events(inputs.raw_events(spark, data_dir))
 
 
 CLEAN_RAW_EVENTS_SQL = sql.cleaned("FROM raw_events")
@@ -126,7 +126,7 @@ CLEAN_RAW_EVENTS_SQL = sql.cleaned("FROM raw_events")
 
 def dedup_latest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of each event of the feed, and how many versions it had."""
-    return versions.latest_with_version_count(snapshot.event_batches(spark, data_dir))
+    return versions.latest_with_version_count(inputs.event_batches(spark, data_dir))
 
 
 DEDUP_LATEST_EVENTS_SQL = f"""
@@ -137,7 +137,7 @@ JOIN (SELECT event_id, count(DISTINCT feed_offset) AS versions FROM event_batche
 
 def stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed in staging form: each event's newest version, cleaned or dropped."""
-    return versions.stage_events(snapshot.event_batches(spark, data_dir), "feed_offset")
+    return versions.stage_events(inputs.event_batches(spark, data_dir), "feed_offset")
 
 
 STAGE_EVENTS_SQL = sql.cleaned(sql.newest("FROM event_batches", "feed_offset"))

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtally.operators import churn, retention
 from playtally.plans import shared_sql as sql
+from playtally.plans.inputs import staged_events
 from playtally.plans.marts import MART_CHURN_DAILY_SQL
-from playtally.sources.snapshot import staged_events
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,3 +123,20 @@ WITH mart AS ({MART_CHURN_DAILY_SQL})
 {sql.headline("d7_churn_pct", "d7_churn_pct")} UNION ALL
 {sql.headline("latest_installs", "installs", with_delta=False)} UNION ALL
 SELECT 'rolling_churn_7d', coalesce(churn_rate_7d, 0), NULL FROM ({ROLLING_CHURN_7D_SQL})"""
+
+
+def churn_signal_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the client's own churn event agrees with churn as inferred from missing sessions."""
+    return churn.churn_signal_audit(staged_events(spark, data_dir))
+
+
+CHURN_SIGNAL_AUDIT_SQL = f"""
+SELECT *, {sql.percent("idle_players", "players", 1)} AS idle_pct FROM (
+    SELECT CASE WHEN declared >= last_active_date THEN 'declared' WHEN declared IS NULL THEN 'none'
+            ELSE 'returned' END AS signal,
+        count(*) AS players, count(*) FILTER (last_active_date + 7 <= {sql.LATEST}) AS idle_players
+    FROM {sql.LAST_SEEN}
+    LEFT JOIN (
+        SELECT user_id, max(event_date) AS declared FROM staged_events WHERE event_name = 'user_churn' GROUP BY user_id
+    ) USING (user_id)
+    GROUP BY 1)"""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playtally.operators import revenue
 from playtally.plans import shared_sql as sql
-from playtally.sources.snapshot import staged_events
+from playtally.plans.inputs import staged_events
 
 
 def _segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,5 +143,38 @@ PURCHASE_TRIGGERS_SQL = """
 SELECT p.event_id, p.user_id, p.revenue_usd, t.event_id AS trigger_event_id, t.level AS trigger_level,
     t.result AS trigger_result, (epoch_us(p.event_ts) - epoch_us(t.event_ts)) / 1000000 AS gap_sec
 FROM (FROM staged_events WHERE event_name = 'iap_purchase') p
-LEFT JOIN (FROM staged_events WHERE event_name = 'level_complete') t ON t.user_id = p.user_id AND t.event_ts <= p.event_ts
+LEFT JOIN (FROM staged_events WHERE event_name = 'level_complete') t
+    ON t.user_id = p.user_id AND t.event_ts <= p.event_ts
 QUALIFY row_number() OVER (PARTITION BY p.event_id ORDER BY t.event_ts DESC, t.event_id DESC) = 1"""
+
+
+def price_point_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which prices sell, which are bought again, and which bring the revenue."""
+    return revenue.price_point_mix(staged_events(spark, data_dir))
+
+
+PRICE_POINT_MIX_SQL = """
+SELECT revenue_usd AS price_usd, count(*) AS purchases, count(DISTINCT user_id) AS payers,
+    count(*) FILTER (purchase_no = 2) AS repeat_payers, sum(revenue_usd)::DOUBLE AS revenue,
+    sum(revenue_usd)::DOUBLE / (sum(sum(revenue_usd)) OVER ())::DOUBLE AS revenue_share
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id, revenue_usd) AS purchase_no
+    FROM staged_events WHERE event_name = 'iap_purchase' AND revenue_usd > 0)
+GROUP BY revenue_usd"""
+
+
+def ad_monetization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and platform, ad viewers, impressions per active user and revenue per thousand impressions."""
+    return revenue.ad_monetization(staged_events(spark, data_dir))
+
+
+AD_MONETIZATION_SQL = f"""
+SELECT *, {sql.ratio("impressions", "active_users")} AS impressions_per_user,
+    {sql.ratio("1000 * revenue", "impressions")} AS ecpm
+FROM (
+    SELECT event_date, platform, count(DISTINCT user_id) FILTER (event_name = 'session_start') AS active_users,
+        count(DISTINCT user_id) FILTER (event_name = 'ad_impression') AS viewers,
+        count(*) FILTER (event_name = 'ad_impression') AS impressions,
+        coalesce(sum(revenue_usd) FILTER (event_name = 'ad_impression'), 0)::DOUBLE AS revenue
+    FROM staged_events WHERE event_name IN ('session_start', 'ad_impression') AND event_date IS NOT NULL
+    GROUP BY event_date, platform)"""

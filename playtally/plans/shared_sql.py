@@ -110,6 +110,7 @@ def amount(text: str) -> str:
 JSON_OBJECTS = """(
     SELECT *, CASE WHEN json_valid(payload) THEN CASE WHEN json_type(payload) = 'OBJECT' THEN payload END END AS doc
     FROM (SELECT DISTINCT * FROM topic_messages))"""
+_TEXT_FIELDS = ", ".join(f"doc ->> '{name}' AS {name}" for name in schemas.EVENT_FIELDS)
 READ_MESSAGES = f"""(
     SELECT *, event_id IS NOT NULL
         AND (texts.event_ts IS NULL OR event_ts IS NOT NULL)
@@ -123,5 +124,5 @@ READ_MESSAGES = f"""(
             {integer("level", "INTEGER")} AS level, {integer("duration_sec", "INTEGER")} AS duration_sec,
             {amount("revenue_usd")} AS revenue_usd),
             struct_pack(event_ts, updated_at, level, duration_sec, revenue_usd) AS texts
-        FROM (SELECT *, {", ".join(f"doc ->> '{name}' AS {name}" for name in schemas.EVENT_FIELDS)} FROM {JSON_OBJECTS})))"""
+        FROM (SELECT *, {_TEXT_FIELDS} FROM {JSON_OBJECTS})))"""
 ACCEPTED_EVENTS = f"SELECT msg_offset, {EVENT_FIELDS} FROM {READ_MESSAGES} WHERE accepted"

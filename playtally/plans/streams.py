@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.plans import shared_sql as sql
+from playtally.plans.inputs import table_path
 from playtally.plans.marts import MART_CHURN_DAILY_SQL, MART_DAILY_KPIS_SQL
 from playtally.plans.preparation import STAGE_EVENTS_SQL
 from playtally.plans.workspace import workspace
-from playtally.sources.snapshot import table_path
 from playtally.streaming.behaviour import PlayVisits, SessionPairing
 from playtally.streaming.ingest import FeedToRaw, IngestHealth, Landing, TopicToStaging
 from playtally.streaming.lifecycle import LapseAlerts, LiveChurn
@@ -29,7 +29,9 @@ def stream_topic_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _USABLE_MESSAGES = sql.cleaned(sql.ACCEPTED_EVENTS, kept=f"{sql.STAGED_COLUMNS}, msg_offset")
-STREAM_TOPIC_TO_STAGING_SQL = sql.merged("staged_events", sql.newest(_USABLE_MESSAGES, "msg_offset"), sql.STAGED_COLUMNS)
+STREAM_TOPIC_TO_STAGING_SQL = sql.merged(
+    "staged_events", sql.newest(_USABLE_MESSAGES, "msg_offset"), sql.STAGED_COLUMNS
+)
 
 
 def stream_raw_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +91,8 @@ def stream_live_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_LIVE_ACTIVITY_SQL = f"""
 SELECT time_bucket(INTERVAL 15 MINUTE, event_ts) - to_minutes(earlier) AS window_start, platform, count(*) AS events,
-    count(*) FILTER (event_name = 'session_start') AS sessions, count(*) FILTER (event_name = 'iap_purchase') AS purchases,
+    count(*) FILTER (event_name = 'session_start') AS sessions,
+    count(*) FILTER (event_name = 'iap_purchase') AS purchases,
     coalesce(sum(revenue_usd) FILTER ({sql.EARNS}), 0)::DOUBLE AS revenue_usd
 FROM (SELECT *, unnest([0, 15, 30, 45]) AS earlier FROM staged_events WHERE event_ts IS NOT NULL) GROUP BY 1, 2"""
 
@@ -101,7 +104,8 @@ def stream_play_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_PLAY_VISITS_SQL = f"""
 WITH gaps AS (
-    SELECT *, epoch_us(event_ts) - lag(epoch_us(event_ts)) OVER (PARTITION BY user_id ORDER BY event_ts, event_id) AS gap
+    SELECT *,
+        epoch_us(event_ts) - lag(epoch_us(event_ts)) OVER (PARTITION BY user_id ORDER BY event_ts, event_id) AS gap
     FROM staged_events WHERE event_ts IS NOT NULL),
 numbered AS (
     SELECT *, count(*) FILTER (gap > 1800000000) OVER (PARTITION BY user_id ORDER BY event_ts, event_id) AS visit_no

@@ -3,16 +3,18 @@
 from pyspark.sql import SparkSession
 
 from playtally.jobs.warehouse import Warehouse
-from playtally.sources import snapshot
+from playtally.plans import inputs
 from playtally.runtime import scratch_path
 
 
-def workspace(spark: SparkSession, data_dir: str, raw: bool = False, staging: bool = False, marks: bool = False) -> Warehouse:
+def workspace(
+    spark: SparkSession, data_dir: str, *, raw: bool = False, staging: bool = False, marks: bool = False
+) -> Warehouse:
     """A new warehouse in the shared scratch folder. The chosen tables start as the snapshot's."""
     return Warehouse(
         spark,
         scratch_path(spark, "warehouse"),
-        base_raw=snapshot.raw_events(spark, data_dir) if raw else None,
-        base_staging=snapshot.staged_events(spark, data_dir) if staging else None,
-        base_marks=snapshot.load_state(spark, data_dir) if marks else None,
+        base_raw=inputs.raw_events(spark, data_dir) if raw else None,
+        base_staging=inputs.staged_events(spark, data_dir) if staging else None,
+        base_marks=inputs.load_state(spark, data_dir) if marks else None,
     )

@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
+    storage, location = _locate(spark, path)
+    return storage.exists(location) and storage.getFileStatus(location).isDirectory()
+
+
 def names_matching(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted names of the files and folders that match a glob."""
     return sorted(path.rpartition("/")[2] for path in paths_matching(spark, pattern))

@@ -33,13 +33,18 @@ _BOOKKEEPING = schemas.schema(_hides=schemas.TEXT, _entered=schemas.TEXT, _left=
 
 def is_among(day: Column, days: Collection[Day]) -> Column:
     """Whether ``day`` is one of ``days``, where None stands for the null date. Never null."""
-    dated = day.isNotNull() & day.isin([value for value in days if value is not None])
-    return dated | day.isNull() if None in days else dated
+    dates = sorted(value for value in days if value)
+    undated = day.isNull() if None in days else F.lit(False)
+    if not dates:
+        return undated
+    listed = F.split(F.lit(" ".join(map(str, dates))), " ").cast("array<date>")
+    # The range is redundant, but unlike the list it reaches the Parquet reader.
+    return undated | (day.isNotNull() & day.between(dates[0], dates[-1]) & F.array_contains(listed, day))
 
 
 def held(column: str) -> Column:
     """In the conditions and updates of a merge: ``column`` of the stored row."""
-    return F.when(F.col("_recent").isNull(), F.col("_settled")[column]).otherwise(F.col("_recent")[column])
+    return F.when(F.col("_recent").isNull(), F.col(f"_old_{column}")).otherwise(F.col("_recent")[column])
 
 
 def _label(day: Day) -> str:
@@ -147,8 +152,17 @@ class KeyedTable(StoredTable):
     def _beside_stored(self, incoming: DataFrame) -> DataFrame:
         """Incoming and recent rows joined by key, each with the settled row that it would replace."""
         pairs = incoming.withColumns({"_key": self._key, "_arrives": F.lit(True)})
-        settled = self._settled_candidates(incoming).select(*self._keyed_as("_settled"))
-        recent = self._recent(self._pointer.folder).select(*self._keyed_as("_recent"), "_hides")
+        # Settled columns stay separate, so that Spark reads only those that the merge refers to.
+        settled = (
+            self._settled_candidates(incoming)
+            .select(self._key, self._label, "*")
+            .toDF("_key", "_settled_day", *(f"_old_{name}" for name in self.schema.names))
+        )
+        recent = (
+            self._recent(self._pointer.folder)
+            .select(self._key, self._label, F.struct(*self.schema.names), "_hides")
+            .toDF("_key", "_recent_day", "_recent", "_hides")
+        )
         return (
             pairs.join(settled, "_key", "left")
             .join(recent, "_key", "full")
@@ -156,9 +170,6 @@ class KeyedTable(StoredTable):
             .withColumn("_hides", F.coalesce("_hides", "_settled_day"))
         )
 
-    def _keyed_as(self, name: str) -> list[Column]:
-        return [self._key.alias("_key"), F.struct(*self.schema.names).alias(name), self._label.alias(f"{name}_day")]
-
     def _settled_candidates(self, incoming: DataFrame) -> DataFrame:
         """The settled rows that may share a key with ``incoming``. The others are never shuffled."""
         if self._base is None and not self._own_days():

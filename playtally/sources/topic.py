@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playtally.functions.times import from_epoch_ms
+from playtally.sources import files
 
 _PARTITION_BITS = 16
 # By default Spark skips a file that is dated a week before the newest one it has seen.
@@ -36,7 +37,13 @@ def as_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def folder_stream(spark: SparkSession, folder: str, schema: StructType, batch_files: int | None = None) -> DataFrame:
-    """The Parquet files that arrive in ``folder``, at most ``batch_files`` of them per micro-batch."""
+def folder_stream(spark: SparkSession, path: str, schema: StructType, batch_files: int | None = None) -> DataFrame:
+    """The Parquet files that arrive at ``path``, at most ``batch_files`` of them per micro-batch.
+
+    The path may also be a single file, or not exist yet. Spark accepts those only in the form of a glob.
+    """
+    if not files.is_folder(spark, path):
+        parent, slash, name = path.rstrip("/").rpartition("/")
+        path = f"{parent}{slash}{{{name}}}"
     options = {"maxFilesPerTrigger": batch_files} if batch_files else {}
-    return spark.readStream.schema(schema).options(**options, maxFileAge=_ANY_FILE_AGE).parquet(folder)
+    return spark.readStream.schema(schema).options(**options, maxFileAge=_ANY_FILE_AGE).parquet(path)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from playtally import schemas
 from playtally.functions.bloom import might_match
 from playtally.operators import sessions
+from playtally.runtime import cached
 from playtally.schemas import DATE, DOUBLE, INT, LONG, MONEY_TOTAL, TEXT, UTC_TIME
 from playtally.sources.keyed import KeyedTable, held, is_among
 from playtally.sources.merge import add_missing, is_applied
@@ -80,9 +81,10 @@ class SessionPairing(BatchwiseJob):
         add_missing(boundaries, arrived)
         # An end follows its start within a day, so it can affect the starts of its own day and the eve.
         days = _around(boundaries.days_of(arrived), before=1, after=0)
-        affected = might_match(boundaries.read_days(_around(days, before=0, after=1)), arrived, F.col("session_id"))
-        paired = sessions.pair_sessions(affected).where(is_among(pairs.day, days))
-        pairs.merge(paired, update_if=~F.col("end_event_id").eqNullSafe(held("end_event_id")))
+        nearby = boundaries.read_days(_around(days, before=0, after=1))
+        with cached(might_match(nearby, arrived, F.col("session_id"))) as affected:
+            paired = sessions.pair_sessions(affected).where(is_among(pairs.day, days))
+            pairs.merge(paired, update_if=~F.col("end_event_id").eqNullSafe(held("end_event_id")))
 
     def result(self) -> DataFrame:
         return self._pairs().read().drop("started_at")

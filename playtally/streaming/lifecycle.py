@@ -4,8 +4,6 @@ Uniting sets of dates gives the same result however often and in whatever order
 these jobs need not recognize a repeated micro-batch.
 """
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -23,14 +21,13 @@ ALERT = schemas.schema(last_active_date=DATE, alert_date=DATE, returned_date=DAT
 PLAYER_ALERTS = schemas.schema(user_id=TEXT, active_dates=ArrayType(DATE), alerts=ArrayType(ALERT))
 
 
-def _latest_day_no(table: KeyedTable, batch: DataFrame) -> int:
-    """The ordinal of the greatest event date so far: that of ``batch``, or the one saved with ``table``."""
-    (latest,) = players.data_horizon(batch).first()
-    return max(table.progress.get("latest_day_no", 1), (latest or date.min).toordinal())
+def _latest_day_no(table: KeyedTable, batch: DataFrame) -> int | None:
+    """The greatest event date so far in days since 1970: that of ``batch``, or the one saved with ``table``."""
+    return batch.agg(F.unix_date(F.greatest(F.max("event_date"), _latest_date(table)))).first()[0]
 
 
 def _latest_date(table: KeyedTable) -> Column:
-    return F.lit(date.fromordinal(table.progress.get("latest_day_no", 1)))
+    return F.date_from_unix_date(F.lit(table.progress.get("latest_day_no")))
 
 
 def _all_active_dates() -> Column:

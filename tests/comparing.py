@@ -58,3 +58,15 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: Path | str) -> Non
     types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert actual.dtypes == list(zip(expected.columns, types)), (actual.dtypes, expected.columns, types)
     assert_rows(actual, expected.fetchall())
+
+
+def values(rows: DataFrame, key: str, column: str) -> dict:
+    """``column`` by ``key``, which must be unique."""
+    pairs = rows.select(key, column).collect()
+    assert len(pairs) == len(dict(pairs)), f"{key} repeats"
+    return dict(pairs)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan of ``rows``, with every scan's columns and filters in full."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")

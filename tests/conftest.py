@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -10,15 +11,16 @@ from playtally.session import build_session
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone with summer time and with Turkish casing rules, neither of which may matter."""
+    scratch = tmp_path_factory.mktemp("scratch")
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-Duser.language=tr -Duser.country=TR",
+            "spark.driver.extraJavaOptions": f"-Duser.language=tr -Dderby.system.home={scratch}",
             "spark.ui.showConsoleProgress": "false",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
+            "spark.checkpoint.dir": str(scratch),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -34,3 +36,16 @@ def data_root() -> Path:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="module")
+def start_cases(request):
+    """Starts ``work`` for all selected cases of a test at once, because one small query leaves most cores idle."""
+    pool = ThreadPoolExecutor(4)
+
+    def start(test, work) -> dict[tuple, Future]:
+        cases = [item.callspec.params for item in request.session.items if item.function is test]
+        return {tuple(case[name] for name in sorted(case)): pool.submit(work, **case) for case in cases}
+
+    yield start
+    pool.shutdown(cancel_futures=True)

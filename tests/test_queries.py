@@ -1,14 +1,34 @@
-"""Every query that has a definition in SQL, held to it on the sample snapshots."""
+"""Every named query, held to its definition in SQL on sample, awkward and empty tables."""
+
+import re
 
 import pytest
 
 from playtally.plans.catalogue import QUERIES
-from tests.comparing import assert_matches_sql
+from tests.building import awkward_tables, write_snapshot
+from tests.comparing import assert_matches_sql, plan_of
+
+
+def check(spark, name: str, data_dir: str) -> None:
+    result = QUERIES[name].run(spark, data_dir)
+    if QUERIES[name].sql:
+        assert_matches_sql(result, QUERIES[name].sql, data_dir)
+    else:
+        result.collect()
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(result))
+
 
-DEFINED_IN_SQL = [name for name, query in QUERIES.items() if query.sql]
+@pytest.fixture(scope="module")
+def checks(spark, start_cases, data_root, tmp_path_factory):
+    snapshots = {
+        "sample": str(data_root / "sf0.01"),
+        "awkward": write_snapshot(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1)),
+        "empty": write_snapshot(tmp_path_factory.mktemp("empty"), {}),
+    }
+    return start_cases(test_query, lambda name, tables: check(spark, name, snapshots[tables]))
 
 
-@pytest.mark.parametrize("name", DEFINED_IN_SQL)
-def test_query_matches_its_sql(spark, data_root, name):
-    data_dir = str(data_root / "sf0.01")
-    assert_matches_sql(QUERIES[name].run(spark, data_dir), QUERIES[name].sql, data_dir)
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_query(checks, name, tables):
+    checks[name, tables].result()
