@@ -12,7 +12,7 @@ from playtally.operators import cursor, health, parsing, quality, versions
 from playtally.plans import inputs
 from playtally.plans import shared_sql as sql
 from playtally.plans.marts import MART_CHURN_DAILY_SQL, MART_DAILY_KPIS_SQL, MART_LEVEL_FUNNEL_DAILY_SQL
-from playtally.plans.workspace import workspace
+from playtally.sources.load_state import mark_in
 
 
 def warehouse_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ CHECK_EVENT_KEYS_SQL = " UNION ALL ".join(
 
 def reconcile_raw_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw events that staging lacks or holds in another version, and whether they will load."""
-    mark = workspace(spark, data_dir, marks=True).load_state().mark(STAGING_LOADER)
+    mark = mark_in(inputs.load_state(spark, data_dir), STAGING_LOADER)
     raw, staged = inputs.raw_events(spark, data_dir), inputs.staged_events(spark, data_dir)
     return versions.reconcile(raw, staged, cursor.cursor_position(mark))
 
@@ -98,7 +98,7 @@ WHERE status IS NOT NULL"""
 
 def cursor_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the mark moves from delivery to delivery, and how many late rows each lookback would skip."""
-    mark = workspace(spark, data_dir, marks=True).load_state().mark(RAW_LOADER)
+    mark = mark_in(inputs.load_state(spark, data_dir), RAW_LOADER)
     return cursor.cursor_loss_audit(inputs.event_batches(spark, data_dir), mark)
 
 

@@ -1,6 +1,7 @@
 """The stored table of loaders' high-water marks."""
 
 import json
+from dataclasses import asdict, dataclass, replace
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,22 @@ from playtally import schemas
 from playtally.sources import files
 
 
+@dataclass(frozen=True)
+class _Position:
+    """A loader's row. ``advances`` counts its changes and numbers its file."""
+
+    asset_key: str
+    last_updated_at: int | None = None
+    delivery: int | None = None
+    advances: int = 0
+
+
+def mark_in(state: DataFrame, loader: str, default: int | None = 0) -> int | None:
+    """The mark of ``loader`` in a table of ``asset_key`` and ``last_updated_at``."""
+    row = state.where(F.col("asset_key") == loader).first()
+    return row["last_updated_at"] if row else default
+
+
 class LoadState:
     """Up to which ``updated_at`` each loader has stored its rows.
 
@@ -21,48 +38,41 @@ class LoadState:
     def __init__(self, spark: SparkSession, path: str, base: DataFrame | None = None):
         self.spark = spark
         self.path = path
-        self._base = files.empty(spark, schemas.LOAD_STATE) if base is None else base
+        self._base = base
 
     def mark(self, loader: str) -> int:
-        """The mark of ``loader`` in epoch milliseconds; 0 if it has never run."""
-        return self._current(loader)["last_updated_at"]
+        """The mark of ``loader`` in epoch milliseconds; 0 if it has never loaded anything."""
+        return self._position(loader).last_updated_at or 0
 
     def last_delivery(self, loader: str) -> int | None:
         """The last numbered delivery that ``loader`` finished, if it reads such a feed."""
-        return self._current(loader)["delivery"]
+        return self._position(loader).delivery
 
     def advance(self, loader: str, loaded_up_to: int | None, delivery: int | None = None) -> None:
         """Raise the mark of ``loader``. None, from an empty load, and lower values leave it as it is."""
-        current = self._current(loader)
-        row = dict(current)
-        if loaded_up_to is not None:
-            row["last_updated_at"] = max(loaded_up_to, current["last_updated_at"])
-        if delivery is not None:
-            row["delivery"] = delivery
-        if row != current:
-            row["advances"] += 1
+        before = self._position(loader)
+        mark = max({before.last_updated_at, loaded_up_to} - {None}, default=None)
+        after = replace(before, last_updated_at=mark, delivery=before.delivery if delivery is None else delivery)
+        if after != before:
+            row = asdict(replace(after, advances=before.advances + 1))
             files.create_text(self.spark, f"{self._folder(loader)}/{row['advances']:09d}.json", json.dumps(row))
 
     def read(self) -> DataFrame:
         """One row per loader: ``asset_key`` and ``last_updated_at``."""
-        folders = files.names_matching(self.spark, f"{self.path}/loader-*")
-        paths = [path for name in folders if (path := self._newest_file(f"{self.path}/{name}"))]
-        marks = self._base
-        if paths:
+        marks = files.empty(self.spark, schemas.LOAD_STATE) if self._base is None else self._base
+        if paths := [path for folder in self._folders() if (path := self._newest_file(folder))]:
             marks = marks.unionByName(self.spark.read.schema(schemas.LOAD_STATE).json(paths))
-        return marks.groupBy("asset_key").agg(F.max("last_updated_at").alias("last_updated_at"))
+        return marks.groupBy("asset_key").agg(F.max("last_updated_at").alias("last_updated_at")).fillna(0)
 
     def superseded(self) -> list[str]:
         """The files of earlier marks."""
-        folders = files.paths_matching(self.spark, f"{self.path}/loader-*")
-        return [path for folder in folders for path in files.paths_matching(self.spark, f"{folder}/*.json")[:-1]]
+        by_loader = (sorted(files.paths_matching(self.spark, f"{folder}/*.json")) for folder in self._folders())
+        return [path for paths in by_loader for path in paths[:-1]]
 
-    def _current(self, loader: str) -> dict:
+    def _position(self, loader: str) -> _Position:
         if path := self._newest_file(self._folder(loader)):
-            return json.loads(files.read_text(self.spark, path))
-        start = self._base.where(F.col("asset_key") == loader).first()
-        mark = start["last_updated_at"] if start else 0
-        return {"asset_key": loader, "last_updated_at": mark, "delivery": None, "advances": 0}
+            return _Position(**json.loads(files.read_text(self.spark, path)))
+        return _Position(loader, None if self._base is None else mark_in(self._base, loader, default=None))
 
     def _newest_file(self, folder: str) -> str | None:
         name = files.last_name_matching(self.spark, f"{folder}/*.json")
@@ -70,3 +80,6 @@ class LoadState:
 
     def _folder(self, loader: str) -> str:
         return f"{self.path}/loader-{quote(loader, safe='')}"
+
+    def _folders(self) -> list[str]:
+        return files.paths_matching(self.spark, f"{self.path}/loader-*")

@@ -30,9 +30,13 @@ def _plain(value):
     return tuple(map(_plain, value)) if isinstance(value, (list, tuple)) else value
 
 
+def _leaves(value) -> list:
+    return [leaf for item in value for leaf in _leaves(item)] if isinstance(value, tuple) else [value]
+
+
 def _sort_key(row):
-    exact = [repr(value) for value in row if not isinstance(value, (float, tuple))]
-    return exact, [value for value in row if isinstance(value, float)]
+    leaves = _leaves(row)
+    return [repr(v) for v in leaves if not isinstance(v, float)], [v for v in leaves if isinstance(v, float)]
 
 
 def _same(left, right) -> bool:

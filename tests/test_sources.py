@@ -29,11 +29,13 @@ def test_a_folder_that_does_not_exist_yet_reads_as_empty(spark, tmp_path):
 def test_an_export_is_standard_csv_newest_first_and_reads_back_exactly(spark, tmp_path):
     rows = [event("u", "e", minute=-n - 1e-6, usd="0.000001", device_model=text) for n, text in enumerate(ODD_TEXTS)]
     events = latest_events(staged(spark, rows))
-    (part,) = Path(export_csv(events, str(tmp_path))).glob("*.csv")
-    with part.open(newline="", encoding="utf-8") as lines:
-        reader = csv.DictReader(lines)
-        assert [row["device_model"] for row in reader] == ODD_TEXTS
-        assert reader.fieldnames == schemas.STAGED_EVENTS.names
+    texts = []
+    for part in sorted(Path(export_csv(events, str(tmp_path))).glob("*.csv")):
+        with part.open(newline="", encoding="utf-8") as lines:
+            reader = csv.DictReader(lines)
+            assert reader.fieldnames == schemas.STAGED_EVENTS.names
+            texts += [row["device_model"] for row in reader]
+    assert texts == ODD_TEXTS
     assert_rows(read_export(spark, str(tmp_path), schemas.STAGED_EVENTS), events)
 
 
