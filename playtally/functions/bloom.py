@@ -3,18 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The filter has 2**21 words of 64 bits at most. With ten million keys, 1% of other rows get through.
-_WORD_NO_BITS = 21
-
-
-def _probe(key: Column) -> tuple[Column, Column]:
-    """The number of the word that stands for ``key``, and the three bits that it sets there."""
-    digest = F.xxhash64(key)
-    one = F.lit(1).cast("long")
-    first, second, third = (
-        F.call_function("shiftleft", one, F.shiftright(digest, 6 * n).bitwiseAND(63).cast("int")) for n in range(3)
-    )
-    return F.shiftrightunsigned(digest, 64 - _WORD_NO_BITS), first.bitwiseOR(second).bitwiseOR(third)
+# The top 21 bits of a key's digest pick a 64-bit word, and the lowest 18 pick three bits in it. With ten
+# million keys in those two million words, about 1% of other rows get through.
+_WORD_NO = "shiftrightunsigned(bloom_digest, 43)"
+_BITS = " | ".join(f"shiftleft(1L, int(shiftright(bloom_digest, {shift}) & 63))" for shift in (0, 6, 12))
 
 
 def might_match(rows: DataFrame, others: DataFrame, key: Column) -> DataFrame:
@@ -23,7 +15,11 @@ def might_match(rows: DataFrame, others: DataFrame, key: Column) -> DataFrame:
     What is broadcast has a fixed limit, however many keys there are; more of them only let more
     rows through to the exact join that follows. ``key`` must have the same type on both sides.
     """
-    word_no, bits = _probe(key)
-    words = others.groupBy(word_no.alias("bloom_word_no")).agg(F.bit_or(bits).alias("bloom_word"))
-    is_set = (word_no == F.col("bloom_word_no")) & (F.col("bloom_word").bitwiseOR(bits) == F.col("bloom_word"))
-    return rows.join(F.broadcast(words), is_set, "left_semi")
+    digest = F.xxhash64(key).alias("bloom_digest")
+    words = (
+        others.select(digest)
+        .groupBy(F.expr(_WORD_NO).alias("bloom_word_no"))
+        .agg(F.bit_or(F.expr(_BITS)).alias("bloom_word"))
+    )
+    is_set = F.expr(f"{_WORD_NO} = bloom_word_no AND (bloom_word | {_BITS}) = bloom_word")
+    return rows.select("*", digest).join(F.broadcast(words), is_set).select(rows.columns)

@@ -63,7 +63,8 @@ def _fit_with_shared_levels(records: DataFrame, catalogue: pa.Table) -> tuple[Da
     A pass thus shuffles only per-level sums. A player's row has one entry per level at most.
     """
     numbers = catalogue["level"].to_numpy()
-    players = _totals(records, "user_id", F.collect_list(F.struct("level", "attempts", "wins")).alias("records"))
+    history = F.collect_list(F.struct("level", "attempts", "wins")).alias("records")
+    players = materialize(_totals(records, "user_id", history), "player-records")
     solve = _player_solver(numbers)
 
     def slopes_of_task(difficulty: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

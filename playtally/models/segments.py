@@ -1,6 +1,6 @@
 """Player segments by k-means on engagement, progress, ad viewing and purchases."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from playtally.functions import events as ev
 from playtally.models.fitting import Assessed
 from playtally.operators import players
-from playtally.runtime import cached, materialize
+from playtally.runtime import cached, materialize, side_by_side
 
 COUNTS = ("sessions", "active_days", "wins", "ads", "purchases")
 
@@ -45,16 +45,16 @@ def cluster_players(events: DataFrame, segments: int = 5, starts: int = 4) -> As
     ]
 
     # Players with equal counts are one weighted point, which most of them are.
-    distinct = counts.groupBy(*COUNTS).count().select(array_to_vector(F.array(*point)).alias("features"), "count")
-    with cached(distinct) as points:
+    distinct = materialize(counts.groupBy(*COUNTS).count(), "player-points")
+    with cached(distinct.select(array_to_vector(F.array(*point)).alias("features"), "count")) as points:
 
         def fit(seed: int) -> KMeansModel:
             return KMeans(k=segments, weightCol="count", seed=seed, maxIter=100, tol=0.01).fit(points)
 
         segment = F.lit(0)
         if points.count() > 1:
-            with ThreadPoolExecutor(starts) as pool:
-                best = min(pool.map(fit, range(starts)), key=lambda model: model.summary.trainingCost)
+            models = side_by_side(events.sparkSession, *(partial(fit, seed) for seed in range(starts)))
+            best = min(models, key=lambda model: model.summary.trainingCost)
             segment = _nearest(point, sorted(centre.tolist() for centre in best.clusterCenters()))
 
     assigned = counts.withColumn("segment", segment)

@@ -83,23 +83,22 @@ def loader_lag(state: DataFrame) -> DataFrame:
 
 
 def message_receipts(messages: DataFrame) -> DataFrame:
-    """One row per message: its hour, whether it is rejected, its delay, and how often it was delivered."""
+    """One row per delivery of a message: its hour, whether it is rejected, and its delay."""
     rejected = F.col("reason").isNotNull()
     delay = F.when(~rejected & (F.col("updated_at") > 0), times.epoch_ms(F.col("received_at")) - F.col("updated_at"))
-    return (
-        read_messages(messages)
-        .groupBy(
-            "msg_offset",
-            times.hour_start(F.col("received_at")).alias("hour_start"),
-            rejected.alias("rejected"),
-            delay.alias("delay_ms"),
-        )
-        .agg(F.count("*").alias("deliveries"))
+    return read_messages(messages).select(
+        "msg_offset",
+        times.hour_start(F.col("received_at")).alias("hour_start"),
+        rejected.alias("rejected"),
+        delay.alias("delay_ms"),
     )
 
 
 def ingest_health(receipts: DataFrame, lookback_ms: int = LOOKBACK_MS) -> DataFrame:
-    """Per hour: deliveries, distinct messages, rejects, and messages later than a load looks back."""
+    """Per hour: deliveries, messages, rejects, and messages later than a load looks back.
+
+    ``receipts`` has one of the ``message_receipts`` per message, with its number of ``deliveries``.
+    """
     return receipts.groupBy("hour_start").agg(
         F.sum("deliveries").alias("deliveries"),
         F.count("*").alias("messages"),

@@ -7,7 +7,6 @@ newest complete one is the current export.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from playtally.runtime import cached
 from playtally.sources import files
 
 # Spark's defaults would escape quotes with a backslash, trim fields and cut times to milliseconds.
@@ -29,13 +28,12 @@ def export_csv(rows: DataFrame, folder: str) -> str | None:
 
     Null and empty text both become empty fields. Without rows nothing is written.
     """
-    with cached(rows):
-        if rows.isEmpty():
-            return None
-        last = files.last_name_matching(rows.sparkSession, f"{folder}/export-*")
-        path = f"{folder}/export-{int(last.removeprefix('export-')) + 1 if last else 1:06d}"
-        rows.write.options(**_FORMAT).csv(path)
-        return path
+    if rows.isEmpty():
+        return None
+    last = files.last_name_matching(rows.sparkSession, f"{folder}/export-*")
+    path = f"{folder}/export-{int(last.removeprefix('export-')) + 1 if last else 1:06d}"
+    rows.write.options(**_FORMAT).csv(path)
+    return path
 
 
 def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

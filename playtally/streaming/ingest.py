@@ -67,7 +67,7 @@ class TopicToStaging(BatchwiseJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         staging = self.warehouse.staging()
-        with cached(parsing.read_messages(spread(batch))) as read:
+        with cached(parsing.read_messages(spread(batch)), eager=True) as read:
             events = clean_events(parsing.accepted_events(read))
             with key_checks(staging, events):
                 side_by_side(
@@ -90,7 +90,8 @@ class IngestHealth(BatchwiseJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         receipts = self.keyed_table("receipts", RECEIPTS, ["msg_offset"], "hour_start")
         with cached(health.message_receipts(spread(batch))) as received:
-            add_totals(receipts, received, ["deliveries"], batch_id)
+            counted = received.groupBy(received.columns).count().withColumnRenamed("count", "deliveries")
+            add_totals(receipts, counted, ["deliveries"], batch_id)
         refresh_changed_days(self.table("report", INGEST_HEALTH), "hour_start", receipts, health.ingest_health)
 
     def result(self) -> DataFrame:

@@ -104,7 +104,7 @@ class LiveActivity(BatchwiseJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            self._windows().merge(batch)
+            self._windows().merge(batch.hint("rebalance"))
 
     def result(self) -> DataFrame:
         return self._windows().read()

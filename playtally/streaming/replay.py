@@ -10,7 +10,7 @@ from playtally.streaming.job import StreamJob
 
 # Spark runs the first micro-batch at once, so at this interval a job runs exactly one.
 _ONCE_A_CENTURY = "36500 days"
-_PARTS_OF_A_SINGLE_FILE = 8
+_ROWS_PER_PART = 20_000
 
 
 def replay(job: StreamJob, path: str) -> DataFrame:
@@ -24,8 +24,9 @@ def replay(job: StreamJob, path: str) -> DataFrame:
     history = spark.read.schema(job.input_schema).parquet(path)
     file_count = len(history.inputFiles())
     if file_count < 2:
-        path, file_count = scratch_path(spark, "replay"), _PARTS_OF_A_SINGLE_FILE
-        history.write.option("maxRecordsPerFile", math.ceil(history.count() / file_count)).parquet(path)
+        path, rows = scratch_path(spark, "replay"), history.count()
+        file_count = max(2, min(rows // _ROWS_PER_PART, 2 * spark.sparkContext.defaultParallelism))
+        history.write.option("maxRecordsPerFile", math.ceil(rows / file_count)).parquet(path)
     stream = folder_stream(spark, path, job.input_schema, batch_files=math.ceil(file_count / 2))
 
     first_run = job.start(stream, every=_ONCE_A_CENTURY)
