@@ -21,19 +21,23 @@ WIN = "win"
 FAIL = "fail"
 
 
+def _is_one_of(column: str, words: tuple[str, ...]) -> str:
+    return f"{column} IN ({', '.join(map(repr, words))})"
+
+
 def named(*names: str) -> Column:
     """Whether the event has one of ``names``; null when it has no name."""
-    return F.col("event_name").isin(*names)
+    return F.expr(_is_one_of("event_name", names))
 
 
 def completed_with(*results: str) -> Column:
     """Whether the event completes a level with one of ``results``."""
-    return named(LEVEL_COMPLETE) & F.col("result").isin(*results)
+    return F.expr(f"event_name = {LEVEL_COMPLETE!r} AND {_is_one_of('result', results)}")
 
 
 def in_session() -> Column:
     """Whether the event carries a session id that is neither null nor empty."""
-    return F.col("session_id").isNotNull() & (F.col("session_id") != "")
+    return F.expr("session_id IS NOT NULL AND session_id != ''")
 
 
 def revenue(*names: str) -> Column:

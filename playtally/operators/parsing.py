@@ -1,8 +1,6 @@
 """From JSON messages and all-text dumps to typed events."""
 
 from collections.abc import Collection, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +18,8 @@ _FRACTION_OF_EVENT_FIELD = (
     r"(-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)"
 )
 
-# How Spark writes a bare fraction that it has read as a double, and those amounts that this may alter.
-_DOUBLE_TEXT = r"\A-?[0-9]++\.[0-9]++(?:E-?[0-9]++)?\z"
-_INEXACT_AMOUNT_TEXT = r"E|\.[0-9]{7}"
+_LOOKS_LIKE_A_DOUBLE = "contains({0}, '.') AND {0} RLIKE '^-?[0-9]+[.][-0-9E]+$' OR endswith({0}, 'Infinity\"')"
+_IS_INEXACT_AMOUNT = "plain.revenue_usd RLIKE 'E|[.][0-9]{7}'"
 
 
 def _with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -54,12 +51,11 @@ def enforce_schema(
     """
     numbers = F.struct(*(parse_number(F.col(name), schemas.RAW_EVENTS[name].dataType).alias(name) for name in fields))
 
-    def is_invalid(name: str) -> Column:
-        is_given = F.col(name) != "" if name in blank_is_null else F.col(name).isNotNull()
-        return is_given & F.col(f"numbers.{name}").isNull()
+    def listed_if_invalid(name: str) -> Column:
+        is_given = f"{name} != ''" if name in blank_is_null else f"{name} IS NOT NULL"
+        return F.expr(f"if({is_given} AND numbers.{name} IS NULL, array('{name}'), array())")
 
-    no_names = F.array().cast("array<string>")
-    bad_columns = F.concat(*(F.when(is_invalid(n), F.array(F.lit(n))).otherwise(no_names) for n in sorted(fields)))
+    bad_columns = F.concat(*map(listed_if_invalid, sorted(fields)))
     return (
         _with_computed(rows, "numbers", numbers)
         .withColumns({"bad_columns": bad_columns, **{name: F.col(f"numbers.{name}") for name in fields}})
@@ -79,12 +75,8 @@ def _with_text_fields(messages: DataFrame) -> DataFrame:
     Spark passes a bare fraction through a double, turning version 3.10 into 3.1. The few messages in
     which that may have mattered are read again with their fractions quoted.
     """
-    texts = (F.col(f"plain.{field.name}") for field in schemas.RAW_EVENTS if field.dataType == schemas.TEXT)
-    is_suspect = reduce(
-        or_,
-        (text.contains(".") & text.rlike(_DOUBLE_TEXT) | text.endswith('Infinity"') for text in texts),
-        F.col("plain.revenue_usd").rlike(_INEXACT_AMOUNT_TEXT),
-    )
+    texts = (f"plain.{field.name}" for field in schemas.RAW_EVENTS if field.dataType == schemas.TEXT)
+    is_suspect = F.expr(" OR ".join([*map(_LOOKS_LIKE_A_DOUBLE.format, texts), _IS_INEXACT_AMOUNT]))
     quoted = F.when(is_suspect, F.regexp_replace("payload", _FRACTION_OF_EVENT_FIELD, '$1"$2"'))
     return (
         messages.transform(_with_document, "plain", F.col("payload"), schemas.TEXT_EVENTS)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playtally import schemas
-from playtally.functions.arithmetic import or_zero
 from playtally.functions.bloom import might_match
 from playtally.sources import files
 from playtally.sources.tables import StoredTable
@@ -44,7 +43,7 @@ def is_among(day: Column, days: Collection[Day]) -> Column:
 
 def held(column: str) -> Column:
     """In the conditions and updates of a merge: ``column`` of the stored row."""
-    return F.when(F.col("_recent").isNull(), F.col(f"_old_{column}")).otherwise(F.col("_recent")[column])
+    return F.expr(f"if(_recent IS NULL, _old_{column}, _recent.{column})")
 
 
 def _label(day: Day) -> str:
@@ -82,6 +81,7 @@ class KeyedTable(StoredTable):
         self.day = day
         # Structs that hold null are equal, so the parts of a composite key may be null.
         self._key = F.struct(*key) if len(key) > 1 else F.col(key[0])
+        self._row = f"struct({', '.join(schema.names)})"
         self._label = F.coalesce(day.cast("string"), F.lit(_UNDATED))
         self._rows_move = rows_move
         self._base = None if base is None else self.conform(base)
@@ -121,19 +121,18 @@ class KeyedTable(StoredTable):
         ``incoming`` has one row per key. An update takes the incoming values, except in the columns
         that ``updates`` computes. Both it and ``update_if`` can refer to the stored row by ``held``.
         """
+        is_new = F.expr("_held_day IS NULL")
         values = {
-            name: F.when(F.col("_held_day").isNull(), F.col(name)).otherwise(value).cast(self.schema[name].dataType)
+            name: F.when(is_new, F.col(name)).otherwise(value).cast(self.schema[name].dataType)
             for name, value in (updates or {}).items()
         }
-        wins = F.col("_wins")
         folder = self._write(
             self._beside_stored(self.conform(incoming))
-            .withColumn("_wins", F.col("_arrives") & (F.col("_held_day").isNull() | F.lit(update_if)))
-            .withColumns(values)
-            .where(wins | F.col("_recent").isNotNull())
-            .withColumn("_row", F.when(wins, F.struct(*self.schema.names)).otherwise(F.col("_recent")))
-            .select("_row.*", "_hides", wins, F.when(wins, F.col("_held_day")).alias("_left"))
-            .withColumn("_entered", F.when(wins, self._label))
+            .withColumns({"_wins": F.expr("_arrives") & (is_new | update_if), **values})
+            .where("_wins OR _recent IS NOT NULL")
+            .selectExpr(f"if(_wins, {self._row}, _recent) AS _row", "_hides", "_wins", "_held_day")
+            .selectExpr("_row.*", "_hides", "_wins", "if(_wins, _held_day, NULL) AS _left")
+            .withColumn("_entered", F.when(F.expr("_wins"), self._label))
             .drop("_wins")
         )
         size, hidden_key_bytes, changed = self._measure(folder)
@@ -151,7 +150,6 @@ class KeyedTable(StoredTable):
 
     def _beside_stored(self, incoming: DataFrame) -> DataFrame:
         """Incoming and recent rows joined by key, each with the settled row that it would replace."""
-        pairs = incoming.withColumns({"_key": self._key, "_arrives": F.lit(True)})
         # Settled columns stay separate, so that Spark reads only those that the merge refers to.
         settled = (
             self._settled_candidates(incoming)
@@ -160,14 +158,14 @@ class KeyedTable(StoredTable):
         )
         recent = (
             self._recent(self._pointer.folder)
-            .select(self._key, self._label, F.struct(*self.schema.names), "_hides")
-            .toDF("_key", "_recent_day", "_recent", "_hides")
+            .select(self._key, self._label, F.expr(self._row), "_hides")
+            .toDF("_key", "_recent_day", "_recent", "_hid")
         )
         return (
-            pairs.join(settled, "_key", "left")
+            incoming.withColumns({"_key": self._key, "_arrives": F.lit(True)})
+            .join(settled, "_key", "left")
             .join(recent, "_key", "full")
-            .withColumn("_held_day", F.coalesce("_recent_day", "_settled_day"))
-            .withColumn("_hides", F.coalesce("_hides", "_settled_day"))
+            .selectExpr("*", "nvl(_recent_day, _settled_day) AS _held_day", "nvl(_hid, _settled_day) AS _hides")
         )
 
     def _settled_candidates(self, incoming: DataFrame) -> DataFrame:
@@ -183,9 +181,12 @@ class KeyedTable(StoredTable):
 
     def _measure(self, folder: str) -> tuple[int, int, list[str]]:
         """Of the recent rows in ``folder``: their number, the size of the keys they hide, the changed days."""
-        key_bytes = F.when(F.col("_hides").isNotNull(), F.octet_length(self._key.cast("string")) + 1)
-        changed = F.array_union(F.collect_set("_entered"), F.collect_set("_left"))
-        return self._recent(folder).agg(F.count("*"), or_zero(F.sum(key_bytes)), changed).first()
+        measures = (
+            "count(*)",
+            "nvl(sum(octet_length(string(_key)) + 1) FILTER (WHERE _hides IS NOT NULL), 0)",
+            "array_union(collect_set(_entered), collect_set(_left))",
+        )
+        return self._recent(folder).withColumn("_key", self._key).selectExpr(*measures).first()
 
     def _fullest_days(self, keep_rows: int) -> set[Day]:
         # A row that came from another day waits for that day first, because it must go on hiding there.
@@ -203,7 +204,7 @@ class KeyedTable(StoredTable):
         hides = F.col("_hides")
         recent = self._recent(self._pointer.folder).withColumn("_hides", F.when(~hides.isin(labels), hides))
         settles = is_wanted & hides.isNull()
-        rows = self._unhidden(self._settled(days, is_wanted)).union(recent.where(settles).select(self.schema.names))
+        rows = self._unhidden(self._settled(days, is_wanted)).union(recent.where(settles).drop(*_BOOKKEEPING.names))
         by_day = rows.withColumn("_day", self._label).hint("rebalance", "_day")
         parent = self._write(by_day.sortWithinPartitions("_day", *self._sort_by), "_day")
         written = files.names_matching(self.spark, f"{self.path}/{parent}/_day=*")
@@ -219,7 +220,7 @@ class KeyedTable(StoredTable):
         return set(map(_day, self._pointer.day_folders))
 
     def _read(self, days: Collection[Day], is_wanted: Column) -> DataFrame:
-        recent = self._recent(self._pointer.folder).where(is_wanted).select(self.schema.names)
+        recent = self._recent(self._pointer.folder).where(is_wanted).drop(*_BOOKKEEPING.names)
         return self._unhidden(self._settled(days, is_wanted)).union(recent)
 
     def _recent(self, folder: str | None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from playtally import schemas
 from playtally.functions import events as ev
@@ -12,6 +12,7 @@ from playtally.operators.cleaning import clean_values, is_complete
 from playtally.operators.versions import dedup_latest
 from playtally.runtime import cached
 from playtally.schemas import DATE, DOUBLE, LONG, MONEY, MONEY_TOTAL, TEXT, UTC_TIME
+from playtally.session import setting
 from playtally.sources.keyed import KeyedTable
 from playtally.sources.merge import add_totals, merge_upsert, refresh_changed_days
 from playtally.streaming.job import BatchwiseJob, staged_columns
@@ -83,11 +84,18 @@ class CorrectedRevenue(BatchwiseJob):
 class LiveActivity(BatchwiseJob):
     """Keeps events, sessions, purchases and revenue per platform for an hour that moves by quarters.
 
-    There are only 96 windows per day and platform, so Spark's state store can hold them all.
+    There are only 96 windows per day and platform, so Spark's state store can hold them all. Each of
+    its partitions costs a file per micro-batch, so it gets few, however large the cluster.
     """
 
     name = "live_activity"
     input_schema = staged_columns("event_name", "event_ts", "platform", "revenue_usd")
+    state_partitions = 4
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        # A query copies the session's settings when it starts, and has no option of its own for this.
+        with setting(stream.sparkSession, "spark.sql.shuffle.partitions", self.state_partitions):
+            return super().start(stream, every)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         windows = (
@@ -104,7 +112,7 @@ class LiveActivity(BatchwiseJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            self._windows().merge(batch.hint("rebalance"))
+            self._windows().merge(batch)
 
     def result(self) -> DataFrame:
         return self._windows().read()

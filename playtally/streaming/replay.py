@@ -31,7 +31,7 @@ def replay(job: StreamJob, path: str) -> DataFrame:
 
     first_run = job.start(stream, every=_ONCE_A_CENTURY)
     try:
-        while first_run.lastProgress is None and not first_run.awaitTermination(0.02):
+        while first_run.lastProgress is None and not first_run.awaitTermination(0.05):
             continue
     finally:
         first_run.stop()
