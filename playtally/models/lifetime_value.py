@@ -12,6 +12,8 @@ from playtally.runtime import materialize
 LAST_OBSERVED_DAY = 6
 LAST_PREDICTED_DAY = 29
 HELD_OUT_COHORTS = 7
+# Larger outcomes count as this much while fitting, because a single absurd amount makes the fit diverge.
+MAX_FITTED_USD = 1000.0
 
 
 def first_weeks(events: DataFrame) -> DataFrame:
@@ -72,7 +74,7 @@ def predict_lifetime_value(events: DataFrame) -> Assessed:
     spending = [F.signum("purchases"), F.log1p(_gain("week1_usd")), F.log1p("sessions")]
     staying = [*map(F.log1p, ("wins", "ads", "goodbyes", "active_days")), F.col("days_to_last_session")]
     chance = fit_glm(train, [*spending, *staying], earns, "binomial")
-    amount = fit_glm(train.where(earns), spending, F.col("later_usd"), "poisson")
+    amount = fit_glm(train.where(earns), spending, F.least("later_usd", F.lit(MAX_FITTED_USD)), "poisson")
     (scale,) = train.agg(F.try_divide(F.sum(_gain("later_usd")), F.sum(chance * amount))).first()
 
     predicted = (chance * amount * (scale or 0.0)).alias("predicted_usd")

@@ -49,7 +49,8 @@ def cluster_players(events: DataFrame, segments: int = 5, starts: int = 4) -> As
     with cached(distinct.select(array_to_vector(F.array(*point)).alias("features"), "count")) as points:
 
         def fit(seed: int) -> KMeansModel:
-            return KMeans(k=segments, weightCol="count", seed=seed, maxIter=100, tol=0.01).fit(points)
+            # The block solver fails when there are fewer distinct points than segments.
+            return KMeans(k=segments, weightCol="count", seed=seed, maxIter=100, tol=0.01, solver="row").fit(points)
 
         segment = F.lit(0)
         if points.count() > 1:

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from playtally import schemas
+from playtally.functions.times import MAX_EPOCH_MS
 
 START = datetime(2026, 1, 1)
 START_MS = 1_767_225_600_000
@@ -185,3 +186,18 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "backfill_events": [{"line_no": n, **as_text(_awkward_raw(draw, ids))} for n in range(300)],
         "load_state": [{"asset_key": key, "last_updated_at": mark} for key, mark in marks.items()],
     }
+
+
+def sparse_extreme_tables(seed: int) -> dict[str, list[dict]]:
+    """So few awkward rows that most days and groups are missing, with values at the limits of their types."""
+    draw = random.Random(seed)
+    tables = {name: draw.sample(rows, min(len(rows), 150)) for name, rows in awkward_tables(seed).items()}
+    limits = [{name: value} for name in ("level", "duration_sec") for value in (2**31 - 1, -(2**31))]
+    limits += [{"revenue_usd": Decimal(amount)} for amount in ("999999999999.999999", "-5")]
+    limits += [{"event_ts": time, "event_date": time.date()} for time in (datetime(1677, 9, 22), datetime(2262, 4, 11))]
+    for row in tables["staged_events"][:50]:
+        row.update(draw.choice(limits))
+    for row in tables["raw_events"][:10] + tables["event_batches"][:10]:
+        row[draw.choice(["event_ts", "updated_at"])] = draw.choice([2**63 - 1, -(2**63), MAX_EPOCH_MS, -MAX_EPOCH_MS])
+    tables["load_state"] = [{"asset_key": str(mark), "last_updated_at": mark} for mark in (2**63 - 1, -(2**63), 1)]
+    return tables

@@ -145,6 +145,22 @@ def test_lifetime_value_splits_by_age_and_learns_from_old_cohorts_only(spark):
     }
 
 
+def test_an_absurd_amount_does_not_break_the_lifetime_value_fit(spark):
+    events = [event("today", None, on=40)]
+    for n in range(40):
+        events += [event(str(n), "user_register"), *[event(str(n), "session_start")] * (n % 7)]
+        events += [event(str(n), "iap_purchase", usd=str(n % 3)), event(str(n), "ad_impression", on=9, usd="0.000001")]
+    events.append(event("5", "iap_purchase", on=9, usd="999999999999"))
+    scored = lifetime_value.predict_lifetime_value(staged(spark, events)).result.toPandas()
+    assert scored.predicted_usd.sum() == pytest.approx(scored.later_usd.sum())
+
+
+def test_fewer_kinds_of_player_than_segments(spark):
+    events = [event(user, "session_start") for user in "ab" + "c" * 3 + "d" * 9]
+    assigned = segments.cluster_players(staged(spark, events)).result
+    assert values(assigned, "user_id", "segment") == {"a": 0, "b": 0, "c": 1, "d": 2}
+
+
 def test_segments_are_tight(history):
     model = segments.cluster_players(history)
     players = model.result.toPandas()

@@ -1,11 +1,11 @@
-"""Every named query, held to its definition in SQL on sample, awkward and empty tables."""
+"""Every named query, held to its definition in SQL on sample, awkward, extreme and empty tables."""
 
 import re
 
 import pytest
 
 from playtally.plans.catalogue import QUERIES
-from tests.building import awkward_tables, write_snapshot
+from tests.building import awkward_tables, sparse_extreme_tables, write_snapshot
 from tests.comparing import assert_matches_sql, plan_of
 
 
@@ -23,12 +23,13 @@ def checks(spark, start_cases, data_root, tmp_path_factory):
     snapshots = {
         "sample": str(data_root / "sf0.01"),
         "awkward": write_snapshot(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1)),
+        "extreme": write_snapshot(tmp_path_factory.mktemp("extreme"), sparse_extreme_tables(seed=7)),
         "empty": write_snapshot(tmp_path_factory.mktemp("empty"), {}),
     }
     return start_cases(test_query, lambda name, tables: check(spark, name, snapshots[tables]))
 
 
-@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("tables", ["sample", "awkward", "extreme", "empty"])
 @pytest.mark.parametrize("name", QUERIES)
 def test_query(checks, name, tables):
     checks[name, tables].result()
