@@ -1,9 +1,9 @@
 """Fitting and judging the predictive models."""
 
 from collections.abc import Sequence
-from typing import Literal, NamedTuple
+from typing import NamedTuple
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,8 @@ from playtally.runtime import cached
 # Features are clipped to this many standard deviations, so that a shared guest id with a third of
 # all events neither steers a fit nor gets an absurd prediction.
 MAX_DEVIATIONS = 5.0
+# What a model assumes before it has seen data weighs as much as this many examples.
+PRIOR_EXAMPLES = 5
 
 
 class Assessed(NamedTuple):
@@ -23,36 +25,26 @@ class Assessed(NamedTuple):
     report: DataFrame
 
 
-def fit_glm(
-    examples: DataFrame,
-    features: Sequence[Column],
-    label: Column,
-    family: Literal["binomial", "poisson"],
-    prior: float = 5.0,
-) -> Column:
-    """Fit a ridge logistic or Poisson regression and return its prediction as a column expression.
+def fit_logistic(examples: DataFrame, features: Sequence[Column], outcome: Column) -> Column:
+    """Fit a ridge logistic regression and return the chance of ``outcome`` as a column expression.
 
-    The penalty weighs as much as ``prior`` examples, so it fades as data grows. If the examples
-    cannot tell anything apart, the prediction is their mean label, or 0 without examples.
+    If the examples cannot tell anything apart, the chance is the outcome's share, or 0 without examples.
     """
-    examples = examples.withColumn("label", label.cast("double"))
-    moments = F.array(*(F.struct(F.avg(value), F.stddev_pop(value)) for value in (F.col("label"), *features)))
-    size, ((mean_label, label_spread), *spreads) = examples.agg(F.count("*"), moments).first()
+    examples = examples.withColumn("label", outcome.cast("double"))
+    moments = F.array(*(F.struct(F.avg(value), F.stddev_pop(value)) for value in features))
+    size, share, spreads = examples.agg(F.count("*"), F.avg("label"), moments).first()
     inputs = [
         F.greatest(F.lit(-MAX_DEVIATIONS), F.least(F.lit(MAX_DEVIATIONS), (feature - mean) / spread))
         for feature, (mean, spread) in zip(features, spreads)
         if spread and spread > 1e-9
     ]
-    if not inputs or label_spread < 1e-9:
-        return F.lit(mean_label or 0.0)
+    if not inputs or share in (0, 1):
+        return F.lit(share or 0.0)
 
-    names = [f"input_{n}" for n in range(len(inputs))]
-    assembler = VectorAssembler(inputCols=names, outputCol="features")
-    vectors = assembler.transform(examples.withColumns(dict(zip(names, inputs))))
-    with cached(vectors.select("features", "label")) as training:
-        model = GeneralizedLinearRegression(family=family, regParam=prior / size, tol=1e-4).fit(training)
+    with cached(examples.select(array_to_vector(F.array(*inputs)).alias("features"), "label")) as training:
+        model = GeneralizedLinearRegression(family="binomial", regParam=PRIOR_EXAMPLES / size, tol=1e-4).fit(training)
     linear = sum((float(weight) * value for weight, value in zip(model.coefficients, inputs)), F.lit(model.intercept))
-    return 1 / (1 + F.exp(-linear)) if family == "binomial" else F.exp(linear)
+    return 1 / (1 + F.exp(-linear))
 
 
 def ranking_quality(scored: DataFrame, outcome: Column, score: str) -> DataFrame:

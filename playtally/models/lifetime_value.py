@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from playtally.functions import events as ev
 from playtally.functions.arithmetic import money_sum, or_zero
-from playtally.models.fitting import Assessed, fit_glm, ranking_quality
+from playtally.models.fitting import PRIOR_EXAMPLES, Assessed, fit_logistic, ranking_quality
 from playtally.operators import players
 from playtally.runtime import materialize
 
 LAST_OBSERVED_DAY = 6
 LAST_PREDICTED_DAY = 29
 HELD_OUT_COHORTS = 7
-# Larger outcomes count as this much while fitting, because a single absurd amount makes the fit diverge.
-MAX_FITTED_USD = 1000.0
+# Players are grouped by which of these amounts their first week reached.
+SPEND_TIERS_USD = (1, 5, 25, 100)
 
 
 def first_weeks(events: DataFrame) -> DataFrame:
@@ -63,6 +63,19 @@ def _gain(amount: str) -> Column:
     return F.greatest(amount, F.lit(0.0))
 
 
+def _fit_amount(earners: DataFrame) -> Column:
+    """The mean ``later_usd`` of the ``earners`` in a player's spend tier. A thin tier leans on the one below."""
+    tier = sum((F.col("week1_usd") >= amount).cast("int") for amount in SPEND_TIERS_USD)
+    totals = {number: sums for number, *sums in earners.groupBy(tier).agg(F.count("*"), F.sum("later_usd")).collect()}
+    means = []
+    for number in range(len(SPEND_TIERS_USD) + 1):
+        count, revenue = totals.get(number, (0, 0.0))
+        below = means[-1] if means else 0.0
+        weight_below = PRIOR_EXAMPLES if below else 0
+        means.append((revenue + weight_below * below) / max(count + weight_below, 1))
+    return F.lit(means)[tier]
+
+
 def predict_lifetime_value(events: DataFrame) -> Assessed:
     """Each player's ``predicted_usd``, with its quality on the held-out cohorts as the report.
 
@@ -71,10 +84,9 @@ def predict_lifetime_value(events: DataFrame) -> Assessed:
     """
     weeks = materialize(first_weeks(events), "first-weeks")
     train, earns = weeks.where("split = 'train'"), F.col("later_usd") > 0
-    spending = [F.signum("purchases"), F.log1p(_gain("week1_usd")), F.log1p("sessions")]
-    staying = [*map(F.log1p, ("wins", "ads", "goodbyes", "active_days")), F.col("days_to_last_session")]
-    chance = fit_glm(train, [*spending, *staying], earns, "binomial")
-    amount = fit_glm(train.where(earns), spending, F.least("later_usd", F.lit(MAX_FITTED_USD)), "poisson")
+    counts = (_gain("week1_usd"), "sessions", "wins", "ads", "goodbyes", "active_days")
+    chance = fit_logistic(train, [*map(F.log1p, counts), F.signum("purchases"), F.col("days_to_last_session")], earns)
+    amount = _fit_amount(train.where(earns))
     (scale,) = train.agg(F.try_divide(F.sum(_gain("later_usd")), F.sum(chance * amount))).first()
 
     predicted = (chance * amount * (scale or 0.0)).alias("predicted_usd")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions import events as ev
 from playtally.functions.arithmetic import or_zero
-from playtally.models.fitting import Assessed, fit_glm, ranking_quality
+from playtally.models.fitting import Assessed, fit_logistic, ranking_quality
 from playtally.operators import players
 from playtally.runtime import materialize
 
@@ -67,7 +67,7 @@ def _features() -> list[Column]:
 
 def _predict(events: DataFrame, outcome: str, probability: str, *shown: Column) -> Assessed:
     weeks = materialize(player_weeks(events), "player-weeks")
-    prediction = fit_glm(weeks.where(F.col("week") > SCORED_WEEK), _features(), F.col(outcome), "binomial")
+    prediction = fit_logistic(weeks.where(F.col("week") > SCORED_WEEK), _features(), F.col(outcome))
     scored = weeks.where(F.col("week") == SCORED_WEEK).select("user_id", *shown, outcome, prediction.alias(probability))
     return Assessed(scored, ranking_quality(scored, F.col(outcome), probability))
 

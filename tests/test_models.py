@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtally.models import forecast, lifetime_value, markov, propensity, ratings, releases, segments, suspicion
+from playtally.models.fitting import fit_logistic
 from playtally.operators.players import data_horizon
 from playtally.plans.inputs import staged_events
 from tests.building import awkward_events, event, numbered, staged
@@ -121,6 +122,15 @@ def test_next_week_is_predicted_without_being_seen(history, other_last_week, pre
     assert unseen == pytest.approx(dict(zip(scored.user_id, scored[score])))
 
 
+@pytest.mark.parametrize("outcome", ["id >= 1000", "id = 1999"])
+def test_a_perfectly_separable_outcome_gets_a_finite_fit(spark, outcome):
+    examples = spark.range(2000)
+    chance = fit_logistic(examples, [F.col("id"), F.col("id") * 2, F.expr(outcome).cast("int")], F.expr(outcome))
+    scored = examples.select(F.expr(outcome).alias("outcome"), chance.alias("chance")).toPandas()
+    assert area_under_roc(scored.outcome, scored.chance) == 1
+    assert scored.chance.mean() == pytest.approx(scored.outcome.mean(), abs=1e-3)
+
+
 def test_lifetime_value_ranks_the_held_out_cohorts_and_adds_up(history):
     scored = lifetime_value.predict_lifetime_value(history).result.toPandas()
     train, test = (scored[scored.split == split] for split in ("train", "test"))
