@@ -43,24 +43,24 @@ def cluster_players(events: DataFrame, segments: int = 5, starts: int = 4) -> As
         (value - mean) / spread if spread and spread > 1e-12 else F.lit(0.0)
         for value, (mean, spread) in zip(logs, moments)
     ]
+    segment = F.lit(0)
+    if any(spread for _, spread in moments):
+        segment = _nearest(point, _best_centres(counts.select(F.array(*point).alias("point")), segments, starts))
+    assigned = counts.withColumn("segment", segment)
+    means = (F.avg(name).alias(f"mean_{name}") for name in COUNTS)
+    return Assessed(assigned, assigned.groupBy("segment").agg(F.count("*").alias("players"), *means).orderBy("segment"))
+
 
-    # Players with equal counts are one weighted point, which most of them are.
-    distinct = materialize(counts.groupBy(*COUNTS).count(), "player-points")
-    with cached(distinct.select(array_to_vector(F.array(*point)).alias("features"), "count")) as points:
+def _best_centres(points: DataFrame, segments: int, starts: int) -> list[list[float]]:
+    with cached(points.select(array_to_vector(F.col("point")).alias("features")), eager=True) as vectors:
 
         def fit(seed: int) -> KMeansModel:
             # The block solver fails when there are fewer distinct points than segments.
-            return KMeans(k=segments, weightCol="count", seed=seed, maxIter=100, tol=0.01, solver="row").fit(points)
+            return KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, solver="row").fit(vectors)
 
-        segment = F.lit(0)
-        if points.count() > 1:
-            models = side_by_side(events.sparkSession, *(partial(fit, seed) for seed in range(starts)))
-            best = min(models, key=lambda model: model.summary.trainingCost)
-            segment = _nearest(point, sorted(centre.tolist() for centre in best.clusterCenters()))
-
-    assigned = counts.withColumn("segment", segment)
-    means = (F.avg(name).alias(f"mean_{name}") for name in COUNTS)
-    return Assessed(assigned, assigned.groupBy("segment").agg(F.count("*").alias("players"), *means).orderBy("segment"))
+        models = side_by_side(points.sparkSession, *(partial(fit, seed) for seed in range(starts)))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return sorted(centre.tolist() for centre in best.clusterCenters())
 
 
 def _nearest(point: list[Column], centres: list[list[float]]) -> Column:
