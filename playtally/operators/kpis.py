@@ -4,11 +4,9 @@ Distinct counts are exact. Events are first summed per player, which happens bef
 and players are then counted; several ``count_distinct`` would instead copy every event per count.
 """
 
-from collections.abc import Sequence
 from decimal import Decimal
-from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally import schemas
@@ -20,10 +18,10 @@ REVENUE_METRICS = ("iap_revenue_usd", "ad_revenue_usd", "total_revenue_usd")
 PUBLISHED_METRICS = ("dau", "sessions", "new_users", "payers", *REVENUE_METRICS)
 
 
-def player_totals(events: DataFrame, keys: Sequence[str] = ("event_date",)) -> DataFrame:
-    """Counts and sums per ``keys`` and player. The totals of two sets of events simply add."""
+def player_totals(events: DataFrame) -> DataFrame:
+    """Counts and sums per date and player. The totals of two sets of events simply add."""
     session_length = F.when(ev.named(ev.SESSION_END) & (F.col("duration_sec") > 0), F.col("duration_sec"))
-    return events.groupBy(*keys, "user_id").agg(
+    return events.groupBy("event_date", "user_id").agg(
         F.count_if(ev.named(ev.SESSION_START)).alias("sessions"),
         F.count_if(ev.named(ev.REGISTER)).alias("registrations"),
         F.count_if(ev.named(ev.PURCHASE)).alias("purchases"),
@@ -34,28 +32,24 @@ def player_totals(events: DataFrame, keys: Sequence[str] = ("event_date",)) -> D
     )
 
 
-def _total_revenue() -> Column:
-    iap, ads = F.sum("iap_revenue_usd"), F.sum("ad_revenue_usd")
-    return F.coalesce(iap + ads, iap, ads)
-
-
 def _daily_totals(player_days: DataFrame) -> DataFrame:
     """Exact totals per date, with money still in decimals."""
+    iap, ads = F.sum("iap_revenue_usd"), F.sum("ad_revenue_usd")
     return player_days.groupBy("event_date").agg(
         F.count_if(F.col("sessions") > 0).alias("dau"),
         F.sum("sessions").alias("sessions"),
         F.count_if(F.col("registrations") > 0).alias("new_users"),
         F.count_if(F.col("purchases") > 0).alias("payers"),
-        F.sum("iap_revenue_usd").alias("iap_revenue_usd"),
-        F.sum("ad_revenue_usd").alias("ad_revenue_usd"),
-        _total_revenue().alias("total_revenue_usd"),
+        iap.alias("iap_revenue_usd"),
+        ads.alias("ad_revenue_usd"),
+        F.coalesce(iap + ads, iap, ads).alias("total_revenue_usd"),
         F.sum("session_seconds").alias("session_seconds"),
         F.sum("timed_sessions").alias("timed_sessions"),
     )
 
 
 def kpis_from_player_days(player_days: DataFrame) -> DataFrame:
-    """The KPI mart from ``player_totals`` by date."""
+    """The KPI mart from ``player_totals``."""
     return _daily_totals(player_days).select(
         "event_date",
         "dau",
@@ -93,24 +87,32 @@ def kpi_headline(kpis: DataFrame) -> DataFrame:
 
 
 def kpi_cube(events: DataFrame) -> DataFrame:
-    """Exact KPIs for every subset of date, platform and country. The ``by_`` flags name the subset."""
+    """Exact KPIs for every subset of date, platform and country. The ``by_`` flags name the subset.
+
+    Spark's ``cube`` would shuffle eight copies of every row. Here a player's totals, one per cell at
+    most, are brought together first, and their copies are counted where they are.
+    """
     flags = {"event_date": "by_date", "platform": "by_platform", "country": "by_country"}
-    subsets = [[*subset, "user_id"] for size in range(len(flags) + 1) for subset in combinations(flags, size)]
-    measures = ("sessions", "registrations", "purchases", "iap_revenue_usd", "ad_revenue_usd")
+    counted = {"sessions": ev.SESSION_START, "registrations": ev.REGISTER, "purchases": ev.PURCHASE}
+    player = F.when(ev.named(*counted.values()), F.col("user_id")).alias("user_id")
+    copies = (
+        events.groupBy(*flags, player)
+        .agg(*(F.count_if(ev.named(name)).alias(n) for n, name in counted.items()), F.sum(ev.revenue()).alias("usd"))
+        .repartition("user_id")
+    )
+    for key, flag in flags.items():
+        copies = copies.withColumn(flag, F.explode(F.lit([True, False])))
+        copies = copies.withColumn(key, F.when(F.col(flag), F.col(key)))
     return (
-        player_totals(events, list(flags))
-        .groupingSets(subsets, *flags, "user_id")
-        .agg(
-            *((F.grouping(key) == 0).alias(flag) for key, flag in flags.items()),
-            *(F.sum(name).alias(name) for name in measures),
-        )
+        copies.groupBy("user_id", *flags.values(), *flags)
+        .agg(*(F.sum(name).alias(name) for name in (*counted, "usd")))
         .groupBy(*flags.values(), *flags)
         .agg(
             F.count_if(F.col("sessions") > 0).alias("active_users"),
             F.sum("sessions").alias("sessions"),
             F.count_if(F.col("registrations") > 0).alias("new_users"),
             F.count_if(F.col("purchases") > 0).alias("payers"),
-            _total_revenue().cast("double").alias("total_revenue_usd"),
+            F.sum("usd").cast("double").alias("total_revenue_usd"),
         )
     )
 

@@ -138,7 +138,7 @@ def quit_points(events: DataFrame, idle_days: int = players.IDLE_DAYS) -> DataFr
 
 
 def progression_speed(events: DataFrame) -> DataFrame:
-    """Per level, the players who won it after installing, and how many days that took the fastest and most.
+    """Per level, the players who won it after installing, and the days it took the fastest tenth and half.
 
     It tells how soon new levels will be needed. Days are whole numbers, so the exact percentiles keep
     one counter per calendar day at most; the window sees each of a player's levels once.
@@ -154,7 +154,7 @@ def progression_speed(events: DataFrame) -> DataFrame:
         .groupBy("level")
         .agg(
             F.count("*").alias("winners"),
-            F.percentile("days", 0.1).alias("fastest_tenth_days"),
+            F.round(F.percentile("days", 0.1), 1).alias("fastest_tenth_days"),
             F.median("days").alias("median_days"),
         )
     )

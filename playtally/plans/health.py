@@ -12,6 +12,7 @@ from playtally.operators import cursor, health, parsing, quality, versions
 from playtally.plans import inputs
 from playtally.plans import shared_sql as sql
 from playtally.plans.marts import MART_CHURN_DAILY_SQL, MART_DAILY_KPIS_SQL, MART_LEVEL_FUNNEL_DAILY_SQL
+from playtally.runtime import spread
 from playtally.sources.load_state import mark_in
 
 
@@ -119,7 +120,7 @@ FROM marked GROUP BY batch_no, lookback_ms, mark_before, mark_after"""
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema drift in the topic: which JSON fields occur, with which types, and since when."""
-    return parsing.payload_field_census(inputs.topic_messages(spark, data_dir))
+    return parsing.payload_field_census(spread(inputs.topic_messages(spark, data_dir)))
 
 
 PAYLOAD_FIELD_CENSUS_SQL = f"""

@@ -83,7 +83,8 @@ def level_progression_speed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LEVEL_PROGRESSION_SPEED_SQL = f"""
-SELECT level, count(*) AS winners, quantile_cont(days, 0.1) AS fastest_tenth_days, median(days) AS median_days FROM (
+SELECT level, count(*) AS winners, round(quantile_cont(days, 0.1), 1) AS fastest_tenth_days, median(days) AS median_days
+FROM (
     SELECT level, min(event_date) - install_date AS days FROM staged_events JOIN {sql.INSTALLS} USING (user_id)
     WHERE event_name = 'level_complete' AND result = 'win' AND level IS NOT NULL GROUP BY user_id, level, install_date)
 WHERE days >= 0 GROUP BY level"""

@@ -7,12 +7,13 @@ from playtally.operators import cleaning, parsing, versions
 from playtally.plans import inputs
 from playtally.plans import shared_sql as sql
 from playtally.plans.workspace import workspace
+from playtally.runtime import cached, spread
 from playtally.sources.merge import add_missing
 
 
 def parse_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen typed fields of every readable topic message."""
-    events, _ = parsing.parse_events(inputs.topic_messages(spark, data_dir))
+    events, _ = parsing.parse_events(spread(inputs.topic_messages(spark, data_dir)))
     return events
 
 
@@ -21,9 +22,10 @@ PARSE_EVENT_MESSAGES_SQL = sql.ACCEPTED_EVENTS
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every unreadable message, untouched and with a reason, and return the quarantine table."""
-    _, rejects = parsing.parse_events(inputs.topic_messages(spark, data_dir))
     quarantine = workspace(spark, data_dir).rejected_messages()
-    add_missing(quarantine, rejects)
+    read = parsing.read_messages(spread(inputs.topic_messages(spark, data_dir)))
+    with cached(parsing.rejected_messages(read), eager=True) as rejects:
+        add_missing(quarantine, rejects)
     return quarantine.read()
 
 

@@ -135,12 +135,8 @@ class KeyedTable(StoredTable):
             .withColumn("_entered", F.when(F.expr("_wins"), self._label))
             .drop("_wins")
         )
-        size, hidden_key_bytes, changed = self._measure(folder)
-        if changed:
-            changed_in = self._pointer.changed_in | dict.fromkeys(changed, self.version + 1)
-            self._publish(progress, folder=folder, changed_in=changed_in, hidden_key_bytes=hidden_key_bytes)
-        self.save_progress(**progress)
-        if size > self._max_recent_rows:
+        self._publish_recent(folder, progress)
+        if self._pointer.recent_rows > self._max_recent_rows:
             self.compact(keep_rows=self._max_recent_rows // 2)
 
     def compact(self, keep_rows: int = 0) -> None:
@@ -179,14 +175,17 @@ class KeyedTable(StoredTable):
             settled = self._settled(days, is_among(self.day, days))
         return might_match(settled, incoming, self._key)
 
-    def _measure(self, folder: str) -> tuple[int, int, list[str]]:
-        """Of the recent rows in ``folder``: their number, the size of the keys they hide, the changed days."""
+    def _publish_recent(self, folder: str, progress: dict[str, int], **changes) -> None:
+        """Make ``folder`` the recent rows, and note with it what readers need to know about them."""
         measures = (
-            "count(*)",
-            "nvl(sum(octet_length(string(_key)) + 1) FILTER (WHERE _hides IS NOT NULL), 0)",
-            "array_union(collect_set(_entered), collect_set(_left))",
+            "array_union(collect_set(_entered), collect_set(_left)) AS changed_days",
+            "count(*) AS recent_rows",
+            "collect_set(_hides) AS hidden_days",
+            "nvl(sum(octet_length(string(_key))) FILTER (WHERE _hides IS NOT NULL), 0) AS hidden_key_bytes",
         )
-        return self._recent(folder).withColumn("_key", self._key).selectExpr(*measures).first()
+        measured = self._recent(folder).withColumn("_key", self._key).selectExpr(*measures).first().asDict()
+        changed_in = self._pointer.changed_in | dict.fromkeys(measured.pop("changed_days"), self.version + 1)
+        self._publish(progress, folder=folder, changed_in=changed_in, **measured, **changes)
 
     def _fullest_days(self, keep_rows: int) -> set[Day]:
         # A row that came from another day waits for that day first, because it must go on hiding there.
@@ -204,38 +203,40 @@ class KeyedTable(StoredTable):
         hides = F.col("_hides")
         recent = self._recent(self._pointer.folder).withColumn("_hides", F.when(~hides.isin(labels), hides))
         settles = is_wanted & hides.isNull()
-        rows = self._unhidden(self._settled(days, is_wanted)).union(recent.where(settles).drop(*_BOOKKEEPING.names))
+        rows = self._visible(days, is_wanted).union(recent.where(settles).drop(*_BOOKKEEPING.names))
         by_day = rows.withColumn("_day", self._label).hint("rebalance", "_day")
         parent = self._write(by_day.sortWithinPartitions("_day", *self._sort_by), "_day")
         written = files.names_matching(self.spark, f"{self.path}/{parent}/_day=*")
         day_folders = dict.fromkeys(labels) | {name.removeprefix("_day="): f"{parent}/{name}" for name in written}
-
-        folder = self._write(recent.where(~settles))
-        _, hidden_key_bytes, _ = self._measure(folder)
-        self._publish(
-            {}, folder=folder, day_folders=self._pointer.day_folders | day_folders, hidden_key_bytes=hidden_key_bytes
-        )
+        remaining = self._write(recent.where(~settles).drop("_entered", "_left"))
+        self._publish_recent(remaining, {}, day_folders=self._pointer.day_folders | day_folders)
 
     def _own_days(self) -> set[Day]:
         return set(map(_day, self._pointer.day_folders))
 
     def _read(self, days: Collection[Day], is_wanted: Column) -> DataFrame:
         recent = self._recent(self._pointer.folder).where(is_wanted).drop(*_BOOKKEEPING.names)
-        return self._unhidden(self._settled(days, is_wanted)).union(recent)
+        return self._visible(days, is_wanted).union(recent)
 
     def _recent(self, folder: str | None) -> DataFrame:
         return self._read_folders([folder], schemas.schema(*self.schema, *_BOOKKEEPING))
 
     def _settled(self, days: Collection[Day], is_wanted: Column) -> DataFrame:
-        rows = self._read_folders((self._pointer.day_folders.get(_label(day)) for day in days), self.schema)
+        """The table's own folders for ``days``, and the wanted rows of the days that the base still supplies."""
         if self._base is None:
-            return rows
-        return rows.union(self._base.where(is_wanted & ~is_among(self.day, self._own_days())))
+            return self._read_day_folders(days)
+        return self._read_day_folders(days).union(self._base.where(is_wanted & ~is_among(self.day, self._own_days())))
+
+    def _read_day_folders(self, days: Collection[Day]) -> DataFrame:
+        return self._read_folders((self._pointer.day_folders.get(_label(day)) for day in days), self.schema)
 
-    def _unhidden(self, settled: DataFrame) -> DataFrame:
-        if not self._pointer.hidden_key_bytes:
-            return settled
+    def _visible(self, days: Collection[Day], is_wanted: Column) -> DataFrame:
+        """The settled rows that no recent one replaces. Keys are read only in the days that have such rows."""
+        corrected = set(map(_day, self._pointer.hidden_days))
+        if not corrected:
+            return self._settled(days, is_wanted)
         hidden = self._recent(self._pointer.folder).where("_hides IS NOT NULL").select(self._key.alias("_hidden"))
         if self._pointer.hidden_key_bytes <= MAX_BROADCAST_KEY_BYTES:
             hidden = F.broadcast(hidden)
-        return settled.join(hidden, self._key == F.col("_hidden"), "left_anti")
+        rows = self._settled(corrected & set(days), is_wanted).join(hidden, self._key == F.col("_hidden"), "left_anti")
+        return rows.union(self._read_day_folders(set(days) - corrected))

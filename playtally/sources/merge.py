@@ -21,7 +21,8 @@ def merge_upsert(table: KeyedTable, incoming: DataFrame, version: Sequence[str],
 
 def add_missing(table: KeyedTable, rows: DataFrame) -> None:
     """Add the ``rows`` whose keys the table lacks. Rows of the same key are taken for copies."""
-    table.merge(table.conform(rows).dropDuplicates(table.key), update_if=False)
+    if not rows.isEmpty():
+        table.merge(table.conform(rows).dropDuplicates(table.key), update_if=False)
 
 
 def is_applied(table: StoredTable, batch_id: int) -> bool:

@@ -26,13 +26,15 @@ from playtally.sources import files
 
 @dataclass(frozen=True)
 class _Pointer:
-    """What a version file says. Only keyed tables use the last three fields."""
+    """What a version file says. Only keyed tables use the fields after ``folder``."""
 
     version: int = 0
     progress: dict[str, int] = field(default_factory=dict)
     folder: str | None = None
     day_folders: dict[str, str | None] = field(default_factory=dict)
     changed_in: dict[str, int] = field(default_factory=dict)
+    recent_rows: int = 0
+    hidden_days: list[str] = field(default_factory=list)
     hidden_key_bytes: int = 0
 
 

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
 Events arrive days late and none may be dropped, so these jobs set no watermark. What they must
-remember per player or per event would grow in a state store for ever. It is kept in tables
-partitioned by day instead, where a day that no micro-batch touches costs nothing.
+remember per player or per event would grow in a state store for ever. It is merged into keyed
+tables instead, which lie on shared storage, are partitioned by day and can be queried.
 """

@@ -7,6 +7,9 @@ import pytest
 from playtally.jobs.warehouse import Warehouse
 from playtally.session import build_session
 
+# Test queries end long before the JVM's optimizing compiler would pay off.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,7 +21,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Duser.language=tr -Dderby.system.home={scratch}",
+            "spark.driver.extraJavaOptions": f"-Duser.language=tr -Dderby.system.home={scratch} {QUICK_START}",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(scratch),
         },
@@ -41,7 +44,7 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture(scope="module")
 def start_cases(request):
     """Starts ``work`` for all selected cases of a test at once, because one small query leaves most cores idle."""
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
 
     def start(test, work) -> dict[tuple, Future]:
         cases = [item.callspec.params for item in request.session.items if item.function is test]

@@ -23,6 +23,7 @@ def data_dir(data_root):
     "report, columns, shuffles",
     [
         (kpis.daily_kpis, {"user_id", "duration_sec", "revenue_usd"}, 2),
+        (kpis.kpi_cube, {"user_id", "platform", "country", "revenue_usd"}, 3),
         (levels.level_funnel_daily, {"user_id", "level", "result"}, 2),
         (churn.churn_daily, {"user_id"}, 2),
         (retention.cohort_retention, {"user_id"}, 2),

@@ -128,13 +128,13 @@ def test_replaced_keys_beyond_the_broadcast_limit_are_still_hidden(spark, tmp_pa
     assert values(table.read(), "id", "version") == {"a": 2, "b": 1}
 
 
-def test_adding_the_same_rows_again_writes_no_new_version(spark, tmp_path):
+def test_adding_the_same_rows_again_changes_nothing(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ROWS, ["id", "date"], F.col("date"), max_recent_rows=0)
     copies = rows(spark, (None, None), (None, None), ("a", None), ("a", day(0)))
     add_missing(table, copies)
     version = table.version
     add_missing(table, copies)
-    assert (table.version, table.read().count()) == (version, 3)
+    assert (table.days_changed_after(version), table.read().count()) == (set(), 3)
 
 
 def test_totals_are_added_once_per_micro_batch(spark, tmp_path):
