@@ -8,17 +8,16 @@ from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from playtally import schemas
 from playtally.jobs import dashboard, marts, raw, stages, staging
 from playtally.jobs.warehouse import RAW_LOADER, STAGING_LOADER, Warehouse
 from playtally.operators.cursor import LOOKBACK_MS
-from playtally.operators.health import latest_events
 from playtally.plans import inputs
 from playtally.plans.catalogue import QUERIES
 from playtally.session import build_session
 from playtally.sources import files, jdbc, topic
-from playtally.sources.csv import export_csv
 from playtally.streaming import behaviour, ingest, lifecycle, metrics
 
 STREAM_JOBS = {
@@ -45,7 +44,7 @@ def _warehouse(args: Arguments) -> Warehouse:
     return Warehouse(build_session(), args.warehouse)
 
 
-def _source_stream(spark: SparkSession, args: Arguments, schema=schemas.MESSAGES) -> DataFrame | None:
+def _source_stream(spark: SparkSession, args: Arguments, schema: StructType = schemas.MESSAGES) -> DataFrame | None:
     if args.kafka:
         if schema != schemas.MESSAGES:
             raise SystemExit("this job reads parsed events, not topic messages; give it --folder")
@@ -124,7 +123,7 @@ def _export(args: Arguments) -> None:
     if args.table in marts.MARTS:
         path = marts.export_mart(warehouse, args.table, args.folder)
     else:
-        path = export_csv(latest_events(warehouse.staged_events()), args.folder)
+        path = marts.export_latest_events(warehouse.staged_events(), args.folder)
     print(path or "nothing to export")
 
 

@@ -51,11 +51,12 @@ def churn_page(warehouse: Warehouse) -> Panels:
 
 def revenue_page(warehouse: Warehouse) -> Panels:
     """Revenue by source, over time, by platform and by country, and the payers per platform."""
-    events = warehouse.staged_events()
-    segments = materialize(revenue.revenue_by_segment(events), "revenue-segments")
+    segments = materialize(revenue.revenue_by_segment(warehouse.staged_events()), "revenue-segments")
+    earnings = segments.withColumnRenamed("revenue", "revenue_usd")
+    all_dates = marts.read_mart(warehouse, "daily_kpis").select("event_date")
     return {
-        "split": revenue.revenue_split(events),
-        "cumulative": revenue.cumulative_revenue(events),
+        "split": revenue.revenue_split(earnings),
+        "cumulative": revenue.cumulative_revenue(earnings.unionByName(all_dates, allowMissingColumns=True)),
         "by_platform": revenue.revenue_by_platform(segments).orderBy("event_date", "platform"),
         "by_country": revenue.revenue_by_country(segments),
         "by_country_source": revenue.revenue_by_country_source(segments).orderBy("country", "event_name"),

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from playtally import schemas
 from playtally.jobs.warehouse import Warehouse
 from playtally.operators import churn, health, kpis, levels, players, sketches
-from playtally.runtime import side_by_side
+from playtally.runtime import cached, side_by_side
 from playtally.sources.csv import export_csv
 from playtally.sources.merge import refresh_changed_days
 from playtally.sources.tables import Table
@@ -102,3 +102,9 @@ def row_counts(raw: DataFrame, staged: DataFrame, marts: dict[str, DataFrame]) -
 def export_mart(warehouse: Warehouse, name: str, folder: str) -> str | None:
     """Export a stored mart as CSV under ``folder``. Returns where, or None for an empty mart."""
     return export_csv(read_mart(warehouse, name), folder)
+
+
+def export_latest_events(events: DataFrame, folder: str) -> str | None:
+    """Export the most recently updated ``events`` as CSV under ``folder``. Returns where, or None without any."""
+    with cached(health.latest_events(events)) as latest:
+        return export_csv(latest, folder)

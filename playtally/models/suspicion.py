@@ -84,7 +84,7 @@ def detect_suspicious_players(events: DataFrame, threshold: float = 3.5) -> Data
     conduct = materialize(player_conduct(events), "conduct")
     signals = _signals()
     backed = (F.when(F.col(signal.evidence) >= HALF_EVIDENCE, signal.value) for signal in signals.values())
-    norms = conduct.agg(*(F.percentile_approx(value, [0.5, 0.9]) for value in backed)).first()
+    norms = conduct.agg(*(F.percentile_approx(value, [0.5, 0.9], accuracy=1000) for value in backed)).first()
 
     def excess(signal: _Signal, norm: list[float] | None) -> Column:
         if norm is None:

@@ -61,8 +61,20 @@ def event_lateness(events: DataFrame) -> DataFrame:
 
 
 def latest_events(events: DataFrame, count: int = 1000) -> DataFrame:
-    """The ``count`` most recently updated events, newest first. Each task keeps only its own best."""
-    return events.orderBy(F.desc("updated_at"), "event_id").limit(count)
+    """The ``count`` most recently updated events, newest first.
+
+    A plain top-k would send the best rows of every file in history to one task. So events are first
+    counted per hour, from one column, and only those of the hours that are needed are ranked.
+    """
+    in_later_hours = F.sum("events").over(Window.orderBy(F.desc("oldest"))) - F.col("events")
+    since = (
+        events.groupBy(times.period_no(F.col("updated_at"), 3600))
+        .agg(F.count("*").alias("events"), F.min("updated_at").alias("oldest"))
+        .withColumn("is_needed", in_later_hours < count)
+        .where("is_needed")
+        .agg(F.min("oldest"))
+    )
+    return events.where(F.col("updated_at") >= since.scalar()).orderBy(F.desc("updated_at"), "event_id").limit(count)
 
 
 def loader_lag(state: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from playtally import schemas
 from playtally.jobs.warehouse import Warehouse
+from playtally.sources import files
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -25,10 +26,10 @@ def _read(
     schema: StructType,
     stored: Callable[[Warehouse], DataFrame] | None = None,
 ) -> DataFrame:
-    warehouse = Warehouse(spark, data_dir)
-    if stored and warehouse.exists():
+    path, warehouse = table_path(data_dir, table), Warehouse(spark, data_dir)
+    if stored and not files.exists(spark, path) and warehouse.exists():
         return stored(warehouse)
-    return spark.read.schema(schema).parquet(table_path(data_dir, table))
+    return spark.read.schema(schema).parquet(path)
 
 
 def topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from playtally.plans import shared_sql as sql
 from playtally.plans.inputs import staged_events
 from playtally.plans.workspace import workspace
 from playtally.runtime import scratch_path
-from playtally.sources.csv import export_csv, read_export
+from playtally.sources.csv import read_export
 
 
 def _rebuilt(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -99,7 +99,7 @@ LATEST_EVENTS_SQL = "SELECT * FROM staged_events ORDER BY updated_at DESC, event
 def export_latest_events_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the 1,000 most recently updated events as CSV, and return them as read back."""
     folder = scratch_path(spark, "latest-events")
-    export_csv(latest_events(spark, data_dir), folder)
+    marts.export_latest_events(staged_events(spark, data_dir), folder)
     return read_export(spark, folder, schemas.STAGED_EVENTS)
 
 

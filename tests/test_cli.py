@@ -21,7 +21,7 @@ PANELS = {
     "levels": ("latest_day", "level_funnel_for_date"),
     "retention": ("matrix", "retention_matrix"),
     "churn": ("headline", "churn_headline"),
-    "revenue": ("by_country", "revenue_by_country"),
+    "revenue": ("cumulative", "cumulative_revenue"),
     "health": ("row_counts", "warehouse_row_counts"),
 }
 
