@@ -154,8 +154,7 @@ def _query(args: Arguments) -> None:
 
 def _queries(_: Arguments) -> None:
     """List the named queries."""
-    for name, query in QUERIES.items():
-        print(f"{name:30} {query.purpose}")
+    print("".join(f"{name:30} {query.purpose}\n" for name, query in QUERIES.items()), end="")
 
 
 def _add_stream_source(command: argparse.ArgumentParser, required: bool) -> None:

@@ -100,7 +100,7 @@ def awkward_events(seed: int, count: int = 2500) -> list[dict]:
     One user and one session each hold a third of the rows, and the days span a change to summer time.
     """
     draw = random.Random(seed)
-    users = ["", " u1", "U1", "～", "\U0001f3ae", *(f"u{n}" for n in range(90))]
+    users = ["", " u1", "U1", "\uff5e", "\U0001f3ae", *(f"u{n}" for n in range(90))]
     names = ["session_start", "level_complete"] * 4 + ["session_end", "level_start", "ad_impression"] * 2
     names += ["user_register", "iap_purchase", "user_churn", "unheard_of", "", None]
     rows = []
@@ -113,7 +113,7 @@ def awkward_events(seed: int, count: int = 2500) -> list[dict]:
             on=draw.choice([None, -20434, -20455, *(first_day + d for d in (0, 0, 0, 1, 2, 7, 8, 14, 22, 30) * 3)]),
             minute=draw.choice([0, 0, 15, 30, 60, 60.0001, 150, 1410, 1439.9999]),
             usd=draw.choice([None, "0", "0.000001", "0.99", "0.99", "4.99"]),
-            event_id=f"{draw.choice('aAz～\U0001f3ae')}{n}",
+            event_id=f"{draw.choice('aAz\uff5e\U0001f3ae')}{n}",
             session_id="busy" if draw.random() < 1 / 3 else draw.choice([None, "", *(f"{user}{k}" for k in range(4))]),
             platform=draw.choice(["ios"] * 5 + ["android", "", None]),
             country=draw.choice(["NA"] * 5 + ["DE", "", None]),
@@ -133,7 +133,7 @@ def _awkward_raw(draw: random.Random, ids: list) -> dict:
 
     def padded(*values):
         value = draw.choice(values)
-        return value and draw.choice(["", "", " ", "\t\n", " ", "\x1f"]) + value + draw.choice(["", "　 "])
+        return value and draw.choice(["", "", " ", "\t\n", "\u00a0", "\x1f"]) + value + draw.choice(["", "\u3000 "])
 
     return {
         "event_id": draw.choice(ids),

@@ -1,6 +1,9 @@
 """Reading topic messages. The payloads are made up, and most are corrupted on purpose."""
 
-from decimal import Decimal
+import json
+import random
+import re
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.errors import PySparkException
@@ -72,6 +75,42 @@ def test_unreadable_messages_are_kept_untouched_with_their_reason(spark):
     assert values(rejects, "payload", "reason") == reasons
 
 
+def read_in_python(payload: str) -> tuple | None:
+    """The id, version, level and amount of a payload that can be loaded."""
+
+    def number(text, pattern: str, limit: int, unit: str = "1"):
+        if text is None:
+            return None
+        value = Decimal(re.fullmatch(pattern, text)[0]).quantize(Decimal(unit), ROUND_HALF_UP)
+        assert abs(value) < limit
+        return value
+
+    digits, decimal = " *[+-]?[0-9]+ *", r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
+    try:
+        fields = json.loads(payload, parse_int=str, parse_float=str)
+        level, amount = (None if fields.get(name) == "" else fields.get(name) for name in ("level", "revenue_usd"))
+        numbers = number(fields.get("updated_at"), digits, 2**63), number(level, digits, 2**31)
+        assert fields["event_id"] is not None
+        return fields["event_id"], *numbers, number(amount, decimal, 10**12, "0.000001")
+    except (ArithmeticError, AssertionError, AttributeError, KeyError, TypeError, ValueError):
+        return None
+
+
+def test_randomly_damaged_payloads_are_read_as_python_reads_them(spark):
+    whole = with_id('"updated_at": 17, "level": "3", "x": [{"y": null}], "revenue_usd": 10.0000015')
+    draw, payloads = random.Random(0), []
+    for _ in range(40_000):
+        text = list(whole)
+        for _ in range(draw.randint(1, 3)):
+            at = draw.randint(0, len(text))
+            text[at : at + draw.randint(0, 1)] = draw.choice(["", *'0059.eE+-" \n\\/,:{}[]'])
+        payloads.append("".join(text))
+    events, _ = parsing.parse_events(topic(spark, payloads))
+    expected = [(offset, *row) for offset, payload in enumerate(payloads) if (row := read_in_python(payload))]
+    assert 5000 < len(expected) < 15_000
+    assert_rows(events.select("msg_offset", "event_id", "updated_at", "level", "revenue_usd"), expected)
+
+
 def test_a_redelivery_counts_once_but_all_versions_stay(spark):
     messages = topic(spark, [with_id('"level": 1'), with_id('"level": 1'), "{"])
     events, rejects = parsing.parse_events(messages.union(messages))
