@@ -1,4 +1,4 @@
-"""Fitting and judging the predictive models."""
+"""Fitting and assessing the predictive models."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -19,7 +19,7 @@ PRIOR_EXAMPLES = 5
 
 
 class Assessed(NamedTuple):
-    """A model's ``result``, and a small ``report`` by which to judge it."""
+    """A model's ``result``, and a small ``report`` on its quality."""
 
     result: DataFrame
     report: DataFrame

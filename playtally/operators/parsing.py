@@ -17,7 +17,7 @@ _FRACTION_OF_EVENT_FIELD = (
     rf'("(?:{"|".join(schemas.EVENT_FIELDS)})"\s*+:\s*+)'
     r"(-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)"
 )
-
+# SQL conditions for text that may have been a bare fraction, and for amounts that a double may have altered.
 _LOOKS_LIKE_A_DOUBLE = "contains({0}, '.') AND {0} RLIKE '^-?[0-9]+[.][-0-9E]+$' OR endswith({0}, 'Infinity\"')"
 _IS_INEXACT_AMOUNT = "plain.revenue_usd RLIKE 'E|[.][0-9]{7}'"
 

@@ -7,6 +7,8 @@ passes through a per-key window to link the slices.
 Rows need a non-null key and ``event_ts``; ``event_id`` orders those that share an instant.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,10 +48,12 @@ def with_slices(rows: DataFrame, key: str, *within_instant: Column) -> DataFrame
         .orderBy(F.desc("size"))
         .take(slices + 1)
     )
+    # The rollup's row without a key describes all rows.
     sizes = {name: (size, busiest) for name, size, busiest in largest_keys}
     total, busiest = sizes.pop(None, (0, 0))
     if busiest > max(noticeable, total / tasks):
-        ranges = rows.repartitionByRange(slices, key, "event_ts", *within_instant, "event_id")
+        count = min(slices, math.ceil(2 * total / noticeable))
+        ranges = rows.repartitionByRange(count, key, "event_ts", *within_instant, "event_id")
         return materialize(ranges.withColumn("slice", F.spark_partition_id()), "slices")
     hot_keys = [name for name, (size, _) in sizes.items() if size > total / slices]
     return rows.withColumn("slice", or_zero(F.when(F.col(key).isin(hot_keys), time_slice())))
