@@ -67,9 +67,16 @@ def test_queries_run_over_a_warehouse_as_over_a_snapshot(spark, adopted, snapsho
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/{name}"), QUERIES[name].sql, snapshot)
 
 
-def test_a_mart_is_exported_by_name(spark, adopted, snapshot, tmp_path):
-    playtally("export", adopted, "churn_daily", tmp_path)
-    assert_matches_sql(read_export(spark, str(tmp_path), schemas.CHURN_DAILY), marts.MART_CHURN_DAILY_SQL, snapshot)
+@pytest.mark.parametrize(
+    "table, schema, sql",
+    [
+        pytest.param("churn_daily", schemas.CHURN_DAILY, marts.MART_CHURN_DAILY_SQL, id="mart"),
+        pytest.param("latest_events", schemas.STAGED_EVENTS, marts.EXPORT_LATEST_EVENTS_CSV_SQL, id="events"),
+    ],
+)
+def test_a_table_is_exported_by_name(spark, adopted, snapshot, tmp_path, table, schema, sql):
+    playtally("export", adopted, table, tmp_path)
+    assert_matches_sql(read_export(spark, str(tmp_path), schema), sql, snapshot)
 
 
 def test_loads_go_on_from_adopted_marks_and_superseded_paths_can_go(spark, copy, snapshot, capsys):

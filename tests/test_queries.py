@@ -1,6 +1,7 @@
 """Every named query, held to its definition in SQL on sample, awkward, extreme and empty tables."""
 
 import re
+from datetime import date
 
 import pytest
 
@@ -33,3 +34,19 @@ def checks(spark, start_cases, data_root, tmp_path_factory):
 @pytest.mark.parametrize("name", QUERIES)
 def test_query(checks, name, tables):
     checks[name, tables].result()
+
+
+@pytest.mark.parametrize(
+    "name, rank",
+    [
+        ("mart_daily_kpis", lambda row: row.event_date or date.max),
+        ("mart_level_funnel_daily", lambda row: (row.event_date or date.max, row.level)),
+        ("mart_churn_daily", lambda row: row.event_date or date.max),
+        ("level_funnel_for_date", lambda row: row.level),
+        ("event_distribution", lambda row: -row.cnt),
+        ("revenue_by_country", lambda row: -row.revenue),
+    ],
+)
+def test_rows_come_in_the_promised_order(spark, data_root, name, rank):
+    ranks = list(map(rank, QUERIES[name].run(spark, str(data_root / "sf0.01")).collect()))
+    assert len(ranks) > 1 and ranks == sorted(ranks)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtally import schemas
+from playtally.cli import main
 from playtally.operators.health import latest_events
 from playtally.sources.csv import export_csv, read_export
 from playtally.sources.files import read_or_empty
@@ -74,6 +75,15 @@ def test_the_database_selects_the_increment(spark, database, stored_events, afte
     assert_rows(increment, stored_events.where(F.col("updated_at") > after))
 
 
+def test_staging_is_loaded_from_the_database(spark, database, warehouse, tmp_path):
+    (tmp_path / "options.json").write_text('{"fetchsize": "100"}')
+    warehouse.load_state().advance("finance", START_MS + 790 * 60_000)
+    source = ["--jdbc", database.url, "events", "--jdbc-options", f"{tmp_path}/options.json"]
+    main(["load-staging", warehouse.root, *source, "--loader", "finance", "--lookback-ms", "1"])
+    assert warehouse.staged_events().count() == 10 + 1 + len(ODD_TEXTS)
+    assert warehouse.load_state().mark("finance") == START_MS + 10**9
+
+
 def test_an_outlying_version_does_not_unbalance_the_connections(spark, database):
     sizes = read_increment(spark, database, "events", 0).groupBy(F.spark_partition_id()).count().collect()
     assert [row["count"] for row in sizes] == pytest.approx([203] * 4, abs=5)
