@@ -48,6 +48,7 @@ def player_conduct(events: DataFrame) -> DataFrame:
                 "typical_level_sec": F.exp(F.col("log_level_sec") / F.nullifzero("timed_levels")),
                 "win_rate": F.try_divide("wins", "attempts"),
                 "typical_session_sec": F.exp(F.col("log_session_sec") / F.nullifzero("timed_sessions")),
+                "attempts_per_session": F.col("attempts") / F.greatest("sessions", "timed_sessions", F.lit(1)),
                 # Ads follow levels, so a marathon session has many of them without any farming.
                 "ads_per_play": F.col("ads") / F.greatest("attempts", "sessions", F.lit(1)),
             }
@@ -70,6 +71,7 @@ def _signals() -> dict[str, _Signal]:
         "high_win_rate": _Signal(F.log((F.col("wins") + 1) / (losses + 1)), "attempts", 0.3),
         "level_jumps": _Signal(F.try_divide("level_jumps", "levels_won"), "levels_won", 0.1),
         "long_sessions": _Signal(F.log("typical_session_sec"), "timed_sessions", 0.2),
+        "nonstop_play": _Signal(F.log1p("attempts_per_session"), "attempts", 0.3),
         "ad_farming": _Signal(F.log1p("ads_per_play"), "ads", 0.2),
     }
 
@@ -105,6 +107,7 @@ def detect_suspicious_players(events: DataFrame, threshold: float = 3.5) -> Data
         "win_rate",
         "level_jumps",
         "typical_session_sec",
+        "attempts_per_session",
         "ads_per_play",
         score.alias("suspicion_score"),
         (score >= threshold).alias("is_suspicious"),

@@ -218,10 +218,12 @@ def test_planted_cheats_are_flagged_with_their_reasons(spark):
 
     honest = [row for n in range(60) for row in play(str(n))]
     cheats = play("bot", win_rate=1, level_sec=4) + play("skipper", skip=9) + play("farm", ads=60, session_sec=40_000)
+    cheats += attempts("tireless", 1, wins=40, fails=40)
     scored = suspicion.detect_suspicious_players(staged(spark, honest + cheats + attempts("lucky", 1, 2, 0)))
     assert values(scored.where("is_suspicious"), "user_id", "reasons") == {
         "bot": ["fast_levels", "high_win_rate"],
         "skipper": ["level_jumps"],
+        "tireless": ["nonstop_play"],
         "farm": ["long_sessions", "ad_farming"],
     }
 
