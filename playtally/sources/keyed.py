@@ -118,8 +118,9 @@ class KeyedTable(StoredTable):
     ) -> None:
         """Insert the new keys of ``incoming``, update the others ``update_if``, and save ``progress``.
 
-        ``incoming`` has one row per key. An update takes the incoming values, except in the columns
-        that ``updates`` computes. Both it and ``update_if`` can refer to the stored row by ``held``.
+        ``incoming`` has one row per key, and the same rows each time it is read. An update takes the
+        incoming values, except in the columns that ``updates`` computes. Both it and ``update_if``
+        can refer to the stored row by ``held``.
         """
         is_new = F.expr("_held_day IS NULL")
         values = {

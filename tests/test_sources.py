@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from playtally import schemas
 from playtally.cli import main
+from playtally.jobs import staging
+from playtally.jobs.warehouse import STAGING_LOADER
 from playtally.operators.health import latest_events
 from playtally.sources.csv import export_csv, read_export
 from playtally.sources.files import read_or_empty
 from playtally.sources.jdbc import Database, read_increment
+from playtally.sources.merge import merge_upsert
 from playtally.sources.topic import as_messages
 from tests.building import START_MS, event, frame, raw_event, staged
 from tests.comparing import assert_rows, plan_of
@@ -84,6 +87,22 @@ def test_staging_is_loaded_from_the_database(spark, database, warehouse, tmp_pat
     assert warehouse.load_state().mark("finance") == START_MS + 10**9
 
 
+def test_a_load_sees_the_database_as_it_was_at_one_reading(spark, database, warehouse, monkeypatch):
+    def insert(row):
+        rows = frame(spark, schemas.RAW_EVENTS, [row])
+        rows.toDF(*map(str.upper, rows.columns)).write.jdbc(database.url, "live_events", mode="append")
+
+    def merge_while_rows_arrive(*arguments):
+        insert(raw_event("meanwhile", 2))
+        merge_upsert(*arguments)
+
+    insert(raw_event("before", 1))
+    monkeypatch.setattr(staging, "merge_upsert", merge_while_rows_arrive)
+    staging.load_staging(warehouse, lambda cursor: read_increment(spark, database, "live_events", cursor))
+    assert_rows(warehouse.staged_events().select("event_id"), [("before",)])
+    assert warehouse.load_state().mark(STAGING_LOADER) == START_MS + 1
+
+
 def test_an_outlying_version_does_not_unbalance_the_connections(spark, database):
     sizes = read_increment(spark, database, "events", 0).groupBy(F.spark_partition_id()).count().collect()
     assert [row["count"] for row in sizes] == pytest.approx([203] * 4, abs=5)
