@@ -7,10 +7,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.llm import bpe, language, secrets
+from playtally.llm import bpe, domains, embeddings, extraction, language, lines, mixing, secrets
+from playtally.llm.jaccard import JaccardJoin
 from playtally.llm.support import with_computed
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+DOMAIN_WEIGHTS = {"clean": 0.94, "low_quality": 0.04, "toxic": 0.02}
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -42,6 +44,44 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page."""
+    pages = extraction.extract_main_text(read_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def domain_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its domain posteriors, its rate and its copies in a corpus mixed to ``DOMAIN_WEIGHTS``."""
+    docs = read_table(spark, data_dir, "documents")
+    classifier = domains.train_domain_classifier(docs, domain_labels(spark, data_dir))
+    weighed = mixing.fit_mixture(docs, classifier, DOMAIN_WEIGHTS).weigh(docs)
+    posteriors = {domain: F.col("posteriors")[place] for place, domain in enumerate(classifier.domains)}
+    shares = (posteriors.get(domain, F.lit(0.0)).alias(f"p_{domain}") for domain in DOMAIN_WEIGHTS)
+    return weighed.select("doc_id", "source", "n_tokens", *shares, "rate", "copies")
+
+
+def domain_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled documents' domains. A toxic document is toxic whatever its quality."""
+    harmless = F.when(F.col("quality") == 1, "clean").when(F.col("quality") == 0, "low_quality")
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("toxic") == 0, harmless)
+    return spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", domain.alias("domain"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies: five-word shingles, and a Jaccard similarity of 0.75 or more."""
+    return JaccardJoin(read_table(spark, data_dir, "documents")).components()
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.9 or more, its group, and whether it is the one to keep."""
+    return embeddings.link_embeddings(read_table(spark, data_dir, "embeddings"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one exactly or nearly."""
+    return lines.dedup_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the number of its tokens and digests of their ids and of the text they decode to."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
