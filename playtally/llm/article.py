@@ -5,6 +5,7 @@ text that never changes. The article is the smallest block that holds most of th
 """
 
 from collections.abc import Iterator
+from itertools import chain
 
 from playtally.llm.markup import Element
 from playtally.llm.wrappers import FLOW, HEADINGS, Term
@@ -12,6 +13,8 @@ from playtally.llm.wrappers import FLOW, HEADINGS, Term
 # How much more a block that the markup calls the article counts, and how much less one of many records.
 _ARTICLE_FACTOR, _HEADLINE_FACTOR, _RECORD_FACTOR = 50, 3, 0.2
 _LEAST_SHARE, _MOST_LOOSE_SHARE = 0.5, 0.15
+# Blocks that belong to the article as a whole or not at all.
+_UNDIVIDED = FLOW | {"table", "thead", "tbody", "tr", "td", "th"}
 
 
 class _Block:
@@ -70,7 +73,7 @@ def main_text(page: Element, wrapper: Term) -> str:
         headlines = []
     # If even the article never varies, the site has shown nothing that tells its template from its content.
     varies = region.prose >= (region.chars - region.link_chars) / 4
-    return " ".join(text for block in (*headlines[-1:], region) for text in _texts(block, varies))
+    return " ".join(chain(*map(_all_texts, headlines[-1:]), _texts(region, varies)))
 
 
 def _dominant_child(region: _Block) -> _Block | None:
@@ -98,18 +101,20 @@ def _texts(block: _Block, varies: bool) -> Iterator[str]:
     for child in block.children:
         if child.furniture:
             for headline in _headlines(child, in_headers=block.element.tag != "page"):
-                yield from _texts(headline, False)
-        elif child.element.tag in HEADINGS:
-            yield from _texts(child, False)
-        elif child.element.text and block.element.tag in FLOW:
-            yield child.element.text
-        elif _belongs(child, block, varies):
-            yield from [child.element.text] if child.element.text else _texts(child, varies)
-
-
-def _belongs(block: _Block, parent: _Block, varies: bool) -> bool:
-    if parent.element.tag in FLOW or parent.element.tag in ("table", "thead", "tbody", "tr"):
-        return True
+                yield from _all_texts(headline)
+        elif child.element.tag in HEADINGS or _belongs(child, varies):
+            yield from _all_texts(child) if child.element.tag in _UNDIVIDED else _texts(child, varies)
+
+
+def _all_texts(block: _Block) -> Iterator[str]:
+    if block.element.text:
+        yield block.element.text
+    for child in block.children:
+        if not child.furniture:
+            yield from _all_texts(child)
+
+
+def _belongs(block: _Block, varies: bool) -> bool:
     if 2 * block.link_chars > block.chars:
         return block.element.label == "p" and not all(child.term.is_template_text for child in block.children)
     return block.prose > 0 or not varies
