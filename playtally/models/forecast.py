@@ -9,7 +9,6 @@ from playtally.operators import players
 from playtally.runtime import materialize
 
 WEEK = 7
-RHYTHM_WEEKS = 6
 SHARE_HALF_LIFE_DAYS = 5
 
 
@@ -53,11 +52,10 @@ def forecast_active_users(events: DataFrame) -> Assessed:
 
 
 def _total_by_weekday(history: DataFrame) -> DataFrame:
-    """One array of the expected total on each weekday, starting with the cutoff's. Reads six weeks of days."""
+    """One array of the expected total on each weekday, starting with the cutoff's."""
     total, weekday = F.col("total"), F.pmod("day", F.lit(WEEK))
     days = (
-        history.where(F.col("day") > -RHYTHM_WEEKS * WEEK)
-        .groupBy("day")
+        history.groupBy("day")
         .agg(F.sum("dau").alias("total"))
         .withColumn("week", F.ceil(F.col("day") / WEEK))
         .withColumn("against_week", total / F.median(total).over(Window.partitionBy("week")))

@@ -1,33 +1,36 @@
 """Markov chains estimated from the events: within a session, and over a player's life."""
 
-from collections import Counter
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from playtally.functions import events as ev
 from playtally.functions.arithmetic import or_zero
 from playtally.operators import players
 from playtally.operators.sequences import successions
-from playtally.runtime import materialize
+from playtally.runtime import cached, materialize
 
-# A chain of up to this many states and kinds of move is solved directly, in a matrix of 200 MB at most.
-MAX_DIRECT_STATES = 5000
-MAX_DIRECT_MOVES = 500_000
+BLOCK_STATES = 256
+MAX_PASSES = 1000
 RELATIVE_TOLERANCE = 1e-4
 
 LIFECYCLE_STATES = ("active", "idle", "churned")
 
 
-def purchase_reach_probability(events: DataFrame, max_direct_states: int = MAX_DIRECT_STATES) -> DataFrame:
+def purchase_reach_probability(
+    events: DataFrame, block_states: int = BLOCK_STATES, max_passes: int = MAX_PASSES
+) -> DataFrame:
     """For each point of play, the chance that the session goes on to a purchase.
 
     A point of play is an event name, level and result. Moves between them are counted over all
     sessions, and a walk by those shares ends at a purchase or when the session does. The counts grow
     with the game's levels and not with its traffic.
+
+    Play mostly stays near one level, so states are cut in level order into blocks of ``block_states``.
+    A pass follows all walks until they leave their block. If ``max_passes`` do not suffice, this raises.
     """
     timed = events.where(ev.in_session() & F.col("event_ts").isNotNull())
     moves = materialize(
@@ -39,75 +42,61 @@ def purchase_reach_probability(events: DataFrame, max_direct_states: int = MAX_D
         .agg(F.count("*").alias("moves")),
         "moves",
     )
-    states, kinds_of_move = moves.agg(F.count_distinct("state"), F.count("*")).first()
-    is_small = states <= max_direct_states and kinds_of_move <= MAX_DIRECT_MOVES
-    solved = _eliminate_states(moves) if is_small else _walk_by_joins(moves)
-    return solved.select("state.*", "visits", "purchase_probability")
+    visited = moves.groupBy("state").agg(F.sum("moves").alias("visits")).orderBy("state.level", "state")
+    states = materialize(visited.withColumn("slot", F.monotonically_increasing_id()), "states")
+    shares = (
+        moves.join(states, "state")
+        .join(states.selectExpr("state AS target", "slot AS next_slot"), "target", "left")
+        # A move that ends the walk gets a next slot of its own that no state has, so that no key is hot.
+        .selectExpr("slot", "nvl(next_slot, ~slot) AS next_slot", "buys", "moves / visits AS share")
+        .withColumn("block", F.expr(f"slot div {block_states}"))
+    )
+    with cached(materialize(shares, "shares")) as shares:
+        chances = _follow_walks(shares, states.select("slot"), max_passes)
+    return states.join(chances, "slot").select("state.*", "visits", F.col("bought").alias("purchase_probability"))
 
 
-def _eliminate_states(moves: DataFrame) -> DataFrame:
-    """Solve a small chain by routing the moves around one state after another.
+def _follow_walks(shares: DataFrame, slots: DataFrame, max_passes: int) -> DataFrame:
+    """Per state, the share of walks that have ``bought``. The share that is still ``open`` bounds the error.
 
-    Nothing is subtracted (Grassmann, Taksar and Heyman, 1985), so even tiny chances keep their
-    precision, and an impossible purchase is exactly 0. States with few exits go first, which keeps
-    the matrix sparse for longest.
-    """
-    counted = moves.collect()
-    exits = Counter(move.state for move in counted)
-    slots = {state: slot for slot, state in enumerate(sorted(exits, key=lambda state: (exits[state], repr(state))))}
-    bought, ended = len(slots), len(slots) + 1
-    flow = np.zeros((len(slots), len(slots) + 2))
-    for move in counted:
-        flow[slots[move.state], bought if move.buys else slots.get(move.target, ended)] += move.moves
-    visits = flow.sum(axis=1)
-
-    for slot in range(len(slots)):
-        flow[slot, : slot + 1] = 0
-        flow[slot] /= flow[slot].sum()
-        sources, targets = slot + np.flatnonzero(flow[slot:, slot]), np.flatnonzero(flow[slot])
-        flow[np.ix_(sources, targets)] += np.outer(flow[sources, slot], flow[slot, targets])
-    chance = np.zeros(len(slots) + 2)
-    chance[bought] = 1
-    for slot in reversed(range(len(slots))):
-        chance[slot] = min(1, flow[slot] @ chance)
-
-    columns = [list(map(tuple, slots)), visits.astype(np.int64), chance[:bought]]
-    schema = moves.select("state").schema.add("visits", "long").add("purchase_probability", "double")
-    return moves.sparkSession.createDataFrame(pa.table(columns, schema=to_arrow_schema(schema)))
-
-
-def _walk_by_joins(moves: DataFrame) -> DataFrame:
-    """Solve a chain of any size by following all walks one more move per pass.
-
-    The share of walks that are still ``undecided`` bounds the error. Moves from a state to itself only
-    delay a walk, and are skipped. States from which no purchase can be reached are set aside as soon
-    as a pass finds no new state from which one can.
+    States from which no purchase can be reached are set aside as soon as a pass finds no new state
+    from which one can.
     """
-    leaving = F.when(~F.col("target").eqNullSafe(F.col("state")), F.col("moves"))
-
-    def mean(value: Column) -> Column:
-        return F.sum(leaving * or_zero(value)) / F.sum(leaving)
-
-    chance, undecided = F.col("purchase_probability"), F.col("undecided")
-    ahead = moves.selectExpr("state AS target", "0D AS bought", "1D AS open").distinct()
-    found_before = None
-    while True:
-        walks = materialize(
-            moves.join(ahead, "target", "left")
-            .groupBy("state")
-            .agg(
-                F.sum("moves").alias("visits"),
-                mean(F.when(F.col("buys"), 1.0).otherwise(F.col("bought"))).alias("purchase_probability"),
-                mean(F.col("open")).alias("undecided"),
-            ),
-            "walks",
-        )
-        hopeful = walks.where(chance > 0)
-        found, unsettled = hopeful.agg(F.count("*"), F.count_if(undecided > RELATIVE_TOLERANCE * chance)).first()
+    ahead, found_before = slots.selectExpr("slot", "0D AS bought", "1D AS open"), None
+    for _ in range(max_passes):
+        known = shares.join(ahead.withColumnRenamed("slot", "next_slot"), "next_slot", "left").fillna(0)
+        walks = materialize(known.groupBy("block").applyInArrow(_block_solver(), ahead.schema), "walks")
+        hopeful = walks.where("bought > 0")
+        is_unsettled = F.col("open") > RELATIVE_TOLERANCE * F.col("bought")
+        found, unsettled = hopeful.agg(F.count("*"), F.count_if(is_unsettled)).first()
         all_found, found_before = found == found_before, found
         if all_found and not unsettled:
             return walks
-        ahead = (hopeful if all_found else walks).select("state", chance, undecided).toDF(*ahead.columns)
+        ahead = hopeful if all_found else walks
+    raise RuntimeError(f"the purchase chances did not settle in {max_passes} passes")
+
+
+def _block_solver() -> Callable[[pa.Table], pa.Table]:
+    """A function from a block's moves to its states' outcomes. It is a closure so that Spark ships its code.
+
+    The number of moves followed is doubled until no walk is left inside. Nothing is subtracted, so even
+    tiny chances keep their precision, and an impossible purchase is exactly 0.
+    """
+
+    def solve(moves: pa.Table) -> pa.Table:
+        next_slot, share, buys, bought, still_open = (
+            moves[name].to_numpy() for name in ("next_slot", "share", "buys", "bought", "open")
+        )
+        slots, source = np.unique(moves["slot"].to_numpy(), return_inverse=True)
+        stays = np.isin(next_slot, slots)
+        inside = np.zeros((len(slots), len(slots)))
+        inside[source[stays], slots.searchsorted(next_slot[stays])] = share[stays]
+        outcomes = np.array([np.bincount(source, share * ~stays * value) for value in (bought + buys, still_open)]).T
+        while inside.max() > 1e-100:
+            outcomes, inside = outcomes + inside @ outcomes, inside @ inside
+        return pa.table({"slot": slots, "bought": outcomes[:, 0].clip(max=1), "open": outcomes[:, 1]})
+
+    return solve
 
 
 def _lifecycle_state(days_since_active: Column) -> Column:

@@ -1,7 +1,7 @@
 """Who will leave, and who will buy, in the coming week.
 
 Weeks are counted back from the latest event date. Week 0 is held out. The players active in week 1
-are scored, by a model that learned from what the players of earlier weeks did a week later. So
+are scored, by a model that learned from what the players of all earlier weeks did a week later. So
 nothing after the end of week 1 reaches the model or a score.
 """
 
@@ -15,18 +15,15 @@ from playtally.operators import players
 from playtally.runtime import materialize
 
 SCORED_WEEK = 1
-TRAINING_WEEKS = 6
 
 
 def player_weeks(events: DataFrame) -> DataFrame:
     """One row per player and week in which they were active: what was known then, and what followed."""
-    oldest = SCORED_WEEK + TRAINING_WEEKS
     days_ago, starts = F.col("days_ago"), ev.named(ev.SESSION_START)
     weeks = (
         events.where(F.col("event_date").isNotNull())
         .withColumn("days_ago", F.datediff(players.latest_date(events), "event_date"))
-        # Everything before the oldest week's predecessor only feeds lifetime totals, and is one row.
-        .groupBy("user_id", F.least(F.floor(days_ago / 7), F.lit(oldest + 2)).alias("week"))
+        .groupBy("user_id", F.floor(days_ago / 7).alias("week"))
         .agg(
             F.count_if(starts).alias("sessions"),
             F.bit_count(F.bit_or(F.when(starts, F.expr("shiftleft(1, days_ago % 7)")))).alias("active_days"),
@@ -50,7 +47,7 @@ def player_weeks(events: DataFrame) -> DataFrame:
             "churned": or_zero(F.sum("sessions").over(week_after)) == 0,
             "paid_after": or_zero(F.sum("purchases").over(week_after)) > 0,
         }
-    ).where((F.col("sessions") > 0) & F.col("week").between(SCORED_WEEK, oldest))
+    ).where((F.col("sessions") > 0) & (F.col("week") >= SCORED_WEEK))
 
 
 def _features() -> list[Column]:

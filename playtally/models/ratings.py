@@ -33,18 +33,20 @@ class _Slopes(NamedTuple):
 
 
 def skill_and_difficulty(events: DataFrame, max_shared_levels: int = MAX_SHARED_LEVELS) -> DataFrame:
-    """One row per player and per level: ``attempts``, ``wins``, and exp(s) or exp(d) as ``rating``."""
+    """One row per player and per level: ``attempts``, ``wins``, and exp(s) or exp(d) as ``rating``.
+
+    Every task gets all difficulties, so a game with more than ``max_shared_levels`` levels is refused.
+    """
     records = materialize(
         events.where(is_attempt())
         .groupBy("user_id", "level")
         .agg(F.count("*").alias("attempts"), F.count_if(ev.completed_with(ev.WIN)).alias("wins")),
         "level-records",
     )
-    catalogue = _totals(records, "level").limit(max_shared_levels + 1).toArrow().sort_by("level")
-    if 0 < catalogue.num_rows <= max_shared_levels:
-        users, levels = _fit_with_shared_levels(records, catalogue)
-    else:
-        users, levels = _fit_by_joins(records)
+    catalogue = _totals(records, "level")
+    if (count := catalogue.count()) > max_shared_levels:
+        raise ValueError(f"{count} levels are too many to send to every task; the limit is {max_shared_levels}")
+    users, levels = _fit(records, catalogue.toArrow().sort_by("level"))
 
     def rated(subjects: DataFrame, kind: str, key: str) -> DataFrame:
         subject, rating = F.col(key).cast("string").alias("subject"), F.exp("strength").alias("rating")
@@ -57,7 +59,7 @@ def _totals(records: DataFrame, key: str, *more) -> DataFrame:
     return records.groupBy(key).agg(F.sum("attempts").alias("attempts"), F.sum("wins").alias("wins"), *more)
 
 
-def _fit_with_shared_levels(records: DataFrame, catalogue: pa.Table) -> tuple[DataFrame, DataFrame]:
+def _fit(records: DataFrame, catalogue: pa.Table) -> tuple[DataFrame, DataFrame]:
     """Given the difficulties, players are independent, so each task solves its own players exactly.
 
     A pass thus shuffles only per-level sums. A player's row has one entry per level at most.
@@ -87,7 +89,7 @@ def _fit_with_shared_levels(records: DataFrame, catalogue: pa.Table) -> tuple[Da
             gradient, curvature, shift_curvature = (column.to_numpy() for column in sums.columns[1:])
             return _Slopes(gradient + difficulty, curvature + 1, shift_curvature + 1)
 
-        best = _minimize(slopes_at, np.zeros(len(numbers)))
+        best = _minimize(slopes_at, np.zeros(len(numbers))) if len(numbers) else np.zeros(0)
 
     users = players.mapInArrow(
         partial(skills_of_task, best), "user_id string, attempts long, wins long, strength double"
@@ -144,31 +146,3 @@ def _minimize(slopes_at: Callable[[np.ndarray], _Slopes], point: np.ndarray) ->
         history = [*history[-19:], (step, reached.gradient - slopes.gradient)]
         point, slopes = point + step, reached
     raise RuntimeError(f"the ratings did not settle in {MAX_PASSES} passes")
-
-
-def _fit_by_joins(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Newton steps for players and levels in turn, for any number of levels but with many more passes.
-
-    No rating is further from its optimum than the largest gradient, which tells when to stop.
-    """
-
-    def improve(own: DataFrame, key: str, other: DataFrame, other_key: str, sign: int) -> DataFrame:
-        pairs = records.join(own.select(key, "strength"), key).join(
-            other.select(other_key, F.col("strength").alias("opposed")), other_key
-        )
-        chance = 1 / (1 + F.exp(sign * (F.col("opposed") - F.col("strength"))))
-        gradient = F.max("strength") + sign * F.sum(F.col("attempts") * chance - F.col("wins"))
-        step = gradient / (1 + F.sum(F.col("attempts") * chance * (1 - chance)))
-        strength = F.max("strength") - F.greatest(F.lit(-1), F.least(F.lit(1), step))
-        return materialize(_totals(pairs, key, strength.alias("strength"), gradient.alias("gradient")), "ratings")
-
-    users, levels = (_totals(records, key).withColumn("strength", F.lit(0.0)) for key in ("user_id", "level"))
-    for _ in range(MAX_PASSES):
-        users = improve(users, "user_id", levels, "level", sign=1)
-        levels = improve(levels, "level", users, "user_id", sign=-1)
-        both = users.select("strength", "gradient").union(levels.select("strength", "gradient"))
-        centre, worst = both.agg(F.avg("strength"), F.max(F.abs("gradient"))).first()
-        if worst is None or worst < 10 * STEP_TOLERANCE:
-            return users, levels
-        users, levels = (side.withColumn("strength", F.col("strength") - centre) for side in (users, levels))
-    raise RuntimeError(f"the ratings did not settle in {MAX_PASSES} passes")

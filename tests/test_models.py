@@ -14,7 +14,7 @@ from playtally.models.fitting import fit_logistic
 from playtally.operators.players import data_horizon
 from playtally.plans.inputs import staged_events
 from tests.building import awkward_events, event, numbered, staged
-from tests.comparing import values
+from tests.comparing import assert_rows, values
 
 
 @pytest.fixture(scope="module")
@@ -64,9 +64,11 @@ def test_ratings_reach_the_optimum_despite_lopsided_records(spark):
     assert_optimal_ratings(spark, awkward_events(seed=5) + lopsided + attempts("hopeless", 2, 0, 500))
 
 
-def test_ratings_need_not_share_the_levels_with_every_task(spark):
+def test_more_levels_than_every_task_can_be_sent_are_refused(spark):
     events = attempts("a", 1, 3, 1) + attempts("a", 2, 0, 2) + attempts("", 1, 1, 1)
-    assert_optimal_ratings(spark, events, max_shared_levels=1)
+    assert_optimal_ratings(spark, events, max_shared_levels=2)
+    with pytest.raises(ValueError, match="2 levels are too many"):
+        assert_optimal_ratings(spark, events, max_shared_levels=1)
 
 
 def purchase_chances(events: list[dict]) -> dict:
@@ -97,11 +99,23 @@ def test_purchase_chances_solve_the_chain(spark):
     assert_purchase_chances(spark, awkward_events(seed=6))
 
 
-@pytest.mark.parametrize("max_direct_states", [100, 0])
-def test_an_unreachable_purchase_has_no_chance_with_either_solver(spark, max_direct_states):
+def test_walks_are_followed_from_block_to_block_or_not_at_all(spark):
+    sessions = [[1, 2, 3, 4, 5, None], [1, 2, 1, 2, 3, 2], [3, 4, 5, 4], [2, None]]
+    events = [
+        event("u", "level_start" if level else "iap_purchase", session_id=str(n), level=level)
+        for n, played in enumerate(sessions)
+        for level in played
+    ]
+    assert_purchase_chances(spark, events, block_states=2)
+    with pytest.raises(RuntimeError, match="did not settle in 2 passes"):
+        assert_purchase_chances(spark, events, block_states=2, max_passes=2)
+
+
+@pytest.mark.parametrize("block_states", [100, 2])
+def test_an_unreachable_purchase_has_no_chance_however_states_are_cut(spark, block_states):
     sessions = [["a"] * 50 + [None, "iap_purchase", "a"], [None, "b", "c"] + ["b", "c"] * 50]
     events = [event("u", name, session_id=str(n)) for n, names in enumerate(sessions) for name in names]
-    assert assert_purchase_chances(spark, events, max_direct_states=max_direct_states)["b", None, None] == 0
+    assert assert_purchase_chances(spark, events, block_states=block_states)["b", None, None] == 0
 
 
 @pytest.mark.parametrize(
@@ -122,6 +136,29 @@ def test_next_week_is_predicted_without_being_seen(history, other_last_week, pre
     assert unseen == pytest.approx(dict(zip(scored.user_id, scored[score])))
 
 
+def test_outcomes_are_those_of_the_following_week_however_old(spark):
+    events = [event("today", None, on=139), event("early", "session_start"), event("early", "iap_purchase", on=7)]
+    events += [event(user, "session_start", on=132) for user in ("stays", "leaves", "buys")]
+    events += [event("stays", "session_start", on=133), event("leaves", "iap_purchase", on=132)]
+    events += [event("buys", "iap_purchase", on=139), event("too late", "session_start", on=133)]
+    assert_rows(
+        propensity.player_weeks(staged(spark, events)).select("user_id", "week", "churned", "paid_after"),
+        [("early", 19, True, True), ("stays", 1, False, False), ("leaves", 1, True, False), ("buys", 1, True, True)],
+    )
+    payers = propensity.predict_payers(staged(spark, events)).result.drop("purchase_probability")
+    assert_rows(payers, [("stays", False, False), ("leaves", True, False), ("buys", False, True)])
+    churn = propensity.predict_churn(staged(spark, events)).result
+    assert values(churn, "user_id", "churned") == {"stays": False, "leaves": True, "buys": True}
+
+
+def test_a_weekly_rhythm_is_learned_from_all_weeks(spark):
+    # The first weekday was three times as busy in eight of the fourteen known weeks, but in none of the last six.
+    busy = range(0, 56, 7)
+    events = [event(str(n), "session_start", on=on, country="NA") for on in range(105) for n in range(1 + 2 * (on in busy))]
+    week = forecast.forecast_active_users(staged(spark, events)).result.orderBy("event_date").collect()
+    assert [(row.actual_dau, row.forecast_dau) for row in week] == [(1, 3.0)] + [(1, 1.0)] * 6
+
+
 @pytest.mark.parametrize("outcome", ["id >= 1000", "id = 1999"])
 def test_a_perfectly_separable_outcome_gets_a_finite_fit(spark, outcome):
     examples = spark.range(2000)
