@@ -13,13 +13,18 @@ TIME_FIELDS = ("event_ts", "updated_at")
 MEASURE_FIELDS = ("level", "duration_sec", "revenue_usd")
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
-_FRACTION_OF_EVENT_FIELD = (
-    rf'("(?:{"|".join(schemas.EVENT_FIELDS)})"\s*+:\s*+)'
-    r"(-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)"
+# Everything up to the next number that is outside all strings, and that number.
+_NEXT_BARE_NUMBER = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*+:)"
+)
+# SQL conditions for a text field, an amount and a payload in which Spark may have altered or refused a number.
+_MAY_HOLD_A_NUMBER = (
+    "contains({0}, '.') AND {0} RLIKE '^-?[0-9]+[.][-0-9E]+$' OR endswith({0}, 'Infinity\"') "
+    "OR {0} = '0' OR startswith({0}, '[') OR startswith({0}, '{{')"
 )
-# SQL conditions for text that may have been a bare fraction, and for amounts that a double may have altered.
-_LOOKS_LIKE_A_DOUBLE = "contains({0}, '.') AND {0} RLIKE '^-?[0-9]+[.][-0-9E]+$' OR endswith({0}, 'Infinity\"')"
 _IS_INEXACT_AMOUNT = "plain.revenue_usd RLIKE 'E|[.][0-9]{7}'"
+_HAS_OVERLONG_NUMBER = "plain IS NULL AND payload RLIKE '(?<![0-9])[0-9]{300}'"
 
 
 def _with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -27,13 +32,18 @@ def _with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
+def _with_marker(messages: DataFrame) -> DataFrame:
+    """Add a ``marker`` that the payload cannot contain: its own digest."""
+    return _with_computed(messages, "marker", F.sha2("payload", 256))
+
+
 def _with_document(messages: DataFrame, name: str, json_text: Column, kind: DataType) -> DataFrame:
     """Add the column ``name``: ``json_text`` read as ``kind`` if it is exactly one JSON object, else null.
 
     ``from_json`` stops after the first value and ignores what follows. So the text is parsed as the
-    first item of a list, and is whole only if the one other item is the marker put after it.
+    first item of a list, and is whole only if the one other item is the ``marker`` put after it.
     """
-    marker = F.octet_length("payload").cast("string")
+    marker = F.col("marker")
     wrapped = F.concat(F.lit('{"items":['), json_text, F.lit(',{"event_id":"'), marker, F.lit('"}]}'))
     parsed = F.from_json(wrapped, schemas.schema(items=ArrayType(kind), broken=schemas.TEXT), _STRICT_JSON)
     items, broken = F.col(f"{name}.items"), F.col(f"{name}.broken")
@@ -73,16 +83,25 @@ def _with_text_fields(messages: DataFrame) -> DataFrame:
     """Add ``is_object`` and the fifteen fields as text, which takes quoted and bare numbers alike.
 
     Spark passes a bare fraction through a double, turning version 3.10 into 3.1. The few messages in
-    which that may have mattered are read again with their fractions quoted.
+    which that may have mattered are read again, with every number turned into a string between two
+    markers. Taking the markers out again leaves the digits as they were sent, at any depth.
     """
     texts = (f"plain.{field.name}" for field in schemas.RAW_EVENTS if field.dataType == schemas.TEXT)
-    is_suspect = F.expr(" OR ".join([*map(_LOOKS_LIKE_A_DOUBLE.format, texts), _IS_INEXACT_AMOUNT]))
-    quoted = F.when(is_suspect, F.regexp_replace("payload", _FRACTION_OF_EVENT_FIELD, '$1"$2"'))
+    is_suspect = F.expr(" OR ".join([*map(_MAY_HOLD_A_NUMBER.format, texts), _IS_INEXACT_AMOUNT, _HAS_OVERLONG_NUMBER]))
+    as_marked_string = F.expr("""concat('$1"', marker, '<$2>', marker, '"')""")
+    marked = F.when(is_suspect, F.regexp_replace("payload", F.lit(_NEXT_BARE_NUMBER), as_marked_string))
+    plain, exact = (", ".join(f"{read}.{name}" for name in schemas.EVENT_FIELDS) for read in ("plain", "exact"))
+    unmarked = """regexp_replace(text, concat('"?', marker, '<|>', marker, '"?'), '')"""
     return (
-        messages.transform(_with_document, "plain", F.col("payload"), schemas.TEXT_EVENTS)
-        .transform(_with_document, "exact", quoted, schemas.TEXT_EVENTS)
-        .withColumn("document", F.coalesce("exact", "plain"))
-        .select(*messages.columns, F.col("document").isNotNull().alias("is_object"), "document.*")
+        _with_marker(messages)
+        .transform(_with_document, "plain", F.col("payload"), schemas.TEXT_EVENTS)
+        .transform(_with_document, "exact", marked, schemas.TEXT_EVENTS)
+        .selectExpr("*", f"if(exact IS NULL, array({plain}), transform(array({exact}), text -> {unmarked})) AS texts")
+        .selectExpr(
+            *messages.columns,
+            "nvl(plain, exact) IS NOT NULL AS is_object",
+            *(f"texts[{place}] AS {name}" for place, name in enumerate(schemas.EVENT_FIELDS)),
+        )
     )
 
 
@@ -139,7 +158,7 @@ def payload_field_census(messages: DataFrame) -> DataFrame:
     # Read as text, "7" and 7 look alike. A space after every quote leaves the JSON as valid as it was,
     # and shows at the start of every string. It would also alter a name that contains a quote.
     padded = F.replace("payload", F.lit('"'), F.lit('" '))
-    documents = _with_document(messages, "document", padded, MapType(schemas.TEXT, schemas.TEXT))
+    documents = _with_document(_with_marker(messages), "document", padded, MapType(schemas.TEXT, schemas.TEXT))
     padded_names = F.map_keys("document")
     exact_names = F.transform(F.json_object_keys("payload"), lambda name: F.concat(F.lit(" "), name))
     names = F.when(F.concat_ws("", padded_names).contains('"'), exact_names).otherwise(padded_names)

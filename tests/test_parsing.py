@@ -46,6 +46,11 @@ def test_fields_are_read_exactly(spark):
         ('"device_model": "\\"level\\": 1.50", "app_version": 1.0', "device_model", '"level": 1.50'),
         ('"platform": "\\t IOS\\n\\ud83c\\udfae"', "platform", "\t IOS\n\U0001f3ae"),
         ('"country": ""', "country", ""),
+        ('"revenue_usd": 0.0005, "device_model": {"level":1.5}', "device_model", '{"level":1.5}'),
+        ('"app_version": [3.10,1e2,"1.50",-0]', "app_version", '[3.10,1e2,"1.50",-0]'),
+        ('"app_version": {"a":12345678901234567890.5}', "app_version", '{"a":12345678901234567890.5}'),
+        ('"revenue\\u005fusd": 123456789012.123456', "revenue_usd", Decimal("123456789012.123456")),
+        (f'"extra": {"7" * 1200}, "level": 4', "level", 4),
         ('"broken": "x", "items": 1, "level": 1', "level", 1),
     ]
     events, rejects = parsing.parse_events(topic(spark, [with_id(members) for members, _, _ in cases]))
@@ -58,6 +63,7 @@ def test_unreadable_messages_are_kept_untouched_with_their_reason(spark):
     whole = with_id('"level": 1')
     malformed = ["", " ", "null", "7", '"e"', f"[{whole}]", whole[:-1], whole + "x", whole + whole, f"{whole},{whole}"]
     malformed += [whole + "]}", "{'event_id': 'e'}", *map(with_id, ("", '"a": NaN', '"a": 01', '"a": "\t"'))]
+    malformed += ['{"event_id":"x"},{"event_id":"36"}]}', with_id("7" * 1200 + ": 1"), with_id('"a": 0' + "7" * 1200)]
     reasons = {
         None: "no payload",
         **dict.fromkeys(malformed, "not one well-formed JSON object"),
