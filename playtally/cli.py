@@ -4,6 +4,7 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import partial
 from pathlib import Path
 
@@ -11,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from playtally import schemas
-from playtally.jobs import dashboard, marts, raw, stages, staging
+from playtally.jobs import catalog, dashboard, marts, raw, stages, staging
 from playtally.jobs.warehouse import RAW_LOADER, STAGING_LOADER, Warehouse
 from playtally.operators.cursor import LOOKBACK_MS
 from playtally.plans import inputs
 from playtally.plans.catalogue import QUERIES
 from playtally.session import build_session
-from playtally.sources import files, jdbc, topic
+from playtally.sources import change_feed, files, jdbc, topic
 from playtally.streaming import behaviour, ingest, lifecycle, metrics
 
 STREAM_JOBS = {
@@ -41,7 +42,12 @@ Arguments = argparse.Namespace
 
 
 def _warehouse(args: Arguments) -> Warehouse:
-    return Warehouse(build_session(), args.warehouse)
+    return Warehouse(build_session(), args.warehouse, buckets=args.buckets, change_feed=args.change_feed)
+
+
+def _database(args: Arguments) -> tuple[jdbc.Database, str]:
+    url, table = args.jdbc
+    return jdbc.Database(url, json.loads(args.jdbc_options.read_text()) if args.jdbc_options else {}), table
 
 
 def _source_stream(spark: SparkSession, args: Arguments, schema: StructType = schemas.MESSAGES) -> DataFrame | None:
@@ -49,6 +55,10 @@ def _source_stream(spark: SparkSession, args: Arguments, schema: StructType = sc
         if schema != schemas.MESSAGES:
             raise SystemExit("this job reads parsed events, not topic messages; give it --folder")
         return topic.kafka_messages(spark, *args.kafka)
+    if args.changes:
+        if any(field not in schemas.STAGED_EVENTS for field in schema):
+            raise SystemExit("this job does not read staged events; give it --folder")
+        return change_feed.new_events(change_feed.read_changes(spark, args.changes, args.batch_files))
     return topic.folder_stream(spark, args.folder, schema, args.batch_files) if args.folder else None
 
 
@@ -66,11 +76,13 @@ def _run(args: Arguments) -> None:
 
 
 def _load_raw(args: Arguments) -> None:
-    """Load one increment into the raw table: from the landing table, other messages, or a parsed feed."""
+    """Load one increment into the raw table: from the landing table, other messages, a database or a parsed feed."""
     warehouse = _warehouse(args)
     if args.messages:
         messages = files.read_or_empty(warehouse.spark, args.messages, schemas.MESSAGES)
         raw.load_raw(warehouse, messages, args.loader, args.lookback_ms)
+    elif args.jdbc:
+        raw.load_raw_from_database(warehouse, *_database(args), args.loader, args.lookback_ms)
     elif args.feed:
         feed = files.read_or_empty(warehouse.spark, args.feed, schemas.FEED)
         raw.load_deliveries(warehouse, feed, args.loader, args.lookback_ms)
@@ -82,9 +94,7 @@ def _load_staging(args: Arguments) -> None:
     """Load one increment into the staging table: from the raw table, Parquet files, or a database."""
     warehouse, source = _warehouse(args), None
     if args.jdbc:
-        url, table = args.jdbc
-        options = json.loads(args.jdbc_options.read_text()) if args.jdbc_options else {}
-        source = partial(jdbc.read_increment, warehouse.spark, jdbc.Database(url, options), table)
+        source = partial(jdbc.read_increment, warehouse.spark, *_database(args))
     elif args.raw:
         source = files.read_or_empty(warehouse.spark, args.raw, schemas.RAW_EVENTS)
     staging.load_staging(warehouse, source, args.loader, args.lookback_ms)
@@ -129,22 +139,20 @@ def _export(args: Arguments) -> None:
 
 def _dashboard(args: Arguments) -> None:
     """Show the figures of a dashboard page, or write them for a charting tool to read."""
-    for name, rows in dashboard.PAGES[args.page](_warehouse(args)).items():
+    if args.date and args.page != "levels":
+        raise SystemExit("only the levels page takes --date")
+    page = partial(dashboard.levels_page, day=args.date) if args.date else dashboard.PAGES[args.page]
+    for name, rows in page(_warehouse(args)).items():
         print(name)
         _deliver(rows, args.output and f"{args.output}/{name}", args.rows)
 
 
-def _compact(args: Arguments) -> None:
-    """Move all recent rows of the raw and staging tables into their days' folders, which speeds up reads."""
+def _sql(args: Arguments) -> None:
+    """Give the warehouse's tables their names in Spark's catalog, and run a statement over them if there is one."""
     warehouse = _warehouse(args)
-    warehouse.raw().compact()
-    warehouse.staging().compact()
-
-
-def _superseded(args: Arguments) -> None:
-    """List the paths that no table's current version uses. Nothing is deleted."""
-    for path in _warehouse(args).superseded():
-        print(path)
+    catalog.register_tables(warehouse)
+    if args.statement:
+        _deliver(warehouse.spark.sql(args.statement), args.output, args.rows)
 
 
 def _query(args: Arguments) -> None:
@@ -161,9 +169,15 @@ def _add_stream_source(command: argparse.ArgumentParser, required: bool) -> None
     source = command.add_mutually_exclusive_group(required=required)
     source.add_argument("--folder", help="read the Parquet files that arrive here")
     source.add_argument("--kafka", nargs=2, metavar=("BROKERS", "TOPIC"), help="read a Kafka topic")
+    source.add_argument("--changes", help="read the new events of this staging change feed")
     command.add_argument("--batch-files", type=int, help="the most files per micro-batch")
 
 
+def _add_database(command: argparse.ArgumentParser, source, holding: str) -> None:
+    source.add_argument("--jdbc", nargs=2, metavar=("URL", "TABLE"), help=f"a relational table of {holding}")
+    command.add_argument("--jdbc-options", type=Path, help="a JSON file of JDBC options, such as user and password")
+
+
 def _add_cursor(command: argparse.ArgumentParser, loader: str | None = None) -> None:
     command.add_argument("--lookback-ms", type=int, default=LOOKBACK_MS, help="how far behind its mark a load reads")
     if loader:
@@ -184,6 +198,8 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(action=action)
         if on_warehouse:
             command.add_argument("warehouse", help="the warehouse's folder")
+            command.add_argument("--buckets", type=int, default=1, help="the parts per day in which rows are stored")
+            command.add_argument("--change-feed", help="a folder to which changes to staging are appended")
         return command
 
     command = add("run", _run)
@@ -195,13 +211,13 @@ def _parser() -> argparse.ArgumentParser:
     source = command.add_mutually_exclusive_group()
     source.add_argument("--messages", help="Parquet data of topic messages")
     source.add_argument("--feed", help="Parquet data of parsed events in numbered deliveries")
+    _add_database(command, source, "topic messages")
     _add_cursor(command, RAW_LOADER)
 
     command = add("load-staging", _load_staging)
     source = command.add_mutually_exclusive_group()
     source.add_argument("--raw", help="Parquet data of raw events")
-    source.add_argument("--jdbc", nargs=2, metavar=("URL", "TABLE"), help="a relational table of raw events")
-    command.add_argument("--jdbc-options", type=Path, help="a JSON file of JDBC options, such as user and password")
+    _add_database(command, source, "raw events")
     _add_cursor(command, STAGING_LOADER)
 
     command = add("stream", _stream)
@@ -225,10 +241,12 @@ def _parser() -> argparse.ArgumentParser:
 
     command = add("dashboard", _dashboard)
     command.add_argument("page", choices=dashboard.PAGES)
+    command.add_argument("--date", type=date.fromisoformat, help="the day whose level funnel to show")
     _add_output(command)
 
-    add("compact", _compact)
-    add("superseded", _superseded)
+    command = add("sql", _sql)
+    command.add_argument("statement", nargs="?", help="such as: SELECT * FROM marts.daily_kpis")
+    _add_output(command)
 
     command = add("query", _query, on_warehouse=False)
     command.add_argument("data", help="a warehouse, or a folder of <table>.parquet")

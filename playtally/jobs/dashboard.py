@@ -1,6 +1,7 @@
 """The figures behind a dashboard: six pages of small named tables, from the stored marts where they suffice."""
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -18,11 +19,13 @@ def overview_page(warehouse: Warehouse) -> Panels:
     return {"headline": kpis.kpi_headline(mart), "daily_kpis": mart, "payer_conversion": kpis.payer_conversion(mart)}
 
 
-def levels_page(warehouse: Warehouse) -> Panels:
-    """The level funnel over all time, on the latest day, and as a matrix of levels by dates."""
+def levels_page(warehouse: Warehouse, day: date | None = None) -> Panels:
+    """The funnel's dates, the funnel of the chosen ``day`` or of all, that of the latest, and levels by dates."""
     funnel = marts.read_mart(warehouse, "level_funnel_daily")
+    chosen = levels.level_funnel_for_date(funnel, day) if day else levels.level_funnel_overall(funnel).orderBy("level")
     return {
-        "overall": levels.level_funnel_overall(funnel).orderBy("level"),
+        "dates": levels.level_funnel_dates(funnel),
+        "funnel": chosen,
         "latest_day": levels.level_funnel_for_date(funnel, players.latest_date(funnel)),
         "completion_matrix": levels.completion_matrix_wide(funnel).orderBy("level"),
     }

@@ -1,6 +1,6 @@
 """Building, restating, reading and exporting the stored marts."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,71 +11,115 @@ from pyspark.sql.types import StructType
 from playtally import schemas
 from playtally.jobs.warehouse import Warehouse
 from playtally.operators import churn, health, kpis, levels, players, sketches
-from playtally.runtime import cached, side_by_side
+from playtally.runtime import cached, materialize, side_by_side
+from playtally.sources import files
 from playtally.sources.csv import export_csv
-from playtally.sources.merge import refresh_changed_days
+from playtally.sources.keyed import Day, date_array
+from playtally.sources.merge import refresh_days
 from playtally.sources.tables import Table
 
 
 @dataclass(frozen=True)
 class Mart:
-    """How a mart is built. With ``by_day``, a date's rows depend on that date's events alone."""
+    """How a mart is built."""
 
     build: Callable[[DataFrame], DataFrame]
     schema: StructType
     order: tuple[str, ...]
-    by_day: bool
 
 
 MARTS = {
-    "daily_kpis": Mart(kpis.daily_kpis, schemas.DAILY_KPIS, ("event_date",), by_day=True),
-    "level_funnel_daily": Mart(
-        levels.level_funnel_daily, schemas.LEVEL_FUNNEL_DAILY, ("event_date", "level"), by_day=True
-    ),
-    "churn_daily": Mart(churn.churn_daily, schemas.CHURN_DAILY, ("event_date",), by_day=False),
+    "daily_kpis": Mart(kpis.daily_kpis, schemas.DAILY_KPIS, ("event_date",)),
+    "level_funnel_daily": Mart(levels.level_funnel_daily, schemas.LEVEL_FUNNEL_DAILY, ("event_date", "level")),
+    "churn_daily": Mart(churn.churn_daily, schemas.CHURN_DAILY, ("event_date",)),
 }
 
 
-def _table(warehouse: Warehouse, name: str) -> Table:
+def mart_table(warehouse: Warehouse, name: str) -> Table:
+    """Where a mart is stored."""
     return warehouse.table(f"marts/{name}", MARTS[name].schema)
 
 
 def read_mart(warehouse: Warehouse, name: str) -> DataFrame:
     """A stored mart in date order, with the undated rows last."""
-    return _table(warehouse, name).read().orderBy(*map(F.asc_nulls_last, MARTS[name].order))
+    return mart_table(warehouse, name).read().orderBy(*map(F.asc_nulls_last, MARTS[name].order))
 
 
-def rebuild_marts(warehouse: Warehouse, names: Iterable[str] = tuple(MARTS)) -> None:
-    """Replace marts whole, side by side and all from the same version of the staging table."""
-    staging = warehouse.staging()
-    events = staging.read()
+def rebuild_marts(warehouse: Warehouse, names: Collection[str] = tuple(MARTS)) -> None:
+    """Replace marts whole, side by side."""
+    warehouse.staging().require_settled()
+    events = warehouse.staged_events()
 
     def rebuild(name: str) -> None:
-        _table(warehouse, name).replace(MARTS[name].build(events), source_version=staging.version)
+        mart_table(warehouse, name).replace(MARTS[name].build(events))
 
     side_by_side(warehouse.spark, *(partial(rebuild, name) for name in names))
+    if set(names) == set(MARTS):
+        days = _stale_days(warehouse)
+        if _player_dates(warehouse).exists():
+            _refresh_player_dates(warehouse, days)
+        _mark_fresh(warehouse, days)
+
+
+def refresh_marts(warehouse: Warehouse) -> None:
+    """Bring all marts to what a rebuild would give, from the events of the changed days alone.
+
+    Churn spans all of history, so it is counted from one stored row per player.
+    """
+    days = _stale_days(warehouse)
+    side_by_side(
+        warehouse.spark,
+        partial(_refresh_days, warehouse, "daily_kpis", days),
+        partial(_refresh_days, warehouse, "level_funnel_daily", days),
+        partial(_refresh_player_dates, warehouse, days),
+    )
+    churn_mart = mart_table(warehouse, "churn_daily")
+    if days or not churn_mart.exists():
+        counts = churn.cohort_counts(churn.members_by_dates(_player_dates(warehouse).read()))
+        latest = players.latest_date(mart_table(warehouse, "daily_kpis").read())
+        churn_mart.replace(churn.with_churn_rates(counts, latest))
+    _mark_fresh(warehouse, days)
 
 
-def refresh_marts(warehouse: Warehouse, names: Iterable[str] = tuple(MARTS)) -> None:
-    """Bring marts to what a rebuild would give, rereading only the changed days where that is enough."""
-    staging = warehouse.staging()
+def restate_kpis(warehouse: Warehouse) -> DataFrame:
+    """Refresh the changed days of the KPI mart, and report which published figures moved."""
+    before = materialize(mart_table(warehouse, "daily_kpis").read(), "published-kpis")
+    _refresh_days(warehouse, "daily_kpis", _stale_days(warehouse))
+    return kpis.kpi_changes(before, mart_table(warehouse, "daily_kpis").read())
 
-    def refresh(name: str) -> None:
-        mart, table = MARTS[name], _table(warehouse, name)
-        shown = table.progress.get("source_version")
-        if mart.by_day:
-            refresh_changed_days(table, "event_date", staging, mart.build)
-        elif shown is None or staging.days_changed_after(shown):
-            table.replace(mart.build(staging.read()), source_version=staging.version)
 
-    side_by_side(warehouse.spark, *(partial(refresh, name) for name in names))
+def _stale_days(warehouse: Warehouse) -> set[Day]:
+    warehouse.staging().require_settled()
+    return {day for (day,) in warehouse.stale_days().read().collect()}
 
 
-def restate_kpis(warehouse: Warehouse) -> DataFrame:
-    """Refresh the changed days of the KPI mart, and report which published figures moved."""
-    before = _table(warehouse, "daily_kpis").read()
-    refresh_marts(warehouse, ["daily_kpis"])
-    return kpis.kpi_changes(before, _table(warehouse, "daily_kpis").read())
+def _mark_fresh(warehouse: Warehouse, days: set[Day]) -> None:
+    """Empty the list of stale days, once its last reader has seen it."""
+    if days:
+        if _audiences(warehouse).exists():
+            refresh_audiences(warehouse)
+        stale = warehouse.stale_days()
+        stale.replace(files.empty(warehouse.spark, stale.schema))
+
+
+def _refresh_days(warehouse: Warehouse, name: str, days: set[Day]) -> None:
+    refresh_days(mart_table(warehouse, name), "event_date", warehouse.staging(), MARTS[name].build, days)
+
+
+def _player_dates(warehouse: Warehouse) -> Table:
+    return warehouse.table("marts/player_dates", schemas.PLAYER_DATES)
+
+
+def _refresh_player_dates(warehouse: Warehouse, days: set[Day]) -> None:
+    table, staging = _player_dates(warehouse), warehouse.staging()
+    if not table.exists():
+        table.replace(churn.player_dates(staging.read()))
+    elif days:
+        table.replace(churn.renew_dates(table.read(), churn.player_dates(staging.read_days(days)), date_array(days)))
+
+
+def _audiences(warehouse: Warehouse) -> Table:
+    return warehouse.table("marts/daily_audiences", schemas.DAILY_AUDIENCES)
 
 
 def rebuild_players(warehouse: Warehouse) -> DataFrame:
@@ -88,8 +132,8 @@ def rebuild_players(warehouse: Warehouse) -> DataFrame:
 
 def refresh_audiences(warehouse: Warehouse) -> DataFrame:
     """Bring the stored daily audience sketches up to date, from the changed days only, and return them."""
-    table = warehouse.table("marts/daily_audiences", schemas.DAILY_AUDIENCES)
-    refresh_changed_days(table, "event_date", warehouse.staging(), sketches.daily_audiences)
+    table = _audiences(warehouse)
+    refresh_days(table, "event_date", warehouse.staging(), sketches.daily_audiences, _stale_days(warehouse))
     return table.read()
 
 
@@ -101,10 +145,10 @@ def row_counts(raw: DataFrame, staged: DataFrame, marts: dict[str, DataFrame]) -
 
 def export_mart(warehouse: Warehouse, name: str, folder: str) -> str | None:
     """Export a stored mart as CSV under ``folder``. Returns where, or None for an empty mart."""
-    return export_csv(read_mart(warehouse, name), folder)
+    return export_csv(read_mart(warehouse, name), folder, name)
 
 
 def export_latest_events(events: DataFrame, folder: str) -> str | None:
     """Export the most recently updated ``events`` as CSV under ``folder``. Returns where, or None without any."""
     with cached(health.latest_events(events)) as latest:
-        return export_csv(latest, folder)
+        return export_csv(latest, folder, "latest_events")

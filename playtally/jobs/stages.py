@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from playtally.jobs.marts import rebuild_marts
 from playtally.jobs.raw import load_raw_from_landing
-from playtally.jobs.staging import key_checks, load_staging
+from playtally.jobs.staging import load_staging, store_events
 from playtally.jobs.warehouse import Warehouse, without_source
 from playtally.operators.cursor import LOOKBACK_MS
 from playtally.sources.merge import merge_upsert
@@ -39,9 +39,7 @@ def run_stages(
 def adopt(warehouse: Warehouse, raw: DataFrame, staged: DataFrame, marks: DataFrame) -> None:
     """Copy existing raw and staging tables and their loaders' marks, so that loads go on from there."""
     merge_upsert(warehouse.raw(), without_source(raw), ["updated_at"])
-    staging = warehouse.staging()
-    with key_checks(staging, staged):
-        merge_upsert(staging, without_source(staged), ["updated_at"])
+    store_events(warehouse, without_source(staged))
     state = warehouse.load_state()
     for loader, mark in marks.select("asset_key", "last_updated_at").collect():
         state.advance(loader, mark)

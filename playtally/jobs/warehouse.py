@@ -10,9 +10,9 @@ from pyspark.sql.types import StructType
 from playtally import schemas
 from playtally.functions import times
 from playtally.sources import files
-from playtally.sources.keyed import MAX_RECENT_ROWS, KeyedTable
+from playtally.sources.keyed import KeyedTable
 from playtally.sources.load_state import LoadState
-from playtally.sources.tables import Table, superseded
+from playtally.sources.tables import Table
 
 RAW_LOADER = "raw.game_events"
 STAGING_LOADER = "staging.game_events"
@@ -27,7 +27,8 @@ class Warehouse:
     """Opens the tables under ``root``. A table that was never written reads as empty.
 
     The ``base_`` DataFrames let a warehouse start from existing tables, which stay untouched.
-    ``max_recent_rows`` is how many merged rows a table gathers before it rewrites days.
+    ``buckets`` is how many parts a day of a large table has; a load rewrites only those that it changes.
+    With a ``change_feed`` folder, every change to the staging table is also appended there.
     """
 
     spark: SparkSession
@@ -36,7 +37,8 @@ class Warehouse:
     base_raw: DataFrame | None = None
     base_staging: DataFrame | None = None
     base_marks: DataFrame | None = None
-    max_recent_rows: int = MAX_RECENT_ROWS
+    buckets: int = 1
+    change_feed: str | None = None
 
     @property
     def landing_path(self) -> str:
@@ -55,15 +57,23 @@ class Warehouse:
         """The loaders' marks."""
         return LoadState(self.spark, f"{self.root}/load_state", self.base_marks)
 
+    def delivery_state(self) -> LoadState:
+        """The last numbered delivery that each loader of a feed has finished."""
+        return LoadState(self.spark, f"{self.root}/delivery_state", schema=schemas.DELIVERY_STATE)
+
+    def stale_days(self) -> Table:
+        """The dates whose staged events have changed since the marts were last brought up to date."""
+        return self.table("stale_days", schemas.schema(event_date=schemas.DATE))
+
     def raw(self) -> KeyedTable:
         """Typed events, partitioned by the day of their version so that a cursor reads only new days."""
         day = times.from_epoch_ms(F.col("updated_at"))
-        return self._events("raw", schemas.RAW_EVENTS, day, self.base_raw, sort_by="updated_at")
+        return self._events("raw", schemas.RAW_EVENTS, day, self.base_raw, sort_by=["updated_at"])
 
     def staging(self) -> KeyedTable:
         """Cleaned events, partitioned by date and sorted by name, which is how reports filter."""
-        day = F.col("event_date")
-        return self._events("staging", schemas.STAGED_EVENTS, day, self.base_staging, sort_by="event_name")
+        layout = {"day_name": "event_date", "sort_by": ["event_name"]}
+        return self._events("staging", schemas.STAGED_EVENTS, F.col("event_date"), self.base_staging, **layout)
 
     def rejected_messages(self) -> KeyedTable:
         """Topic messages that could not be read, untouched and with a ``reason``."""
@@ -84,7 +94,7 @@ class Warehouse:
     def keyed_table(self, name: str, schema: StructType, key: Sequence[str], time: Column, **options) -> KeyedTable:
         """A table that is merged into by ``key``, partitioned by the day of a date or ``time``."""
         path, day = f"{self.root}/{name}", time.cast("date")
-        return KeyedTable(self.spark, path, schema, key, day, max_recent_rows=self.max_recent_rows, **options)
+        return KeyedTable(self.spark, path, schema, key, day, buckets=self.buckets, **options)
 
     def landed_messages(self) -> DataFrame:
         """Every landed message, unparsed."""
@@ -98,15 +108,10 @@ class Warehouse:
         """The sixteen columns of every staged event."""
         return self.staging().read().drop(SOURCE_OFFSET)
 
-    def superseded(self) -> list[str]:
-        """The paths that no table's current version uses. They can go once older queries have ended."""
-        tables = files.paths_matching(self.spark, f"{self.root}/{{raw,staging,marts/*,quarantine/*,live/*/*}}")
-        return [path for table in tables for path in superseded(self.spark, table)] + self.load_state().superseded()
-
-    def _events(self, name: str, schema: StructType, time: Column, base: DataFrame | None, sort_by: str) -> KeyedTable:
+    def _events(self, name: str, schema: StructType, time: Column, base: DataFrame | None, **layout) -> KeyedTable:
         stored = schemas.schema(*schema, **{SOURCE_OFFSET: schemas.LONG})
         base = None if base is None else without_source(base)
-        return self.keyed_table(name, stored, ["event_id"], time, rows_move=True, base=base, sort_by=[sort_by])
+        return self.keyed_table(name, stored, ["event_id"], time, rows_move=True, base=base, **layout)
 
     def _quarantine(self, name: str, schema: StructType, key: Sequence[str], time: Column) -> KeyedTable:
         return self.keyed_table(f"quarantine/{name}", schemas.schema(*schema, reason=schemas.TEXT), key, time)

@@ -26,6 +26,25 @@ def cohort_members(events: DataFrame) -> DataFrame:
     return players.player_facts(events, registered, players.install_date(), players.active_dates())
 
 
+def player_dates(events: DataFrame) -> DataFrame:
+    """Per player, all ``registration_dates``, null among them, and ``active_dates``. A correction can withdraw any."""
+    registered_on = F.collect_set(F.when(ev.named(ev.REGISTER), F.struct("event_date")))["event_date"]
+    return players.player_facts(events, registered_on.alias("registration_dates"), players.active_dates())
+
+
+def renew_dates(stored: DataFrame, recent: DataFrame, days: Column) -> DataFrame:
+    """``player_dates`` in which ``recent`` has taken the place of what ``stored`` said about the array ``days``."""
+    names = stored.drop("user_id").columns
+    kept = stored.withColumns({name: F.array_except(name, days) for name in names})
+    return kept.unionByName(recent).groupBy("user_id").agg(*(F.flatten(F.collect_list(n)).alias(n) for n in names))
+
+
+def members_by_dates(dates: DataFrame) -> DataFrame:
+    """``cohort_members`` from ``player_dates``."""
+    registrations = F.col("registration_dates")
+    return dates.withColumns({"registered": F.size(registrations) > 0, "install_date": F.array_min(registrations)})
+
+
 def cohort_counts(members: DataFrame, days: Sequence[int] = MILESTONE_DAYS) -> DataFrame:
     """Per cohort, ``installs`` and ``dN_active``, from ``cohort_members``."""
     return (

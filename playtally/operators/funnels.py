@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from playtally.functions import events as ev
 from playtally.functions.arithmetic import or_zero
-from playtally.functions.bloom import might_match
 from playtally.functions.times import MICROS_PER_SECOND, micros_between
 from playtally.operators.ranking import exact_medians
 from playtally.operators.sequences import time_slice
@@ -64,7 +63,7 @@ def _waits(timed: DataFrame, steps: int) -> DataFrame:
     out_of_order = firsts.where(reduce(or_, (F.col(f"first_{n}") < F.col(f"first_{n - 1}") for n in numbers[1:])))
     as_events = F.array(*(F.struct(F.lit(n).alias("step_no"), F.col(f"first_{n}").alias("event_ts")) for n in numbers))
     candidates = (
-        _candidates(might_match(timed, out_of_order, F.col("user_id")), steps)
+        _candidates(timed.join(out_of_order, "user_id", "left_semi"), steps)
         .unionByName(firsts.select("user_id", F.inline(as_events)))
         .repartition("user_id")
         .distinct()

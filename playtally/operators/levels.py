@@ -50,6 +50,12 @@ def level_funnel_overall(funnel: DataFrame) -> DataFrame:
     return _with_rates(funnel.groupBy("level").agg(*(F.sum(name).alias(name) for name in FUNNEL_COUNTS)))
 
 
+def level_funnel_dates(plays: DataFrame) -> DataFrame:
+    """The dates to choose from, in order and with their number of ``levels``, from the funnel or its events."""
+    dated = plays.where(F.col("event_date").isNotNull())
+    return dated.groupBy("event_date").agg(F.count_distinct("level").alias("levels")).orderBy("event_date")
+
+
 def level_funnel_for_date(funnel: DataFrame, day: date | Column) -> DataFrame:
     """One day of the funnel, in level order. The date filter reaches the scan of the events."""
     return funnel.where(F.col("event_date") == day).orderBy("level")

@@ -28,6 +28,12 @@ def latest_date(events: DataFrame) -> Column:
     return data_horizon(events).scalar()
 
 
+def on_latest_dates(events: DataFrame, count: int) -> DataFrame:
+    """The events of the ``count`` greatest dates that have any. The dates are fetched, so that they prune the scan."""
+    dates = events.select("event_date").dropna().distinct().orderBy(F.desc("event_date")).limit(count).collect()
+    return events.where(F.col("event_date").isin([day for (day,) in dates]))
+
+
 def install_date() -> Column:
     """Aggregate: the date of a player's earliest dated registration."""
     return F.min(F.when(ev.named(ev.REGISTER), F.col("event_date"))).alias("install_date")

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from playtally.functions import events as ev
 from playtally.functions.arithmetic import money_sum, or_zero, ratio
-from playtally.functions.bloom import might_match
 from playtally.functions.times import seconds_between
 from playtally.operators import players
 from playtally.operators.ranking import running_totals
@@ -172,13 +171,14 @@ def payer_spend_ranking(events: DataFrame) -> DataFrame:
 def purchase_triggers(events: DataFrame) -> DataFrame:
     """Every purchase with the level result that its player saw last before buying, if any.
 
-    Few players ever pay, and the results of the others are dropped before any shuffle.
+    Few players ever pay, and the results of the others are dropped before anything is sorted.
     """
     columns = ("event_id", "user_id", "revenue_usd")
     plays = events.where(ev.named(ev.PURCHASE, ev.LEVEL_COMPLETE)).select(
         *columns, "event_ts", "level", "result", ev.named(ev.LEVEL_COMPLETE).alias("is_result")
     )
-    of_payers = materialize(might_match(plays, events.where(ev.named(ev.PURCHASE)), F.col("user_id")), "payer-events")
+    payers = materialize(events.where(ev.named(ev.PURCHASE)).select("user_id").distinct(), "payers")
+    of_payers = materialize(plays.join(payers, "user_id", "left_semi"), "payer-events")
     matched = as_of(of_payers.where("event_ts IS NOT NULL"), "user_id", F.col("is_result"), "level", "result").select(
         *columns,
         F.col("match.event_id").alias("trigger_event_id"),

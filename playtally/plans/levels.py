@@ -21,6 +21,15 @@ SELECT *, {FUNNEL_RATES} FROM (
     FROM ({MART_LEVEL_FUNNEL_DAILY_SQL}) GROUP BY level)"""
 
 
+def level_funnel_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dates for which the level funnel has data, in order, so that one can be chosen."""
+    return levels.level_funnel_dates(staged_events(spark, data_dir).where(levels.is_level_play()))
+
+
+LEVEL_FUNNEL_DATES_SQL = f"""
+SELECT event_date, count(*) AS levels FROM ({MART_LEVEL_FUNNEL_DAILY_SQL}) WHERE event_date IS NOT NULL GROUP BY 1"""
+
+
 def level_funnel_for_date(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """One day of the level funnel; by default the last on which a level was played."""
     events = staged_events(spark, data_dir)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtally import schemas
 from playtally.jobs import marts
-from playtally.operators import health, kpis
+from playtally.operators import health, kpis, players
 from playtally.plans import shared_sql as sql
 from playtally.plans.inputs import staged_events
 from playtally.plans.workspace import workspace
@@ -81,8 +81,8 @@ def export_marts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = workspace(spark, data_dir, staging=True)
     marts.rebuild_marts(warehouse)
     for name in marts.MARTS:
-        marts.export_mart(warehouse, name, f"{warehouse.root}/exports/{name}")
-    return read_export(spark, f"{warehouse.root}/exports/level_funnel_daily", schemas.LEVEL_FUNNEL_DAILY)
+        marts.export_mart(warehouse, name, f"{warehouse.root}/exports")
+    return read_export(spark, f"{warehouse.root}/exports", "level_funnel_daily", schemas.LEVEL_FUNNEL_DAILY)
 
 
 EXPORT_MARTS_CSV_SQL = MART_LEVEL_FUNNEL_DAILY_SQL
@@ -100,7 +100,7 @@ def export_latest_events_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the 1,000 most recently updated events as CSV, and return them as read back."""
     folder = scratch_path(spark, "latest-events")
     marts.export_latest_events(staged_events(spark, data_dir), folder)
-    return read_export(spark, folder, schemas.STAGED_EVENTS)
+    return read_export(spark, folder, "latest_events", schemas.STAGED_EVENTS)
 
 
 _EMPTY_TEXT_AS_NULL = ", ".join(
@@ -120,7 +120,7 @@ SELECT event_date, dau, payers, {sql.ratio("100 * payers", "dau")} AS conversion
 
 def kpi_headline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest day's KPIs and their change against the previous day with data."""
-    return kpis.kpi_headline(kpis.daily_kpis(staged_events(spark, data_dir)))
+    return kpis.kpi_headline(kpis.daily_kpis(players.on_latest_dates(staged_events(spark, data_dir), 2)))
 
 
 KPI_HEADLINE_SQL = f"""

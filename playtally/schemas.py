@@ -1,6 +1,7 @@
 """Declared schemas of every layer. Nothing is ever inferred from data."""
 
 from pyspark.sql.types import (
+    ArrayType,
     BinaryType,
     BooleanType,
     DataType,
@@ -73,7 +74,9 @@ TEXT_EVENTS = schema(**dict.fromkeys(EVENT_FIELDS, TEXT))
 MESSAGES = schema(msg_offset=LONG, msg_key=TEXT, payload=TEXT, received_at=UTC_TIME)
 FEED = schema(*schema(feed_offset=LONG, batch_no=INT), *RAW_EVENTS)
 DUMP = schema(*schema(line_no=LONG), *TEXT_EVENTS)
+STAGED_CHANGES = schema(*schema(change_type=TEXT), *STAGED_EVENTS)
 LOAD_STATE = schema(asset_key=TEXT, last_updated_at=LONG)
+DELIVERY_STATE = schema(asset_key=TEXT, last_batch_no=LONG)
 
 DAILY_KPIS = schema(
     event_date=DATE,
@@ -113,3 +116,4 @@ CHURN_DAILY = schema(
 )
 
 DAILY_AUDIENCES = schema(event_date=DATE, country=TEXT, sessions=LONG, audience=BinaryType())
+PLAYER_DATES = schema(user_id=TEXT, registration_dates=ArrayType(DATE), active_dates=ArrayType(DATE))

@@ -1,8 +1,4 @@
-"""CSV exports that spreadsheets and other tools read without loss (RFC 4180).
-
-Each export gets a new numbered folder, so a download in progress is never disturbed, and the
-newest complete one is the current export.
-"""
+"""CSV exports that spreadsheets and other tools read without loss (RFC 4180)."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -23,23 +19,23 @@ _FORMAT = {
 }
 
 
-def export_csv(rows: DataFrame, folder: str) -> str | None:
-    """Write ``rows`` as the next export in ``folder`` and return its path.
+def export_csv(rows: DataFrame, folder: str, name: str) -> str | None:
+    """Write ``rows`` to the subfolder ``name`` of ``folder``, in place of an earlier export, and return its path.
 
-    Null and empty text both become empty fields. Without rows nothing is written.
+    Null and empty text both become empty fields. Without rows no CSV file is written or left.
     """
-    if rows.isEmpty():
-        return None
-    last = files.last_name_matching(rows.sparkSession, f"{folder}/export-*")
-    path = f"{folder}/export-{int(last.removeprefix('export-')) + 1 if last else 1:06d}"
-    rows.write.options(**_FORMAT).csv(path)
-    return path
-
-
-def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The current export in ``folder``; no rows if there is none. Empty fields come back null."""
-    for name in reversed(files.names_matching(spark, f"{folder}/export-*")):
-        if files.exists(spark, f"{folder}/{name}/_SUCCESS"):
-            reader = spark.read.schema(schema).options(**_FORMAT, multiLine="true", mode="FAILFAST")
-            return reader.csv(f"{folder}/{name}")
-    return files.empty(spark, schema)
+    path, writer = f"{folder}/{name}", rows.write.mode("overwrite").options(**_FORMAT)
+    if not rows.isEmpty():
+        writer.csv(path)
+        return path
+    if files.exists(rows.sparkSession, path):
+        # Unlike a plain write, a partitioned one makes no file for no rows.
+        writer.option("partitionOverwriteMode", "STATIC").partitionBy(rows.columns[0]).csv(path)
+    return None
+
+
+def read_export(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
+    """The export ``name`` in ``folder``; no rows if there is none. Empty fields come back null."""
+    if not files.exists(spark, f"{folder}/{name}"):
+        return files.empty(spark, schema)
+    return spark.read.schema(schema).options(**_FORMAT, multiLine="true", mode="FAILFAST").csv(f"{folder}/{name}")

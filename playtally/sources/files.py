@@ -1,6 +1,4 @@
-"""Small-file access through Hadoop, so every path can be on any storage that Spark can read."""
-
-import uuid
+"""File access through Hadoop, so every path can be on any storage that Spark can read."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -23,45 +21,30 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return storage.exists(location) and storage.getFileStatus(location).isDirectory()
 
 
-def names_matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The sorted names of the files and folders that match a glob."""
-    return sorted(path.rpartition("/")[2] for path in paths_matching(spark, pattern))
-
-
 def paths_matching(spark: SparkSession, pattern: str) -> list[str]:
     """The full paths of the files and folders that match a glob."""
     storage, location = _locate(spark, pattern)
     return [status.getPath().toString() for status in storage.globStatus(location) or ()]
 
 
-def last_name_matching(spark: SparkSession, pattern: str) -> str | None:
-    """The greatest name that matches a glob, if any."""
-    storage, location = _locate(spark, pattern)
-    found = storage.globStatus(location)
-    return found[len(found) - 1].getPath().getName() if found else None
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    storage, location = _locate(spark, path)
+    storage.create(location).close()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small UTF-8 file."""
+def move_into(spark: SparkSession, path: str, folder: str) -> None:
+    """Move a file into ``folder``, which must be on the same storage."""
     storage, location = _locate(spark, path)
-    stream = storage.open(location)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
+    _, target = _locate(spark, f"{folder}/{location.getName()}")
+    if not (storage.mkdirs(target.getParent()) and storage.rename(location, target)):
+        raise OSError(f"could not move {path} into {folder}")
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that appears complete or not at all. An existing file is an error."""
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Remove a scratch path. Only the function that has just named and written it may call this."""
     storage, location = _locate(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = storage.create(draft, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
-    if storage.exists(location) or not storage.rename(draft, location):
-        raise FileExistsError(path)
+    storage.delete(location, True)
 
 
 def empty(spark: SparkSession, schema: StructType) -> DataFrame:

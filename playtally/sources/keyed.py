@@ -1,33 +1,33 @@
-"""MERGE for plain Parquet, at the cost of the increment and not of the table.
+"""MERGE for a plain partitioned Parquet table, by dynamic partition overwrite.
 
-Corrections are scattered over all of history, so rewriting the days that a load touches would
-rewrite everything, every few minutes. A keyed table therefore has two parts: *settled* rows in one
-folder per day, and one small folder of *recent* rows, which is all that a merge writes. A read is
-their union, less the settled rows that recent ones replace. When too many rows are recent, the days
-with the most of them are rewritten.
+Any Parquet reader sees the current rows. A merge finds the partitions that it changes, writes their
+new rows to a scratch folder beside the table, and overwrites those partitions from there. Overwriting
+is not atomic, so the scratch copy stays until it has succeeded, and the next merge finishes what a
+stopped one left. A table has one writer at a time.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import KW_ONLY, dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playtally import schemas
-from playtally.functions.bloom import might_match
 from playtally.sources import files
-from playtally.sources.tables import StoredTable
-
-MAX_RECENT_ROWS = 2_000_000
-MAX_BROADCAST_KEY_BYTES = 80 << 20
+from playtally.sources.tables import conform
 
 Day = date | None
-_UNDATED = "undated"
+Partition = tuple[Day, int]
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
-# Kept beside a recent row: the day of the settled row that it replaces, if any, and the days that it
-# entered and left in the last merge.
-_BOOKKEEPING = schemas.schema(_hides=schemas.TEXT, _entered=schemas.TEXT, _left=schemas.TEXT)
+def date_array(days: Collection[Day]) -> Column:
+    """``days`` as an array literal, built in one call however many they are."""
+    return F.split(F.lit(" ".join(map(str, days))), " ").try_cast("array<date>")
 
 
 def is_among(day: Column, days: Collection[Day]) -> Column:
@@ -36,208 +36,196 @@ def is_among(day: Column, days: Collection[Day]) -> Column:
     undated = day.isNull() if None in days else F.lit(False)
     if not dates:
         return undated
-    listed = F.split(F.lit(" ".join(map(str, dates))), " ").cast("array<date>")
     # The range is redundant, but unlike the list it reaches the Parquet reader.
-    return undated | (day.isNotNull() & day.between(dates[0], dates[-1]) & F.array_contains(listed, day))
+    return undated | (day.isNotNull() & day.between(dates[0], dates[-1]) & F.array_contains(date_array(dates), day))
 
 
 def held(column: str) -> Column:
     """In the conditions and updates of a merge: ``column`` of the stored row."""
-    return F.expr(f"if(_recent IS NULL, _old_{column}, _recent.{column})")
+    return F.col("old")[column]
 
 
-def _label(day: Day) -> str:
-    return day.isoformat() if day else _UNDATED
+class Changes(NamedTuple):
+    """What a merge did: ``rows`` of ``old`` (null for an insert) and ``new``, their ``days``, and its scratch folder."""
 
+    rows: DataFrame
+    days: set[Day]
+    scratch: str
 
-def _day(label: str) -> Day:
-    return None if label == _UNDATED else date.fromisoformat(label)
 
+@dataclass(frozen=True, eq=False)
+class KeyedTable:
+    """A table with one row per ``key``, partitioned by ``day``, a date computed from a row, and by ``bucket``.
 
-class KeyedTable(StoredTable):
-    """A table with one row per ``key``, partitioned by ``day``, a date computed from a row's columns.
+    New and changed rows are dealt over ``buckets`` by their key, so that a correction rewrites only part
+    of a day. Rows are found wherever they lie, so the number may be raised as the table grows.
+    ``rows_move`` says that an update can change a row's day, so that keys must be sought in all days.
+    ``base`` holds the rows to start from; the first merge copies them. ``sort_by`` orders each file.
 
-    ``rows_move`` says that an update can change a row's day, so that keys must be looked up in all
-    days. ``base``, if given, is read-only data that supplies every day the table has not rewritten,
-    so a table can start from existing rows without copying them. ``sort_by`` orders each file, which
-    lets scans skip row groups.
+    ``check`` sees the merged partitions before they are stored, and may raise. ``follow`` sees the
+    changes once they are stored, and sees them again if the job stops before it has returned.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        key: Sequence[str],
-        day: Column,
-        *,
-        rows_move: bool = False,
-        base: DataFrame | None = None,
-        sort_by: Sequence[str] = (),
-        max_recent_rows: int = MAX_RECENT_ROWS,
-    ):
-        super().__init__(spark, path, schema)
-        self.key = list(key)
-        self.day = day
-        # Structs that hold null are equal, so the parts of a composite key may be null.
-        self._key = F.struct(*key) if len(key) > 1 else F.col(key[0])
-        self._row = f"struct({', '.join(schema.names)})"
-        self._label = F.coalesce(day.cast("string"), F.lit(_UNDATED))
-        self._rows_move = rows_move
-        self._base = None if base is None else self.conform(base)
-        self._sort_by = sort_by
-        self._max_recent_rows = max_recent_rows
+    spark: SparkSession
+    path: str
+    schema: StructType
+    key: Sequence[str]
+    day: Column
+    _: KW_ONLY
+    day_name: str = "day"
+    buckets: int = 1
+    rows_move: bool = False
+    base: DataFrame | None = None
+    sort_by: Sequence[str] = ()
+    check: Callable[[DataFrame], None] | None = None
+    follow: Callable[[Changes], None] | None = None
 
     def read(self) -> DataFrame:
         """The rows; none, but all columns, if the table has not been written yet."""
-        return self._read(self._own_days(), F.lit(True))
+        return self._stored().select(self.schema.names)
 
     def read_days(self, days: Collection[Day]) -> DataFrame:
-        """The rows of ``days``. No other day's files are listed or opened."""
-        return self._read(days, is_among(self.day, days))
+        """The rows of ``days``. No other day's files are opened."""
+        return self._stored().where(is_among(F.col(self.day_name), days)).select(self.schema.names)
 
     def read_from(self, first_day: date) -> DataFrame:
         """The rows that are not dated before ``first_day``, undated ones included."""
-        days = {day for day in self._own_days() if day is None or day >= first_day}
-        return self._read(days, self.day.isNull() | (self.day >= first_day))
+        day = F.col(self.day_name)
+        return self._stored().where(day.isNull() | (day >= first_day)).select(self.schema.names)
 
     def days_of(self, rows: DataFrame) -> set[Day]:
         """The days that ``rows`` belong to. The calendar bounds their number."""
         return {day for (day,) in rows.select(self.day).distinct().collect()}
 
-    def days_changed_after(self, version: int) -> set[Day]:
-        """The days that gained, lost or changed a row in a later version."""
-        return {_day(label) for label, changed in self._pointer.changed_in.items() if changed > version}
+    def create(self) -> None:
+        """Write the table if it does not exist, so that readers without its schema can open it."""
+        self.merge(files.empty(self.spark, self.schema))
+        if not files.paths_matching(self.spark, f"{self.path}/{self.day_name}=*"):
+            self._empty((None, 0))
+
+    def require_settled(self) -> None:
+        """Raise if a merge is under way or was stopped, since some partitions may then be old and others new."""
+        if self._unfinished():
+            raise RuntimeError(f"a merge into {self.path} has not finished; wait for its job or run that again")
 
     def merge(
-        self,
-        incoming: DataFrame,
-        update_if: Column | bool = True,
-        updates: Mapping[str, Column] | None = None,
-        **progress: int,
+        self, incoming: DataFrame, update_if: Column | bool = True, updates: Mapping[str, Column] | None = None
     ) -> None:
-        """Insert the new keys of ``incoming``, update the others ``update_if``, and save ``progress``.
+        """Insert the new keys of ``incoming`` and update the others ``update_if``.
 
         ``incoming`` has one row per key, and the same rows each time it is read. An update takes the
-        incoming values, except in the columns that ``updates`` computes. Both it and ``update_if``
-        can refer to the stored row by ``held``.
+        incoming values, except in the columns that ``updates`` computes. Both it and ``update_if`` can
+        refer to the stored row by ``held``. A replay that changes nothing rewrites nothing.
         """
-        is_new = F.expr("_held_day IS NULL")
-        values = {
+        self.finish()
+        scratch = f"{self.path}.merging/{uuid.uuid4().hex}"
+        try:
+            touched = self._prepare(scratch, conform(incoming, self.schema), update_if, updates or {})
+        except Exception:
+            files.remove_scratch(self.spark, scratch)
+            raise
+        if touched is not None:
+            files.touch(self.spark, f"{scratch}/_READY")
+            self._overwrite(scratch, touched)
+            files.remove_scratch(self.spark, f"{scratch}/_READY")
+        files.remove_scratch(self.spark, scratch)
+
+    def finish(self) -> None:
+        """Complete a merge that was stopped. Its scratch folder belongs to an earlier run, and is only marked."""
+        for scratch in self._unfinished():
+            self._overwrite(scratch, self._touched(scratch))
+            files.touch(self.spark, f"{scratch}/_FINISHED")
+
+    def _prepare(
+        self, scratch: str, incoming: DataFrame, update_if: Column | bool, updates: Mapping[str, Column]
+    ) -> dict[Partition, bool] | None:
+        """Write the changes and the merged partitions to ``scratch``. None if there is nothing to store."""
+        is_written, stored = files.exists(self.spark, self.path), self._stored()
+        homes = stored.where(self._is_in(self._homes(stored, incoming))) if is_written else stored
+        old = self._with_keys_of(homes, incoming, "left_semi").select(self._key(), F.struct("*").alias("old"))
+        is_new = F.col("old").isNull()
+        updated = {
             name: F.when(is_new, F.col(name)).otherwise(value).cast(self.schema[name].dataType)
-            for name, value in (updates or {}).items()
+            for name, value in updates.items()
         }
-        folder = self._write(
-            self._beside_stored(self.conform(incoming))
-            .withColumns({"_wins": F.expr("_arrives") & (is_new | update_if), **values})
-            .where("_wins OR _recent IS NOT NULL")
-            .selectExpr(f"if(_wins, {self._row}, _recent) AS _row", "_hides", "_wins", "_held_day")
-            .selectExpr("_row.*", "_hides", "_wins", "if(_wins, _held_day, NULL) AS _left")
-            .withColumn("_entered", F.when(F.expr("_wins"), self._label))
-            .drop("_wins")
-        )
-        self._publish_recent(folder, progress)
-        if self._pointer.recent_rows > self._max_recent_rows:
-            self.compact(keep_rows=self._max_recent_rows // 2)
-
-    def compact(self, keep_rows: int = 0) -> None:
-        """Rewrite the days with the most recent rows until at most ``keep_rows`` are left. No row changes."""
-        while days := self._fullest_days(keep_rows):
-            self._settle(days)
-
-    def _beside_stored(self, incoming: DataFrame) -> DataFrame:
-        """Incoming and recent rows joined by key, each with the settled row that it would replace."""
-        # Settled columns stay separate, so that Spark reads only those that the merge refers to.
-        settled = (
-            self._settled_candidates(incoming)
-            .select(self._key, self._label, "*")
-            .toDF("_key", "_settled_day", *(f"_old_{name}" for name in self.schema.names))
-        )
-        recent = (
-            self._recent(self._pointer.folder)
-            .select(self._key, self._label, F.expr(self._row), "_hides")
-            .toDF("_key", "_recent_day", "_recent", "_hid")
-        )
-        return (
-            incoming.withColumns({"_key": self._key, "_arrives": F.lit(True)})
-            .join(settled, "_key", "left")
-            .join(recent, "_key", "full")
-            .selectExpr("*", "nvl(_recent_day, _settled_day) AS _held_day", "nvl(_hid, _settled_day) AS _hides")
-        )
-
-    def _settled_candidates(self, incoming: DataFrame) -> DataFrame:
-        """The settled rows that may share a key with ``incoming``. The others are never shuffled."""
-        if self._base is None and not self._own_days():
-            return files.empty(self.spark, self.schema)
-        if self._rows_move:
-            settled = self._settled(self._own_days(), F.lit(True))
-        else:
-            days = self.days_of(incoming)
-            settled = self._settled(days, is_among(self.day, days))
-        return might_match(settled, incoming, self._key)
-
-    def _publish_recent(self, folder: str, progress: dict[str, int], **changes) -> None:
-        """Make ``folder`` the recent rows, and note with it what readers need to know about them."""
-        measures = (
-            "array_union(collect_set(_entered), collect_set(_left)) AS changed_days",
-            "count(*) AS recent_rows",
-            "collect_set(_hides) AS hidden_days",
-            "nvl(sum(octet_length(string(_key))) FILTER (WHERE _hides IS NOT NULL), 0) AS hidden_key_bytes",
-        )
-        measured = self._recent(folder).withColumn("_key", self._key).selectExpr(*measures).first().asDict()
-        changed_in = self._pointer.changed_in | dict.fromkeys(measured.pop("changed_days"), self.version + 1)
-        self._publish(progress, folder=folder, changed_in=changed_in, **measured, **changes)
-
-    def _fullest_days(self, keep_rows: int) -> set[Day]:
-        # A row that came from another day waits for that day first, because it must go on hiding there.
-        waiting = self._recent(self._pointer.folder).groupBy(F.coalesce("_hides", self._label)).count().collect()
-        days, left = set(), sum(rows for _, rows in waiting)
-        for label, rows in sorted(waiting, key=lambda day: -day["count"]):
-            if left > keep_rows:
-                days.add(_day(label))
-                left -= rows
-        return days
-
-    def _settle(self, days: set[Day]) -> None:
-        """Rewrite ``days``. Rebalancing spreads a busy one over as many tasks as its size calls for."""
-        labels, is_wanted = list(map(_label, days)), is_among(self.day, days)
-        hides = F.col("_hides")
-        recent = self._recent(self._pointer.folder).withColumn("_hides", F.when(~hides.isin(labels), hides))
-        settles = is_wanted & hides.isNull()
-        rows = self._visible(days, is_wanted).union(recent.where(settles).drop(*_BOOKKEEPING.names))
-        by_day = rows.withColumn("_day", self._label).hint("rebalance", "_day")
-        parent = self._write(by_day.sortWithinPartitions("_day", *self._sort_by), "_day")
-        written = files.names_matching(self.spark, f"{self.path}/{parent}/_day=*")
-        day_folders = dict.fromkeys(labels) | {name.removeprefix("_day="): f"{parent}/{name}" for name in written}
-        remaining = self._write(recent.where(~settles).drop("_entered", "_left"))
-        self._publish_recent(remaining, {}, day_folders=self._pointer.day_folders | day_folders)
-
-    def _own_days(self) -> set[Day]:
-        return set(map(_day, self._pointer.day_folders))
-
-    def _read(self, days: Collection[Day], is_wanted: Column) -> DataFrame:
-        recent = self._recent(self._pointer.folder).where(is_wanted).drop(*_BOOKKEEPING.names)
-        return self._visible(days, is_wanted).union(recent)
-
-    def _recent(self, folder: str | None) -> DataFrame:
-        return self._read_folders([folder], schemas.schema(*self.schema, *_BOOKKEEPING))
-
-    def _settled(self, days: Collection[Day], is_wanted: Column) -> DataFrame:
-        """The table's own folders for ``days``, and the wanted rows of the days that the base still supplies."""
-        if self._base is None:
-            return self._read_day_folders(days)
-        return self._read_day_folders(days).union(self._base.where(is_wanted & ~is_among(self.day, self._own_days())))
-
-    def _read_day_folders(self, days: Collection[Day]) -> DataFrame:
-        return self._read_folders((self._pointer.day_folders.get(_label(day)) for day in days), self.schema)
-
-    def _visible(self, days: Collection[Day], is_wanted: Column) -> DataFrame:
-        """The settled rows that no recent one replaces. Keys are read only in the days that have such rows."""
-        corrected = set(map(_day, self._pointer.hidden_days))
-        if not corrected:
-            return self._settled(days, is_wanted)
-        hidden = self._recent(self._pointer.folder).where("_hides IS NOT NULL").select(self._key.alias("_hidden"))
-        if self._pointer.hidden_key_bytes <= MAX_BROADCAST_KEY_BYTES:
-            hidden = F.broadcast(hidden)
-        rows = self._settled(corrected & set(days), is_wanted).join(hidden, self._key == F.col("_hidden"), "left_anti")
-        return rows.union(self._read_day_folders(set(days) - corrected))
+        differs = F.struct(*self.schema.names) != F.struct(*(f"old.{name}" for name in self.schema.names))
+        winners = incoming.select("*", self._key()).join(old, "_key", "left").where(is_new | update_if)
+        changed = self._placed(winners.withColumns(updated).where(is_new | differs))
+        changed.select("old", F.struct(*stored.columns).alias("new")).write.parquet(f"{scratch}/changes")
+
+        touched = self._touched(scratch)
+        if not touched and (is_written or self.base is None):
+            return None
+        new = self._changes(scratch).select("new.*")
+        kept = self._with_keys_of(stored.where(self._is_in(touched)) if is_written else stored, new, "left_anti")
+        kept.union(new).write.parquet(f"{scratch}/rows")
+        if self.check:
+            self.check(self._merged(scratch))
+        return touched
+
+    def _overwrite(self, scratch: str, touched: dict[Partition, bool]) -> None:
+        """Store the merged partitions. Rebalancing spreads a large one over as many tasks as it calls for."""
+        merged, by = self._merged(scratch), (self.day_name, "bucket")
+        ordered = merged.hint("rebalance", *by).sortWithinPartitions(*by, *self.sort_by)
+        ordered.write.mode("overwrite").option("partitionOverwriteMode", "DYNAMIC").partitionBy(*by).parquet(self.path)
+        if only_left := {partition for partition, gains in touched.items() if not gains}:
+            for partition in only_left - self._partitions(merged):
+                self._empty(partition)
+        if self.follow:
+            self.follow(Changes(self._changes(scratch), {day for day, _ in touched}, scratch))
+
+    def _empty(self, partition: Partition) -> None:
+        """A dynamic overwrite leaves alone a partition that gets no rows, so it is overwritten by name."""
+        day, bucket = partition
+        no_rows = files.empty(self.spark, self.schema).drop(self.day_name)
+        no_rows.write.mode("overwrite").parquet(f"{self.path}/{self.day_name}={day or _NULL_PARTITION}/bucket={bucket}")
+
+    def _homes(self, stored: DataFrame, incoming: DataFrame) -> set[Partition]:
+        """The partitions that hold keys of ``incoming``. This is a merge's only scan beyond them, and reads keys only."""
+        if not self.rows_move:
+            stored = stored.where(is_among(F.col(self.day_name), self.days_of(incoming)))
+        return self._partitions(self._with_keys_of(stored, incoming, "left_semi"))
+
+    def _touched(self, scratch: str) -> dict[Partition, bool]:
+        """The partitions that change, and whether each gains a row."""
+        sides = self._changes(scratch).select(F.posexplode(F.array("old", "new")).alias("gains", "row")).dropna()
+        found = sides.groupBy(f"row.{self.day_name}", "row.bucket").agg(F.max("gains")).collect()
+        return {(day, bucket): bool(gains) for day, bucket, gains in found}
+
+    def _unfinished(self) -> list[str]:
+        ready = (path.removesuffix("/_READY") for path in files.paths_matching(self.spark, f"{self.path}.merging/*/_READY"))
+        return [scratch for scratch in ready if not files.exists(self.spark, f"{scratch}/_FINISHED")]
+
+    def _stored(self) -> DataFrame:
+        """The rows with their partition columns."""
+        if self.base is not None and not files.exists(self.spark, self.path):
+            return self._placed(conform(self.base, self.schema))
+        return files.read_or_empty(self.spark, self.path, self._layout()).select(self._layout().names)
+
+    def _changes(self, scratch: str) -> DataFrame:
+        both = schemas.schema(old=self._layout(), new=self._layout())
+        return self.spark.read.schema(both).parquet(f"{scratch}/changes")
+
+    def _merged(self, scratch: str) -> DataFrame:
+        return self.spark.read.schema(self._layout()).parquet(f"{scratch}/rows")
+
+    def _layout(self) -> StructType:
+        day = {} if self.day_name in self.schema.names else {self.day_name: schemas.DATE}
+        return schemas.schema(*self.schema, **day, bucket=schemas.INT)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({self.day_name: self.day, "bucket": F.pmod(F.hash(*self.key), F.lit(self.buckets))})
+
+    def _partitions(self, rows: DataFrame) -> set[Partition]:
+        return set(map(tuple, rows.select(self.day_name, "bucket").distinct().collect()))
+
+    def _is_in(self, partitions: Collection[Partition]) -> Column:
+        listed = F.split(F.lit(" ".join(f"{bucket}/{day}" if day else str(bucket) for day, bucket in partitions)), " ")
+        return F.array_contains(listed, F.concat_ws("/", "bucket", self.day_name))
+
+    def _key(self) -> Column:
+        # Structs that hold null are equal, so the parts of a composite key may be null.
+        return (F.struct(*self.key) if len(self.key) > 1 else F.col(self.key[0])).alias("_key")
+
+    def _with_keys_of(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        return rows.select("*", self._key()).join(others.select(self._key()), "_key", how).drop("_key")

@@ -1,85 +1,50 @@
 """The stored table of loaders' high-water marks."""
 
-import json
-from dataclasses import asdict, dataclass, replace
-from urllib.parse import quote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playtally import schemas
 from playtally.sources import files
 
 
-@dataclass(frozen=True)
-class _Position:
-    """A loader's row. ``advances`` counts its changes and numbers its file."""
-
-    asset_key: str
-    last_updated_at: int | None = None
-    delivery: int | None = None
-    advances: int = 0
-
-
 def mark_in(state: DataFrame, loader: str, default: int | None = 0) -> int | None:
-    """The mark of ``loader`` in a table of ``asset_key`` and ``last_updated_at``."""
-    row = state.where(F.col("asset_key") == loader).first()
-    return row["last_updated_at"] if row else default
+    """The mark of ``loader`` in a table of ``asset_key`` and a mark."""
+    row = state.where(F.col("asset_key") == loader).drop("asset_key").first()
+    return row[0] if row else default
 
 
 class LoadState:
-    """Up to which ``updated_at`` each loader has stored its rows.
+    """How far each loader has stored its rows: a Parquet table of ``asset_key`` and a mark.
 
-    Every advance adds a numbered one-row JSON file to the loader's own folder, so a stop never
-    loses a mark and loaders on different schedules never contend. ``base``, if given, holds the
-    marks to start from.
+    A loader overwrites only its own partition, so loaders on different schedules never contend.
+    ``base``, if given, holds the marks to start from.
     """
 
-    def __init__(self, spark: SparkSession, path: str, base: DataFrame | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, base: DataFrame | None = None, schema: StructType = schemas.LOAD_STATE
+    ):
         self.spark = spark
         self.path = path
+        self.schema = schema
         self._base = base
 
-    def mark(self, loader: str) -> int:
-        """The mark of ``loader`` in epoch milliseconds; 0 if it has never loaded anything."""
-        return self._position(loader).last_updated_at or 0
-
-    def last_delivery(self, loader: str) -> int | None:
-        """The last numbered delivery that ``loader`` finished, if it reads such a feed."""
-        return self._position(loader).delivery
+    def mark(self, loader: str, default: int | None = 0) -> int | None:
+        """The mark of ``loader``, or ``default`` if it has never loaded anything."""
+        own = self._rows().where(F.col("asset_key") == loader).collect()
+        return max((mark for _, mark in own), default=default)
 
-    def advance(self, loader: str, loaded_up_to: int | None, delivery: int | None = None) -> None:
+    def advance(self, loader: str, loaded_up_to: int | None) -> None:
         """Raise the mark of ``loader``. None, from an empty load, and lower values leave it as it is."""
-        before = self._position(loader)
-        mark = max({before.last_updated_at, loaded_up_to} - {None}, default=None)
-        after = replace(before, last_updated_at=mark, delivery=before.delivery if delivery is None else delivery)
-        if after != before:
-            row = asdict(replace(after, advances=before.advances + 1))
-            files.create_text(self.spark, f"{self._folder(loader)}/{row['advances']:09d}.json", json.dumps(row))
+        if loaded_up_to is not None and loaded_up_to > self.mark(loader, default=loaded_up_to - 1):
+            row = self.spark.range(1, numPartitions=1).select(F.lit(loader), F.lit(loaded_up_to).cast("long"))
+            writer = row.toDF(*self.schema.names).write.mode("overwrite").option("partitionOverwriteMode", "DYNAMIC")
+            writer.partitionBy("asset_key").parquet(self.path)
 
     def read(self) -> DataFrame:
-        """One row per loader: ``asset_key`` and ``last_updated_at``."""
-        marks = files.empty(self.spark, schemas.LOAD_STATE) if self._base is None else self._base
-        if paths := [path for folder in self._folders() if (path := self._newest_file(folder))]:
-            marks = marks.unionByName(self.spark.read.schema(schemas.LOAD_STATE).json(paths))
-        return marks.groupBy("asset_key").agg(F.max("last_updated_at").alias("last_updated_at")).fillna(0)
-
-    def superseded(self) -> list[str]:
-        """The files of earlier marks."""
-        by_loader = (sorted(files.paths_matching(self.spark, f"{folder}/*.json")) for folder in self._folders())
-        return [path for paths in by_loader for path in paths[:-1]]
-
-    def _position(self, loader: str) -> _Position:
-        if path := self._newest_file(self._folder(loader)):
-            return _Position(**json.loads(files.read_text(self.spark, path)))
-        return _Position(loader, None if self._base is None else mark_in(self._base, loader, default=None))
-
-    def _newest_file(self, folder: str) -> str | None:
-        name = files.last_name_matching(self.spark, f"{folder}/*.json")
-        return name and f"{folder}/{name}"
-
-    def _folder(self, loader: str) -> str:
-        return f"{self.path}/loader-{quote(loader, safe='')}"
+        """One row per loader."""
+        return self._rows().groupBy("asset_key").max().toDF(*self.schema.names)
 
-    def _folders(self) -> list[str]:
-        return files.paths_matching(self.spark, f"{self.path}/loader-*")
+    def _rows(self) -> DataFrame:
+        own = files.read_or_empty(self.spark, self.path, self.schema).select(self.schema.names)
+        return own if self._base is None else own.unionByName(self._base)

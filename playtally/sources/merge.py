@@ -1,57 +1,57 @@
 """The kinds of incremental write that the jobs make. Each is safe to repeat."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.sources.keyed import KeyedTable, held, is_among
-from playtally.sources.tables import StoredTable, Table
+from playtally.sources.keyed import Day, KeyedTable, held, is_among
+from playtally.sources.tables import Table, conform
 
+Summarize = Callable[[DataFrame], DataFrame]
 
-def merge_upsert(table: KeyedTable, incoming: DataFrame, version: Sequence[str], **progress: int) -> None:
+
+def merge_upsert(table: KeyedTable, incoming: DataFrame, version: Sequence[str]) -> None:
     """Insert new keys, and replace a stored row unless its ``version`` is the greater one.
 
     ``incoming`` has one row per key. The ``version`` columns are compared in order, null being
     lowest, and the incoming row wins a tie.
     """
     stored_version = F.struct(*(held(name).alias(name) for name in version))
-    table.merge(incoming, update_if=F.struct(*version) >= stored_version, **progress)
+    table.merge(incoming, update_if=F.struct(*version) >= stored_version)
 
 
 def add_missing(table: KeyedTable, rows: DataFrame) -> None:
     """Add the ``rows`` whose keys the table lacks. Rows of the same key are taken for copies."""
     if not rows.isEmpty():
-        table.merge(table.conform(rows).dropDuplicates(table.key), update_if=False)
+        table.merge(conform(rows, table.schema).dropDuplicates(table.key), update_if=False)
 
 
-def is_applied(table: StoredTable, batch_id: int) -> bool:
-    """Whether ``table`` was last written for this micro-batch, which is thus being repeated."""
-    applied = table.progress.get("batch_id", -1)
-    if applied > batch_id:
-        raise ValueError(f"{table.path} holds micro-batch {applied}, but the checkpoint is only at {batch_id}")
-    return applied == batch_id
+def is_behind(stored_batch_id: Column, batch_id: int) -> Column:
+    """Whether a row has yet to see this micro-batch. One that is ahead of it shows a lost checkpoint, and fails."""
+    lost = F.raise_error(F.lit(f"the table holds a later micro-batch, but the checkpoint is only at {batch_id}"))
+    return F.when(stored_batch_id > batch_id, lost).otherwise(stored_batch_id < batch_id)
 
 
 def add_totals(table: KeyedTable, totals: DataFrame, columns: Sequence[str], batch_id: int) -> None:
-    """Add the ``columns`` of a micro-batch's ``totals`` to the stored ones, exactly once. Nulls are skipped."""
-    if not is_applied(table, batch_id):
-        sums = {name: F.coalesce(F.col(name) + held(name), name, held(name)) for name in columns}
-        table.merge(totals, updates=sums, batch_id=batch_id)
+    """Add the ``columns`` of a micro-batch's ``totals`` to the stored ones. Nulls are skipped.
 
+    Each row keeps the ``batch_id`` that last added to it, so a repeated micro-batch adds nothing.
+    """
+    sums = {name: F.coalesce(F.col(name) + held(name), name, held(name)) for name in columns}
+    table.merge(totals.withColumn("batch_id", F.lit(batch_id)), is_behind(held("batch_id"), batch_id), sums)
 
-def refresh_changed_days(
-    summary: Table, dated_by: str, source: KeyedTable, summarize: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Bring a per-day ``summary`` of ``source`` up to date, reading only the days that changed.
 
-    The summary remembers which version of the source it shows. So it catches up after a stop
-    between the two writes, and after any number of writes that it missed.
-    """
-    shown = summary.progress.get("source_version")
-    if shown is None:
-        summary.replace(summarize(source.read()), source_version=source.version)
-    elif days := source.days_changed_after(shown):
+def refresh_days(summary: Table, dated_by: str, source: KeyedTable, summarize: Summarize, days: Collection[Day]) -> None:
+    """Recompute ``days`` of a per-day ``summary`` of ``source``. A summary that does not exist is built whole."""
+    if not summary.exists():
+        summary.replace(summarize(source.read()))
+    elif days:
         kept = summary.read().where(~is_among(F.col(dated_by).cast("date"), days))
-        renewed = summary.conform(summarize(source.read_days(days)))
-        summary.replace(kept.union(renewed).hint("rebalance"), source_version=source.version)
+        summary.replace(kept.union(conform(summarize(source.read_days(days)), summary.schema)).hint("rebalance"))
+
+
+def with_summary(source: KeyedTable, summary: Table, dated_by: str, summarize: Summarize) -> KeyedTable:
+    """``source`` such that every merge into it also refreshes the changed days of ``summary``."""
+    return replace(source, follow=lambda changes: refresh_days(summary, dated_by, source, summarize, changes.days))

@@ -1,116 +1,49 @@
-"""Parquet tables that change all at once.
-
-Overwriting Parquet in place loses data if the job stops half-way, and breaks queries that are
-running. So Spark writes every change to a new folder, and a small numbered JSON file, created
-last, says which folders now make up the table::
-
-    daily_kpis/version-000000002.json
-    daily_kpis/data-000000001-<id>/    superseded
-    daily_kpis/data-000000002-<id>/
-
-Nothing is ever deleted here; ``superseded`` lists what a retention policy may remove. A table has
-one writer at a time, and a write through an out-of-date handle fails.
-"""
-
-import dataclasses
-import json
-import uuid
-from collections.abc import Iterable
-from dataclasses import dataclass, field
+"""Plain Parquet tables that are replaced whole or appended to."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from playtally.runtime import scratch_path
 from playtally.sources import files
 
 
-@dataclass(frozen=True)
-class _Pointer:
-    """What a version file says. Only keyed tables use the fields after ``folder``."""
-
-    version: int = 0
-    progress: dict[str, int] = field(default_factory=dict)
-    folder: str | None = None
-    day_folders: dict[str, str | None] = field(default_factory=dict)
-    changed_in: dict[str, int] = field(default_factory=dict)
-    recent_rows: int = 0
-    hidden_days: list[str] = field(default_factory=list)
-    hidden_key_bytes: int = 0
-
-
-def _newest_pointer(spark: SparkSession, path: str) -> _Pointer:
-    newest = files.last_name_matching(spark, f"{path}/version-*.json")
-    return _Pointer(**json.loads(files.read_text(spark, f"{path}/{newest}"))) if newest else _Pointer()
-
-
-def superseded(spark: SparkSession, path: str) -> list[str]:
-    """What only older versions of the table at ``path`` still use, and what failed writes left there."""
-    pointer = _newest_pointer(spark, path)
-    current = {pointer.folder, *pointer.day_folders.values()} - {None}
-    partly_current = {folder.partition("/")[0] for folder in current} - current
-    unused = []
-    for name in files.names_matching(spark, f"{path}/{{version,data}}-*"):
-        if int(name.split("-")[1][:9]) >= pointer.version:
-            continue
-        if name in partly_current:
-            unused += [f"{name}/{day}" for day in files.names_matching(spark, f"{path}/{name}/*=*")]
-        else:
-            unused.append(name)
-    return [f"{path}/{name}" for name in unused if name not in current]
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of ``schema``, in their declared order and types."""
+    return rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in schema))
 
 
-class StoredTable:
-    """A handle on a table. It sees the table as it was when the handle was made, plus its own writes."""
+class Table:
+    """A folder of Parquet files, such as a mart."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self._pointer = _newest_pointer(spark, path)
 
-    @property
-    def version(self) -> int:
-        """How many times the table has been written."""
-        return self._pointer.version
-
-    @property
-    def progress(self) -> dict[str, int]:
-        """The positions that writers saved together with their rows, such as a micro-batch id."""
-        return self._pointer.progress
-
-    def save_progress(self, **progress: int) -> None:
-        """Save ``progress`` and leave the rows as they are."""
-        if self.progress | progress != self.progress:
-            self._publish(progress)
-
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """The table's columns of ``rows``, in their declared order and types."""
-        return rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in self.schema))
-
-    def _write(self, rows: DataFrame, *partition_by: str) -> str:
-        folder = f"data-{self.version + 1:09d}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(f"{self.path}/{folder}", partitionBy=partition_by or None)
-        return folder
-
-    def _read_folders(self, folders: Iterable[str | None], schema: StructType) -> DataFrame:
-        paths = sorted(f"{self.path}/{folder}" for folder in folders if folder)
-        return self.spark.read.schema(schema).parquet(*paths) if paths else files.empty(self.spark, schema)
-
-    def _publish(self, progress: dict[str, int], **changes) -> None:
-        version = self.version + 1
-        pointer = dataclasses.replace(self._pointer, version=version, progress=self.progress | progress, **changes)
-        text = json.dumps(dataclasses.asdict(pointer))
-        files.create_text(self.spark, f"{self.path}/version-{version:09d}.json", text)
-        self._pointer = pointer
-
-
-class Table(StoredTable):
-    """A table that is replaced whole, such as a mart."""
+    def exists(self) -> bool:
+        """Whether the table has been written, and written to the end."""
+        return files.exists(self.spark, f"{self.path}/_SUCCESS")
 
     def read(self) -> DataFrame:
-        """The rows; none, but all columns, if the table has not been written yet."""
-        return self._read_folders([self._pointer.folder], self.schema)
-
-    def replace(self, rows: DataFrame, **progress: int) -> None:
-        """Make ``rows`` the whole table and save ``progress`` with them."""
-        self._publish(progress, folder=self._write(self.conform(rows)))
+        """The rows; none, but all columns, if the table does not exist."""
+        reader = self.spark.read.schema(self.schema)
+        return reader.parquet(self.path) if self.exists() else files.empty(self.spark, self.schema)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table.
+
+        Existing rows stay until the new ones are computed, so ``rows`` may read them, and a failure in
+        computing them changes nothing.
+        """
+        rows = conform(rows, self.schema)
+        if not self.exists():
+            rows.write.mode("overwrite").parquet(self.path)
+            return
+        scratch = scratch_path(self.spark, "replacement")
+        rows.write.parquet(scratch)
+        self.spark.read.schema(self.schema).parquet(scratch).write.mode("overwrite").parquet(self.path)
+        files.remove_scratch(self.spark, scratch)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows``."""
+        conform(rows, self.schema).write.mode("append").parquet(self.path)

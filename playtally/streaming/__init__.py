@@ -2,5 +2,5 @@
 
 Events arrive days late and none may be dropped, so these jobs set no watermark. What they must
 remember per player or per event would grow in a state store for ever. It is merged into keyed
-tables instead, which lie on shared storage, are partitioned by day and can be queried.
+tables instead, which are plain partitioned Parquet on shared storage and can be queried.
 """

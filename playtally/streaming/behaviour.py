@@ -7,16 +7,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally import schemas
-from playtally.functions.bloom import might_match
 from playtally.operators import sessions
 from playtally.runtime import cached
 from playtally.schemas import DATE, DOUBLE, INT, LONG, MONEY_TOTAL, TEXT, UTC_TIME
 from playtally.sources.keyed import KeyedTable, held, is_among
-from playtally.sources.merge import add_missing, is_applied
+from playtally.sources.merge import add_missing, is_behind
 from playtally.streaming.job import BatchwiseJob, staged_columns
 
 VISITS = schemas.schema(
-    user_id=TEXT, visit_start=UTC_TIME, visit_end=UTC_TIME, events=LONG, revenue_usd=MONEY_TOTAL, filed_under=DATE
+    user_id=TEXT,
+    visit_start=UTC_TIME,
+    visit_end=UTC_TIME,
+    events=LONG,
+    revenue_usd=MONEY_TOTAL,
+    filed_under=DATE,
+    batch_id=LONG,
 )
 SESSION_PAIRS = schemas.schema(
     start_event_id=TEXT,
@@ -46,11 +51,12 @@ class PlayVisits(BatchwiseJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         visits = self._visits()
-        if is_applied(visits, batch_id):
-            return
+        visits.finish()
         days = visits.days_of(batch.select(F.col("event_ts").alias("filed_under")).dropna())
         nearby = visits.read_days(_around(days, before=2, after=1) | {None}).where("events > 0")
-        before = might_match(nearby, batch, F.col("user_id"))
+        if not nearby.where(~is_behind(F.col("batch_id"), batch_id)).isEmpty():
+            return
+        before = nearby.drop("batch_id").join(batch.select("user_id").distinct(), "user_id", "left_semi")
         after = sessions.merge_visits(before.drop("filed_under").unionByName(sessions.visit_fragments(batch)))
         first_day = F.when(F.expr("visit_end <= visit_start + INTERVAL 1 DAY"), F.col("visit_start").cast("date"))
         rows = (
@@ -58,11 +64,13 @@ class PlayVisits(BatchwiseJob):
             .unionByName(before.select(*visits.key, F.lit(0).alias("events")), allowMissingColumns=True)
             .groupBy(visits.key)
             .agg(*(F.max(name).alias(name) for name in ("visit_end", "events", "revenue_usd")))
+            .withColumn("batch_id", F.lit(batch_id))
         )
-        visits.merge(rows, update_if=F.col("events") != held("events"), batch_id=batch_id)
+        with cached(rows):
+            visits.merge(rows, update_if=F.col("events") != held("events"))
 
     def result(self) -> DataFrame:
-        visits = self._visits().read().where("events > 0").drop("filed_under")
+        visits = self._visits().read().where("events > 0").drop("filed_under", "batch_id")
         return visits.withColumn("revenue_usd", F.col("revenue_usd").cast("double"))
 
     def _visits(self) -> KeyedTable:
@@ -82,9 +90,9 @@ class SessionPairing(BatchwiseJob):
         # An end follows its start within a day, so it can affect the starts of its own day and the eve.
         days = _around(boundaries.days_of(arrived), before=1, after=0)
         nearby = boundaries.read_days(_around(days, before=0, after=1))
-        with cached(might_match(nearby, arrived, F.col("session_id"))) as affected:
-            paired = sessions.pair_sessions(affected).where(is_among(pairs.day, days))
-            pairs.merge(paired, update_if=~F.col("end_event_id").eqNullSafe(held("end_event_id")))
+        affected = nearby.join(arrived.select("session_id").distinct(), "session_id", "left_semi")
+        with cached(affected), cached(sessions.pair_sessions(affected).where(is_among(pairs.day, days))) as paired:
+            pairs.merge(paired)
 
     def result(self) -> DataFrame:
         return self._pairs().read().drop("started_at")

@@ -9,16 +9,18 @@ from pyspark.sql.streaming import DataStreamWriter
 from playtally import schemas
 from playtally.jobs.marts import refresh_marts
 from playtally.jobs.raw import newest_versions, quarantine_unkeyed
-from playtally.jobs.staging import key_checks
+from playtally.jobs.staging import store_events
 from playtally.jobs.warehouse import SOURCE_OFFSET
 from playtally.operators import health, parsing
 from playtally.operators.cleaning import clean_events
 from playtally.runtime import cached, side_by_side, spread
 from playtally.schemas import BOOLEAN, LONG, UTC_TIME
-from playtally.sources.merge import add_missing, add_totals, merge_upsert, refresh_changed_days
+from playtally.sources.merge import add_missing, add_totals, merge_upsert, with_summary
 from playtally.streaming.job import BatchwiseJob, StreamJob
 
-RECEIPTS = schemas.schema(msg_offset=LONG, hour_start=UTC_TIME, rejected=BOOLEAN, delay_ms=LONG, deliveries=LONG)
+RECEIPTS = schemas.schema(
+    msg_offset=LONG, hour_start=UTC_TIME, rejected=BOOLEAN, delay_ms=LONG, deliveries=LONG, batch_id=LONG
+)
 INGEST_HEALTH = schemas.schema(
     hour_start=UTC_TIME, deliveries=LONG, messages=LONG, rejected=LONG, late=LONG, max_delay_ms=LONG
 )
@@ -66,15 +68,13 @@ class TopicToStaging(BatchwiseJob):
     input_schema = schemas.MESSAGES
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        staging = self.warehouse.staging()
         with cached(parsing.read_messages(spread(batch)), eager=True) as read:
             events = clean_events(parsing.accepted_events(read))
-            with key_checks(staging, events):
-                side_by_side(
-                    self.warehouse.spark,
-                    lambda: add_missing(self.warehouse.rejected_messages(), parsing.rejected_messages(read)),
-                    lambda: merge_upsert(staging, newest_versions(events, "msg_offset"), _VERSION),
-                )
+            side_by_side(
+                self.warehouse.spark,
+                lambda: add_missing(self.warehouse.rejected_messages(), parsing.rejected_messages(read)),
+                lambda: store_events(self.warehouse, newest_versions(events, "msg_offset"), _VERSION),
+            )
         refresh_marts(self.warehouse)
 
     def result(self) -> DataFrame:
@@ -89,10 +89,10 @@ class IngestHealth(BatchwiseJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         receipts = self.keyed_table("receipts", RECEIPTS, ["msg_offset"], "hour_start")
+        receipts = with_summary(receipts, self.table("report", INGEST_HEALTH), "hour_start", health.ingest_health)
         with cached(health.message_receipts(spread(batch))) as received:
             counted = received.groupBy(received.columns).count().withColumnRenamed("count", "deliveries")
             add_totals(receipts, counted, ["deliveries"], batch_id)
-        refresh_changed_days(self.table("report", INGEST_HEALTH), "hour_start", receipts, health.ingest_health)
 
     def result(self) -> DataFrame:
         return self.table("report", INGEST_HEALTH).read()

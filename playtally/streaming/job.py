@@ -58,6 +58,8 @@ class BatchwiseJob(StreamJob):
         """A small table of this job's own."""
         return self.warehouse.table(f"live/{self.name}/{name}", schema)
 
-    def keyed_table(self, name: str, schema: StructType, key: Sequence[str], dated_by: str, **options) -> KeyedTable:
-        """A large table of this job's own, partitioned by the day of the SQL expression ``dated_by``."""
+    def keyed_table(
+        self, name: str, schema: StructType, key: Sequence[str], dated_by: str = "NULL", **options
+    ) -> KeyedTable:
+        """A large table of this job's own, in buckets by key within the day of the SQL expression ``dated_by``."""
         return self.warehouse.keyed_table(f"live/{self.name}/{name}", schema, key, F.expr(dated_by), **options)

@@ -1,7 +1,7 @@
 """Live churn and lapse alerts, from one stored row per player with the dates on which they played.
 
 Uniting sets of dates gives the same result however often and in whatever order it is done, so
-these jobs need not recognize a repeated micro-batch.
+these jobs need not recognize a repeated micro-batch. Players are bucketed by id, so rows never move.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,53 +10,60 @@ from pyspark.sql.types import ArrayType
 
 from playtally import schemas
 from playtally.operators import churn, players
-from playtally.schemas import BOOLEAN, DATE, LONG, TEXT
+from playtally.schemas import BOOLEAN, DATE, TEXT
 from playtally.sources.keyed import KeyedTable, held
-from playtally.sources.merge import refresh_changed_days
+from playtally.sources.tables import Table
 from playtally.streaming.job import BatchwiseJob, staged_columns
 
 PLAYERS = schemas.schema(user_id=TEXT, registered=BOOLEAN, install_date=DATE, active_dates=ArrayType(DATE))
-COHORT_COUNTS = schemas.schema(event_date=DATE, installs=LONG, d1_active=LONG, d7_active=LONG, d30_active=LONG)
 ALERT = schemas.schema(last_active_date=DATE, alert_date=DATE, returned_date=DATE)
 PLAYER_ALERTS = schemas.schema(user_id=TEXT, active_dates=ArrayType(DATE), alerts=ArrayType(ALERT))
 
 
-def _latest_day_no(table: KeyedTable, batch: DataFrame) -> int | None:
-    """The greatest event date so far in days since 1970: that of ``batch``, or the one saved with ``table``."""
-    return batch.agg(F.unix_date(F.greatest(F.max("event_date"), _latest_date(table)))).first()[0]
+def _all_active_dates() -> Column:
+    return F.array_union(held("active_dates"), "active_dates")
+
 
+class _PlayerJob(BatchwiseJob):
+    """A job that takes the greatest event date so far for today."""
 
-def _latest_date(table: KeyedTable) -> Column:
-    return F.date_from_unix_date(F.lit(table.progress.get("latest_day_no")))
+    input_schema = staged_columns("user_id", "event_name", "event_date")
 
+    def _advance_today(self, batch: DataFrame) -> None:
+        later = batch.agg(F.max("event_date").alias("event_date")).dropna()
+        later = later.where(F.coalesce(F.col("event_date") > self._today(), F.lit(True)))
+        if not later.isEmpty():
+            self._dates_reached().append(later)
 
-def _all_active_dates() -> Column:
-    return F.array_union("active_dates", held("active_dates"))
+    def _today(self) -> Column:
+        return players.latest_date(self._dates_reached().read())
 
+    def _dates_reached(self) -> Table:
+        return self.table("dates_reached", staged_columns("event_date"))
 
-class LiveChurn(BatchwiseJob):
+
+class LiveChurn(_PlayerJob):
     """Keeps the churn mart current as cohorts mature and late registrations move players between them."""
 
     name = "cohort_churn"
-    input_schema = staged_columns("user_id", "event_name", "event_date")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        records = self.keyed_table("players", PLAYERS, ["user_id"], "install_date", rows_move=True)
+        records = self.keyed_table("players", PLAYERS, ["user_id"])
         united = {
             "registered": F.col("registered") | held("registered"),
             "install_date": F.least("install_date", held("install_date")),
             "active_dates": _all_active_dates(),
         }
-        records.merge(churn.cohort_members(batch), updates=united, latest_day_no=_latest_day_no(records, batch))
-        counts = self.table("cohorts", COHORT_COUNTS)
-        refresh_changed_days(counts, "event_date", records, churn.cohort_counts)
-        self.table("mart", schemas.CHURN_DAILY).replace(churn.with_churn_rates(counts.read(), _latest_date(records)))
+        records.merge(churn.cohort_members(batch), updates=united)
+        self._advance_today(batch)
+        counts = churn.cohort_counts(records.read())
+        self.table("mart", schemas.CHURN_DAILY).replace(churn.with_churn_rates(counts, self._today()))
 
     def result(self) -> DataFrame:
         return self.table("mart", schemas.CHURN_DAILY).read()
 
 
-class LapseAlerts(BatchwiseJob):
+class LapseAlerts(_PlayerJob):
     """Raises an alert when a player has been idle for a week of event time, and notes their return.
 
     The alert that would follow a player's last session is stored ahead of time, and is due once the
@@ -64,20 +71,17 @@ class LapseAlerts(BatchwiseJob):
     """
 
     name = "lapse_alerts"
-    input_schema = staged_columns("user_id", "event_name", "event_date")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        records = self._records()
         played = players.dated_sessions(batch).groupBy("user_id").agg(players.active_dates())
-        records.merge(
+        self._records().merge(
             played.withColumn("alerts", churn.lapses(F.col("active_dates"))),
             updates={"active_dates": _all_active_dates(), "alerts": churn.lapses(_all_active_dates())},
-            latest_day_no=_latest_day_no(records, batch),
         )
+        self._advance_today(batch)
 
     def result(self) -> DataFrame:
-        records = self._records()
-        return records.read().select("user_id", F.inline("alerts")).where(F.col("alert_date") <= _latest_date(records))
+        return self._records().read().select("user_id", F.inline("alerts")).where(F.col("alert_date") <= self._today())
 
     def _records(self) -> KeyedTable:
-        return self.keyed_table("players", PLAYER_ALERTS, ["user_id"], "array_max(active_dates)", rows_move=True)
+        return self.keyed_table("players", PLAYER_ALERTS, ["user_id"])

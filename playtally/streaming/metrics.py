@@ -14,7 +14,8 @@ from playtally.runtime import cached
 from playtally.schemas import DATE, DOUBLE, LONG, MONEY, MONEY_TOTAL, TEXT, UTC_TIME
 from playtally.session import setting
 from playtally.sources.keyed import KeyedTable
-from playtally.sources.merge import add_totals, merge_upsert, refresh_changed_days
+from playtally.sources.merge import add_totals, merge_upsert, with_summary
+from playtally.sources.tables import conform
 from playtally.streaming.job import BatchwiseJob, staged_columns
 
 PLAYER_DAYS = schemas.schema(
@@ -27,6 +28,7 @@ PLAYER_DAYS = schemas.schema(
     ad_revenue_usd=MONEY_TOTAL,
     session_seconds=LONG,
     timed_sessions=LONG,
+    batch_id=LONG,
 )
 COUNTED_VERSIONS = schemas.schema(
     event_id=TEXT, version=LONG, feed_offset=LONG, event_date=DATE, country=TEXT, event_name=TEXT, revenue_usd=MONEY
@@ -44,11 +46,11 @@ class LiveKpis(BatchwiseJob):
     input_schema = staged_columns("user_id", "event_name", "duration_sec", "revenue_usd", "event_date")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        key, totals = PLAYER_DAYS.names[:2], PLAYER_DAYS.names[2:]
+        key, totals = PLAYER_DAYS.names[:2], PLAYER_DAYS.names[2:-1]
         player_days = self.keyed_table("player_days", PLAYER_DAYS, key, "event_date")
-        add_totals(player_days, kpis.player_totals(batch), totals, batch_id)
         mart = self.table("mart", schemas.DAILY_KPIS)
-        refresh_changed_days(mart, "event_date", player_days, kpis.kpis_from_player_days)
+        with cached(kpis.player_totals(batch)) as added:
+            add_totals(with_summary(player_days, mart, "event_date", kpis.kpis_from_player_days), added, totals, batch_id)
 
     def result(self) -> DataFrame:
         return self.table("mart", schemas.DAILY_KPIS).read()
@@ -65,9 +67,9 @@ class CorrectedRevenue(BatchwiseJob):
         earning_name = F.when(is_complete() & ev.named(ev.PURCHASE, ev.AD), F.col("event_name"))
         cleaned = clean_values(batch.withColumn("version", F.col("updated_at"))).withColumn("event_name", earning_name)
         versions = self.keyed_table("versions", COUNTED_VERSIONS, ["event_id"], "event_date", rows_move=True)
+        versions = with_summary(versions, self.table("totals", DAILY_REVENUE), "event_date", self._totals)
         order = ["version", "feed_offset"]
-        merge_upsert(versions, dedup_latest(versions.conform(cleaned), order), order)
-        refresh_changed_days(self.table("totals", DAILY_REVENUE), "event_date", versions, self._totals)
+        merge_upsert(versions, dedup_latest(conform(cleaned, COUNTED_VERSIONS), order), order)
 
     @staticmethod
     def _totals(versions: DataFrame) -> DataFrame:

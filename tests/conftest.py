@@ -7,6 +7,8 @@ import pytest
 from playtally.jobs.warehouse import Warehouse
 from playtally.session import build_session
 
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,7 +20,9 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Duser.language=tr -Dderby.system.home={scratch}",
+            # Tiny jobs end before the optimizing compiler pays off, and before a listing job would.
+            "spark.driver.extraJavaOptions": f"-Duser.language=tr -Dderby.system.home={scratch} {QUICK_COMPILER}",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(scratch),
         },

@@ -1,8 +1,6 @@
 """The command line, from an empty folder to exports and dashboard pages."""
 
 import shutil
-from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 
@@ -10,10 +8,11 @@ from playtally import schemas
 from playtally.cli import main
 from playtally.jobs.dashboard import PAGES
 from playtally.jobs.warehouse import Warehouse
-from playtally.plans import loads, marts, streams
+from playtally.operators import kpis
+from playtally.plans import levels, loads, marts, streams
 from playtally.plans.catalogue import QUERIES
 from playtally.sources.csv import read_export
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_rows
 
 # One panel of each dashboard page, and the named query that it must agree with.
 PANELS = {
@@ -76,19 +75,13 @@ def test_queries_run_over_a_warehouse_as_over_a_snapshot(spark, adopted, snapsho
 )
 def test_a_table_is_exported_by_name(spark, adopted, snapshot, tmp_path, table, schema, sql):
     playtally("export", adopted, table, tmp_path)
-    assert_matches_sql(read_export(spark, str(tmp_path), schema), sql, snapshot)
+    assert_matches_sql(read_export(spark, str(tmp_path), table, schema), sql, snapshot)
 
 
-def test_loads_go_on_from_adopted_marks_and_superseded_paths_can_go(spark, copy, snapshot, capsys):
+def test_loads_go_on_from_adopted_marks(spark, copy, snapshot):
     playtally("load-staging", copy)
     playtally("load-raw", copy, "--messages", snapshot / "not yet")
     playtally("load-raw", copy, "--messages", snapshot / "topic_messages.parquet")
-    playtally("compact", copy)
-    playtally("superseded", copy)
-    paths = [Path(urlparse(line).path) for line in capsys.readouterr().out.splitlines()]
-    assert paths
-    for path in paths:
-        shutil.rmtree(path) if path.is_dir() else path.unlink()
     warehouse = Warehouse(spark, str(copy))
     assert_matches_sql(warehouse.staged_events(), loads.LOAD_STAGING_INCREMENT_SQL, snapshot)
     assert_matches_sql(warehouse.raw_events(), loads.LOAD_RAW_INCREMENT_SQL, snapshot)
@@ -103,3 +96,26 @@ def test_a_stream_is_drained_and_its_result_read(spark, snapshot, tmp_path):
     playtally("stream", tmp_path, "ingest_health", "--folder", snapshot / "topic_messages.parquet")
     playtally("live", tmp_path, "ingest_health", "--output", tmp_path / "report")
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/report"), streams.STREAM_INGEST_HEALTH_SQL, snapshot)
+
+
+def test_a_date_is_chosen_from_those_that_the_levels_page_lists(spark, adopted, snapshot, tmp_path):
+    playtally("dashboard", adopted, "levels", "--output", tmp_path / "all")
+    dates = spark.read.parquet(f"{tmp_path}/all/dates")
+    assert_matches_sql(dates, levels.LEVEL_FUNNEL_DATES_SQL, snapshot)
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/all/funnel"), levels.LEVEL_FUNNEL_OVERALL_SQL, snapshot)
+    chosen = dates.first().event_date
+    playtally("dashboard", adopted, "levels", "--date", chosen, "--output", tmp_path / "one")
+    of_that_date = f"FROM ({marts.MART_LEVEL_FUNNEL_DAILY_SQL}) WHERE event_date = '{chosen}'"
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/one/funnel"), of_that_date, snapshot)
+
+
+def test_a_stream_follows_the_new_events_of_the_staging_loads(spark, adopted, copy, tmp_path):
+    for _ in range(2):
+        playtally("load-staging", copy, "--change-feed", tmp_path / "feed")
+        playtally("stream", copy, "daily_kpis", "--changes", tmp_path / "feed")
+    playtally("live", copy, "daily_kpis", "--output", tmp_path / "live")
+    playtally("sql", copy, "SELECT * FROM staging.game_events", "--output", tmp_path / "after")
+    before = Warehouse(spark, str(adopted)).staged_events()
+    inserted = spark.read.parquet(f"{tmp_path}/after").join(before, "event_id", "left_anti")
+    assert not inserted.isEmpty()
+    assert_rows(spark.read.parquet(f"{tmp_path}/live"), kpis.daily_kpis(inserted))

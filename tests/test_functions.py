@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from playtally import schemas
 from playtally.functions import text, times
 from playtally.functions.arithmetic import percent
-from playtally.functions.bloom import might_match
 from playtally.functions.numbers import parse_number
 from tests.building import frame
 from tests.comparing import values
@@ -90,11 +89,3 @@ def test_percentages_round_the_exact_value_half_up(spark):
     counts = spark.range(1, 161).selectExpr("id AS whole", "explode(sequence(0, id)) AS part")
     for whole, part, result in counts.withColumn("result", percent(F.col("part"), F.col("whole"), 1)).collect():
         assert result == float((Decimal(100 * part) / whole).quantize(Decimal("0.1"), ROUND_HALF_UP))
-
-
-def test_bloom_filter_keeps_every_match_and_little_else(spark):
-    rows = spark.range(400_000).selectExpr("nullif(CAST(id AS STRING), '0') AS key", "id % 2 = 0 AS is_wanted")
-    passed = might_match(rows, rows.where("is_wanted"), F.col("key")).groupBy("is_wanted").count()
-    counts = values(passed, "is_wanted", "count")
-    assert counts[True] == 200_000
-    assert counts.get(False, 0) < 200

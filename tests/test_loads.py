@@ -1,25 +1,27 @@
 """The batch loads: what they take, what they set aside, and how they go on after a stop."""
 
+import re
 from dataclasses import replace
 from decimal import Decimal
 
 import pytest
 
 from playtally import schemas
-from playtally.jobs import marts, raw, staging
+from playtally.jobs import catalog, marts, raw, staging
 from playtally.jobs.stages import run_stages
 from playtally.jobs.warehouse import RAW_LOADER, STAGING_LOADER, without_source
-from playtally.operators import kpis
+from playtally.operators import kpis, levels
 from playtally.operators.cleaning import clean_events
 from playtally.operators.cursor import incremental_scan
 from playtally.operators.quality import KeyCheckError
 from playtally.operators.versions import stage_events
+from playtally.sources import files
 from playtally.sources.keyed import KeyedTable
 from playtally.sources.load_state import LoadState
 from playtally.sources.tables import Table
 from playtally.sources.topic import folder_stream
-from tests.building import DAY_MS, START_MS, day, deliver, event, frame, message, raw_event, staged
-from tests.comparing import assert_rows, values
+from tests.building import DAY_MS, START, START_MS, day, deliver, event, frame, message, raw_event, staged
+from tests.comparing import assert_rows, plan_of, values
 
 
 class Stop(Exception):
@@ -69,7 +71,8 @@ def test_marks_only_rise_and_are_kept_per_loader(spark, tmp_path):
         LoadState(spark, str(tmp_path), base).advance("a/b *", loaded_up_to)
     state = LoadState(spark, str(tmp_path), base)
     assert values(state.read(), "asset_key", "last_updated_at") == {"a/b *": 9, "other": 5}
-    assert (state.mark("a/b *"), state.mark("unknown"), len(state.superseded())) == (9, 0, 1)
+    assert (state.mark("a/b *"), state.mark("unknown")) == (9, 0)
+    assert values(spark.read.parquet(state.path), "asset_key", "last_updated_at") == {"a/b *": 9}
 
 
 def test_a_raw_load_skips_what_is_too_late_and_can_be_repeated(spark, warehouse):
@@ -141,22 +144,70 @@ def test_a_failed_key_check_stops_every_refresh_before_the_marts(spark, warehous
 @pytest.mark.parametrize("faulty", [[{"event_id": "twin"}] * 2, [{"event_id": None}], [{"user_id": None}]])
 def test_the_check_of_an_increment_finds_its_faults(spark, warehouse, faulty):
     staging.load_staging(warehouse, raw_rows(spark, raw_event("a")))
-    table, incoming = warehouse.staging(), staged(spark, [event("u", "session_start") | row for row in faulty])
-    with pytest.raises(KeyCheckError), staging.key_checks(table, incoming):
-        table.merge(without_source(incoming))
-
-
-@pytest.mark.parametrize("owner, step", [(LoadState, "advance"), (staging, "require_valid_keys"), (Table, "replace")])
+    incoming = staged(spark, [event("u", "session_start") | row for row in faulty])
+    with pytest.raises(KeyCheckError):
+        staging.store_events(warehouse, without_source(incoming))
+    assert_rows(warehouse.staged_events().select("event_id"), [("a",)])
+
+
+@pytest.mark.parametrize(
+    "owner, step",
+    [
+        (staging, "require_valid_keys"),
+        (KeyedTable, "_empty"),
+        (files, "move_into"),
+        (LoadState, "advance"),
+        (Table, "replace"),
+    ],
+)
 def test_a_refresh_finishes_after_a_stop_at_any_step(spark, warehouse, monkeypatch, owner, step):
-    moved = raw_event("a", 5, event_ts=START_MS + DAY_MS)
+    moved, feed = raw_event("a", 5, event_ts=START_MS + DAY_MS), f"{warehouse.root}/feed"
     before = staged(spark, [event("u", "session_start", event_id="a")])
-    warehouse = replace(warehouse, base_raw=raw_rows(spark, moved), base_staging=before)
+    warehouse = replace(warehouse, base_raw=raw_rows(spark, moved), base_staging=before, change_feed=feed)
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(owner, step, stop)
         run_stages(warehouse, lookback_ms=0)
     run_stages(warehouse, lookback_ms=0)
     assert values(marts.read_mart(warehouse, "daily_kpis"), "event_date", "sessions") == {day(1): 1}
     assert warehouse.load_state().mark(STAGING_LOADER) == START_MS + 5
+    published = values(spark.read.parquet(feed), "change_type", "event_date")
+    assert published == {"update_before": day(0), "update_after": day(1)}
+
+
+def test_plain_sql_finds_the_current_rows_under_the_tables_names(spark, warehouse):
+    catalog.register_tables(warehouse)
+    assert_rows(catalog.inventory(spark).groupBy("row_count", "null_count").count(), [(0, 0, 61)])
+    raw.load_raw(warehouse, frame(spark, schemas.MESSAGES, [message(0, raw_event("a", 1))]))
+    run_stages(warehouse, ["staging", "marts"])
+    assert_rows(spark.sql("SELECT event_id, event_date FROM staging.game_events"), [("a", day(0))])
+    assert_rows(spark.sql("SELECT sessions FROM marts.daily_kpis"), [(1,)])
+    assert_rows(spark.table("meta.load_state"), [(RAW_LOADER, START_MS + 1), (STAGING_LOADER, START_MS + 1)])
+    one_day = levels.level_funnel_for_date(levels.level_funnel_daily(warehouse.staged_events()), day(0))
+    assert re.search(r"PartitionFilters: .*event_date#\d+ = 2026-01-01", plan_of(one_day))
+
+
+def test_refreshed_marts_equal_rebuilt_ones_without_reading_untouched_days(spark, warehouse, monkeypatch):
+    def store(**events):
+        rows = [row | {"event_id": name, "updated_at": START} for name, row in events.items()]
+        staging.store_events(warehouse, without_source(staged(spark, rows)))
+
+    store(
+        a=event("u", "user_register"),
+        b=event("u", "user_register", on=1),
+        c=event("u", "session_start", on=2),
+        d=event("v", "user_register", on=None),
+        e=event("w", "user_register", on=None),
+    )
+    marts.refresh_marts(warehouse)
+    store(a=event("v", "session_start", on=8), e=event("w", "user_register", on=3))
+    with monkeypatch.context() as patch:
+        patch.setattr(KeyedTable, "read", stop)
+        marts.refresh_marts(warehouse)
+    cohorts = marts.read_mart(warehouse, "churn_daily").select("event_date", "installs", "d1_active")
+    assert_rows(cohorts, [(day(1), 1, 1), (day(3), 1, 0), (None, 1, None)])
+    for name, mart in marts.MARTS.items():
+        assert_rows(marts.read_mart(warehouse, name), mart.build(warehouse.staged_events()))
+    assert warehouse.stale_days().read().isEmpty()
 
 
 def test_a_warehouse_grows_from_nothing_run_by_run(spark, warehouse, tmp_path):

@@ -42,6 +42,7 @@ def test_query(checks, name, tables):
         ("mart_daily_kpis", lambda row: row.event_date or date.max),
         ("mart_level_funnel_daily", lambda row: (row.event_date or date.max, row.level)),
         ("mart_churn_daily", lambda row: row.event_date or date.max),
+        ("level_funnel_dates", lambda row: row.event_date),
         ("level_funnel_for_date", lambda row: row.level),
         ("event_distribution", lambda row: -row.cnt),
         ("revenue_by_country", lambda row: -row.revenue),

@@ -19,7 +19,7 @@ from playtally.sources.files import read_or_empty
 from playtally.sources.jdbc import Database, read_increment
 from playtally.sources.merge import merge_upsert
 from playtally.sources.topic import as_messages
-from tests.building import START_MS, event, frame, raw_event, staged
+from tests.building import START_MS, event, frame, message, raw_event, staged
 from tests.comparing import assert_rows, plan_of
 
 ODD_TEXTS = ['a,"b"', "back\\slash\\", "two\nlines", "cr\r\nlf", "lone\rreturn", " padded ", "NA", "#ü", "x" * 20_000]
@@ -34,24 +34,27 @@ def test_an_export_is_standard_csv_newest_first_and_reads_back_exactly(spark, tm
     rows = [event("u", "e", minute=-n - 1e-6, usd="0.000001", device_model=text) for n, text in enumerate(ODD_TEXTS)]
     events = latest_events(staged(spark, rows))
     texts = []
-    for part in sorted(Path(export_csv(events, str(tmp_path))).glob("*.csv")):
+    for part in sorted(Path(export_csv(events, str(tmp_path), "events")).glob("*.csv")):
         with part.open(newline="", encoding="utf-8") as lines:
             reader = csv.DictReader(lines)
             assert reader.fieldnames == schemas.STAGED_EVENTS.names
             texts += [row["device_model"] for row in reader]
     assert texts == ODD_TEXTS
-    assert_rows(read_export(spark, str(tmp_path), schemas.STAGED_EVENTS), events)
+    assert_rows(read_export(spark, str(tmp_path), "events", schemas.STAGED_EVENTS), events)
 
 
-def test_only_the_newest_complete_export_is_read(spark, tmp_path):
+def test_an_export_replaces_the_one_before_and_nothing_else(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("kept")
     for user in ("first", "second"):
-        export_csv(staged(spark, [event(user, "e")]), str(tmp_path))
-    (tmp_path / "export-000003").mkdir()
-    assert_rows(read_export(spark, str(tmp_path), schemas.STAGED_EVENTS).select("user_id"), [("second",)])
+        path = export_csv(staged(spark, [event(user, "e")]), str(tmp_path), "events")
+    assert_rows(spark.read.csv(path, header=True).select("user_id"), [("second",)])
+    export_csv(staged(spark, []), str(tmp_path), "events")
+    assert read_export(spark, str(tmp_path), "events", schemas.STAGED_EVENTS).isEmpty()
+    assert (list(tmp_path.rglob("*.csv")), (tmp_path / "notes.txt").read_text()) == ([], "kept")
 
 
 def test_an_empty_result_writes_no_file(spark, tmp_path):
-    assert export_csv(staged(spark, []), str(tmp_path)) is None
+    assert export_csv(staged(spark, []), str(tmp_path), "events") is None
     assert list(tmp_path.iterdir()) == []
 
 
@@ -87,6 +90,19 @@ def test_staging_is_loaded_from_the_database(spark, database, warehouse, tmp_pat
     assert warehouse.load_state().mark("finance") == START_MS + 10**9
 
 
+def test_raw_is_loaded_from_a_landing_table_once_it_exists(spark, database, warehouse):
+    command = ["load-raw", warehouse.root, "--jdbc", database.url, "landed"]
+    main(command)
+    assert warehouse.raw_events().isEmpty()
+    payloads = {-20_000: raw_event("a", 1), 0: raw_event("b", 2), 1: "{cut short", 50_000: raw_event("a", 3)}
+    messages = frame(spark, schemas.MESSAGES, [message(*numbered) for numbered in payloads.items()])
+    messages.toDF(*map(str.upper, messages.columns)).write.jdbc(database.url, "landed")
+    for _ in range(2):
+        main(command)
+    assert_rows(warehouse.raw_events().select("event_id", "updated_at"), [("a", START_MS + 3), ("b", START_MS + 2)])
+    assert_rows(warehouse.rejected_messages().read().drop("reason"), messages.where("msg_offset = 1"))
+
+
 def test_a_load_sees_the_database_as_it_was_at_one_reading(spark, database, warehouse, monkeypatch):
     def insert(row):
         rows = frame(spark, schemas.RAW_EVENTS, [row])

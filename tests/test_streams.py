@@ -11,7 +11,8 @@ from pyspark.errors import StreamingQueryException
 from playtally import schemas
 from playtally.plans import streams
 from playtally.plans.workspace import workspace
-from playtally.sources.tables import StoredTable
+from playtally.sources.keyed import KeyedTable
+from playtally.sources.tables import Table
 from playtally.sources.topic import folder_stream
 from playtally.streaming import behaviour, ingest, lifecycle, metrics
 from playtally.streaming.replay import replay
@@ -37,7 +38,7 @@ def stream_in_disorder(spark, job_type, folder: Path) -> None:
     tables, (table, sql) = awkward_tables(seed=2), JOBS[job_type]
     data_dir = write_snapshot(folder, tables)
     rows = random.Random(0).sample(tables[table], len(tables[table]))
-    warehouse = replace(workspace(spark, data_dir, raw=True, staging=True), max_recent_rows=60)
+    warehouse = replace(workspace(spark, data_dir, raw=True, staging=True), buckets=2)
 
     class Crashing(job_type):
         def apply(self, batch, batch_id):
@@ -70,16 +71,21 @@ def test_disorder_and_repeats_do_no_harm(runs, job):
 
 @pytest.mark.parametrize("job_type", [metrics.LiveKpis, lifecycle.LiveChurn, behaviour.SessionPairing])
 def test_a_stop_between_two_tables_of_a_micro_batch_is_made_up_for(spark, warehouse, monkeypatch, job_type):
-    job, publish, written = job_type(warehouse), StoredTable._publish, []
+    job, written = job_type(warehouse), []
     batch = staged(spark, [event("u", "user_register"), event("u", "session_start", session_id="s")])
 
-    def publish_once(table, *arguments, **changes):
-        if written:
-            raise RuntimeError("stopped")
-        written.append(publish(table, *arguments, **changes))
+    def only_if_first(write):
+        def guarded(table, *arguments, **options):
+            if written:
+                raise RuntimeError("stopped")
+            written.append(table)
+            write(table, *arguments, **options)
+
+        return guarded
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-        patch.setattr(StoredTable, "_publish", publish_once)
+        patch.setattr(KeyedTable, "merge", only_if_first(KeyedTable.merge))
+        patch.setattr(Table, "replace", only_if_first(Table.replace))
         job.apply(batch, 0)
     job.apply(batch, 0)
     undisturbed = job_type(replace(warehouse, root=f"{warehouse.root}-undisturbed"))
@@ -96,7 +102,7 @@ def test_a_late_event_unites_two_visits_across_midnight(spark, warehouse):
 
 
 def test_a_visit_of_many_days_goes_on(spark, warehouse):
-    job = behaviour.PlayVisits(replace(warehouse, max_recent_rows=0))
+    job = behaviour.PlayVisits(warehouse)
     for batch_id, half_hours in enumerate((range(10), range(10, 300), [300])):
         job.apply(staged(spark, [event("guest", None, minute=30 * n) for n in half_hours]), batch_id)
     assert_rows(job.result().select("events"), [(301,)])

@@ -3,162 +3,155 @@
 import random
 import re
 import shutil
-from pathlib import Path
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from playtally import schemas
-from playtally.sources import keyed
 from playtally.sources.keyed import KeyedTable
-from playtally.sources.merge import add_missing, add_totals, merge_upsert, refresh_changed_days
-from playtally.sources.tables import Table, superseded
-from tests.building import day, deliver, frame
+from playtally.sources.merge import add_missing, add_totals, merge_upsert, with_summary
+from playtally.sources.tables import Table
+from tests.building import day, frame
 from tests.comparing import assert_rows, plan_of, values
 
 ROWS = schemas.schema(id=schemas.TEXT, date=schemas.DATE, version=schemas.LONG, amount=schemas.LONG)
 
 
-def as_dicts(*tuples):
-    return [dict(zip(ROWS.names, row)) for row in tuples]
-
-
 def rows(spark, *tuples):
-    return frame(spark, ROWS, as_dicts(*tuples))
+    return frame(spark, ROWS, [dict(zip(ROWS.names, row)) for row in tuples])
 
 
 def open_table(spark, folder, **options) -> KeyedTable:
     return KeyedTable(spark, str(folder / "table"), ROWS, ["id"], F.col("date"), **{"rows_move": True} | options)
 
 
-def test_a_replaced_table_does_not_disturb_a_running_reader(spark, tmp_path):
-    table = Table(spark, str(tmp_path), ROWS)
-    assert (table.read().schema, table.read().count()) == (ROWS, 0)
-    table.replace(rows(spark, ("old",)))
-    reader = table.read()
-    table.replace(rows(spark, ("new",)), position=7)
-    reopened = Table(spark, str(tmp_path), ROWS)
-    assert (reader.first().id, reopened.read().first().id, reopened.progress) == ("old", "new", {"position": 7})
+def data_files(folder) -> set:
+    return set(folder.rglob("*.parquet"))
 
 
-def test_a_failed_write_changes_nothing(spark, tmp_path):
-    table = Table(spark, str(tmp_path), ROWS)
+def stop(*_):
+    raise RuntimeError("stopped")
+
+
+def test_a_replaced_table_is_plain_parquet_and_may_be_made_from_itself(spark, tmp_path):
+    table = Table(spark, f"{tmp_path}/mart", ROWS)
+    assert (table.read().schema, table.read().count()) == (ROWS, 0)
     table.replace(rows(spark, ("old",)))
-    with pytest.raises(Exception, match="lost"):
-        table.replace(table.read().withColumn("amount", F.raise_error(F.lit("lost"))), position=1)
-    reopened = Table(spark, str(tmp_path), ROWS)
-    assert (reopened.read().first().id, reopened.progress) == ("old", {})
+    table.replace(table.read().withColumn("id", F.upper("id")))
+    assert_rows(spark.read.parquet(table.path).select("id"), [("OLD",)])
 
 
-def test_a_second_writer_fails_instead_of_undoing_the_first(spark, tmp_path):
-    first, second = open_table(spark, tmp_path), open_table(spark, tmp_path)
-    first.merge(rows(spark, ("a",)))
-    with pytest.raises(FileExistsError):
-        second.merge(rows(spark, ("b",)))
-    assert_rows(open_table(spark, tmp_path).read().select("id"), [("a",)])
+def test_a_failed_write_changes_nothing(spark, tmp_path):
+    whole, keyed = Table(spark, f"{tmp_path}/mart", ROWS), open_table(spark, tmp_path)
+    for table, write in ((whole, whole.replace), (keyed, keyed.merge)):
+        write(rows(spark, ("old",)))
+        before = data_files(tmp_path)
+        with pytest.raises(Exception, match="lost"):
+            write(table.read().withColumn("amount", F.raise_error(F.lit("lost"))))
+        assert (table.read().first().id, data_files(tmp_path)) == ("old", before)
 
 
-@pytest.mark.parametrize("max_recent_rows", [1000, 24, 0])
-def test_upserts_agree_with_a_dictionary_however_often_days_are_rewritten(spark, tmp_path, max_recent_rows):
-    draw, ids, days = random.Random(max_recent_rows), ["", *map(str, range(50))], [None, *map(day, range(5))]
+def test_upserts_agree_with_a_dictionary_while_the_buckets_change(spark, tmp_path):
+    draw, ids, days = random.Random(0), ["", *map(str, range(50))], [None, *map(day, range(5))]
 
     def drawn(count):
         versions = [None, 1, 2, 3]
         return [(key, draw.choice(days), draw.choice(versions), draw.randrange(99)) for key in draw.sample(ids, count)]
 
-    start = drawn(25)
+    start, followed = drawn(25), []
     expected = {row[0]: row for row in start}
-    options = {"base": rows(spark, *start), "max_recent_rows": max_recent_rows}
-    for _ in range(4):
-        table, incoming, changed = open_table(spark, tmp_path, **options), drawn(20), set()
-        before = table.version
+    for buckets in (1, 4, 4, 2):
+        table = open_table(spark, tmp_path, base=rows(spark, *start), buckets=buckets, follow=followed.append)
+        incoming, changed = drawn(20), set()
         merge_upsert(table, rows(spark, *incoming), ["version"])
         for row in incoming:
             stored = expected.get(row[0], row)
             if (row[2] or 0) >= (stored[2] or 0):
                 expected[row[0]] = row
                 changed |= {row[1], stored[1]}
-        assert table.days_changed_after(before) == changed
-        assert_rows(table.read(), expected.values())
+        assert followed.pop().days == changed
+        assert_rows(spark.read.parquet(table.path).select(ROWS.names), expected.values())
     assert_rows(table.read_days({None, day(1)}), [row for row in expected.values() if row[1] in (None, day(1))])
     assert_rows(table.read_from(day(4)), [row for row in expected.values() if row[1] in (None, day(4))])
-
-    for path in map(Path, superseded(spark, table.path)):
-        shutil.rmtree(path) if path.is_dir() else path.unlink()
-    assert superseded(spark, table.path) == []
-    table = open_table(spark, tmp_path, **options)
-    table.compact()
-    assert_rows(table.read(), expected.values())
+    assert data_files(tmp_path) == data_files(tmp_path / "table")
 
 
-def test_a_moved_row_leaves_nothing_under_its_old_day(spark, tmp_path):
-    table = open_table(spark, tmp_path, base=rows(spark, ("a", day(0), 1)))
+@pytest.mark.parametrize("old_day", [day(0), None])
+def test_a_moved_row_leaves_nothing_under_its_old_day(spark, tmp_path, old_day):
+    table = open_table(spark, tmp_path)
+    table.merge(rows(spark, ("a", old_day, 1)))
     merge_upsert(table, rows(spark, ("a", day(1), 2)), ["version"])
-    assert table.read_days({day(0)}).count() == 0
-    table.compact()
-    assert table.read_days({day(0)}).count() == 0
-    assert_rows(table.read(), [("a", day(1), 2, None)])
+    assert table.read_days({old_day}).count() == 0
+    assert_rows(spark.read.parquet(table.path).select(ROWS.names), [("a", day(1), 2, None)])
 
 
-def test_scattered_corrections_write_only_themselves(spark, tmp_path):
-    history = spark.range(3000).selectExpr("id", "date_from_unix_date(id % 10) AS date", "1 AS version", "0 AS amount")
-    table = open_table(spark, tmp_path)
+def test_only_partitions_with_a_real_change_are_rewritten(spark, tmp_path):
+    history = spark.range(3000).selectExpr("id", "date_from_unix_date(id % 5) AS date", "1 AS version", "0 AS amount")
+    table = open_table(spark, tmp_path, buckets=4)
     table.merge(history)
-    table.compact()
-    settled = set(table.read().inputFiles())
-    merge_upsert(table, history.where("id < 10").withColumn("amount", F.lit(1)), ["version"])
-    assert spark.read.parquet(*set(table.read().inputFiles()) - settled).count() == 10
-    assert values(table.read().groupBy("amount").count(), "amount", "count") == {0: 2990, 1: 10}
-    assert len(settled.intersection(table.read_days({day(-20454)}).inputFiles())) == 1
-
-
-def test_a_lookup_reads_only_the_columns_that_decide(spark, tmp_path, monkeypatch):
-    deliver(tmp_path / "base", ROWS, as_dicts(("a", day(0), 1, 5)))
-    table = open_table(spark, tmp_path, base=spark.read.parquet(f"{tmp_path}/base"))
-    plans, write = [], table._write
-    monkeypatch.setattr(table, "_write", lambda written: plans.append(plan_of(written)) or write(written))
+    before = data_files(tmp_path)
+    merge_upsert(table, history.withColumn("amount", F.expr("int(id = 7)")), ["version"])
+    assert (len(before), len(before - data_files(tmp_path)), len(data_files(tmp_path) - before)) == (20, 1, 1)
+    assert values(table.read().groupBy("amount").count(), "amount", "count") == {0: 2999, 1: 1}
+
+
+def test_the_one_scan_of_all_partitions_reads_only_keys(spark, tmp_path, monkeypatch):
+    table, plans, frame_type = open_table(spark, tmp_path), [], type(rows(spark))
+    table.merge(rows(spark, ("a", day(0), 1, 5)))
+    collect = frame_type.collect
+    monkeypatch.setattr(frame_type, "collect", lambda read: plans.append(plan_of(read)) or collect(read))
     merge_upsert(table, rows(spark, ("a", day(0), 2, 6)), ["version"])
-    assert re.findall("ReadSchema: (.*)", plans[0]) == ["struct<id:string,date:date,version:bigint>"]
+    assert re.findall("ReadSchema: (.*)", plans[0]) == ["struct<id:string>"]
 
 
-def test_replaced_keys_beyond_the_broadcast_limit_are_still_hidden(spark, tmp_path, monkeypatch):
-    table = open_table(spark, tmp_path, base=rows(spark, ("a", day(0), 1), ("b", day(0), 1)))
-    merge_upsert(table, rows(spark, ("a", day(0), 2)), ["version"])
-    monkeypatch.setattr(keyed, "MAX_BROADCAST_KEY_BYTES", 0)
-    assert values(table.read(), "id", "version") == {"a": 2, "b": 1}
+def test_a_merge_that_lost_a_partition_half_way_is_finished_by_the_next(spark, tmp_path, monkeypatch):
+    table = open_table(spark, tmp_path)
+    table.merge(rows(spark, ("a", day(0), 1), ("bystander", day(0), 1)))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(KeyedTable, "_overwrite", stop)
+        table.merge(rows(spark, ("a", day(1), 2)))
+    shutil.rmtree(tmp_path / "table" / f"day={day(0)}")
+    with pytest.raises(RuntimeError, match="has not finished"):
+        table.require_settled()
+    for version in (3, 4):
+        table.merge(rows(spark, (f"new {version}", day(1), version)))
+    table.require_settled()
+    assert values(table.read(), "id", "version") == {"a": 2, "bystander": 1, "new 3": 3, "new 4": 4}
 
 
 def test_adding_the_same_rows_again_changes_nothing(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ROWS, ["id", "date"], F.col("date"), max_recent_rows=0)
+    table = KeyedTable(spark, f"{tmp_path}/table", ROWS, ["id", "date"], F.col("date"))
     copies = rows(spark, (None, None), (None, None), ("a", None), ("a", day(0)))
     add_missing(table, copies)
-    version = table.version
+    before = data_files(tmp_path)
     add_missing(table, copies)
-    assert (table.days_changed_after(version), table.read().count()) == (set(), 3)
+    assert (data_files(tmp_path), table.read().count()) == (before, 3)
 
 
 def test_totals_are_added_once_per_micro_batch(spark, tmp_path):
-    table = open_table(spark, tmp_path, rows_move=False)
+    table = replace(open_table(spark, tmp_path, rows_move=False), schema=schemas.schema(*ROWS, batch_id=schemas.LONG))
     add_totals(table, rows(spark, ("a", None, 0, 1), ("b", None, 0, None), ("c", None, 0, None)), ["amount"], 0)
     for _ in range(2):
         add_totals(table, rows(spark, ("a", None, 0, 2), ("b", None, 0, 5), ("c", None, 0, None)), ["amount"], 1)
     assert values(table.read(), "id", "amount") == {"a": 3, "b": 5, "c": None}
-    with pytest.raises(ValueError, match="checkpoint is only at 0"):
-        add_totals(table, rows(spark), ["amount"], 0)
+    with pytest.raises(Exception, match="checkpoint is only at 0"):
+        add_totals(table, rows(spark, ("a", None, 0, 2)), ["amount"], 0)
 
 
-def test_a_summary_catches_up_by_reading_only_the_changed_days(spark, tmp_path):
-    source = open_table(spark, tmp_path, base=rows(spark, ("a", day(0)), ("b", day(1)), ("c", day(2))))
+def test_a_summary_reads_only_the_changed_days_and_catches_up_after_a_stop(spark, tmp_path):
+    source = open_table(spark, tmp_path)
     summary, read = Table(spark, f"{tmp_path}/summary", schemas.schema(date=schemas.DATE, count=schemas.LONG)), []
 
     def summarize(some):
         read.append(source.days_of(some))
         return some.groupBy("date").count()
 
-    refresh_changed_days(summary, "date", source, summarize)
-    source.merge(rows(spark, ("a", day(1))))
-    source.merge(rows(spark, ("d", None)))
+    summarized = with_summary(source, summary, "date", summarize)
+    summarized.merge(rows(spark, ("a", day(0)), ("b", day(1)), ("c", day(2))))
+    with pytest.raises(RuntimeError, match="stopped"):
+        with_summary(source, summary, "date", stop).merge(rows(spark, ("a", day(1))))
     for _ in range(2):
-        refresh_changed_days(summary, "date", source, summarize)
+        summarized.merge(rows(spark, ("d", None)))
     assert values(summary.read(), "date", "count") == {day(1): 2, day(2): 1, None: 1}
-    assert read == [{day(0), day(1), day(2)}, {day(1), None}]
+    assert read == [{day(0), day(1), day(2)}, {day(1)}, {None}]
