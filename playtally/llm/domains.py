@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.llm import adam
@@ -39,7 +39,7 @@ def train_domain_classifier(
     labels: DataFrame,
     *,
     max_labelled: int = 8_000,
-    telling_words: int = 256,
+    words_per_domain: int = 192,
     seed: int = 0,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -59,7 +59,7 @@ def train_domain_classifier(
     if not sizes:
         return DomainClassifier([], np.empty(0, np.uint64), np.empty((0, 0)))
 
-    words = _telling_words(examples, sizes, telling_words)
+    words = _telling_words(examples, sizes, words_per_domain)
     described = with_computed(
         examples, lambda t: (list_array(list(_features(t, words)[1]), np.float32),), "features array<float>", "text"
     )
@@ -69,8 +69,8 @@ def train_domain_classifier(
     return DomainClassifier(domains.tolist(), words, _fit(features, np.eye(len(domains))[answers], seed))
 
 
-def _telling_words(examples: DataFrame, sizes: dict[str, int], most: int) -> np.ndarray:
-    """The words whose holders' domains differ most from chance, by the G statistic."""
+def _telling_words(examples: DataFrame, sizes: dict[str, int], per_domain: int) -> np.ndarray:
+    """For each domain the words whose holders belong to it most surprisingly often, by the G statistic."""
 
     def distinct_words(texts: pa.Array) -> tuple[pa.Array]:
         hashes, counts = word_hashes(texts)
@@ -80,10 +80,16 @@ def _telling_words(examples: DataFrame, sizes: dict[str, int], most: int) -> np.
     held = with_computed(examples, distinct_words, "words array<long>", "text")
     counts = held.select("domain", F.explode("words").alias("word")).groupBy("word", "domain").count()
     shares = F.create_map(*(F.lit(x) for domain, size in sizes.items() for x in (domain, size / sum(sizes.values()))))
-    count, total = F.col("count"), F.sum("count")
-    surprise = F.sum(count * F.log(count / shares[F.col("domain")])) - total * F.log(total)
-    best = counts.groupBy("word").agg(F.round(surprise, 6).alias("surprise")).orderBy(F.desc("surprise"), "word")
-    return np.sort(np.array([row.word for row in best.limit(most).collect()], np.int64).view(np.uint64))
+    count, total, expected = F.col("count"), F.col("total"), F.col("total") * shares[F.col("domain")]
+    elsewhere = F.when(count < total, (total - count) * F.log((total - count) / (total - expected))).otherwise(0)
+    by_surprise = Window.partitionBy("domain").orderBy(-(count * F.log(count / expected) + elsewhere), "word")
+    best = (
+        counts.withColumn("total", F.sum("count").over(Window.partitionBy("word")))
+        .where(count > expected)
+        .withColumn("rank", F.row_number().over(by_surprise))
+        .where(F.col("rank") <= per_domain)
+    )
+    return np.unique(np.array([row.word for row in best.collect()], np.int64).view(np.uint64))
 
 
 def _features(texts: pa.Array, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
