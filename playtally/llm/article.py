@@ -13,6 +13,8 @@ from playtally.llm.wrappers import FLOW, HEADINGS, Term
 # How much more a block that the markup calls the article counts, and how much less one of many records.
 _ARTICLE_FACTOR, _HEADLINE_FACTOR, _RECORD_FACTOR = 50, 3, 0.2
 _LEAST_SHARE, _MOST_LOOSE_SHARE = 0.5, 0.15
+# More varying text than the tagline under the name of a site.
+_ARTICLE_CHARS = 120
 # Blocks that belong to the article as a whole or not at all.
 _UNDIVIDED = FLOW | {"table", "thead", "tbody", "tr", "td", "th"}
 
@@ -43,12 +45,29 @@ class _Block:
                 self.weight += child.weight * (_RECORD_FACTOR if child.is_record else 1)
         if self.element.tag in ("article", "main"):
             self.weight *= _ARTICLE_FACTOR
+        if self.is_record and self._has_fields():
+            self.prose = 0
         if self.furniture and ("main" in self.landmarks or self._wraps_an_article()):
             self.furniture = False
 
     def _wraps_an_article(self) -> bool:
-        inner = "article" if self.element.tag != "form" else "p"
-        return self.element.tag not in ("article", "header") and {inner, "h1"} <= self.landmarks
+        """Whether the markup's name for this block misleads, as that of a form around a whole page does."""
+        has_body = "article" in self.landmarks or self.prose >= _ARTICLE_CHARS
+        return self.element.tag not in ("article", "header") and "h1" in self.landmarks and has_body
+
+    def _has_fields(self) -> bool:
+        """Whether this always has the same few parts, such as an author and a remark, and is no row of a table."""
+        fixed = sum(not (term.optional or term.repeated) for term in self.term.children)
+        return fixed > 1 and self.element.tag not in _UNDIVIDED
+
+    def continues(self, other: "_Block") -> bool:
+        """Whether this and ``other`` are pieces of one text, so that neither is the article alone."""
+        if self.term is other.term:
+            return True
+        if self.element.tag == other.element.tag == "section":
+            return self.prose > 0
+        is_plain = all(child.element.text for child in self.children + other.children)
+        return is_plain and self.element.label == other.element.label and self.term.sightings == 1
 
     @property
     def is_record(self) -> bool:
@@ -84,7 +103,7 @@ def _dominant_child(region: _Block) -> _Block | None:
         return None
     total = sum(child.rank for child in children)
     loose = sum(child.weight for child in children if child.element.tag in FLOW and child.element.tag != "h1")
-    alone = sum(child.term is best.term for child in children) == 1
+    alone = not any(child is not best and child.continues(best) for child in children)
     return best if alone and best.rank > _LEAST_SHARE * total and loose < _MOST_LOOSE_SHARE * total else None
 
 

@@ -58,7 +58,8 @@ def extract_main_text(
     small = wrappers.where(~is_large).select("host", "wrapper").toDF(host, wrapper)
     hosted = pages.withColumn(host, _host(url_col))
     matched = hosted.join(large, host).unionByName(hosted.join(large, host, "left_anti").join(small, host))
-    return with_computed(matched, _extract, f"`{text_col}` string", text_or_empty(html_col), wrapper).drop(host, wrapper)
+    extracted = with_computed(matched, _extract, f"`{text_col}` string", text_or_empty(html_col), wrapper)
+    return extracted.drop(host, wrapper)
 
 
 def _host(url_col: str) -> Column:

@@ -35,7 +35,13 @@ class JaccardJoin:
     """
 
     def __init__(
-        self, docs: DataFrame, *, threshold: float = 0.75, words: int = 5, id_col: str = "doc_id", text_col: str = "text"
+        self,
+        docs: DataFrame,
+        *,
+        threshold: float = 0.75,
+        words: int = 5,
+        id_col: str = "doc_id",
+        text_col: str = "text",
     ):
         if not 0 < threshold <= 1:
             raise ValueError("the threshold must be above 0 and at most 1")
@@ -91,7 +97,9 @@ class JaccardJoin:
         hopeful = self._distinct.join(sharing, "node").where(self._reaches(F.col("shared"), F.col("size")))
         texts = self._texts.join(Stored(hopeful.select("doc", "node", "size"), "hopeful").lookup(), "doc")
         words = self._words
-        sets = with_computed(texts, lambda t: (list_array(shingle_sets(t, words), np.int64),), "own array<long>", "text")
+        sets = with_computed(
+            texts, lambda batch: (list_array(shingle_sets(batch, words), np.int64),), "own array<long>", "text"
+        )
         # One long that sorts by frequency, in thirds of a doubling, and then by hash.
         rarity = F.least(F.round(3 * F.log2("holders")).cast("long"), F.lit(127))
         rank = F.shiftleft(rarity, 56).bitwiseOR(F.shiftrightunsigned("shingle", 8))

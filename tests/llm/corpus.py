@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Names that the operators use for their own working columns.
-CLASHING = "id doc doc_0 node root size hash at row part host_0 wrapper_0 gone_0 computed_0 count score_0 rate_0".split()
+CLASHING = "id doc doc_0 node root size hash at row part host_0 wrapper_0 gone_0 computed_0 score_0 rate_0".split()
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:

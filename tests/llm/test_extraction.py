@@ -18,12 +18,15 @@ LAYOUTS = {
     "semantic": "<header><h1>Site</h1><nav>{menu}</nav></header><main><article><header><h1>{title}</h1></header>"
     "{body}<aside>{advert}</aside></article><section id=comments>{comments}</section></main><footer>{footer}</footer>",
     "named": "<div class='page has-sidebar'><div id=topMenu>{menu}</div><div class=cookie-bar><p>{notice}</div>"
-    "<div class=post><h1>{title}</h1>{body}<div class=ad>{advert}</div></div><div class=sidebar><p>{advert}</div></div>",
+    "<div class=post><h1>{title}</h1>{body}<div class=ad>{advert}</div></div>"
+    "<div class=sidebar><p>{advert}</div></div>",
     "opaque": "<div class=q>{menu}</div><div class=r><p>{notice}</div><div class=s><div class=t><h1>{title}</h1>"
     "<div class=u>{body}<div class=v>{notice}</div><div class=w>{menu}</div></div></div>"
     "<div class=x><h3>Readers say</h3>{comments}</div><div class=y>{advert}</div></div><div class=z>{footer}</div>",
     "unnamed": "<div>{menu}</div>{banner}<div><p>{notice}</p></div><div><h1>{title}</h1>{body}</div>"
     "<div>{comments}</div><div>{footer}</div>",
+    "misnamed": "<div class=content-sidebar-wrap><div class=k><h1>{title}</h1>{body}"
+    "<div class=m><h3>Readers say</h3>{comments}</div></div><div class=n>{menu}</div></div><div class=o>{footer}</div>",
     "table": "<form><table><tr><td>{notice}<tr><td>{menu}<td><h1>{title}</h1>{body}<td>{advert}<tr><td>{footer}"
     "</table></form>",
 }
@@ -46,7 +49,9 @@ def made_up_page(draw: random.Random, layout: str) -> tuple[str, str]:
         title=title,
         body="".join(draw.choice(shapes).format(paragraph) for paragraph in paragraphs),
         menu=f"<ul>{''.join(f'<li><a href=/>{prose(1, 3)}</a>' for _ in range(draw.randint(3, 9)))}</ul>",
-        comments="".join(f"<div><div>{prose(1, 2)}</div><p>{prose(5, 60)}</p></div>" for _ in range(draw.randint(0, 9))),
+        comments="".join(
+            f"<div><div>{prose(1, 2)}</div><p>{prose(5, 60)}</p></div>" for _ in range(draw.randint(0, 9))
+        ),
         banner=draw.choice(["", f"<div><a href=/>{prose(3, 9)}</a></div>"]),
         advert=prose(5, 20),
         footer=prose(5, 20),
@@ -99,8 +104,10 @@ def test_the_article_is_found_by_wrappers_merged_from_shares_of_a_site(layout):
         ("<nav>only a menu</nav><footer>and this", ""),
         ("<div>" * 5000 + "deep", "deep"),
         ("<article><table><tr><th>a<th>b<tr><td>c<td><a href=/>d</a></table></article>", "a b c d"),
+        ("<div><section id=a><p>a much longer part</section><section id=b><p>end</section>", "a much longer part end"),
+        ("<div><div>a much longer paragraph</div><div>end</div></div>", "a much longer paragraph end"),
     ],
-    ids=range(8),
+    ids=range(10),
 )
 def test_broken_markup_of_a_lone_page(page, text):
     assert main_text(parse(page), wrapper_of([page])) == text

@@ -58,7 +58,8 @@ def test_held_out_documents_are_identified_without_their_labels(spark, sample, m
 
 def test_odd_texts_and_the_far_end_of_a_long_one(spark, sample, model):
     german, french = (sample.where(f"lang = '{code}'").orderBy(F.desc("n_chars")).first().text for code in ("de", "fr"))
-    docs = documents(spark, [(None, None), (1, ""), (2, "12 ?! 🎮"), (3, french), (3, french), (4, french + german * 30)])
+    odd = [(None, None), (1, ""), (2, "12 ?! 🎮"), (3, french), (3, french), (4, french + german * 30)]
+    docs = documents(spark, odd)
     rows = language.identify_language(docs, model).collect()
     assert [row.lang_pred for row in rows] == ["und"] * 3 + ["fr", "fr", "de"]
     assert [row.score for row in rows[:3]] == [0, 0, 0] and extras_survive(rows)

@@ -16,7 +16,7 @@ from tests.llm.corpus import documents, edited, extras_survive, smallest_reachab
 
 def by_brute_force(texts: list[str]) -> list[str]:
     lines = {(n, at): line for n, text in enumerate(texts) for at, line in enumerate(text.split("\n"))}
-    sets = {place: {own[at : at + 8] for at in range(max(len(own) - 7, 1))} for place, own in lines.items() if own.strip()}
+    sets = {p: {own[at : at + 8] for at in range(max(len(own) - 7, 1))} for p, own in lines.items() if own.strip()}
     links = [(p, q) for (p, a), (q, b) in combinations(sets.items(), 2) if 5 * len(a & b) >= 4 * len(a | b)]
     firsts = smallest_reachable(lines, links)
     return ["\n".join(own for p, own in lines.items() if p[0] == n and firsts[p] == p) for n in range(len(texts))]
@@ -31,7 +31,7 @@ def test_the_first_line_of_each_component_stays_and_python_is_not_used(spark, mo
         lines += map(" ".join, family)
     texts = ["\n".join(draw.choices(lines, k=draw.randint(1, 8))) for _ in range(100)]
     plans, materialize = [], support.materialize
-    monkeypatch.setattr(support, "materialize", lambda rows, name: plans.append(plan_of(rows)) or materialize(rows, name))
+    monkeypatch.setattr(support, "materialize", lambda *step: plans.append(plan_of(step[0])) or materialize(*step))
     result = dedup_lines(documents(spark, enumerate(texts)), LineSimilarity(recall=0.9999)).orderBy("doc_id")
     assert [row.text for row in result.collect()] == by_brute_force(texts)
     assert not any(word in plan for plan in (*plans, plan_of(result)) for word in ("Python", "Arrow", "Cartesian"))

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from playtally.llm import queries
 from playtally.llm.domains import train_domain_classifier
