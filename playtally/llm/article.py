@@ -46,7 +46,7 @@ class _Block:
         if self.element.tag in ("article", "main"):
             self.weight *= _ARTICLE_FACTOR
         if self.is_record and self._has_fields():
-            self.prose = 0
+            self.prose, self.link_chars, self.chars = 0, 0, self.chars * _RECORD_FACTOR
         if self.furniture and ("main" in self.landmarks or self._wraps_an_article()):
             self.furniture = False
 
