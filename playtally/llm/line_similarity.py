@@ -8,11 +8,11 @@ import math
 import random
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _DONORS = 4
-_SKETCH_WORDS = 32
+_SKETCH_WORDS = 64
 _BLOCK = 32
 
 
@@ -60,36 +60,41 @@ class LineSimilarity:
         return minima.select(*keys, F.expr(f"array({', '.join(bands)}) AS buckets"))
 
     def sketches(self, lines: DataFrame) -> DataFrame:
-        """Per ``node``, a ``sketch``: the most shingles that its ``line`` can have, and a bitmap of them."""
+        """Per ``node``, the ``most`` shingles that its ``line`` can have, and the words of a bitmap of them."""
         word, bit = f"shiftright(value, 6) & {_SKETCH_WORDS - 1}", "shiftleft(1L, value & 63)"
-        words = (f"coalesce(bit_or(bit) FILTER (WHERE word = {n}), 0L)" for n in range(_SKETCH_WORDS))
+        words = (f"coalesce(bit_or(bit) FILTER (WHERE word = {n}), 0L) AS word_{n}" for n in range(_SKETCH_WORDS))
         return (
             self._hashed(lines, "UTF-32", 4)
             .selectExpr("node", f"{word} AS word", f"{bit} AS bit")
             .groupBy("node")
-            .agg(F.expr(f"named_struct('most', count(*), 'bitmap', array({', '.join(words)})) AS sketch"))
+            .agg(F.count("*").alias("most"), *map(F.expr, words))
         )
 
-    def possible_pairs(self, pairs: DataFrame, sketches: DataFrame) -> DataFrame:
-        """The ``pairs`` that their sketches do not rule out. Each differing bit proves a shingle of one side only."""
-        differing = " + ".join(f"bit_count(one.bitmap[{n}] ^ other.bitmap[{n}])" for n in range(_SKETCH_WORDS))
-        allowed = (F.col("one.most") + F.col("other.most")) * ((1 - self.threshold) / (1 + self.threshold))
-        return _with_both(pairs, sketches).where(F.expr(differing) <= F.ceil(allowed)).select(pairs.columns)
+    def may_be_alike(self) -> Column:
+        """Whether the sketches ``x`` and ``y`` allow it. Each differing bit proves a shingle of one side only."""
+        differing = " + ".join(f"bit_count(x.word_{n} ^ y.word_{n})" for n in range(_SKETCH_WORDS))
+        allowed = (F.col("x.most") + F.col("y.most")) * ((1 - self.threshold) / (1 + self.threshold))
+        return F.expr(differing) <= F.ceil(allowed)
 
     def like_pairs(self, pairs: DataFrame, lines: DataFrame) -> DataFrame:
         """The ``pairs`` of nodes whose lines are alike, by the 64-bit hashes of all their shingles."""
-        size = 4 * self.chars
-        block = (f"xxhash64(substring(units, least(start + {4 * n}, last), {size}))" for n in range(_BLOCK))
-        sets = (
+        both = pairs
+        for end, name in zip(pairs.columns, ("one", "other")):
+            own = lines.join(pairs.select(end).toDF("node"), "node", "left_semi")
+            both = both.join(self._shingle_sets(own).toDF(end, name), end)
+        # Going through explode keeps Spark from copying the union into the join's condition.
+        union = F.explode(F.array(F.size(F.array_union("one", "other"))))
+        jaccard = (F.size("one") + F.size("other") - F.col("union")) / F.col("union")
+        return both.withColumn("union", union).where(jaccard >= self.threshold).select(pairs.columns)
+
+    def _shingle_sets(self, lines: DataFrame) -> DataFrame:
+        block = (f"xxhash64(substring(units, least(start + {4 * n}, last), {4 * self.chars}))" for n in range(_BLOCK))
+        return (
             self._starts(lines, "UTF-32", 4, _BLOCK)
             .selectExpr("node", f"array({', '.join(block)}) AS block")
             .groupBy("node")
-            .agg(F.array_distinct(F.flatten(F.collect_list("block"))))
+            .agg(F.array_distinct(F.flatten(F.collect_list("block"))).alias("shingles"))
         )
-        jaccard = (F.size("one") + F.size("other") - F.col("union")) / F.col("union")
-        # Going through explode keeps Spark from copying the union into the join's condition.
-        measured = _with_both(pairs, sets).withColumn("union", F.explode(F.array(F.size(F.array_union("one", "other")))))
-        return measured.where(jaccard >= self.threshold).select(pairs.columns)
 
     def _hashed(self, lines: DataFrame, encoding: str, width: int) -> DataFrame:
         value = F.hash(F.substring("units", F.col("start"), width * self.chars))
@@ -105,8 +110,3 @@ class LineSimilarity:
             .withColumn("last", F.greatest(F.length("units") - width * self.chars + 1, F.lit(1)))
             .withColumn("start", F.explode(F.sequence(F.lit(1), "last", F.lit(width * stride))))
         )
-
-
-def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
-    """``pairs`` of ``low`` and ``high`` nodes, with the value of each as ``one`` and ``other``."""
-    return pairs.join(values.toDF("low", "one"), "low").join(values.toDF("high", "other"), "high")

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from playtally.llm.identity import Identity
 from playtally.llm.line_similarity import LineSimilarity
 from playtally.llm.support import Stored, broadcast_if_few, free_name, let
-from playtally.llm.union_find import DisjointSets, distinct_pairs, in_mixed_buckets, pairs_across_sets
+from playtally.llm.union_find import DisjointSets, distinct_pairs, in_mixed_buckets
+from playtally.session import setting
 
 
 def dedup_lines(
@@ -34,8 +35,12 @@ def dedup_lines(
     """
     identity = Identity(id_col, text_col)
     texts = docs.select(identity.key, F.col(text_col).alias("text"))
-    places = Stored(_band_lines(texts, similarity), "places").rows
-    components = _link(places, texts, similarity)
+    # Every shingle looks up its line. Spark's fast map should hold all lines of a task, and by default does not.
+    with setting(docs.sparkSession, "spark.sql.codegen.aggregate.fastHashMap.capacityBit", 20):
+        places = Stored(_band_lines(texts, similarity), "places").rows
+    # Sketches are wide, and the JVM would interpret a generated method of more than this many bytes.
+    with setting(docs.sparkSession, "spark.sql.codegen.hugeMethodLimit", 8000):
+        components = _link(places, texts, similarity)
 
     placed = components.find(places.select("node", F.struct("doc", "at").alias("place")))
     firsts = placed.groupBy("root").agg(F.min("place").alias("first"), F.count("*").alias("size"))
@@ -58,7 +63,8 @@ def dedup_lines(
 def _band_lines(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Per line that is not blank: its ``doc``, its place ``at``, the ``node`` of its copies and its ``buckets``."""
     lines = texts.select("doc.id", "doc.hash", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    banded = similarity.buckets(lines.where(F.col("line").rlike(r"\S")).withColumn("node", F.xxhash64("line")))
+    is_filled = (F.ascii("line") > ord(" ")) | F.col("line").rlike(r"\S")
+    banded = similarity.buckets(lines.where(is_filled).withColumn("node", F.xxhash64("line")))
     doc = F.struct(F.col("id").isNull().alias("unnamed"), "id", "hash")
     return banded.select(doc.alias("doc"), "at", "node", "buckets")
 
@@ -67,27 +73,31 @@ def _link(places: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> Di
     """The components of all verified candidates.
 
     Each line is first tried against the most copied line of its bucket, which is usually the original.
-    Then only the pairs that are still in different components remain to be tried.
+    Only the lines that are then still apart from it are tried against the rest of the bucket, so the
+    pairs within a large group of near copies are never formed. Sketches rule out most false candidates
+    within the join, before they are shuffled.
     """
     in_buckets = places.select("node", F.explode("buckets").alias("bucket"))
     postings = Stored(in_mixed_buckets(in_buckets, "node").groupBy("bucket", "node").count(), "postings").rows
     lines = Stored(_fetch(Stored(postings.select("node").distinct(), "nodes"), places, texts), "lines").rows
     sketches = Stored(similarity.sketches(lines), "sketches").rows
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        possible = Stored(similarity.possible_pairs(pairs, sketches), "possible")
-        nodes = broadcast_if_few(possible.rows.select(F.explode(F.array("low", "high")).alias("node")), 2 * possible.count)
-        return similarity.like_pairs(possible.rows, lines.join(nodes, "node", "left_semi"))
-
     components = DisjointSets()
-    originals = postings.groupBy("bucket").agg(F.max(F.struct("count", "node"))["node"].alias("node"))
-    around = postings.alias("x").join(Stored(originals, "originals").lookup().alias("y"), "bucket")
-    tried = Stored(distinct_pairs(around), "pairs")
-    components.union(verified(tried.rows))
-
-    contested = Stored(in_mixed_buckets(components.find(postings.drop("count")), "root"), "contested").rows
-    rest = pairs_across_sets(contested, contested, F.col("root") < F.col("other_root"), F.lit(True))
-    components.union(verified(distinct_pairs(rest).join(tried.lookup(), ["low", "high"], "left_anti")))
+    originals = postings.groupBy("bucket").agg(F.max(F.struct("count", "node"))["node"].alias("original"))
+    postings = postings.drop("count").join(Stored(originals, "originals").lookup(), "bucket")
+    around = postings.select("node", "original").where(F.col("node") != F.col("original")).distinct()
+    around = sketches.join(around, "node").alias("x").join(sketches.alias("y"), F.col("original") == F.col("y.node"))
+    tried = Stored(distinct_pairs(around.where(similarity.may_be_alike())), "pairs")
+    components.union(similarity.like_pairs(tried.rows, lines))
+
+    rooted = components.find(components.find(postings), "original", "main").drop("original")
+    is_apart = F.col("root") != F.col("main")
+    contested = Stored(rooted.where(is_apart).select("bucket").distinct(), "buckets")
+    members = rooted.join(contested.lookup(), "bucket").withColumn("apart", is_apart).join(sketches, "node")
+    once = ~F.col("y.apart") | (F.col("x.root") < F.col("y.root"))
+    rest = members.where("apart").alias("x").join(members.alias("y"), "bucket").where(once & similarity.may_be_alike())
+    untried = Stored(distinct_pairs(rest).join(tried.lookup(), ["low", "high"], "left_anti"), "pairs")
+    components.union(similarity.like_pairs(untried.rows, lines))
     return components
 
 
