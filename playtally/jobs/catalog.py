@@ -44,7 +44,7 @@ def inventory(spark: SparkSession) -> DataFrame:
 
     def described(name: str) -> DataFrame:
         counts = (
-            f"named_struct('column_name', '{column}', 'row_count', count(*), 'null_count', count_if(`{column}` IS NULL))"
+            f"struct('{column}' AS column_name, count(*) AS row_count, count_if(`{column}` IS NULL) AS null_count)"
             for column in NAMED_SCHEMAS[name].names
         )
         totals = spark.sql(f"SELECT array({', '.join(counts)}) AS counts FROM {name}")

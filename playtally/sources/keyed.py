@@ -46,7 +46,7 @@ def held(column: str) -> Column:
 
 
 class Changes(NamedTuple):
-    """What a merge did: ``rows`` of ``old`` (null for an insert) and ``new``, their ``days``, and its scratch folder."""
+    """What a merge did: ``rows`` of ``old`` (null for an insert) and ``new``, their ``days``, and its folder."""
 
     rows: DataFrame
     days: set[Day]
@@ -181,7 +181,7 @@ class KeyedTable:
         no_rows.write.mode("overwrite").parquet(f"{self.path}/{self.day_name}={day or _NULL_PARTITION}/bucket={bucket}")
 
     def _homes(self, stored: DataFrame, incoming: DataFrame) -> set[Partition]:
-        """The partitions that hold keys of ``incoming``. This is a merge's only scan beyond them, and reads keys only."""
+        """The partitions that hold keys of ``incoming``. Nothing else scans beyond them, and this reads only keys."""
         if not self.rows_move:
             stored = stored.where(is_among(F.col(self.day_name), self.days_of(incoming)))
         return self._partitions(self._with_keys_of(stored, incoming, "left_semi"))
@@ -193,7 +193,8 @@ class KeyedTable:
         return {(day, bucket): bool(gains) for day, bucket, gains in found}
 
     def _unfinished(self) -> list[str]:
-        ready = (path.removesuffix("/_READY") for path in files.paths_matching(self.spark, f"{self.path}.merging/*/_READY"))
+        marks = files.paths_matching(self.spark, f"{self.path}.merging/*/_READY")
+        ready = (mark.removesuffix("/_READY") for mark in marks)
         return [scratch for scratch in ready if not files.exists(self.spark, f"{scratch}/_FINISHED")]
 
     def _stored(self) -> DataFrame:

@@ -43,7 +43,9 @@ def add_totals(table: KeyedTable, totals: DataFrame, columns: Sequence[str], bat
     table.merge(totals.withColumn("batch_id", F.lit(batch_id)), is_behind(held("batch_id"), batch_id), sums)
 
 
-def refresh_days(summary: Table, dated_by: str, source: KeyedTable, summarize: Summarize, days: Collection[Day]) -> None:
+def refresh_days(
+    summary: Table, dated_by: str, source: KeyedTable, summarize: Summarize, days: Collection[Day]
+) -> None:
     """Recompute ``days`` of a per-day ``summary`` of ``source``. A summary that does not exist is built whole."""
     if not summary.exists():
         summary.replace(summarize(source.read()))

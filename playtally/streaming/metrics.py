@@ -49,8 +49,9 @@ class LiveKpis(BatchwiseJob):
         key, totals = PLAYER_DAYS.names[:2], PLAYER_DAYS.names[2:-1]
         player_days = self.keyed_table("player_days", PLAYER_DAYS, key, "event_date")
         mart = self.table("mart", schemas.DAILY_KPIS)
+        player_days = with_summary(player_days, mart, "event_date", kpis.kpis_from_player_days)
         with cached(kpis.player_totals(batch)) as added:
-            add_totals(with_summary(player_days, mart, "event_date", kpis.kpis_from_player_days), added, totals, batch_id)
+            add_totals(player_days, added, totals, batch_id)
 
     def result(self) -> DataFrame:
         return self.table("mart", schemas.DAILY_KPIS).read()

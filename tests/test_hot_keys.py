@@ -1,9 +1,12 @@
 """Order-dependent queries stay exact, and no task gets most rows, when one key holds a third of them."""
 
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from playtally.operators import sequences
+from playtally.operators import players, quality, revenue, sequences
 from playtally.operators.graph import connected_components
 from playtally.operators.ranking import exact_medians
 from playtally.plans.catalogue import QUERIES
@@ -18,6 +21,14 @@ SLICED_QUERIES = (
     "onboarding_funnel",
     "stream_session_pairing",
 )
+# No broadcasts, and partitions that count as large at a few kilobytes.
+SCALED_DOWN = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "24",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+}
 
 
 @pytest.fixture(scope="module", params=["spread over time", "at one instant"])
@@ -67,3 +78,42 @@ def test_a_long_chain_and_a_hub_each_form_one_component(spark):
     hub = spark.range(2000, 7000).selectExpr("id", "4000L")
     components = connected_components(chain.union(hub)).groupBy("component", "size").count()
     assert_rows(components, [(0, 1000, 1000), (2000, 5000, 5000)])
+
+
+@pytest.mark.parametrize(
+    "report, hot_columns, hot_keys",
+    [
+        (revenue.payer_spend_ranking, {"event_name": "'iap_purchase'", "revenue_usd": "if(hot, 1, id)"}, ["spend"]),
+        (quality.event_rule_audit, {"user_id": "if(hot, 'guest', user_id)"}, ["user_id"]),
+        (
+            players.linked_accounts,
+            {
+                "session_id": "if(hot, 'kiosk', string(id div 3))",
+                "user_id": "if(hot, user_id, md5(concat(id div 24, '/', id div 3 + id % 3)))",
+            },
+            ["session_id", "neighbour", "a", "leader"],
+        ),
+    ],
+)
+def test_a_join_key_with_a_third_of_the_rows_is_split(spark, monkeypatch, report, hot_columns, hot_keys):
+    session, plans, write = spark.newSession(), [], DataFrameWriter.parquet
+    for name, value in SCALED_DOWN.items():
+        session.conf.set(name, value)
+
+    def note_plan(rows) -> None:
+        execution = rows._jdf.queryExecution()
+        execution.toRdd().count()
+        plans.append(execution.executedPlan().toString())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: note_plan(writer._df) or write(writer, path))
+    events = session.range(15_000).selectExpr(
+        "*",
+        "id % 3 = 0 AS hot",
+        *(f"md5(string(id)) AS {name}" for name in ("event_id", "user_id", "session_id", "result")),
+        *(f"1 AS {name}" for name in ("level", "duration_sec", "revenue_usd")),
+        "'session_start' AS event_name",
+        "TIMESTAMP_NTZ '2026-01-01 00:00:00' AS event_ts",
+        "DATE '2026-01-01' AS event_date",
+    )
+    note_plan(report(events.withColumns({name: F.expr(value) for name, value in hot_columns.items()})))
+    assert set(hot_keys) <= set(re.findall(r"Join\(skew=true\) \[(\w+)#", "".join(plans)))

@@ -153,8 +153,8 @@ def test_outcomes_are_those_of_the_following_week_however_old(spark):
 
 def test_a_weekly_rhythm_is_learned_from_all_weeks(spark):
     # The first weekday was three times as busy in eight of the fourteen known weeks, but in none of the last six.
-    busy = range(0, 56, 7)
-    events = [event(str(n), "session_start", on=on, country="NA") for on in range(105) for n in range(1 + 2 * (on in busy))]
+    sessions = [(str(n), on) for on in range(105) for n in range(3 if on in range(0, 56, 7) else 1)]
+    events = [event(user, "session_start", on=on, country="NA") for user, on in sessions]
     week = forecast.forecast_active_users(staged(spark, events)).result.orderBy("event_date").collect()
     assert [(row.actual_dau, row.forecast_dau) for row in week] == [(1, 3.0)] + [(1, 1.0)] * 6
 
