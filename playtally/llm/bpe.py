@@ -25,16 +25,16 @@ from playtally.llm.support import list_array, text_or_empty, with_computed
 # The pieces into which byte-level tokenizers cut a text. No merge crosses from one to the next.
 _PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 _CHUNK = 1 << 14
-_CACHED_PIECES, _CACHED_PIECE_CHARS = 400_000, 40
+_CACHED_PIECES, _CACHED_PIECE_CHARS = 450_000, 40
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A byte-level BPE model: each token's bytes, the merges in order of rank and the special tokens."""
+    """A byte-level BPE model: each token's bytes, the ``ranks[left][right]`` of merges, and special tokens."""
 
     tokens: dict[int, bytes]
     byte_ids: list[int]
-    ranks: dict[tuple[int, int], int]
+    ranks: list[dict[int, int]]
     merged_ids: list[int]
     lookahead: int
     specials: dict[str, int] = field(default_factory=dict)
@@ -42,10 +42,13 @@ class Vocabulary:
     @classmethod
     def from_merges(cls, ids: dict[bytes, int], merges: Sequence[tuple[bytes, bytes]]) -> "Vocabulary":
         """The model with these token ``ids`` and ``merges``. Every byte needs an id."""
+        ranks = [{} for _ in range(max(ids.values()) + 1)]
+        for rank, (left, right) in enumerate(merges):
+            ranks[ids[left]][ids[right]] = rank
         return cls(
             tokens={number: token for token, number in ids.items()},
             byte_ids=[ids[bytes([byte])] for byte in range(256)],
-            ranks={(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)},
+            ranks=ranks,
             merged_ids=[ids[left + right] for left, right in merges],
             lookahead=sufficient_lookahead(merges),
         )
@@ -72,17 +75,17 @@ class Vocabulary:
 
     def merge(self, data: bytes) -> list[int]:
         """The tokens of a short run of bytes: always merge the leftmost pair of the lowest rank."""
-        rank_of, never = self.ranks.get, len(self.merged_ids)
-        ids = [self.byte_ids[byte] for byte in data]
-        ranks = [rank_of(pair, never) for pair in pairwise(ids)]
+        after, merged_ids, never = self.ranks, self.merged_ids, len(self.merged_ids)
+        ids = [*map(self.byte_ids.__getitem__, data)]
+        ranks = [after[left].get(right, never) for left, right in pairwise(ids)]
         while ranks and (best := min(ranks)) < never:
             at = ranks.index(best)
-            ids[at] = merged = self.merged_ids[best]
+            ids[at] = merged = merged_ids[best]
             del ids[at + 1], ranks[at]
             if at:
-                ranks[at - 1] = rank_of((ids[at - 1], merged), never)
+                ranks[at - 1] = after[ids[at - 1]].get(merged, never)
             if at < len(ranks):
-                ranks[at] = rank_of((merged, ids[at + 1]), never)
+                ranks[at] = after[merged].get(ids[at + 1], never)
         return ids
 
     def _with(self, specials: dict[str, int]) -> "Vocabulary":
@@ -143,15 +146,15 @@ class StreamEncoder:
             rest = ended.pop(-2) + ended.pop() + rest
         packed = []
         for plain, special in batched(ended, 2):
-            packed += self._close(_PIECES.findall(plain)), _pack([self._vocabulary.specials[special]])
+            packed += self._close(_pieces(plain)), _pack([self._vocabulary.specials[special]])
         self._held_text = ""
-        packed.append(self._close(_PIECES.findall(rest)) if final else self._read_open_end(rest))
+        packed.append(self._close(_pieces(rest)) if final else self._read_open_end(rest))
         return np.frombuffer(b"".join(packed), np.int32)
 
     def _read_open_end(self, text: str) -> bytes:
         """Emit what more text cannot change: it can extend the last piece, or complete ``'re`` or a special token."""
         cut = max(len(text) - self._special_margin, 0)
-        pieces = _PIECES.findall(text[:cut])
+        pieces = _pieces(text[:cut])
         last = pieces.pop() if pieces else ""
         if len(last) == 1 and pieces[-1:] == ["'"]:
             last = pieces.pop() + last
@@ -235,14 +238,19 @@ class _PieceCache(dict):
         self._vocabulary = vocabulary
 
     def __missing__(self, piece: str) -> bytes:
-        packed = _pack_piece(self._vocabulary, piece.encode())
-        if len(piece) <= _CACHED_PIECE_CHARS:
-            if len(self) >= _CACHED_PIECES:
-                self.clear()
-            self[piece] = packed
+        if len(piece) > _CACHED_PIECE_CHARS:
+            return _pack_piece(self._vocabulary, piece.encode())
+        if len(self) >= _CACHED_PIECES:
+            self.clear()
+        packed = self[piece] = _pack(self._vocabulary.merge(piece.encode()))
         return packed
 
 
+def _pieces(text: str) -> list[str]:
+    # By default the interpreter's lock is released and taken again for every match.
+    return _PIECES.findall(text, concurrent=False)
+
+
 def _stable_tokens(vocabulary: Vocabulary, data: bytes) -> tuple[list[int], bytes]:
     """Slide a window over the start of a piece. Returns the tokens that are final, and the bytes after them."""
     stable, at, window = [], 0, 2 * vocabulary.lookahead
