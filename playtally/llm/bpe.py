@@ -7,6 +7,7 @@ and forgets them, so its memory does not grow with a text, or even with a single
 """
 
 import codecs
+import hashlib
 import json
 from array import array
 from collections import defaultdict
@@ -230,6 +231,27 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, *, ids_col: str = "token_ids
     return with_computed(docs, compute, f"`{text_col}` string", ids_col)
 
 
+def encode_checked(docs: DataFrame, vocabulary: Vocabulary, *, text_col: str = "text") -> DataFrame:
+    """Encode as ``encode`` does and decode again, in one Python worker, and add digests by which to check both.
+
+    The new columns are ``token_ids``, ``n_tokens``, ``ids_sha256`` of the ids as little-endian 32-bit
+    numbers, and ``decoded_sha256`` of the decoded text in UTF-8. They replace any of the same name.
+    """
+    encoder, decoder = StreamEncoder(vocabulary), StreamDecoder(vocabulary)
+
+    def compute(texts: pa.Array) -> tuple:
+        encoded = [encoder.encode(text.as_py()) for text in texts]
+        return (
+            list_array(encoded, np.int32),
+            [len(ids) for ids in encoded],
+            [hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in encoded],
+            [hashlib.sha256(decoder.decode(ids).encode()).hexdigest() for ids in encoded],
+        )
+
+    schema = "token_ids array<int>, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return with_computed(docs, compute, schema, text_or_empty(text_col))
+
+
 class _PieceCache(dict):
     """The packed tokens of pieces. Only short ones are kept, and a full cache starts afresh."""
 

@@ -1,15 +1,12 @@
 """Named queries that apply each corpus operator to a whole table of ``data_dir``."""
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.llm import bpe, domains, embeddings, extraction, language, lines, mixing, secrets
 from playtally.llm.jaccard import JaccardJoin
-from playtally.llm.support import with_computed
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 DOMAIN_WEIGHTS = {"clean": 0.94, "low_quality": 0.04, "toxic": 0.02}
@@ -90,13 +87,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize_and_digest(docs: DataFrame, vocabulary: bpe.Vocabulary) -> DataFrame:
     """Replace ``text`` by ``token_ids``, ``n_tokens`` and the digests by which a reader can check both ways."""
-
-    def digest(lists: pa.ListArray) -> tuple[list[str]]:
-        return ([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists],)
-
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
-    sized = decoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "decoded_sha256": F.sha2("text", 256)})
-    return with_computed(sized.drop("text"), digest, "ids_sha256 string", "token_ids")
+    return bpe.encode_checked(docs, vocabulary).drop("text")
 
 
 def held_out() -> Column:
