@@ -7,12 +7,13 @@ Spark compiles into one loop; functions with a lambda would be interpreted, at f
 import math
 import random
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _DONORS = 4
-_SKETCH_WORDS = 64
+SKETCH_WORDS = 64
 _BLOCK = 32
 
 
@@ -36,16 +37,28 @@ class LineSimilarity:
         missed = 1 - self.threshold**self.band_rows
         return math.ceil(math.log(1 - self.recall, missed)) if missed else 1
 
+    @cached_property
+    def bins(self) -> int:
+        """How many minima a signature has."""
+        return self.bands * self.band_rows
+
+    @cached_property
+    def donors(self) -> list[list[int]]:
+        """For each bin, the others that it borrows from in turn."""
+        others = ([n for n in range(self.bins) if n != own] for own in range(self.bins))
+        return [random.Random(own).sample(rest, min(_DONORS, len(rest))) for own, rest in enumerate(others)]
+
     def buckets(self, lines: DataFrame) -> DataFrame:
-        """The distinct rows of ``lines`` with ``line`` replaced by its ``buckets``, one hash per band.
+        """Distinct rows of ``lines`` with ``line`` replaced by its ``buckets``, one hash per band.
 
         Each shingle is hashed once and competes for the minimum of one bin. An empty bin takes the first
         filled one of a few donors of its own, or else the least of all. Either way two lines agree in it
         with a probability of their similarity.
         """
-        bins, keys = self.bands * self.band_rows, lines.drop("line").columns
+        bins, keys = self.bins, lines.drop("line").columns
         minima = (
-            self._hashed(lines, "UTF-16BE", 2)
+            self._starts(lines, "UTF-16BE", 2, 1)
+            .withColumn("value", F.hash(F.substring("units", F.col("start"), 2 * self.chars)))
             .withColumn("bin", F.shiftright(F.col("value").bitwiseAND(0xFFFF) * bins, 16))
             .groupBy(keys)
             .agg(*(F.expr(f"min(value) FILTER (WHERE bin = {n}) AS bin_{n}") for n in range(bins)))
@@ -53,28 +66,32 @@ class LineSimilarity:
         )
 
         def filled(own: int) -> str:
-            donors = random.Random(own).sample([n for n in range(bins) if n != own], min(_DONORS, bins - 1))
-            return f"coalesce({', '.join(f'bin_{n}' for n in (own, *donors))}, lowest)"
+            return f"coalesce({', '.join(f'bin_{n}' for n in (own, *self.donors[own]))}, lowest)"
 
         bands = (f"xxhash64({n}, {', '.join(map(filled, range(n, bins, self.bands)))})" for n in range(self.bands))
         return minima.select(*keys, F.expr(f"array({', '.join(bands)}) AS buckets"))
 
     def sketches(self, lines: DataFrame) -> DataFrame:
-        """Per ``node``, the ``most`` shingles that its ``line`` can have, and the words of a bitmap of them."""
-        word, bit = f"shiftright(value, 6) & {_SKETCH_WORDS - 1}", "shiftleft(1L, value & 63)"
-        words = (f"coalesce(bit_or(bit) FILTER (WHERE word = {n}), 0L) AS word_{n}" for n in range(_SKETCH_WORDS))
+        """Per ``node``: the ``size`` of its set, the words of a bitmap of it, and the shingles ``hidden`` by others."""
+        word, bit = f"shiftright(value, 6) & {SKETCH_WORDS - 1}", "shiftleft(1L, int(value & 63))"
+        words = (f"coalesce(bit_or(bit) FILTER (WHERE word = {n}), 0L) AS word_{n}" for n in range(SKETCH_WORDS))
         return (
-            self._hashed(lines, "UTF-32", 4)
+            self._shingle_sets(lines)
+            .select("node", F.explode_outer("shingles").alias("value"))
             .selectExpr("node", f"{word} AS word", f"{bit} AS bit")
             .groupBy("node")
-            .agg(F.count("*").alias("most"), *map(F.expr, words))
+            .agg(F.count("*").alias("size"), *map(F.expr, words))
+            .withColumn("hidden", F.expr(" - ".join(["size", *(f"bit_count(word_{n})" for n in range(SKETCH_WORDS))])))
         )
 
     def may_be_alike(self) -> Column:
-        """Whether the sketches ``x`` and ``y`` allow it. Each differing bit proves a shingle of one side only."""
-        differing = " + ".join(f"bit_count(x.word_{n} ^ y.word_{n})" for n in range(_SKETCH_WORDS))
-        allowed = (F.col("x.most") + F.col("y.most")) * ((1 - self.threshold) / (1 + self.threshold))
-        return F.expr(differing) <= F.ceil(allowed)
+        """Whether the sketches ``x`` and ``y`` allow it. No pair that is alike fails this.
+
+        Each differing bit proves a shingle of one side only, and so does each surplus hidden shingle.
+        """
+        differing = " + ".join(f"bit_count(x.word_{n} ^ y.word_{n})" for n in range(SKETCH_WORDS))
+        allowed = (F.col("x.size") + F.col("y.size")) * ((1 - self.threshold) / (1 + self.threshold))
+        return F.expr(f"{differing} + abs(x.hidden - y.hidden)") <= F.ceil(allowed)
 
     def like_pairs(self, pairs: DataFrame, lines: DataFrame) -> DataFrame:
         """The ``pairs`` of nodes whose lines are alike, by the 64-bit hashes of all their shingles."""
@@ -96,10 +113,6 @@ class LineSimilarity:
             .agg(F.array_distinct(F.flatten(F.collect_list("block"))).alias("shingles"))
         )
 
-    def _hashed(self, lines: DataFrame, encoding: str, width: int) -> DataFrame:
-        value = F.hash(F.substring("units", F.col("start"), width * self.chars))
-        return self._starts(lines, encoding, width, 1).withColumn("value", value)
-
     def _starts(self, lines: DataFrame, encoding: str, width: int, stride: int) -> DataFrame:
         """A row for the ``start`` of every ``stride``-th shingle. A short line is one shingle.
 
