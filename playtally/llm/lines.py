@@ -1,4 +1,4 @@
-"""Fuzzy line deduplication by MinHash, in built-in functions only.
+"""Fuzzy line deduplication by MinHash, by default in built-in functions only.
 
 Every line gets a signature over its character shingles. Lines that agree in a band of it are
 candidates, their exact Jaccard similarity decides, and union-find joins them into components. Only

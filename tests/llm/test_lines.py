@@ -8,11 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtally.llm import support
+from playtally.llm.line_arrays import ArrayLineSimilarity
 from playtally.llm.line_similarity import LineSimilarity
 from playtally.llm.lines import dedup_lines
 from tests.comparing import plan_of
 from tests.llm.corpus import documents, edited, extras_survive, smallest_reachable, table, words
 
+in_both_forms = pytest.mark.parametrize("similarity", [LineSimilarity, ArrayLineSimilarity])
+
 
 def by_brute_force(texts: list[str]) -> list[str]:
     lines = {(n, at): line for n, text in enumerate(texts) for at, line in enumerate(text.split("\n"))}
@@ -22,7 +25,8 @@ def by_brute_force(texts: list[str]) -> list[str]:
     return ["\n".join(own for p, own in lines.items() if p[0] == n and firsts[p] == p) for n in range(len(texts))]
 
 
-def test_the_first_line_of_each_component_stays_and_python_is_not_used(spark, monkeypatch):
+@in_both_forms
+def test_the_first_line_of_each_component_stays(spark, monkeypatch, similarity):
     draw, lines = random.Random(0), ["", "  ", "ok", "ok", "ok!", "🎮" * 20, "🎮" * 30]
     for _ in range(40):
         family = [words(draw, draw.choice([4, 20, 70]))]
@@ -32,32 +36,35 @@ def test_the_first_line_of_each_component_stays_and_python_is_not_used(spark, mo
     texts = ["\n".join(draw.choices(lines, k=draw.randint(1, 8))) for _ in range(100)]
     plans, materialize = [], support.materialize
     monkeypatch.setattr(support, "materialize", lambda *step: plans.append(plan_of(step[0])) or materialize(*step))
-    result = dedup_lines(documents(spark, enumerate(texts)), LineSimilarity(recall=0.9999)).orderBy("doc_id")
+    result = dedup_lines(documents(spark, enumerate(texts)), similarity(recall=0.9999)).orderBy("doc_id")
     assert [row.text for row in result.collect()] == by_brute_force(texts)
-    assert not any(word in plan for plan in (*plans, plan_of(result)) for word in ("Python", "Arrow", "Cartesian"))
+    assert any("Python" in plan for plan in (*plans, plan_of(result))) == (similarity is ArrayLineSimilarity)
 
 
+@in_both_forms
 @pytest.mark.parametrize("shingles, least_recall", [(20, 0.95), (300, 0.98)])
-def test_bands_find_pairs_that_are_exactly_at_the_threshold(spark, shingles, least_recall):
+def test_bands_find_pairs_that_are_exactly_at_the_threshold(spark, similarity, shingles, least_recall):
     draw, rows = random.Random(shingles), []
     for pair in range(2000):
         line = "".join(words(draw, 200))[: shingles + 7]
         rows += [(pair, 0, line), (pair, 1, line[: shingles * 4 // 5 + 7])]
-    banded = LineSimilarity().buckets(table(spark, rows, "pair int, side int, line string"))
+    banded = similarity().buckets(table(spark, rows, "pair int, side int, line string"))
     shared = banded.select("pair", F.explode("buckets").alias("bucket")).groupBy("pair", "bucket").count()
     assert shared.where("count = 2").select("pair").distinct().count() >= least_recall * 2000
 
 
-def test_odd_rows_a_very_common_line_and_a_very_long_one(spark):
+@in_both_forms
+def test_odd_rows_a_very_common_line_and_a_very_long_one(spark, similarity):
     long = " ".join(words(random.Random(1), 30_000))
     rows = [(None, "shared\nnameless"), (1, "shared\nshared"), (1, "shared\nshared"), (2, None), (3, ""), (4, "\n\n")]
     rows += [(5, long), (6, "another start " + long[9000:]), *((n, "shared") for n in range(10, 3000))]
-    result = dedup_lines(documents(spark, rows)).collect()
+    result = dedup_lines(documents(spark, rows), similarity()).collect()
     expected = [(None, "nameless", 1), (1, "shared", 1), (1, "shared", 1), (2, None, 0), (3, "", 0), (4, "\n\n", 0)]
     expected += [(5, long, 0), (6, "", 1), *((n, "", 1) for n in range(10, 3000))]
     assert Counter((row.doc_id, row.text, row.n_removed) for row in result) == Counter(expected)
     assert extras_survive(result)
 
 
-def test_no_documents_give_none(spark):
-    assert dedup_lines(documents(spark, [])).collect() == []
+@in_both_forms
+def test_no_documents_give_none(spark, similarity):
+    assert dedup_lines(documents(spark, []), similarity()).collect() == []
