@@ -85,7 +85,8 @@ def restate_kpis(warehouse: Warehouse) -> DataFrame:
     """Refresh the changed days of the KPI mart, and report which published figures moved."""
     before = materialize(mart_table(warehouse, "daily_kpis").read(), "published-kpis")
     _refresh_days(warehouse, "daily_kpis", _stale_days(warehouse))
-    return kpis.kpi_changes(before, mart_table(warehouse, "daily_kpis").read())
+    # The report must outlive the mart's files, which the next refresh replaces.
+    return materialize(kpis.kpi_changes(before, mart_table(warehouse, "daily_kpis").read()), "restated-kpis")
 
 
 def _stale_days(warehouse: Warehouse) -> set[Day]:
