@@ -1,7 +1,7 @@
 """The likeness of lines by their character shingles: MinHash bands, a cheap bound, and the exact measure.
 
-There is a shingle for every character of a corpus. So they are exploded into rows and aggregated, which
-Spark compiles into one loop; functions with a lambda would be interpreted, at five times the cost.
+There is a shingle for every character of a corpus. So signatures explode them into rows and aggregate,
+which Spark compiles into one loop. Functions with a lambda are interpreted, and see candidates only.
 """
 
 import math
@@ -12,9 +12,10 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtally.llm.support import let
+
 _DONORS = 4
 SKETCH_WORDS = 64
-_BLOCK = 32
 
 
 @dataclass(frozen=True)
@@ -55,10 +56,13 @@ class LineSimilarity:
         filled one of a few donors of its own, or else the least of all. Either way two lines agree in it
         with a probability of their similarity.
         """
-        bins, keys = self.bins, lines.drop("line").columns
+        bins, keys, width = self.bins, lines.drop("line").columns, 2 * self.chars
+        # In units of a fixed width a shingle is a slice; in UTF-8 it would be sought from the line's start.
+        starts = F.sequence(F.lit(1), F.greatest(F.length("units") - width + 1, F.lit(1)), F.lit(2))
         minima = (
-            self._starts(lines, "UTF-16BE", 2, 1)
-            .withColumn("value", F.hash(F.substring("units", F.col("start"), 2 * self.chars)))
+            lines.withColumn("units", F.encode("line", "UTF-16BE"))
+            .withColumn("start", F.explode(starts))
+            .withColumn("value", F.hash(F.substring("units", F.col("start"), width)))
             .withColumn("bin", F.shiftright(F.col("value").bitwiseAND(0xFFFF) * bins, 16))
             .groupBy(keys)
             .agg(*(F.expr(f"min(value) FILTER (WHERE bin = {n}) AS bin_{n}") for n in range(bins)))
@@ -73,15 +77,18 @@ class LineSimilarity:
 
     def sketches(self, lines: DataFrame) -> DataFrame:
         """Per ``node``: the ``size`` of its set, the words of a bitmap of it, and the shingles ``hidden`` by others."""
-        word, bit = f"shiftright(value, 6) & {SKETCH_WORDS - 1}", "shiftleft(1L, int(value & 63))"
-        words = (f"coalesce(bit_or(bit) FILTER (WHERE word = {n}), 0L) AS word_{n}" for n in range(SKETCH_WORDS))
+        words = range(SKETCH_WORDS)
+        # Both aggregates of the pivot reuse this partitioning, so lines are shuffled and their shingles are not.
+        sets = lines.repartition("node").select("node", _once(self._shingles("line")).alias("shingles"))
         return (
-            self._shingle_sets(lines)
-            .select("node", F.explode_outer("shingles").alias("value"))
-            .selectExpr("node", f"{word} AS word", f"{bit} AS bit")
-            .groupBy("node")
-            .agg(F.count("*").alias("size"), *map(F.expr, words))
-            .withColumn("hidden", F.expr(" - ".join(["size", *(f"bit_count(word_{n})" for n in range(SKETCH_WORDS))])))
+            sets.withColumn("size", F.size("shingles"))
+            .select("node", "size", F.explode_outer("shingles").alias("value"))
+            .withColumn("word", F.shiftright("value", 6).bitwiseAND(SKETCH_WORDS - 1))
+            .groupBy("node", "size")
+            .pivot("word", list(words))
+            .agg(F.expr("bit_or(shiftleft(1L, int(value & 63)))"))
+            .selectExpr("node", "size", *(f"coalesce(`{n}`, 0L) AS word_{n}" for n in words))
+            .withColumn("hidden", F.expr(" - ".join(["size", *(f"bit_count(word_{n})" for n in words)])))
         )
 
     def may_be_alike(self) -> Column:
@@ -94,32 +101,29 @@ class LineSimilarity:
         return F.expr(f"{differing} + abs(x.hidden - y.hidden)") <= F.ceil(allowed)
 
     def like_pairs(self, pairs: DataFrame, lines: DataFrame) -> DataFrame:
-        """The ``pairs`` of nodes whose lines are alike, by the 64-bit hashes of all their shingles."""
-        both = pairs
-        for end, name in zip(pairs.columns, ("one", "other")):
-            own = lines.join(pairs.select(end).toDF("node"), "node", "left_semi")
-            both = both.join(self._shingle_sets(own).toDF(end, name), end)
-        # Going through explode keeps Spark from copying the union into the join's condition.
-        union = F.explode(F.array(F.size(F.array_union("one", "other"))))
+        """The ``pairs`` of nodes whose lines are alike, by the 64-bit hashes of all their shingles.
+
+        The two lines meet as text, which is an eighth of the size of their sets.
+        """
+        low, high = pairs.columns
+        both = pairs.join(lines.toDF(low, "one"), low).join(lines.toDF(high, "other"), high)
+        for side in ("one", "other"):
+            both = both.withColumn(side, _once(self._shingles(side)))
+        both = both.withColumn("union", _once(F.size(F.array_union("one", "other"))))
         jaccard = (F.size("one") + F.size("other") - F.col("union")) / F.col("union")
-        return both.withColumn("union", union).where(jaccard >= self.threshold).select(pairs.columns)
+        return both.where(jaccard >= self.threshold).select(low, high)
 
-    def _shingle_sets(self, lines: DataFrame) -> DataFrame:
-        block = (f"xxhash64(substring(units, least(start + {4 * n}, last), {4 * self.chars}))" for n in range(_BLOCK))
-        return (
-            self._starts(lines, "UTF-32", 4, _BLOCK)
-            .selectExpr("node", f"array({', '.join(block)}) AS block")
-            .groupBy("node")
-            .agg(F.array_distinct(F.flatten(F.collect_list("block"))).alias("shingles"))
-        )
+    def _shingles(self, line: str) -> Column:
+        """The distinct hashes of a line's shingles. A short line is one shingle."""
+        width = 4 * self.chars
 
-    def _starts(self, lines: DataFrame, encoding: str, width: int, stride: int) -> DataFrame:
-        """A row for the ``start`` of every ``stride``-th shingle. A short line is one shingle.
+        def hashes(units: Column) -> Column:
+            starts = F.sequence(F.lit(1), F.greatest(F.length(units) - width + 1, F.lit(1)), F.lit(4))
+            return F.transform(starts, lambda start: F.xxhash64(F.substring(units, start, width)))
 
-        In ``units`` of a fixed ``width`` a shingle is a slice; in UTF-8 it would be sought from the line's start.
-        """
-        return (
-            lines.withColumn("units", F.encode("line", encoding))
-            .withColumn("last", F.greatest(F.length("units") - width * self.chars + 1, F.lit(1)))
-            .withColumn("start", F.explode(F.sequence(F.lit(1), "last", F.lit(width * stride))))
-        )
+        return F.array_distinct(let(F.encode(line, "UTF-32"), hashes))
+
+
+def _once(value: Column) -> Column:
+    """``value`` as a generator, which Spark does not copy into every filter and join condition that reads it."""
+    return F.explode(F.array(value))

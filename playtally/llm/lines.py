@@ -74,26 +74,25 @@ def _link(places: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> Di
 
     Each line is first tried against the most copied line of its bucket, which is usually the original.
     Only the lines that are then still apart from it are tried against the rest of the bucket, so the
-    pairs within a large group of near copies are never formed. Sketches rule out most false candidates
-    within the join, before they are shuffled.
+    pairs within a large group of near copies are never formed. In that second join, sketches rule out
+    most false candidates before they are shuffled.
     """
     in_buckets = places.select("node", F.explode("buckets").alias("bucket"))
     postings = Stored(in_mixed_buckets(in_buckets, "node").groupBy("bucket", "node").count(), "postings").rows
     lines = Stored(_fetch(Stored(postings.select("node").distinct(), "nodes"), places, texts), "lines").rows
-    sketches = Stored(similarity.sketches(lines), "sketches").rows
 
     components = DisjointSets()
     originals = postings.groupBy("bucket").agg(F.max(F.struct("count", "node"))["node"].alias("original"))
     postings = postings.drop("count").join(Stored(originals, "originals").lookup(), "bucket")
-    around = postings.select("node", "original").where(F.col("node") != F.col("original")).distinct()
-    around = sketches.join(around, "node").alias("x").join(sketches.alias("y"), F.col("original") == F.col("y.node"))
-    tried = Stored(distinct_pairs(around.where(similarity.may_be_alike())), "pairs")
+    tried = Stored(distinct_pairs(postings, "node", "original"), "pairs")
     components.union(similarity.like_pairs(tried.rows, lines))
 
-    rooted = components.find(components.find(postings), "original", "main").drop("original")
-    is_apart = F.col("root") != F.col("main")
-    contested = Stored(rooted.where(is_apart).select("bucket").distinct(), "buckets")
-    members = rooted.join(contested.lookup(), "bucket").withColumn("apart", is_apart).join(sketches, "node")
+    others = components.find(components.find(postings.where(F.col("node") != F.col("original"))), "original", "main")
+    others = others.select("bucket", "node", "root", (F.col("root") != F.col("main")).alias("apart"))
+    contested = others.groupBy("bucket").agg((F.bool_or("apart") & (F.count("*") > 1)).alias("open")).where("open")
+    members = Stored(others.join(Stored(contested.select("bucket"), "buckets").lookup(), "bucket"), "members").rows
+    undecided = lines.join(Stored(members.select("node").distinct(), "nodes").lookup(), "node")
+    members = members.join(Stored(similarity.sketches(undecided), "sketches").rows, "node")
     once = ~F.col("y.apart") | (F.col("x.root") < F.col("y.root"))
     rest = members.where("apart").alias("x").join(members.alias("y"), "bucket").where(once & similarity.may_be_alike())
     untried = Stored(distinct_pairs(rest).join(tried.lookup(), ["low", "high"], "left_anti"), "pairs")

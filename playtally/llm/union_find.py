@@ -55,9 +55,9 @@ def in_mixed_buckets(postings: DataFrame, member: str) -> DataFrame:
     return postings.join(Stored(extremes.where("mixed").select("bucket"), "buckets").lookup(), "bucket", "left_semi")
 
 
-def distinct_pairs(joined: DataFrame) -> DataFrame:
-    """Each pair of different nodes of ``x`` and ``y`` once, as ``low`` and ``high``."""
-    pairs = joined.select(F.least("x.node", "y.node").alias("low"), F.greatest("x.node", "y.node").alias("high"))
+def distinct_pairs(joined: DataFrame, one: str = "x.node", other: str = "y.node") -> DataFrame:
+    """Each pair of different nodes in the columns ``one`` and ``other`` once, as ``low`` and ``high``."""
+    pairs = joined.select(F.least(one, other).alias("low"), F.greatest(one, other).alias("high"))
     return pairs.where(F.col("low") != F.col("high")).distinct()
 
 
