@@ -155,3 +155,14 @@ def test_a_summary_reads_only_the_changed_days_and_catches_up_after_a_stop(spark
         summarized.merge(rows(spark, ("d", None)))
     assert values(summary.read(), "date", "count") == {day(1): 2, day(2): 1, None: 1}
     assert read == [{day(0), day(1), day(2)}, {day(1)}, {None}]
+
+
+@pytest.mark.parametrize("max_broadcast", [0, 1000])
+def test_keys_of_equal_hashes_stay_apart(spark, tmp_path, monkeypatch, max_broadcast):
+    monkeypatch.setattr("playtally.sources.keyed._MAX_BROADCAST_HASHES", max_broadcast)
+    monkeypatch.setattr(KeyedTable, "_hash", lambda _: F.length("id").alias("_hash"))
+    table = open_table(spark, tmp_path)
+    table.merge(rows(spark, ("a", day(0), 1), ("b", day(0), 1), ("c", day(1), 1), ("other", day(0), 1), (None, day(0))))
+    merge_upsert(table, rows(spark, ("a", day(2), 2), ("d", day(0), 3)), ["version"])
+    expected = [("a", 2), ("b", 1), ("c", 1), ("d", 3), ("other", 1), (None, None)]
+    assert_rows(table.read().select("id", "version"), expected)
