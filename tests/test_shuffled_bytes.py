@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtally import schemas
-from playtally.jobs.staging import store_events
+from playtally.jobs.stages import adopt
+from playtally.jobs.staging import load_staging, store_events
 from playtally.jobs.warehouse import without_source
 from playtally.session import setting
 from playtally.streaming.ingest import TopicToStaging
@@ -67,3 +68,10 @@ def test_large_files_among_more_partitions_than_a_task_can_fill(spark, warehouse
     with shuffling_little(spark):
         store_events(warehouse, without_source(changed.union(changed.withColumn("event_id", F.lit("new")))))
     assert_loaded(warehouse)
+
+
+def test_adopting_tables(spark, warehouse, history):
+    with shuffling_little(spark):
+        adopt(warehouse, frame(spark, schemas.RAW_EVENTS, increment()), history, frame(spark, schemas.LOAD_STATE, []))
+        load_staging(warehouse)
+    assert_loaded(warehouse)
