@@ -75,3 +75,9 @@ def test_adopting_tables(spark, warehouse, history):
         adopt(warehouse, frame(spark, schemas.RAW_EVENTS, increment()), history, frame(spark, schemas.LOAD_STATE, []))
         load_staging(warehouse)
     assert_loaded(warehouse)
+
+
+def test_loading_an_increment(spark, warehouse, history):
+    with shuffling_little(spark):
+        load_staging(replace(warehouse, base_staging=history), frame(spark, schemas.RAW_EVENTS, increment()))
+    assert_loaded(warehouse)
