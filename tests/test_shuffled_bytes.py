@@ -81,3 +81,11 @@ def test_loading_an_increment(spark, warehouse, history):
     with shuffling_little(spark):
         load_staging(replace(warehouse, base_staging=history), frame(spark, schemas.RAW_EVENTS, increment()))
     assert_loaded(warehouse)
+
+
+def test_publishing_changes(spark, warehouse, history, tmp_path):
+    warehouse = replace(warehouse, base_staging=history, change_feed=f"{tmp_path}/feed")
+    with shuffling_little(spark):
+        load_staging(warehouse, frame(spark, schemas.RAW_EVENTS, increment()))
+    feed = spark.read.parquet(warehouse.change_feed).select("change_type", "event_id")
+    assert sorted(feed.collect()) == [("insert", "new"), ("update_after", "known"), ("update_before", "known")]
