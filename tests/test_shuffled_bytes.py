@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtally import schemas
-from playtally.jobs.stages import adopt
+from playtally.jobs.marts import read_mart
+from playtally.jobs.stages import adopt, run_stages
 from playtally.jobs.staging import load_staging, store_events
 from playtally.jobs.warehouse import without_source
 from playtally.session import setting
@@ -89,3 +90,12 @@ def test_publishing_changes(spark, warehouse, history, tmp_path):
         load_staging(warehouse, frame(spark, schemas.RAW_EVENTS, increment()))
     feed = spark.read.parquet(warehouse.change_feed).select("change_type", "event_id")
     assert sorted(feed.collect()) == [("insert", "new"), ("update_after", "known"), ("update_before", "known")]
+
+
+def test_refreshing_staging_and_marts(spark, warehouse, history):
+    warehouse = replace(warehouse, base_staging=history, base_raw=frame(spark, schemas.RAW_EVENTS, increment()))
+    with shuffling_little(spark):
+        run_stages(warehouse, ["staging", "marts"])
+    assert_loaded(warehouse)
+    dates = warehouse.staged_events().select("event_date").distinct()
+    assert read_mart(warehouse, "daily_kpis").select("event_date").collect() == sorted(dates.collect())
