@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from playtally import schemas
 from playtally.jobs.marts import read_mart
 from playtally.jobs.stages import adopt, run_stages
-from playtally.jobs.staging import load_staging, store_events
+from playtally.jobs.staging import backfill, load_staging, store_events
 from playtally.jobs.warehouse import without_source
 from playtally.session import setting
 from playtally.streaming.ingest import TopicToStaging
@@ -99,3 +99,11 @@ def test_refreshing_staging_and_marts(spark, warehouse, history):
     assert_loaded(warehouse)
     dates = warehouse.staged_events().select("event_date").distinct()
     assert read_mart(warehouse, "daily_kpis").select("event_date").collect() == sorted(dates.collect())
+
+
+def test_backfilling(spark, warehouse, history):
+    line = {"user_id": "player", "level": "7", "event_ts": "2026-01-01", "updated_at": "2026-02-01"}
+    lines = [line | {"line_no": number, "event_id": event_id} for number, event_id in enumerate(("known", "new"))]
+    with shuffling_little(spark):
+        backfill(replace(warehouse, base_staging=history), frame(spark, schemas.DUMP, lines))
+    assert_loaded(warehouse)
