@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from playtally.llm import bpe, domains, embeddings, extraction, language, lines, mixing, secrets
 from playtally.llm.jaccard import JaccardJoin
-from playtally.llm.line_arrays import ArrayLineSimilarity
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 DOMAIN_WEIGHTS = {"clean": 0.94, "low_quality": 0.04, "toxic": 0.02}
@@ -78,7 +77,7 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier one exactly or nearly."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return lines.dedup_lines(docs, ArrayLineSimilarity())
+    return lines.dedup_lines(docs)
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:

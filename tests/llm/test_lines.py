@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from playtally.llm import support
+from playtally.llm import queries, support
 from playtally.llm.line_arrays import ArrayLineSimilarity
 from playtally.llm.line_similarity import LineSimilarity
 from playtally.llm.lines import dedup_lines
@@ -68,3 +68,13 @@ def test_odd_rows_a_very_common_line_and_a_very_long_one(spark, similarity):
 @in_both_forms
 def test_no_documents_give_none(spark, similarity):
     assert dedup_lines(documents(spark, []), similarity()).collect() == []
+
+
+def test_a_stored_corpus_is_deduplicated_without_python_on_the_executors(spark, tmp_path, monkeypatch):
+    line = " ".join(words(random.Random(2), 40))
+    documents(spark, [(1, line), (2, f"{line}!\nits own")]).write.parquet(f"{tmp_path}/documents.parquet")
+    plans, materialize = [], support.materialize
+    monkeypatch.setattr(support, "materialize", lambda *step: plans.append(plan_of(step[0])) or materialize(*step))
+    result = queries.deduplicated_lines(spark, str(tmp_path))
+    assert sorted(map(tuple, result.collect())) == [(1, line, 0), (2, "its own", 1)]
+    assert not any("Python" in plan or "Arrow" in plan for plan in (*plans, plan_of(result)))
