@@ -29,7 +29,7 @@ class ArrayLineSimilarity(LineSimilarity):
             offsets = np.arange(0, buckets.size + 1, self.bands, dtype=np.int32)
             return (pa.ListArray.from_arrays(offsets, buckets.view(np.int64).ravel()),)
 
-        return with_computed(lines, compute, "buckets array<long>", "line").drop("line")
+        return with_computed(lines, compute, "buckets array<long>", "line").drop("line").distinct()
 
     def sketches(self, lines: DataFrame) -> DataFrame:
         def compute(texts: pa.Array) -> tuple:

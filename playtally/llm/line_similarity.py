@@ -78,16 +78,15 @@ class LineSimilarity:
     def sketches(self, lines: DataFrame) -> DataFrame:
         """Per ``node``: the ``size`` of its set, the words of a bitmap of it, and the shingles ``hidden`` by others."""
         words = range(SKETCH_WORDS)
-        # Both aggregates of the pivot reuse this partitioning, so lines are shuffled and their shingles are not.
-        sets = lines.repartition("node").select("node", _once(self._shingles("line")).alias("shingles"))
+        # The aggregate reuses this partitioning, so lines are shuffled and their shingles are not.
+        hashed = lines.repartition("node").select("node", _once(self._shingles("line")).alias("shingles"))
+        bitmap = (F.expr(f"coalesce(bit_or(bit) FILTER (WHERE word = {n}), 0L) AS word_{n}") for n in words)
         return (
-            sets.withColumn("size", F.size("shingles"))
-            .select("node", "size", F.explode_outer("shingles").alias("value"))
-            .withColumn("word", F.shiftright("value", 6).bitwiseAND(SKETCH_WORDS - 1))
-            .groupBy("node", "size")
-            .pivot("word", list(words))
-            .agg(F.expr("bit_or(shiftleft(1L, int(value & 63)))"))
-            .selectExpr("node", "size", *(f"coalesce(`{n}`, 0L) AS word_{n}" for n in words))
+            hashed.select("node", F.explode(F.array_distinct("shingles")).alias("value"))
+            .withColumn("word", F.shiftright("value", 6).bitwiseAND(SKETCH_WORDS - 1).cast("int"))
+            .withColumn("bit", F.expr("shiftleft(1L, int(value & 63))"))
+            .groupBy("node")
+            .agg(F.count("*").cast("int").alias("size"), *bitmap)
             .withColumn("hidden", F.expr(" - ".join(["size", *(f"bit_count(word_{n})" for n in words)])))
         )
 
@@ -95,10 +94,12 @@ class LineSimilarity:
         """Whether the sketches ``x`` and ``y`` allow it. No pair that is alike fails this.
 
         Each differing bit proves a shingle of one side only, and so does each surplus hidden shingle.
+        The bitmaps are read only if the sizes leave a chance.
         """
         differing = " + ".join(f"bit_count(x.word_{n} ^ y.word_{n})" for n in range(SKETCH_WORDS))
-        allowed = (F.col("x.size") + F.col("y.size")) * ((1 - self.threshold) / (1 + self.threshold))
-        return F.expr(f"{differing} + abs(x.hidden - y.hidden)") <= F.ceil(allowed)
+        allowed = F.ceil((F.col("x.size") + F.col("y.size")) * ((1 - self.threshold) / (1 + self.threshold)))
+        near_in_size = F.abs(F.col("x.size") - F.col("y.size")) <= allowed
+        return near_in_size & (F.expr(f"{differing} + abs(x.hidden - y.hidden)") <= allowed)
 
     def like_pairs(self, pairs: DataFrame, lines: DataFrame) -> DataFrame:
         """The ``pairs`` of nodes whose lines are alike, by the 64-bit hashes of all their shingles.
@@ -109,19 +110,28 @@ class LineSimilarity:
         both = pairs.join(lines.toDF(low, "one"), low).join(lines.toDF(high, "other"), high)
         for side in ("one", "other"):
             both = both.withColumn(side, _once(self._shingles(side)))
-        both = both.withColumn("union", _once(F.size(F.array_union("one", "other"))))
-        jaccard = (F.size("one") + F.size("other") - F.col("union")) / F.col("union")
-        return both.where(jaccard >= self.threshold).select(low, high)
+        both = both.withColumn("own", _once(F.size(F.array_except("one", "other"))))
+        both = both.withColumn("common", _once(F.size(F.array_distinct("one")) - F.col("own")))
+
+        def alike_at(other_size: Column) -> Column:
+            return F.col("common") / (other_size + F.col("own")) >= self.threshold
+
+        # The other set is built only if its least and its greatest possible size give different answers.
+        is_possible, is_certain = alike_at(F.col("common")), alike_at(F.size("other"))
+        return both.where(is_possible & (is_certain | alike_at(F.size(F.array_distinct("other"))))).select(low, high)
 
     def _shingles(self, line: str) -> Column:
-        """The distinct hashes of a line's shingles. A short line is one shingle."""
+        """The hashes of a line's shingles. A short line is one shingle.
+
+        Repeats are left to a later step, which has no lambda and so is compiled.
+        """
         width = 4 * self.chars
 
         def hashes(units: Column) -> Column:
             starts = F.sequence(F.lit(1), F.greatest(F.length(units) - width + 1, F.lit(1)), F.lit(4))
             return F.transform(starts, lambda start: F.xxhash64(F.substring(units, start, width)))
 
-        return F.array_distinct(let(F.encode(line, "UTF-32"), hashes))
+        return let(F.encode(line, "UTF-32"), hashes)
 
 
 def _once(value: Column) -> Column:

@@ -1,6 +1,6 @@
 """Fuzzy line deduplication by MinHash, by default in built-in functions only.
 
-Every line gets a signature over its character shingles. Lines that agree in a band of it are
+Every distinct line gets a signature over its character shingles. Lines that agree in a band of it are
 candidates, their exact Jaccard similarity decides, and union-find joins them into components. Only
 hashes and places are shuffled; a line's text travels only if it is a candidate.
 """
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from playtally.llm.identity import Identity
 from playtally.llm.line_similarity import LineSimilarity
 from playtally.llm.support import Stored, broadcast_if_few, free_name, let
-from playtally.llm.union_find import DisjointSets, distinct_pairs, in_mixed_buckets
+from playtally.llm.union_find import DisjointSets, distinct_pairs
 from playtally.session import setting
 
 
@@ -35,12 +35,13 @@ def dedup_lines(
     """
     identity = Identity(id_col, text_col)
     texts = docs.select(identity.key, F.col(text_col).alias("text"))
-    # Every shingle looks up its line. Spark's fast map should hold all lines of a task, and by default does not.
+    lines = _lines(texts)
+    places = Stored(lines.drop("line"), "places").rows
+    # Every shingle looks up its line, so the key is a single number. Spark's fast map should hold all lines of
+    # a task, and by default does not.
     with setting(docs.sparkSession, "spark.sql.codegen.aggregate.fastHashMap.capacityBit", 20):
-        places = Stored(_band_lines(texts, similarity), "places").rows
-    # Sketches are wide, and the JVM would interpret a generated method of more than this many bytes.
-    with setting(docs.sparkSession, "spark.sql.codegen.hugeMethodLimit", 8000):
-        components = _link(places, texts, similarity)
+        banded = Stored(similarity.buckets(lines.select("node", "line")), "bands").rows
+    components = _link(banded, places, texts, similarity)
 
     placed = components.find(places.select("node", F.struct("doc", "at").alias("place")))
     firsts = placed.groupBy("root").agg(F.min("place").alias("first"), F.count("*").alias("size"))
@@ -60,30 +61,32 @@ def dedup_lines(
     ).drop(gone)
 
 
-def _band_lines(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Per line that is not blank: its ``doc``, its place ``at``, the ``node`` of its copies and its ``buckets``."""
-    lines = texts.select("doc.id", "doc.hash", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+def _lines(texts: DataFrame) -> DataFrame:
+    """Each ``line`` that is not blank, with its ``doc``, its place ``at`` and the ``node`` of its copies."""
+    lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("at", "line"))
     is_filled = (F.ascii("line") > ord(" ")) | F.col("line").rlike(r"\S")
-    banded = similarity.buckets(lines.where(is_filled).withColumn("node", F.xxhash64("line")))
-    doc = F.struct(F.col("id").isNull().alias("unnamed"), "id", "hash")
-    return banded.select(doc.alias("doc"), "at", "node", "buckets")
+    return lines.where(is_filled).withColumn("node", F.xxhash64("line"))
 
 
-def _link(places: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DisjointSets:
-    """The components of all verified candidates.
+def _link(banded: DataFrame, places: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DisjointSets:
+    """The components of all verified candidates. ``banded`` has one row per ``node``, with its ``buckets``.
 
     Each line is first tried against the most copied line of its bucket, which is usually the original.
     Only the lines that are then still apart from it are tried against the rest of the bucket, so the
     pairs within a large group of near copies are never formed. In that second join, sketches rule out
     most false candidates before they are shuffled.
     """
-    in_buckets = places.select("node", F.explode("buckets").alias("bucket"))
-    postings = Stored(in_mixed_buckets(in_buckets, "node").groupBy("bucket", "node").count(), "postings").rows
-    lines = Stored(_fetch(Stored(postings.select("node").distinct(), "nodes"), places, texts), "lines").rows
+    in_buckets = banded.select("node", F.explode("buckets").alias("bucket"))
+    shared = Stored(in_buckets.groupBy("bucket").count().where(F.col("count") > 1).select("bucket"), "buckets")
+    postings = Stored(in_buckets.join(shared.lookup(), "bucket", "left_semi"), "postings").rows
+    nodes = Stored(postings.select("node").distinct(), "nodes")
+    copies = places.join(nodes.lookup(), "node")
+    lines = Stored(_fetch(copies, nodes.count, texts), "lines").rows
 
     components = DisjointSets()
-    originals = postings.groupBy("bucket").agg(F.max(F.struct("count", "node"))["node"].alias("original"))
-    postings = postings.drop("count").join(Stored(originals, "originals").lookup(), "bucket")
+    counted = postings.join(broadcast_if_few(copies.groupBy("node").count(), nodes.count), "node")
+    originals = counted.groupBy("bucket").agg(F.max(F.struct("count", "node"))["node"].alias("original"))
+    postings = postings.join(Stored(originals, "originals").lookup(), "bucket")
     tried = Stored(distinct_pairs(postings, "node", "original"), "pairs")
     components.union(similarity.like_pairs(tried.rows, lines))
 
@@ -95,20 +98,22 @@ def _link(places: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> Di
     members = members.join(Stored(similarity.sketches(undecided), "sketches").rows, "node")
     once = ~F.col("y.apart") | (F.col("x.root") < F.col("y.root"))
     rest = members.where("apart").alias("x").join(members.alias("y"), "bucket").where(once & similarity.may_be_alike())
-    untried = Stored(distinct_pairs(rest).join(tried.lookup(), ["low", "high"], "left_anti"), "pairs")
+    # Two sketches are wide, and the JVM would interpret a generated method of more than this many bytes.
+    with setting(texts.sparkSession, "spark.sql.codegen.hugeMethodLimit", 8000):
+        untried = Stored(distinct_pairs(rest).join(tried.lookup(), ["low", "high"], "left_anti"), "pairs")
     components.union(similarity.like_pairs(untried.rows, lines))
     return components
 
 
-def _fetch(nodes: Stored, places: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``line`` of each ``node``, from the first place where it stands."""
-    first = places.join(nodes.lookup(), "node").groupBy("node").agg(F.min(F.struct("doc", "at")).alias("place"))
+def _fetch(places: DataFrame, count: int, texts: DataFrame) -> DataFrame:
+    """The ``line`` of each of the ``count`` nodes in ``places``, from the first place where it stands."""
+    first = places.groupBy("node").agg(F.min(F.struct("doc", "at")).alias("place"))
     wanted = first.groupBy("place.doc").agg(F.collect_list(F.struct("node", "place.at")).alias("wanted"))
     picked = let(
         F.split("text", "\n"),
         lambda lines: F.transform("wanted", lambda w: F.struct(w["node"].alias("node"), lines[w["at"]].alias("line"))),
     )
-    return texts.join(broadcast_if_few(wanted, nodes.count), "doc").select(F.inline(picked)).distinct()
+    return texts.join(broadcast_if_few(wanted, count), "doc").select(F.inline(picked)).distinct()
 
 
 def _without(lines: Column, places: Column) -> Column:

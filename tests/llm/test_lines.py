@@ -65,6 +65,29 @@ def test_odd_rows_a_very_common_line_and_a_very_long_one(spark, similarity):
     assert extras_survive(result)
 
 
+@in_both_forms
+def test_copies_of_a_line_share_one_signature(spark, monkeypatch, similarity):
+    draw = random.Random(3)
+    text = "\n".join(" ".join(words(draw, 20)) for _ in range(3))
+    steps, materialize = [], support.materialize
+    monkeypatch.setattr(support, "materialize", lambda *step: steps.append(materialize(*step)) or steps[-1])
+    result = dedup_lines(documents(spark, [(n, text) for n in range(100)]), similarity()).orderBy("doc_id")
+    assert [row.text for row in result.collect()] == [text] + [""] * 99
+    assert [step.count() for step in steps if "buckets" in step.columns] == [3]
+
+
+def test_shingle_sets_are_built_outside_interpreted_functions(spark):
+    rows = [(1, "abcdefghijkl"), (2, "abcdefghijk"), (3, "abcdefghij"), (4, "x" * 9), (5, "x" * 90)]
+    lines = table(spark, [*rows, (6, "abcdefghijklmnop")], "node long, line string")
+    pairs = table(spark, list(combinations(range(1, 7), 2)), "low long, high long")
+    alike, sketches = LineSimilarity().like_pairs(pairs, lines), LineSimilarity().sketches(lines)
+    assert sorted(map(tuple, alike.collect())) == [(1, 2), (4, 5)]
+    assert dict(sketches.select("node", "size").collect()) == {1: 5, 2: 4, 3: 3, 4: 1, 5: 1}
+    for result in (alike, sketches):
+        steps = [step for step in plan_of(result).splitlines() if "array_distinct" in step]
+        assert steps and not any("lambdafunction" in step for step in steps)
+
+
 @in_both_forms
 def test_no_documents_give_none(spark, similarity):
     assert dedup_lines(documents(spark, []), similarity()).collect() == []
