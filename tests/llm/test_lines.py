@@ -82,7 +82,7 @@ def test_shingle_sets_are_built_outside_interpreted_functions(spark):
     pairs = table(spark, list(combinations(range(1, 7), 2)), "low long, high long")
     alike, sketches = LineSimilarity().like_pairs(pairs, lines), LineSimilarity().sketches(lines)
     assert sorted(map(tuple, alike.collect())) == [(1, 2), (4, 5)]
-    assert dict(sketches.select("node", "size").collect()) == {1: 5, 2: 4, 3: 3, 4: 1, 5: 1}
+    assert dict(sketches.select("node", "size").collect()) == {1: 5, 2: 4, 3: 3, 4: 1, 5: 1, 6: 9}
     for result in (alike, sketches):
         steps = [step for step in plan_of(result).splitlines() if "array_distinct" in step]
         assert steps and not any("lambdafunction" in step for step in steps)
